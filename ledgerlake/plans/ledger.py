@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerlake.functions.calendar import quarter_label
 from ledgerlake.functions.numbers import ratio
-from ledgerlake.session import job_dir
+from ledgerlake.session import cut_lineage, job_dir
 from ledgerlake.sources.sinks import publish_snapshot
 from ledgerlake.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def pnl_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the extract as a snapshot with refresh time and row count; return the rows."""
     path = job_dir(spark, "pnl_extract", data_dir)
     rows = extract(read_table(spark, data_dir, "ledger"), EXTRACT_SCENARIOS, "LC", "BR", 202501)
-    snap = rows.checkpoint(eager=True)
+    snap = cut_lineage(rows)
     publish_snapshot(snap, path)
     return snap
 

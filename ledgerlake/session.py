@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +14,44 @@ STORE_CONF = "spark.ledgerlake.store"
 BROADCAST_MAX_ROWS = 200_000
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registered with the SparkContext.
+
+    Taken from ``spark.checkpoint.dir``, the shared folder a cluster names.
+    Only a single-machine ``local`` master without one gets a fresh folder of
+    its own; a cluster without one is refused.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        conf = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir()
+
+
 def store_root(spark: SparkSession) -> str:
     """Root folder for the tables jobs write.
 
-    Uses ``spark.ledgerlake.store`` when set, otherwise a folder below the
-    cluster's shared checkpoint directory (``spark.checkpoint.dir``).
+    Uses ``spark.ledgerlake.store`` when set, otherwise a folder beside the
+    session's checkpoints (see ``checkpoint_dir``).
     """
     root = spark.conf.get(STORE_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not ckpt:
-        raise RuntimeError(
-            f"no shared folder to write to: set {STORE_CONF} or spark.checkpoint.dir"
-        )
-    return ckpt.rstrip("/") + "/ledgerlake"
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return base.rstrip("/") + "/ledgerlake"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -55,4 +79,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Needed before overwriting files that ``df`` itself reads.
     """
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

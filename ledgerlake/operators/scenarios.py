@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerlake.functions.numbers import AMOUNT_TYPE, SUM_TYPE, parse_amount
 from ledgerlake.functions.text import clean_dim, month_key
+from ledgerlake.sources.tables import schema
 from ledgerlake.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
 DIMENSIONS = [
@@ -21,7 +21,7 @@ DIMENSIONS = [
 ]
 LINE_KEY = ["source_file", "line_no"]
 FACT_COLUMNS = [*LINE_KEY, "scenario", "month", "amount", *DIMENSIONS]
-FACT_SCHEMA = StructType.fromDDL(
+FACT_SCHEMA = schema(
     "source_file STRING, line_no BIGINT, scenario STRING, month INT, amount DECIMAL(28,6), "
     + ", ".join(f"{d} STRING" for d in DIMENSIONS)
 )

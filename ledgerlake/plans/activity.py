@@ -47,3 +47,26 @@ def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("loaded_at").alias("last_loaded"),
     )
     return g.withColumn("restated", F.col("late_rows") > 0)
+
+
+# Reference SQL (DuckDB) of seller productivity.
+SELLER_PRODUCTIVITY_SQL = """
+WITH g AS (
+  SELECT period, site, bu, count(DISTINCT CASE WHEN tpv_amount > 0 THEN seller_id END) AS sellers,
+    CAST(sum(tpv_amount) AS DECIMAL(38,6)) AS volume
+  FROM ue_daily GROUP BY ALL)
+SELECT *, CASE WHEN sellers <> 0 THEN CAST(volume AS DOUBLE) / sellers END AS per_seller FROM g
+"""
+
+# Reference SQL (DuckDB) of the restatement report.
+RESTATEMENT_SQL = """
+WITH f AS (
+  SELECT *, loaded_at >= make_timestamptz(
+      CAST(CASE WHEN period % 100 = 12 THEN period // 100 + 1 ELSE period // 100 END AS BIGINT),
+      CAST(CASE WHEN period % 100 = 12 THEN 1 ELSE period % 100 + 1 END AS BIGINT), 6, 0, 0, 0, 'UTC') AS late
+  FROM ue_daily)
+SELECT period, site, count(*) AS rows, count(CASE WHEN late THEN 1 END) AS late_rows,
+  CAST(coalesce(sum(CASE WHEN late THEN tpv_amount END), 0) AS DECIMAL(38,6)) AS late_volume,
+  max(loaded_at) AS last_loaded, count(CASE WHEN late THEN 1 END) > 0 AS restated
+FROM f GROUP BY ALL
+"""

@@ -87,3 +87,24 @@ def reconcile_detail(det: DataFrame, basis: str) -> DataFrame:
 
 def reconcile_detail_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_detail(pnl_detail(spark, data_dir), "economic")
+
+
+# Reference SQL (DuckDB) of the P&L detail.
+DETAIL_SQL = """
+WITH g AS (
+  SELECT month, month_date, sub_bu, portfolio,
+    CASE WHEN contains(portfolio, 'ACQ') THEN 'ACQUISITION'
+         WHEN contains(portfolio, 'ENG') THEN 'LEGACY'
+         WHEN portfolio = 'NA NA' THEN 'LEGACY'
+         WHEN portfolio IS NULL OR trim(portfolio) = '' THEN 'LEGACY'
+         ELSE portfolio END AS portfolio_group,
+    slug, operation_product, method, tap_type, segment, buyer_segment, seller_segment, channel, processor,
+    financing_type, CAST(sum(amount) AS DECIMAL(38,6)) AS amount
+  FROM pnl_cube WHERE month >= 202401 GROUP BY ALL)
+SELECT g.*, coalesce(m.slug_class, 'review') AS slug_class,
+  CASE WHEN m.slug IS NULL THEN 'Z.99.99' ELSE m.code END AS code,
+  CASE WHEN m.slug IS NULL THEN g.slug ELSE m.name END AS name,
+  m.level1, m.level2, m.level3,
+  CASE WHEN m.slug IS NULL THEN 'unmapped' ELSE m.note END AS note
+FROM g LEFT JOIN slug_map m ON g.slug = m.slug
+"""

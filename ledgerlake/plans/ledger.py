@@ -56,3 +56,29 @@ def ledger_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("country", "month", "pl_level1", "actual", "budget",
                     (F.col("actual") - F.col("budget")).cast(money).alias("gap"),
                     ratio(F.col("actual"), F.col("budget")).alias("attainment"))
+
+
+# Reference SQL (DuckDB) of the ledger extract.
+EXTRACT_SQL = """
+SELECT DISTINCT scenario, month, year, 'Q' || CAST(((month % 100) - 1) // 3 + 1 AS VARCHAR) AS quarter,
+  bu, macro_bu, product, pl_level1, pl_level2, pl_level3, pl_level4, pl_level5,
+  mgmt_level1, mgmt_level2, mgmt_level3, mgmt_level4, ebit_tag,
+  CAST(coalesce(amount, 0) AS DECIMAL(18,2)) AS amount
+FROM ledger
+WHERE scenario IN ('ACTUAL', 'BUDGET 2026', 'FCST 3+9', 'FCST 6+6') AND currency = 'LC' AND country = 'BR'
+  AND month >= 202501
+"""
+
+# Reference SQL (DuckDB) of actual against budget.
+LEDGER_VARIANCE_SQL = """
+WITH g AS (
+  SELECT country, month, pl_level1,
+    CAST(coalesce(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END), 0) AS DECIMAL(38,2)) AS actual,
+    CAST(coalesce(sum(CASE WHEN scenario = 'BUDGET 2026' THEN amount END), 0) AS DECIMAL(38,2)) AS budget
+  FROM ledger
+  WHERE currency = 'LC' AND month BETWEEN 202601 AND 202612 AND scenario IN ('ACTUAL', 'BUDGET 2026')
+  GROUP BY ALL)
+SELECT country, month, pl_level1, actual, budget, CAST(actual - budget AS DECIMAL(38,2)) AS gap,
+  CASE WHEN budget <> 0 THEN CAST(actual AS DOUBLE) / CAST(budget AS DOUBLE) END AS attainment
+FROM g
+"""

@@ -413,3 +413,79 @@ def fill_missing_series(spark: SparkSession, data_dir: str, min_live: int = 4) -
     else:
         out = default.withColumn("origin", F.lit("default"))
     return out.select("channel", "month", "amount", "origin")
+
+
+_PT_LIST = "['jan','fev','mar','abr','mai','jun','jul','ago','set','out','nov','dez']"
+_EN_LIST = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+
+
+def _conform_sql(d: str) -> str:
+    clean = f"nullif(nullif(upper(trim({d})), ''), '-')"
+    return (f"coalesce((SELECT any_value(target_value) FROM dimension_map m WHERE m.dimension = '{d}' "
+            f"AND m.source_value = {clean}), {clean}) AS {d}")
+
+
+# Reference SQL (DuckDB) of the export-line parse: line identity, month
+# layouts, dialect amounts and conformed dimensions. The result has the
+# scenario fact's columns plus ``bad_month`` and ``bad_amount``.
+PARSED_LINES_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (source_file, line_no) * FROM tpv_rows),
+p AS (
+  SELECT *, lower(trim(month_text)) AS mt,
+    CASE WHEN starts_with(source_file, 'actual_') THEN 'ptbr' WHEN starts_with(source_file, 'plan_') THEN 'plain'
+         WHEN starts_with(source_file, 'fcst_') THEN 'comma' END AS dialect
+  FROM lines),
+q AS (
+  SELECT *,
+    CASE
+      WHEN regexp_full_match(mt, '20[0-9]{{2}}(0[1-9]|1[0-2])') THEN CAST(mt AS INT)
+      WHEN regexp_full_match(mt, '20[0-9][.][0-9](0[1-9]|1[0-2])') THEN CAST(replace(mt, '.', '') AS INT)
+      WHEN regexp_full_match(mt, '[a-z]{{3}}[.]/[0-9]{{2}}') AND list_position({_PT_LIST}, left(mt, 3)) IS NOT NULL
+        THEN (2000 + CAST(right(mt, 2) AS INT)) * 100 + list_position({_PT_LIST}, left(mt, 3))
+      WHEN regexp_full_match(mt, '[a-z]{{3}} [0-9]{{2}}') AND list_position({_EN_LIST}, left(mt, 3)) IS NOT NULL
+        THEN (2000 + CAST(right(mt, 2) AS INT)) * 100 + list_position({_EN_LIST}, left(mt, 3))
+      WHEN regexp_full_match(mt, '20[0-9]{{2}}-[a-z]{{3}}') AND list_position({_EN_LIST}, right(mt, 3)) IS NOT NULL
+        THEN CAST(left(mt, 4) AS INT) * 100 + list_position({_EN_LIST}, right(mt, 3))
+    END AS month,
+    amount_text IS NULL OR amount_text IN ('', '-') AS blank,
+    CASE dialect
+      WHEN 'ptbr' THEN regexp_full_match(amount_text, '-?([0-9]{{1,3}}([.][0-9]{{3}})+|[0-9]+)(,[0-9]+)?')
+      WHEN 'plain' THEN regexp_full_match(amount_text, '-?[0-9]+([.][0-9]+)?')
+      WHEN 'comma' THEN regexp_full_match(amount_text, '-?[0-9]+(,[0-9]+)?')
+      ELSE false END AS valid
+  FROM p)
+SELECT source_file, line_no,
+  CASE WHEN starts_with(source_file, 'actual_') THEN 'ACTUAL' WHEN starts_with(source_file, 'plan_') THEN 'PLAN'
+       WHEN regexp_full_match(source_file, 'fcst_(.+)_[^_]*')
+       THEN 'FCST ' || replace(regexp_extract(source_file, '^fcst_(.+)_[^_]*$', 1), '_', ' ') END AS scenario,
+  month,
+  CASE WHEN NOT blank AND valid THEN CAST(CASE dialect
+       WHEN 'ptbr' THEN replace(replace(amount_text, '.', ''), ',', '.')
+       WHEN 'comma' THEN replace(amount_text, ',', '.') ELSE amount_text END AS DECIMAL(28,6)) END AS amount,
+  {", ".join(_conform_sql(d) for d in DIMENSIONS)},
+  month IS NULL AS bad_month, NOT blank AND NOT coalesce(valid, false) AS bad_amount,
+  month_text, amount_text
+FROM q
+"""
+
+# Reference SQL (DuckDB) of the scenario fact.
+SCENARIO_FACT_SQL = f"""
+SELECT {", ".join(FACT_COLUMNS)} FROM ({PARSED_LINES_SQL}) WHERE NOT bad_month AND NOT bad_amount
+"""
+
+# Reference SQL (DuckDB) of the quarantine.
+REJECTS_SQL = f"""
+SELECT source_file, line_no, CASE WHEN bad_month THEN 'bad_month' ELSE 'bad_amount' END AS reason,
+  month_text, amount_text
+FROM ({PARSED_LINES_SQL}) WHERE bad_month OR bad_amount
+"""
+
+# Reference SQL (DuckDB) of the scenario timeline.
+TIMELINE_SQL = f"""
+SELECT month,
+  CAST(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END) AS DECIMAL(38,6)) AS actual,
+  CAST(sum(CASE WHEN scenario = 'PLAN' THEN amount END) AS DECIMAL(38,6)) AS plan,
+  CASE WHEN bool_or(scenario = 'ACTUAL') AND bool_or(scenario = 'PLAN') THEN 'overlap'
+       WHEN bool_or(scenario = 'ACTUAL') THEN 'actual' ELSE 'future_plan' END AS tag
+FROM ({SCENARIO_FACT_SQL}) WHERE kind = 'TPV' AND scenario IN ('ACTUAL', 'PLAN') GROUP BY month
+"""

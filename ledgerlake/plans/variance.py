@@ -365,3 +365,58 @@ def average_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("channel", "months", "mean_actual", "mean_plan",
                     ratio(F.col("mean_actual"), F.col("mean_plan")).alias("attainment"),
                     (F.col("mean_actual") - F.col("mean_plan")).alias("mean_gap"))
+
+
+# Reference SQL (DuckDB) over the reference scenario fact (see scenarios.SCENARIO_FACT_SQL).
+def _over_volume(body: str) -> str:
+    from ledgerlake.plans.scenarios import SCENARIO_FACT_SQL
+
+    body = body.strip()
+    if body.upper().startswith("WITH "):
+        body = ", " + body[5:]
+    else:
+        body = " " + body
+    return f"WITH v AS (SELECT * FROM ({SCENARIO_FACT_SQL}) WHERE kind = 'TPV'){body}"
+
+
+MONTHLY_SERIES_SQL = _over_volume("""
+SELECT scenario, month, channel, lifecycle, CAST(sum(amount) AS DECIMAL(38,6)) AS amount FROM v GROUP BY ALL
+""")
+
+TOP_METHODS_SQL = _over_volume("""
+SELECT CAST(row_number() OVER (ORDER BY actual DESC, method) AS INT) AS rank, method, actual FROM (
+  SELECT method, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS actual
+  FROM v WHERE scenario = 'ACTUAL' AND method IS NOT NULL GROUP BY method)
+ORDER BY actual DESC, method LIMIT 5
+""")
+
+CUMULATIVE_GAP_SQL = _over_volume("""
+SELECT a AS actual_total, p AS plan_total, CAST(a - p AS DECIMAL(38,6)) AS gap, am AS actual_months, pm AS plan_months
+FROM (SELECT CAST(coalesce(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END), 0) AS DECIMAL(38,6)) AS a,
+             CAST(coalesce(sum(CASE WHEN scenario = 'PLAN' THEN amount END), 0) AS DECIMAL(38,6)) AS p,
+             count(DISTINCT CASE WHEN scenario = 'ACTUAL' THEN month END) AS am,
+             count(DISTINCT CASE WHEN scenario = 'PLAN' THEN month END) AS pm
+      FROM v WHERE month BETWEEN 202601 AND 202612)
+""")
+
+PAIRED_VARIANCE_SQL = _over_volume("""
+WITH cells AS (
+  SELECT channel, lifecycle, month, sum(CASE WHEN scenario = 'ACTUAL' THEN amount END) AS a,
+    coalesce(sum(CASE WHEN scenario = 'PLAN' THEN amount END), 0) AS p
+  FROM v WHERE month BETWEEN 202601 AND 202612 GROUP BY ALL),
+g AS (SELECT channel, CAST(sum(a) AS DECIMAL(38,6)) AS actual_ytd, CAST(sum(p) AS DECIMAL(38,6)) AS plan_ytd
+      FROM cells WHERE a IS NOT NULL GROUP BY channel)
+SELECT *, CASE WHEN plan_ytd <> 0 THEN (CAST(actual_ytd AS DOUBLE) / CAST(plan_ytd AS DOUBLE) - 1) * 100 END
+  AS variance_pct FROM g
+""")
+
+MIX_SHARE_SQL = _over_volume("""
+WITH g AS (SELECT scenario, method, CAST(sum(amount) AS DECIMAL(38,6)) AS amount
+           FROM v WHERE method IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, sum(amount) OVER (PARTITION BY scenario) AS total,
+             bool_or(amount > 0) OVER (PARTITION BY scenario) AS any_pos FROM g)
+SELECT scenario, method, amount,
+  CASE WHEN total > 0 THEN floor(1000 * CAST(amount AS DOUBLE) / CAST(total AS DOUBLE) + 0.5) / 10 ELSE 0.0 END
+  AS share_pct
+FROM t WHERE any_pos
+""")

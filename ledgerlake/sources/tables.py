@@ -2,12 +2,45 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_SIMPLE: dict[str, DataType] = {
+    "STRING": StringType(), "BIGINT": LongType(), "INT": IntegerType(), "TIMESTAMP": TimestampType(),
+    "DATE": DateType(), "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(),
+}
+
+
+def schema(columns: str) -> StructType:
+    """A flat schema from ``"name TYPE, ..."`` (simple types and DECIMAL(p,s)).
+
+    Built without a running session, so schemas can be module constants.
+    """
+    fields = []
+    for part in re.split(r",(?![^()]*\))", columns):
+        name, typ = part.strip().split(None, 1)
+        typ = typ.strip().upper()
+        dec = re.fullmatch(r"DECIMAL\((\d+),\s*(\d+)\)", typ)
+        fields.append(StructField(name, DecimalType(int(dec[1]), int(dec[2])) if dec else _SIMPLE[typ], True))
+    return StructType(fields)
 
 # Delivered scenario export lines: every field is text except the line identity
 # and delivery time, so that nothing is coerced before the parsing rules run.
-TPV_ROWS_SCHEMA = StructType.fromDDL(
+TPV_ROWS_SCHEMA = schema(
     "source_file STRING, line_no BIGINT, delivered_at TIMESTAMP, scenario_label STRING,"
     " month_text STRING, kind STRING, bu STRING, product STRING, portfolio STRING,"
     " portfolio_alt STRING, channel STRING, sub_channel STRING, segment STRING,"
@@ -15,7 +48,7 @@ TPV_ROWS_SCHEMA = StructType.fromDDL(
     " installments STRING, amount_text STRING, comment STRING"
 )
 
-SHEET_ROWS_SCHEMA = StructType.fromDDL(
+SHEET_ROWS_SCHEMA = schema(
     "snapshot_id BIGINT, sheet STRING, exported_at TIMESTAMP, row_number INT, row_json STRING"
 )
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ledgerlake.operators.scenarios import FACT_SCHEMA, LINE_KEY, scenario_fact, scenario_rejects
 from ledgerlake.session import cut_lineage, job_dir
-from ledgerlake.sources.tables import read_table, stream_table
+from ledgerlake.sources.tables import read_table, stream_table, schema
 from ledgerlake.streaming.merge import merge_into, read_store
 
-REJECT_SCHEMA = StructType.fromDDL(
+REJECT_SCHEMA = schema(
     "source_file STRING, line_no BIGINT, reason STRING, month_text STRING, amount_text STRING")
 
 

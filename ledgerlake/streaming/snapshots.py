@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ledgerlake.operators.sheets import latest_snapshots
 from ledgerlake.session import cut_lineage, job_dir
-from ledgerlake.sources.tables import stream_table
+from ledgerlake.sources.tables import stream_table, schema
 from ledgerlake.streaming.merge import merge_into, read_store
 
-SNAPSHOT_SCHEMA = StructType.fromDDL(
+SNAPSHOT_SCHEMA = schema(
     "sheet STRING, snapshot_id BIGINT, exported_at TIMESTAMP, row_number INT, row_json STRING")
 
 

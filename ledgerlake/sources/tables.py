@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -76,3 +77,27 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(data_dir)
+
+
+def scan_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated text with a header; every column is text and empty fields are NULL."""
+    return spark.read.option("sep", "\t").option("header", "true").option("inferSchema", "false").csv(path)
+
+
+def scan_offset_header(spark: SparkSession, path: str, header_row: int, sep: str = "\t") -> DataFrame:
+    """Delimited text whose header is on line ``header_row`` (1-based) after title lines.
+
+    The column names come from reading only the first ``header_row`` lines;
+    the data is then read as splittable text with that all-text schema, and
+    the title and header lines are dropped by content, not by position.
+    """
+    first = spark.read.text(path).limit(header_row).collect()
+    if len(first) < header_row:
+        raise ValueError(f"{path}: fewer than {header_row} lines")
+    names = [c.strip() for c in first[header_row - 1][0].split(sep)]
+    skip = {r[0] for r in first}
+    text_schema = StructType([StructField(n, StringType(), True) for n in names])
+    raw = spark.read.text(path).where(~F.col("value").isin(*skip))
+    parts = F.split(F.col("value"), sep, -1)
+    return raw.select(*[F.when(parts[i] != "", parts[i]).alias(n) for i, n in enumerate(names)]).select(
+        *[F.col(n).cast(text_schema[n].dataType) for n in names])

@@ -69,13 +69,36 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# Synonym tables up to this size are inlined as map literals; larger ones are joined.
+INLINE_SYNONYMS_MAX = 5_000
+
+
 def conform_dimensions(df: DataFrame, dimension_map: DataFrame, dims: list[str] = DIMENSIONS) -> DataFrame:
     """Trim and upper-case every dimension, blank placeholders to NULL, then
-    replace synonyms listed in ``dimension_map`` for the same dimension."""
+    replace synonyms listed in ``dimension_map`` for the same dimension.
+
+    A small synonym table (checked by one bounded read) becomes one map
+    literal per dimension, a hash lookup inside the scan's generated code; a
+    larger one is joined per dimension, by broadcast when it is small enough.
+    """
     out = df.select(*[clean_dim(c).alias(c) if c in dims else F.col(c) for c in df.columns])
+    # Rows equal in (dimension, source_value) are copies, so later ones change nothing.
+    head = dimension_map.where(F.col("dimension").isin(*dims)).select("dimension", "source_value", "target_value") \
+        .limit(INLINE_SYNONYMS_MAX + 1).collect()
+    if len(head) <= INLINE_SYNONYMS_MAX:
+        pairs: dict[str, dict[str, str]] = {}
+        for d, src, tgt in head:
+            pairs.setdefault(d, {})[src] = tgt
+        cols = []
+        for c in out.columns:
+            if c in pairs:
+                m = F.create_map(*[F.lit(x) for kv in sorted(pairs[c].items()) for x in kv])
+                cols.append(F.coalesce(F.try_element_at(m, F.col(c)), F.col(c)).alias(c))
+            else:
+                cols.append(F.col(c))
+        return out.select(*cols)
     synonyms = dimension_map.dropDuplicates(["dimension", "source_value"])
-    # One small job sizes the synonym table per dimension before any broadcast.
-    sizes = {r[0]: r[1] for r in synonyms.groupBy("dimension").count().limit(10_000).collect()}
+    sizes = {r[0]: r[1] for r in synonyms.groupBy("dimension").count().collect()}
     for d in dims:
         if d not in sizes:
             continue

@@ -331,7 +331,7 @@ def densify(df: DataFrame, keys: list[str], start: int, end: int) -> DataFrame:
 
 
 def densify_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return densify(volume(spark, data_dir), ["scenario", "channel"], 202401, 202609)
+    return densify(cut_lineage(volume(spark, data_dir)), ["scenario", "channel"], 202401, 202609)
 
 
 def trailing_window(as_of_month: int, n: int = 12) -> tuple[int, int]:
@@ -355,13 +355,15 @@ def slice_rows(df: DataFrame, selections: dict[str, list[str]], start: int | Non
     off. Rows with a NULL in a ``null_passes`` column pass that column's filter.
     Month bounds are inclusive and optional.
     """
+    active = {c: v for c, v in selections.items() if v}
+    if active:
+        # One pass tells, per column, whether any value lies outside its selection.
+        outside = df.agg(*[
+            F.max(F.col(c).isNotNull() & ~F.col(c).isin(*v)).alias(f"_{i}") for i, (c, v) in enumerate(active.items())
+        ]).first()
     out = df
-    for col, chosen in selections.items():
-        if not chosen:
-            continue
-        values = df.select(F.col(col).alias("v")).where(F.col(col).isNotNull()).distinct()
-        chosen_df = df.sparkSession.createDataFrame([(v,) for v in chosen], "v string")
-        if values.join(chosen_df, "v", "left_anti").isEmpty():
+    for i, (col, chosen) in enumerate(active.items()):
+        if not outside[i]:
             continue
         cond = F.col(col).isin(*chosen)
         if col in null_passes:
@@ -375,7 +377,7 @@ def slice_rows(df: DataFrame, selections: dict[str, list[str]], start: int | Non
 
 
 def slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = volume(spark, data_dir)
+    rows = cut_lineage(volume(spark, data_dir))
     channels = [r[0] for r in rows.select("channel").distinct().where("channel is not null").limit(100_000).collect()]
     sliced = slice_rows(
         rows,
@@ -401,8 +403,8 @@ def scenario_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_series(spark: SparkSession, data_dir: str, min_live: int = 4) -> DataFrame:
     """Live channel series (actuals) completed with default series (plan)."""
     rows = volume(spark, data_dir).where(F.col("month").between(202601, 202612))
-    sums = rows.where(F.col("scenario").isin("ACTUAL", "PLAN")).groupBy("scenario", "channel", "month").agg(
-        F.sum("amount").cast(SUM_TYPE).alias("amount"))
+    sums = cut_lineage(rows.where(F.col("scenario").isin("ACTUAL", "PLAN")).groupBy("scenario", "channel", "month").agg(
+        F.sum("amount").cast(SUM_TYPE).alias("amount")))
     live = sums.where(F.col("scenario") == "ACTUAL")
     default = sums.where(F.col("scenario") == "PLAN")
     live_channels = live.select("channel").distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.calendar import month_index
 from ledgerlake.functions.numbers import SUM_TYPE, half_up_whole_percent, ratio
 from ledgerlake.plans.scenarios import volume
+from ledgerlake.session import cut_lineage
 
 ACTUAL = "ACTUAL"
 PLAN = "PLAN"
@@ -175,7 +176,7 @@ def periods(year: int, last: int | None) -> dict[str, tuple[int, int] | None]:
 
 def resolve_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """YTD, YTG and FY of 2026 from the last actual month, with the scenarios holding data."""
-    rows = volume(spark, data_dir)
+    rows = cut_lineage(volume(spark, data_dir))
     bounds = periods(YEAR, last_actual_month(rows, YEAR))
     counts = []
     for name, b in bounds.items():
@@ -232,7 +233,7 @@ def compare(rows: DataFrame, a: tuple[str, tuple[int, int]], b: tuple[str, tuple
 
 def compare_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual YTD 2026 against plan over the same months."""
-    rows = volume(spark, data_dir)
+    rows = cut_lineage(volume(spark, data_dir))
     ytd = periods(YEAR, last_actual_month(rows, YEAR))["YTD"] or (YEAR * 100 + 1, YEAR * 100)
     return compare(rows, (ACTUAL, ytd), (PLAN, ytd))
 
@@ -257,7 +258,7 @@ def actual_months_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     Every scenario gets every method of the input: one aggregation over the
     method domain (listed once, after a size check), no join of the two sets.
     """
-    rows = volume(spark, data_dir).where(_in_year(YEAR))
+    rows = cut_lineage(volume(spark, data_dir).where(_in_year(YEAR)))
     actual_months = rows.where((F.col("scenario") == ACTUAL) & F.col("amount").isNotNull()).select("month").distinct()
     methods = [r[0] for r in rows.select("method").distinct().limit(10_001).collect()]
     if len(methods) > 10_000:

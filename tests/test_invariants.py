@@ -127,3 +127,11 @@ def test_replayed_older_export_changes_nothing(spark, odd, tmp_path):
     cols = ["sheet", "snapshot_id", "row_number"]
     got = bag([r.asDict() for r in read_store(spark, store, snapshots.SNAPSHOT_SCHEMA).collect()], cols)
     assert got == bag([r.asDict() for r in latest.collect()], cols)
+
+
+def test_combined_ledger_from_one_aggregate_matches_separate_builds(spark, odd):
+    fact, amap = pnl._ledger_inputs(spark, odd)
+    separate = pnl.combine(pnl.build_ledger(fact, amap), pnl.build_supplement(fact, amap, pnl.SUPPLEMENT_FIELDS))
+    cols = pnl.LEDGER_COLUMNS
+    assert bag([r.asDict() for r in pnl.combine_ledgers(spark, odd).collect()], cols) == \
+        bag([r.asDict() for r in separate.collect()], cols)

@@ -91,3 +91,17 @@ def ratio(num: Column, den: Column, nonpositive_zero: bool = False) -> Column:
 def half_up_whole_percent(part: Column, total: Column) -> Column:
     """``floor(100 * part / total + 0.5)`` as an int; NULL when total is 0."""
     return F.when(total != 0, F.floor(F.lit(100) * part / total + F.lit(0.5)).cast("int"))
+
+
+def compact_ptbr(value: Column, decimals: int = 1) -> Column:
+    """A value scaled to K, M, B or T with pt-BR separators, e.g. ``1,5 M``; NULL gives ''."""
+    a = F.abs(value)
+    unit, div = (
+        F.when(a >= 1e12, F.lit(" T")).when(a >= 1e9, F.lit(" B")).when(a >= 1e6, F.lit(" M"))
+        .when(a >= 1e3, F.lit(" K")).otherwise(F.lit("")),
+        F.when(a >= 1e12, F.lit(1e12)).when(a >= 1e9, F.lit(1e9)).when(a >= 1e6, F.lit(1e6))
+        .when(a >= 1e3, F.lit(1e3)).otherwise(F.lit(1.0)),
+    )
+    scaled = F.round(value.cast("double") / div, decimals)
+    text = F.translate(F.format_number(scaled, decimals), ",.", ".,")
+    return F.when(value.isNull(), F.lit("")).otherwise(F.concat(text, unit))

@@ -68,3 +68,25 @@ def test_label_and_conform(spark):
     u = union_scenarios([spark.createDataFrame([(202501, Decimal(1))], "month int, amount decimal(28,6)"),
                          spark.createDataFrame([(202412, "x")], "month int, scenario string")], since=202501)
     assert [tuple(r) for r in u.collect()] == [(202501, Decimal("1.000000"), None)]
+
+
+def test_filters_and_dimension_policies(spark):
+    import datetime as dt
+
+    from ledgerlake.functions.numbers import compact_ptbr
+    from ledgerlake.operators.reshape import filter_facts, normalize_dimension, scan_fact_range
+
+    df = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), 202401, "LC", Decimal("0")), (dt.date(2030, 1, 1), 203001, "USD", Decimal("2"))],
+        "d date, month int, currency string, amount decimal(18,2)")
+    assert scan_fact_range(df, "d", dt.date(2024, 1, 1)).count() == 1
+    assert filter_facts(df, equals={"currency": "USD"}, since=202401, drop_zero=True).count() == 1
+    dims = spark.createDataFrame([(" field ",), ("",), ("XX",)], "c string")
+    m = {"FIELD": "FIELD SALES"}
+    got = lambda **kw: [r[0] for r in normalize_dimension(dims, "c", m, **kw).collect()]
+    assert got() == ["FIELD SALES", "", "XX"]
+    assert got(on_miss="constant", constant="OTHER") == ["FIELD SALES", "OTHER", "OTHER"]
+    assert got(on_miss="blank") == ["FIELD SALES", None, None]
+    assert got(on_miss="keep_unless_empty") == ["FIELD SALES", None, "XX"]
+    nums = spark.createDataFrame([(1534000.0,), (-2500.0,), (12.0,), (None,)], "v double")
+    assert [r[0] for r in nums.select(compact_ptbr(F.col("v"))).collect()] == ["1,5 M", "-2,5 K", "12,0", ""]

@@ -491,3 +491,169 @@ SELECT month,
        WHEN bool_or(scenario = 'ACTUAL') THEN 'actual' ELSE 'future_plan' END AS tag
 FROM ({SCENARIO_FACT_SQL}) WHERE kind = 'TPV' AND scenario IN ('ACTUAL', 'PLAN') GROUP BY month
 """
+
+
+def _over_fact(body: str, volume_only: bool = True) -> str:
+    """Reference SQL body over the reference fact, as view ``v``."""
+    cond = "WHERE kind = 'TPV'" if volume_only else ""
+    body = body.strip()
+    body = (", " + body[5:]) if body.upper().startswith("WITH ") else (" " + body)
+    return f"WITH v AS (SELECT * FROM ({SCENARIO_FACT_SQL}) {cond}){body}"
+
+
+# Reference SQL (DuckDB) of the simple row-level jobs.
+RENAME_SQL = _over_fact("""
+SELECT source_file, line_no, CASE scenario WHEN 'FCST 6+6 v2' THEN 'FCST 6+6' WHEN 'FCST 3+9' THEN 'FCST 4+8'
+  ELSE scenario END AS scenario, month, amount FROM v
+""", volume_only=False)
+
+CLEAR_OPEN_MONTH_SQL = _over_fact("""
+SELECT source_file, line_no, scenario, month,
+  CASE WHEN scenario = 'ACTUAL' AND month = 202609 THEN CAST(0 AS DECIMAL(28,6)) ELSE amount END AS amount FROM v
+""", volume_only=False)
+
+HORIZONS_SQL = _over_fact("""
+SELECT v.source_file, v.line_no, v.scenario, v.month, v.amount
+FROM v JOIN versions x ON v.scenario = x.version AND v.month >= x.first_month
+""", volume_only=False)
+
+BUSINESS_UNIT_SQL = _over_fact("""
+, b AS (SELECT source_value, any_value(target_value) AS target_value FROM dimension_map
+        WHERE dimension = 'bu_of_product' GROUP BY source_value)
+SELECT source_file, line_no, product, bu, coalesce(bu, b.target_value, 'UNASSIGNED') AS bu_final,
+  CASE WHEN bu IS NOT NULL THEN 'stated' WHEN b.target_value IS NOT NULL THEN 'product' ELSE 'default' END AS bu_source
+FROM v LEFT JOIN b ON v.product = b.source_value
+""", volume_only=False)
+
+PORTFOLIO_SQL = """
+WITH l AS (SELECT DISTINCT ON (source_file, line_no) source_file, line_no,
+             nullif(nullif(upper(trim(portfolio)), ''), '-') AS p,
+             nullif(nullif(upper(trim(portfolio_alt)), ''), '-') AS s FROM tpv_rows)
+SELECT source_file, line_no,
+  CASE WHEN p = 'TTP' THEN 'TTP' WHEN contains(p, 'HUNT') THEN 'HUNTING' WHEN starts_with(p, 'BS') THEN 'BS'
+       ELSE s END AS portfolio_group
+FROM l
+"""
+
+FIRST_SERIES_SQL = _over_fact("""
+SELECT scenario, channel, month, amount, source_file, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY scenario, channel, month ORDER BY source_file, line_no) AS rn FROM v)
+WHERE rn = 1
+""")
+
+TRAILING_SQL = _over_fact("""
+SELECT scenario, month, CAST(sum(amount) AS DECIMAL(38,6)) AS amount FROM v
+WHERE month BETWEEN 202509 AND 202608 AND month % 100 <> 1 GROUP BY ALL
+""")
+
+SLICE_SQL = _over_fact("""
+SELECT source_file, line_no, scenario, month, channel, method, segment, amount FROM v
+WHERE scenario IN ('ACTUAL', 'PLAN') AND (method IN ('PIX', 'CREDIT') OR method IS NULL)
+  AND month BETWEEN 202501 AND 202606
+""")
+
+DENSIFY_SQL = _over_fact("""
+, months AS (SELECT DISTINCT m FROM (
+      SELECT CAST(strftime(d, '%Y%m') AS INT) AS m
+      FROM range(DATE '2024-01-01', DATE '2026-10-01', INTERVAL 1 MONTH) t(d)
+      UNION SELECT month FROM v)),
+series AS (SELECT DISTINCT scenario, channel FROM v),
+sums AS (SELECT scenario, channel, month, sum(amount) AS amount FROM v GROUP BY ALL)
+SELECT s.scenario, s.channel, m.m AS month,
+  CAST(CASE WHEN x.month IS NULL THEN 0 ELSE x.amount END AS DECIMAL(38,6)) AS amount, x.month IS NULL AS filled
+FROM series s CROSS JOIN months m
+LEFT JOIN sums x ON s.scenario = x.scenario AND s.channel IS NOT DISTINCT FROM x.channel AND m.m = x.month
+""")
+
+FILL_SERIES_SQL = _over_fact("""
+, sums AS (SELECT scenario, channel, month, CAST(sum(amount) AS DECIMAL(38,6)) AS amount FROM v
+           WHERE month BETWEEN 202601 AND 202612 AND scenario IN ('ACTUAL', 'PLAN') GROUP BY ALL),
+live AS (SELECT * FROM sums WHERE scenario = 'ACTUAL'),
+dflt AS (SELECT * FROM sums WHERE scenario = 'PLAN'),
+n AS (SELECT count(DISTINCT coalesce(channel, chr(0))) AS k FROM live)
+SELECT channel, month, amount, 'live' AS origin FROM live WHERE (SELECT k FROM n) >= 4
+UNION ALL
+SELECT channel, month, amount, 'default' AS origin FROM dflt
+WHERE (SELECT k FROM n) < 4 OR NOT EXISTS (SELECT 1 FROM live l WHERE l.channel IS NOT DISTINCT FROM dflt.channel)
+""")
+
+DOMAINS_SQL = _over_fact("""
+, long AS (UNPIVOT (SELECT scenario, kind, bu, product, portfolio, channel, sub_channel, segment, lifecycle, method,
+                           release_schema, financing_type, installments FROM v)
+           ON COLUMNS(*) INTO NAME dimension VALUE value)
+SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY value COLLATE "C") AS INT) AS position
+FROM (SELECT DISTINCT dimension, value FROM long WHERE value IS NOT NULL)
+""", volume_only=False)
+
+PROFILE_SQL = _over_fact("""
+SELECT scenario, count(*) AS rows, count(*) - count(amount) AS null_amounts, min(month) AS first_month,
+  max(month) AS last_month, list_sort(list_distinct(list(month))) AS months,
+  CAST(coalesce(sum(CASE WHEN kind = 'TPV' THEN amount END), 0) AS DECIMAL(38,6)) AS total
+FROM v GROUP BY scenario
+""", volume_only=False)
+
+CALENDAR_SQL = _over_fact("""
+SELECT month, month // 100 AS year, 'Q' || CAST(((month % 100) - 1) // 3 + 1 AS VARCHAR) AS quarter,
+  strftime(make_date(month // 100, month % 100, 1), '%m/%y') AS label_num,
+  strftime(make_date(month // 100, month % 100, 1), '%b/%y') AS label_name,
+  make_date(month // 100, month % 100, 1) AS first_day
+FROM (SELECT DISTINCT month FROM v)
+""", volume_only=False)
+
+METHOD_FACT_SQL = _over_fact("""
+SELECT * FROM (
+  SELECT scenario, month, product, portfolio, method, CAST(round_even(sum(amount), 2) AS DECIMAL(38,2)) AS amount
+  FROM v WHERE method IS NOT NULL GROUP BY ALL)
+WHERE amount IS NOT NULL AND amount <> 0
+""")
+
+CUBE_SQL = _over_fact("""
+, g AS (SELECT scenario, month, bu, segment, product, method, channel, portfolio, sum(amount) AS amount,
+               GROUPING(bu, segment, product, method, channel, portfolio) AS gid
+        FROM v GROUP BY GROUPING SETS ((scenario, month), (scenario, month, bu), (scenario, month, segment),
+          (scenario, month, product), (scenario, month, method), (scenario, month, channel),
+          (scenario, month, portfolio), (scenario, month, bu, segment), (scenario, month, bu, method),
+          (scenario, month, segment, method)))
+SELECT scenario, month,
+  CASE gid WHEN 63 THEN 'total' WHEN 31 THEN 'bu' WHEN 47 THEN 'segment' WHEN 55 THEN 'product'
+    WHEN 59 THEN 'method' WHEN 61 THEN 'channel' WHEN 62 THEN 'portfolio' WHEN 15 THEN 'bu_segment'
+    WHEN 27 THEN 'bu_method' WHEN 43 THEN 'segment_method' END AS breakdown,
+  CASE gid WHEN 63 THEN NULL WHEN 31 THEN bu WHEN 47 THEN segment WHEN 55 THEN product WHEN 59 THEN method
+    WHEN 61 THEN channel WHEN 62 THEN portfolio WHEN 15 THEN bu WHEN 27 THEN bu WHEN 43 THEN segment END AS key1,
+  CASE gid WHEN 15 THEN segment WHEN 27 THEN method WHEN 43 THEN method END AS key2,
+  CAST(amount AS DECIMAL(38,6)) AS amount
+FROM g
+WHERE gid = 63 OR (CASE gid WHEN 31 THEN bu WHEN 47 THEN segment WHEN 55 THEN product WHEN 59 THEN method
+    WHEN 61 THEN channel WHEN 62 THEN portfolio WHEN 15 THEN bu WHEN 27 THEN bu WHEN 43 THEN segment END) IS NOT NULL
+  AND (gid NOT IN (15, 27, 43) OR (CASE gid WHEN 15 THEN segment ELSE method END) IS NOT NULL)
+""")
+
+SPLICE_SQL = _over_fact("""
+, ver AS (SELECT version, actual_months FROM versions
+          WHERE actual_months > 0 AND version IN (SELECT scenario FROM v WHERE month BETWEEN 202601 AND 202612)),
+rows AS (
+  SELECT x.version, v.*, 'actual' AS source FROM v JOIN ver x
+    ON v.scenario = 'ACTUAL' AND v.month BETWEEN 202601 AND 202600 + x.actual_months
+  UNION ALL
+  SELECT x.version, v.*, 'forecast' AS source FROM v JOIN ver x
+    ON v.scenario = x.version AND v.month BETWEEN 202601 + x.actual_months AND 202612)
+SELECT version, month, bu, segment, product, method, channel, portfolio, source,
+  CAST(sum(amount) AS DECIMAL(38,6)) AS amount
+FROM rows GROUP BY ALL
+""")
+
+REBUILD_CUBE_SQL = _over_fact("""
+, f AS (SELECT * FROM v WHERE scenario = 'FCST 6+6 v2'),
+g AS (
+  SELECT 'total' AS breakdown, NULL AS key, month, sum(amount) AS amount FROM f GROUP BY month
+  UNION ALL SELECT 'bu', bu, month, sum(amount) FROM f WHERE bu IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'segment', segment, month, sum(amount) FROM f WHERE segment IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'product', product, month, sum(amount) FROM f WHERE product IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'method', method, month, sum(amount) FROM f WHERE method IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'channel', channel, month, sum(amount) FROM f
+            WHERE channel IS NOT NULL AND channel <> 'RESELLERS' GROUP BY ALL
+  UNION ALL SELECT 'portfolio', portfolio, month, sum(amount) FROM f WHERE portfolio IS NOT NULL GROUP BY ALL),
+r AS (SELECT breakdown, key, month, CAST(coalesce(round_even(amount, 0), 0) AS BIGINT) AS amount FROM g)
+SELECT 'FCST 6+6 v2' AS scenario, breakdown, key, month, amount FROM r
+QUALIFY breakdown = 'total' OR max(abs(amount)) OVER (PARTITION BY breakdown, key) <> 0
+""")

@@ -108,3 +108,34 @@ SELECT g.*, coalesce(m.slug_class, 'review') AS slug_class,
   CASE WHEN m.slug IS NULL THEN 'unmapped' ELSE m.note END AS note
 FROM g LEFT JOIN slug_map m ON g.slug = m.slug
 """
+
+
+def _over_detail(body: str) -> str:
+    body = body.strip()
+    body = (", " + body[5:]) if body.upper().startswith("WITH ") else (" " + body)
+    return f"WITH det AS ({DETAIL_SQL}){body}"
+
+
+# Reference SQL (DuckDB) of the detail margins (economic tax basis).
+DETAIL_MARGINS_SQL = _over_detail("""
+WITH g AS (SELECT month, sub_bu, portfolio_group, level1, CAST(sum(amount) AS DECIMAL(38,6)) AS amount
+           FROM det WHERE slug_class = 'line' AND slug <> 'tax_accounting' GROUP BY ALL)
+SELECT *, CAST(sum(coalesce(amount, 0)) OVER (PARTITION BY month, sub_bu, portfolio_group
+  ORDER BY level1 COLLATE "C" NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,6)) AS cumulative
+FROM g
+""")
+
+RECONCILE_DETAIL_SQL = _over_detail("""
+WITH g AS (SELECT month, sub_bu, level1, sum(amount) AS amount
+           FROM det WHERE slug_class = 'line' AND slug <> 'tax_accounting' GROUP BY ALL),
+m AS (SELECT *, sum(coalesce(amount, 0)) OVER (PARTITION BY month, sub_bu ORDER BY level1 COLLATE "C" NULLS LAST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative FROM g),
+c AS (SELECT month, sub_bu, slug, level1, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS control
+      FROM det WHERE slug_class = 'control' GROUP BY ALL),
+r AS (SELECT month, sub_bu, sum(amount) AS review_total FROM det WHERE slug_class = 'review' GROUP BY ALL)
+SELECT c.month, c.sub_bu, c.slug, c.level1, c.control, CAST(coalesce(m.cumulative, 0) AS DECIMAL(38,6)) AS cumulative,
+  CAST(c.control - coalesce(m.cumulative, 0) AS DECIMAL(38,6)) AS gap,
+  CAST(coalesce(r.review_total, 0) AS DECIMAL(38,6)) AS review_total
+FROM c LEFT JOIN m ON m.month = c.month AND m.sub_bu = c.sub_bu AND m.level1 = c.level1
+LEFT JOIN r ON r.month = c.month AND r.sub_bu = c.sub_bu
+""")

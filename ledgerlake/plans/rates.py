@@ -60,3 +60,50 @@ def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("scenario", "volume", "revenue_base", "revenue_override",
                     ratio(F.col("revenue_base"), F.col("volume")).alias("rate_base"),
                     ratio(F.col("revenue_override"), F.col("volume")).alias("rate_override"))
+
+
+def _over_volume_2026(body: str) -> str:
+    from ledgerlake.plans.scenarios import SCENARIO_FACT_SQL
+
+    return f"WITH v AS (SELECT * FROM ({SCENARIO_FACT_SQL}) WHERE kind = 'TPV'), {body}"
+
+
+# Reference SQL (DuckDB) of the rate fallback, as a lateral lookup per combination.
+_RATE_LOOKUP = """
+pos AS (SELECT DISTINCT segment, product, method, CAST(rate AS DOUBLE) AS rate FROM rates WHERE rate > 0),
+prio AS (SELECT * FROM (VALUES ('SMB', 1), ('LONG TAIL', 2), ('KEY ACCOUNTS', 3), ('ENTERPRISE', 4)) t(segment, k)),
+tiers AS (
+  SELECT c.segment, c.product, c.method,
+    (SELECT rate FROM pos p WHERE p.segment = c.segment AND p.product = c.product AND p.method = c.method) AS r1,
+    (SELECT rate FROM pos p WHERE p.segment = c.segment AND p.product IS NULL AND p.method = c.method) AS r2,
+    CASE WHEN c.segment IS NULL THEN coalesce(
+      (SELECT avg(rate) FROM pos p WHERE p.product = c.product AND p.method = c.method),
+      (SELECT avg(rate) FROM pos p WHERE p.product IS NULL AND p.method = c.method)) END AS r3,
+    coalesce(
+      (SELECT rate FROM pos p JOIN prio USING (segment) WHERE p.product = c.product AND p.method = c.method
+       ORDER BY prio.k LIMIT 1),
+      (SELECT rate FROM pos p JOIN prio USING (segment) WHERE p.product IS NULL AND p.method = c.method
+       ORDER BY prio.k LIMIT 1)) AS r4
+  FROM combos c),
+resolved AS (
+  SELECT segment, product, method, coalesce(r1, r2, r3, r4, 0.0) AS rate,
+    CAST(CASE WHEN r1 IS NOT NULL THEN 1 WHEN r2 IS NOT NULL THEN 2 WHEN r3 IS NOT NULL THEN 3
+              WHEN r4 IS NOT NULL THEN 4 ELSE 5 END AS INT) AS tier
+  FROM tiers)
+"""
+
+RESOLVE_RATES_SQL = _over_volume_2026(f"""
+combos AS (SELECT DISTINCT segment, product, method FROM v), {_RATE_LOOKUP}
+SELECT * FROM resolved
+""")
+
+PROJECT_REVENUE_SQL = _over_volume_2026(f"""
+combos AS (SELECT DISTINCT segment, product, method FROM v), {_RATE_LOOKUP}
+, g AS (SELECT v.scenario, v.segment, CAST(sum(v.amount) AS DECIMAL(38,6)) AS volume,
+          sum(CAST(v.amount AS DOUBLE) * r.rate) AS revenue
+        FROM v JOIN resolved r ON v.segment IS NOT DISTINCT FROM r.segment AND v.product IS NOT DISTINCT FROM r.product
+          AND v.method IS NOT DISTINCT FROM r.method
+        WHERE v.month BETWEEN 202601 AND 202612 GROUP BY ALL)
+SELECT scenario, segment, volume, revenue,
+  CASE WHEN volume <> 0 THEN revenue / CAST(volume AS DOUBLE) END AS take_rate FROM g
+""")

@@ -74,3 +74,25 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rep = cut_lineage(locale_report(volume(spark, data_dir), YEAR))
     write_delimited(rep, job_dir(spark, "report_export", data_dir) + "/report", ";", single_file=True)
     return rep
+
+
+# Reference SQL (DuckDB) of the overrides report.
+OVERRIDES_SQL = """
+WITH v AS (SELECT * FROM ({fact}) WHERE kind = 'TPV' AND scenario IN ('ACTUAL', 'PLAN')),
+c AS (SELECT channel, month, CAST(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END) AS DECIMAL(38,6)) AS actual,
+        CAST(sum(CASE WHEN scenario = 'PLAN' THEN amount END) AS DECIMAL(38,6)) AS plan FROM v GROUP BY ALL),
+o AS (SELECT channel, metric, month, arg_max(value, entered_at) AS value, arg_max(attainment, entered_at) AS att
+      FROM overrides GROUP BY ALL)
+SELECT c.channel, c.month, coalesce(CAST(ov.value AS DECIMAL(38,6)), c.actual) AS actual, c.plan,
+  coalesce(oa.att, CASE WHEN c.plan <> 0 THEN CAST(c.actual AS DOUBLE) / CAST(c.plan AS DOUBLE) END) AS attainment,
+  ov.value IS NOT NULL OR oa.att IS NOT NULL AS overridden
+FROM c
+LEFT JOIN o ov ON ov.metric = 'volume' AND ov.value IS NOT NULL AND ov.channel = c.channel AND ov.month = c.month
+LEFT JOIN o oa ON oa.metric = 'attainment' AND oa.att IS NOT NULL AND oa.channel = c.channel AND oa.month = c.month
+"""
+
+
+def overrides_sql() -> str:
+    from ledgerlake.plans.scenarios import SCENARIO_FACT_SQL
+
+    return OVERRIDES_SQL.format(fact=SCENARIO_FACT_SQL)

@@ -421,3 +421,163 @@ SELECT scenario, method, amount,
   AS share_pct
 FROM t WHERE any_pos
 """)
+
+PERIOD_ATTAINMENT_SQL = _over_volume("""
+WITH g AS (
+  SELECT channel, product, GROUPING(channel, product) AS gid,
+    CAST(coalesce(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END), 0) AS DECIMAL(38,6)) AS actual,
+    CAST(coalesce(sum(CASE WHEN scenario = 'PLAN' THEN amount END), 0) AS DECIMAL(38,6)) AS plan
+  FROM v WHERE month = 202608 GROUP BY GROUPING SETS ((), (channel), (channel, product)))
+SELECT CASE gid WHEN 3 THEN 'total' WHEN 1 THEN 'channel' ELSE 'product' END AS level, channel, product, actual, plan,
+  CAST(actual - plan AS DECIMAL(38,6)) AS diff,
+  CASE WHEN plan <> 0 THEN CAST(actual AS DOUBLE) / CAST(plan AS DOUBLE) * 100 END AS attainment_pct
+FROM g
+""")
+
+DRILLDOWN_SQL = _over_volume("""
+WITH g AS (
+  SELECT channel, sub_channel, GROUPING(channel, sub_channel) AS gid,
+    CAST(coalesce(sum(CASE WHEN scenario = 'ACTUAL' AND month = 202608 THEN amount END), 0) AS DECIMAL(38,6)) AS actual,
+    CAST(coalesce(sum(CASE WHEN scenario = 'PLAN' AND month = 202608 THEN amount END), 0) AS DECIMAL(38,6)) AS plan,
+    CAST(coalesce(sum(CASE WHEN scenario = 'ACTUAL' AND month = 202607 THEN amount END), 0) AS DECIMAL(38,6)) AS prev
+  FROM v WHERE month IN (202607, 202608) AND scenario IN ('ACTUAL', 'PLAN')
+  GROUP BY GROUPING SETS ((channel), (channel, sub_channel)))
+SELECT CASE gid WHEN 1 THEN 'channel' ELSE 'sub_channel' END AS level, channel, sub_channel, actual, plan, prev,
+  CASE WHEN plan <> 0 THEN (CAST(actual AS DOUBLE) / CAST(plan AS DOUBLE) - 1) * 100 END AS plan_var_pct,
+  CASE WHEN prev <> 0 THEN (CAST(actual AS DOUBLE) / CAST(prev AS DOUBLE) - 1) * 100 END AS mom_pct
+FROM g
+""")
+
+PIVOT_MATRIX_SQL = _over_volume(f"""
+WITH g AS (
+  SELECT channel, product, GROUPING(channel, product) AS gid,
+    {", ".join(f"CAST(sum(CASE WHEN month = {2026 * 100 + m} THEN amount END) AS DECIMAL(38,6)) AS m{m:02d}" for m in range(1, 13))}
+  FROM v WHERE scenario = 'ACTUAL' AND month BETWEEN 202601 AND 202612
+  GROUP BY GROUPING SETS ((), (channel), (channel, product)))
+SELECT CASE gid WHEN 3 THEN 'total' WHEN 1 THEN 'channel' ELSE 'product' END AS level, channel, product,
+  {", ".join(f"m{m:02d}" for m in range(1, 13))}
+FROM g
+""")
+
+AVERAGE_KPIS_SQL = _over_volume("""
+WITH m AS (
+  SELECT channel, month, coalesce(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END), 0) AS a,
+    coalesce(sum(CASE WHEN scenario = 'PLAN' THEN amount END), 0) AS p, bool_or(scenario = 'ACTUAL') AS has
+  FROM v WHERE month BETWEEN 202601 AND 202612 GROUP BY ALL),
+g AS (SELECT channel, count(*) AS months, avg(CAST(a AS DOUBLE)) AS mean_actual, avg(CAST(p AS DOUBLE)) AS mean_plan
+      FROM m WHERE has GROUP BY channel)
+SELECT channel, months, mean_actual, mean_plan, CASE WHEN mean_plan <> 0 THEN mean_actual / mean_plan END AS attainment,
+  mean_actual - mean_plan AS mean_gap FROM g
+""")
+
+GROWTH_SQL = _over_volume("""
+WITH g AS (
+  SELECT channel, month, CAST(coalesce(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END), 0) AS DECIMAL(38,6)) AS actual,
+    CAST(coalesce(sum(CASE WHEN scenario = 'PLAN' THEN amount END), 0) AS DECIMAL(38,6)) AS plan,
+    bool_or(scenario = 'ACTUAL') AS has
+  FROM v WHERE scenario IN ('ACTUAL', 'PLAN') GROUP BY ALL),
+j AS (
+  SELECT g.*, coalesce(p.actual, 0) AS prev, coalesce(y.actual, 0) AS ya FROM g
+  LEFT JOIN g p ON p.channel IS NOT DISTINCT FROM g.channel
+    AND p.month = CASE WHEN g.month % 100 = 1 THEN g.month - 89 ELSE g.month - 1 END
+  LEFT JOIN g y ON y.channel IS NOT DISTINCT FROM g.channel AND y.month = g.month - 100)
+SELECT channel, month, actual, plan, CAST(actual - prev AS DECIMAL(38,6)) AS mom_abs,
+  CASE WHEN prev > 0 THEN CAST(actual - prev AS DOUBLE) / CAST(prev AS DOUBLE) * 100 ELSE 0 END AS mom_pct,
+  CAST(actual - ya AS DECIMAL(38,6)) AS yoy_abs,
+  CASE WHEN ya > 0 THEN CAST(actual - ya AS DOUBLE) / CAST(ya AS DOUBLE) * 100 ELSE 0 END AS yoy_pct,
+  CASE WHEN plan > 0 THEN CAST(actual AS DOUBLE) / CAST(plan AS DOUBLE) * 100 ELSE 0 END AS attainment_pct,
+  CASE WHEN actual - prev > 0 THEN 'up' WHEN actual - prev < 0 THEN 'down' ELSE 'flat' END AS trend
+FROM j WHERE has
+""")
+
+YOY_SQL = _over_volume("""
+SELECT a.m AS month_of_year,
+  CAST(nullif(sum(CASE WHEN scenario = 'ACTUAL' AND month // 100 = 2024 THEN amount END), 0) AS DECIMAL(38,6)) AS actual_2024,
+  CAST(nullif(sum(CASE WHEN scenario = 'ACTUAL' AND month // 100 = 2025 THEN amount END), 0) AS DECIMAL(38,6)) AS actual_2025,
+  CAST(nullif(sum(CASE WHEN scenario = 'ACTUAL' AND month // 100 = 2026 THEN amount END), 0) AS DECIMAL(38,6)) AS actual_2026,
+  CAST(nullif(sum(CASE WHEN scenario = 'PLAN' AND month // 100 = 2026 THEN amount END), 0) AS DECIMAL(38,6)) AS plan_2026
+FROM (SELECT CAST(range AS INT) AS m FROM range(1, 13)) a LEFT JOIN v ON v.month % 100 = a.m
+GROUP BY a.m
+""")
+
+FULL_YEAR_SQL = _over_volume("""
+WITH y AS (SELECT * FROM v WHERE month BETWEEN 202601 AND 202612),
+am AS (SELECT DISTINCT month FROM y WHERE scenario = 'ACTUAL' AND amount IS NOT NULL),
+t AS (SELECT
+  CAST(coalesce((SELECT sum(amount) FROM y WHERE scenario = 'FCST 6+6 v2'), 0) AS DECIMAL(38,6)) AS f,
+  CAST(coalesce((SELECT sum(amount) FROM y WHERE scenario = 'PLAN'), 0) AS DECIMAL(38,6)) AS p,
+  CAST(coalesce((SELECT sum(amount) FROM y WHERE scenario = 'ACTUAL'), 0) AS DECIMAL(38,6)) AS a,
+  CAST(coalesce((SELECT sum(amount) FROM y WHERE scenario = 'PLAN' AND month IN (SELECT month FROM am)), 0)
+       AS DECIMAL(38,6)) AS pa)
+SELECT f AS forecast_total, p AS plan_total, CAST(f - p AS DECIMAL(38,6)) AS dev_abs,
+  CASE WHEN p <> 0 THEN CAST(f AS DOUBLE) / CAST(p AS DOUBLE) - 1 END AS dev_pct, a AS actual_ytd,
+  pa AS plan_actual_months, CASE WHEN pa <> 0 THEN CAST(a AS DOUBLE) / CAST(pa AS DOUBLE) END AS attainment
+FROM t
+""")
+
+RESOLVE_PERIODS_SQL = _over_volume("""
+WITH l AS (SELECT max(month) AS last FROM v WHERE scenario = 'ACTUAL' AND amount IS NOT NULL
+           AND month BETWEEN 202601 AND 202612),
+p AS (SELECT 'YTD' AS period, 202601 AS first_month, last AS last_month FROM l WHERE last IS NOT NULL
+      UNION ALL SELECT 'YTG', CASE WHEN last IS NULL THEN 202601 ELSE last + 1 END, 202612 FROM l
+        WHERE last IS NULL OR last < 202612
+      UNION ALL SELECT 'FY', 202601, 202612)
+SELECT v.scenario, p.period, p.first_month, p.last_month, count(*) AS rows
+FROM v JOIN p ON v.month BETWEEN p.first_month AND p.last_month WHERE v.amount IS NOT NULL GROUP BY ALL
+""")
+
+ACTUAL_MONTHS_SQL = _over_volume("""
+WITH y AS (SELECT * FROM v WHERE month BETWEEN 202601 AND 202612),
+am AS (SELECT DISTINCT month FROM y WHERE scenario = 'ACTUAL' AND amount IS NOT NULL),
+s AS (SELECT DISTINCT scenario FROM y), m AS (SELECT DISTINCT method FROM y)
+SELECT s.scenario, m.method, CAST(coalesce((SELECT sum(amount) FROM y WHERE y.scenario = s.scenario
+   AND y.method IS NOT DISTINCT FROM m.method AND y.month IN (SELECT month FROM am)), 0) AS DECIMAL(38,6)) AS amount
+FROM s CROSS JOIN m
+""")
+
+TOP_CHANNELS_SQL = _over_volume("""
+WITH g AS (SELECT channel, CAST(coalesce(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END), 0) AS DECIMAL(38,6)) AS actual,
+             CAST(coalesce(sum(CASE WHEN scenario = 'PLAN' THEN amount END), 0) AS DECIMAL(38,6)) AS plan
+           FROM v WHERE month = 202608 AND channel IS NOT NULL GROUP BY channel
+           HAVING bool_or(scenario = 'ACTUAL'))
+SELECT CAST(row_number() OVER (ORDER BY actual DESC, channel COLLATE "C") AS INT) AS rank, channel, actual, plan
+FROM g ORDER BY actual DESC, channel COLLATE "C" LIMIT 5
+""")
+
+STITCHED_SQL = _over_volume("""
+WITH top AS (SELECT method FROM v WHERE scenario = 'ACTUAL' AND method IS NOT NULL GROUP BY method
+             ORDER BY coalesce(sum(amount), 0) DESC, method COLLATE "C" LIMIT 5),
+pm AS (SELECT method, month, sum(CASE WHEN scenario = 'ACTUAL' THEN amount END) AS a,
+         sum(CASE WHEN scenario = 'FCST 6+6 v2' THEN amount END) AS f
+       FROM v WHERE month BETWEEN 202601 AND 202612 AND method IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, sum(a) OVER (PARTITION BY month) AS ta, sum(f) OVER (PARTITION BY month) AS tf FROM pm)
+SELECT method, month, CAST(coalesce(a, f) AS DECIMAL(38,6)) AS value,
+  CASE WHEN a IS NOT NULL THEN 'actual' ELSE 'forecast' END AS source,
+  CASE WHEN (CASE WHEN a IS NOT NULL THEN ta ELSE tf END) > 0
+       THEN CAST(coalesce(a, f) AS DOUBLE) / CAST(CASE WHEN a IS NOT NULL THEN ta ELSE tf END AS DOUBLE) END AS share
+FROM t WHERE method IN (SELECT method FROM top) AND (a IS NOT NULL OR f IS NOT NULL)
+""")
+
+COMPARE_SQL = _over_volume("""
+WITH l AS (SELECT max(month) AS last FROM v WHERE scenario = 'ACTUAL' AND amount IS NOT NULL
+           AND month BETWEEN 202601 AND 202612),
+r AS (SELECT v.*, v.scenario = 'ACTUAL' AS in_a,
+        CASE WHEN method = 'BANK_TRANSFER' THEN 'PIX' ELSE method END AS m
+      FROM v, l WHERE v.scenario IN ('ACTUAL', 'PLAN') AND v.month BETWEEN 202601 AND l.last),
+tot AS (SELECT coalesce(sum(CASE WHEN in_a THEN amount END), 0) AS ta,
+               coalesce(sum(CASE WHEN NOT in_a THEN amount END), 0) AS tb FROM r),
+methods AS (SELECT unnest(['CREDIT', 'DEBIT', 'PIX', 'ACCOUNT_MONEY', 'VOUCHER']) AS key),
+rows AS (
+  SELECT 'total' AS breakdown, NULL AS key, ta AS a, tb AS b, NULL AS sa, NULL AS sb FROM tot
+  UNION ALL
+  SELECT 'bu', bu, coalesce(sum(CASE WHEN in_a THEN amount END), 0), coalesce(sum(CASE WHEN NOT in_a THEN amount END), 0),
+    NULL, NULL FROM r GROUP BY bu
+  UNION ALL
+  SELECT 'method', k.key, coalesce(sum(CASE WHEN in_a THEN amount END), 0), coalesce(sum(CASE WHEN NOT in_a THEN amount END), 0),
+    NULL, NULL FROM methods k LEFT JOIN r ON r.m = k.key GROUP BY k.key)
+SELECT breakdown, key, CAST(a AS DECIMAL(38,6)) AS amount_a, CAST(b AS DECIMAL(38,6)) AS amount_b,
+  CASE WHEN b <> 0 THEN CAST(a AS DOUBLE) / CAST(b AS DOUBLE) - 1 END AS change,
+  CASE WHEN breakdown = 'method' AND ta <> 0 THEN CAST(floor(100 * a / ta + 0.5) AS INT) END AS share_a,
+  CASE WHEN breakdown = 'method' AND tb <> 0 THEN CAST(floor(100 * b / tb + 0.5) AS INT) END AS share_b
+FROM rows, tot
+""")

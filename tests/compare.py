@@ -48,11 +48,34 @@ def sql_rows(con, sql: str) -> tuple[list[dict], list[str]]:
     return [dict(zip(names, r)) for r in cur.fetchall()], names
 
 
+def _split(rows, cols, float_cols):
+    """Group rows by their exact (non-double) columns; doubles are compared with tolerance."""
+    out: dict[tuple, list[tuple]] = {}
+    for r in rows:
+        key = tuple(norm(r[c]) for c in cols if c not in float_cols)
+        out.setdefault(key, []).append(tuple(r[c] for c in float_cols))
+    return out
+
+
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
 def assert_same(spark_df, con, sql: str) -> None:
     want, names = sql_rows(con, sql)
     got = [r.asDict() for r in spark_df.collect()]
     cols = spark_df.columns
     assert sorted(cols) == sorted(names), (cols, names)
-    g, w = bag(got, cols), bag(want, cols)
-    missing, extra = w - g, g - w
-    assert not missing and not extra, f"missing {list(missing)[:3]} extra {list(extra)[:3]}"
+    float_cols = [f.name for f in spark_df.schema.fields if f.dataType.typeName() in ("double", "float")]
+    g, w = _split(got, cols, float_cols), _split(want, cols, float_cols)
+    missing = [k for k in w if k not in g]
+    extra = [k for k in g if k not in w]
+    assert not missing and not extra, f"missing {missing[:3]} extra {extra[:3]}"
+    for k, wv in w.items():
+        gv = g[k]
+        assert len(gv) == len(wv), (k, len(gv), len(wv))
+        key = lambda t: tuple((x is None, x if x is not None else 0.0) for x in t)
+        for a, b in zip(sorted(gv, key=key), sorted(wv, key=key)):
+            assert all(_close(x, y) for x, y in zip(a, b)), (k, a, b)

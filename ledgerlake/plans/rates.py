@@ -107,3 +107,23 @@ combos AS (SELECT DISTINCT segment, product, method FROM v), {_RATE_LOOKUP}
 SELECT scenario, segment, volume, revenue,
   CASE WHEN volume <> 0 THEN revenue / CAST(volume AS DOUBLE) END AS take_rate FROM g
 """)
+
+RATE_SENSITIVITY_SQL = _over_volume_2026(f"""
+combos AS (SELECT DISTINCT segment, product, method FROM v), {_RATE_LOOKUP}
+, l AS (SELECT max(month) AS last FROM v WHERE scenario = 'ACTUAL' AND amount IS NOT NULL
+        AND month BETWEEN 202601 AND 202612),
+o AS (SELECT * FROM (VALUES ('SMB', 'CREDIT', 0.03), ('LONG TAIL', 'PIX', 0.004)) t(segment, method, rate)),
+x AS (SELECT v.scenario, v.amount, r.rate AS base, coalesce(o.rate, r.rate) AS over
+      FROM v CROSS JOIN l
+      JOIN resolved r ON v.segment IS NOT DISTINCT FROM r.segment AND v.product IS NOT DISTINCT FROM r.product
+        AND v.method IS NOT DISTINCT FROM r.method
+      LEFT JOIN o ON o.segment = v.segment AND o.method = v.method
+      WHERE v.scenario IN ('FCST 6+6 v2', 'PLAN') AND l.last < 202612
+        AND v.month BETWEEN l.last + 1 AND 202612),
+g AS (SELECT scenario, CAST(sum(amount) AS DECIMAL(38,6)) AS volume, sum(CAST(amount AS DOUBLE) * base) AS revenue_base,
+        sum(CAST(amount AS DOUBLE) * over) AS revenue_override FROM x GROUP BY scenario)
+SELECT scenario, volume, revenue_base, revenue_override,
+  CASE WHEN volume <> 0 THEN revenue_base / CAST(volume AS DOUBLE) END AS rate_base,
+  CASE WHEN volume <> 0 THEN revenue_override / CAST(volume AS DOUBLE) END AS rate_override
+FROM g
+""")

@@ -96,3 +96,21 @@ def overrides_sql() -> str:
     from ledgerlake.plans.scenarios import SCENARIO_FACT_SQL
 
     return OVERRIDES_SQL.format(fact=SCENARIO_FACT_SQL)
+
+
+def _ptbr_sql(col: str) -> str:
+    scaled = f"round(CAST({col} AS DECIMAL(38,6)) / 1000000, 1)"
+    return (f"CASE WHEN {col} IS NULL THEN '' ELSE "
+            f"translate(format('{{:,.1f}}', CAST({scaled} AS DOUBLE)), ',.', '.,') END AS {col}")
+
+
+def report_sql() -> str:
+    """Reference SQL (DuckDB) of the locale report (rows in any order)."""
+    from ledgerlake.plans.variance import PIVOT_MATRIX_SQL
+
+    months = [f"m{m:02d}" for m in range(1, 13)]
+    return f"""
+SELECT CASE WHEN level = 'total' THEN 'TOTAL' ELSE coalesce(channel, '') END AS channel,
+  {", ".join(_ptbr_sql(m) for m in months)}
+FROM ({PIVOT_MATRIX_SQL}) WHERE level IN ('total', 'channel')
+"""

@@ -657,3 +657,15 @@ r AS (SELECT breakdown, key, month, CAST(coalesce(round_even(amount, 0), 0) AS B
 SELECT 'FCST 6+6 v2' AS scenario, breakdown, key, month, amount FROM r
 QUALIFY breakdown = 'total' OR max(abs(amount)) OVER (PARTITION BY breakdown, key) <> 0
 """)
+
+UPSERT_SQL = _over_fact("""
+SELECT * FROM v WHERE scenario <> 'PLAN'
+UNION ALL
+SELECT * FROM v WHERE scenario = 'PLAN' AND month >= 202601
+""", volume_only=False)
+
+LATEST_SNAPSHOTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (snapshot_id, row_number) * FROM sheet_rows),
+best AS (SELECT sheet, arg_max(snapshot_id, (exported_at, snapshot_id)) AS snapshot_id FROM r GROUP BY sheet)
+SELECT r.sheet, r.snapshot_id, r.exported_at, r.row_number, r.row_json FROM r JOIN best USING (sheet, snapshot_id)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.calendar import month_index
 from ledgerlake.functions.numbers import AMOUNT_TYPE, SUM_TYPE, parse_amount
 from ledgerlake.functions.text import clean_dim, month_key
 from ledgerlake.sources.tables import schema
@@ -221,13 +222,14 @@ def nest_series(
     """Pack monthly values into fixed month arrays per group (0 for no data).
 
     Slot 1 is ``first_month``; months outside the slots are ignored. Each
-    group collects at most ``slots`` entries.
+    group collects at most one entry per month, so at most ``slots`` entries.
     """
-    from ledgerlake.functions.calendar import month_index
 
     idx = month_index(F.col("month")) - month_index(F.lit(first_month))
-    inside = long.where((idx >= 0) & (idx < slots)).withColumn("_slot", idx.cast("int"))
-    per = inside.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_slot", value))).alias("_m"))
+    inside = (idx >= 0) & (idx < slots)
+    # Months outside the slots are skipped but their group still gets an array.
+    entry = F.when(inside, F.struct(idx.cast("int").alias("_slot"), F.col(value).alias("_v")))
+    per = long.groupBy(*group).agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
     arr = F.transform(
         F.sequence(F.lit(0), F.lit(slots - 1)),
         lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0).cast("bigint")),

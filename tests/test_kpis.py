@@ -92,3 +92,21 @@ def test_compare_merges_bank_transfer_into_pix(spark, tmp_path):
     assert got[("total", None)].change == 1.0
     assert got[("bu", None)].amount_a == Decimal("15")
     assert len([k for k in got if k[0] == "method"]) == 5
+
+
+def test_nested_cube_keeps_scenarios_outside_the_window(spark, tmp_path):
+    from ledgerlake.plans import scenarios
+
+    rows = [
+        tpv_line("actual_2024_b000.tsv", 1, "202403", "5", bu="B1"),
+        tpv_line(A, 1, "202601", "2,6", bu="B1", method="PIX"),
+        tpv_line(P, 1, "202601", "0.4", bu=None, method="PIX"),
+        tpv_line("fcst_0+12_b000.tsv", 1, "202401", "7,0", bu="B2"),  # only before the window
+    ]
+    d = write_tables(spark, tmp_path, rows)
+    got = {r.scenario: r for r in scenarios.nested_cube_export(spark, d).collect()}
+    assert set(got) == {"ACTUAL", "PLAN", "FCST 0+12"}
+    assert got["FCST 0+12"].total == [0] * 24 and got["FCST 0+12"].by_bu == {"B2": [0] * 24}
+    assert got["ACTUAL"].total[12] == 3 and got["ACTUAL"].by_bu["B1"][12] == 3
+    assert got["PLAN"].total[12] == 0 and got["PLAN"].by_bu == {}
+    assert "PIX" not in got["PLAN"].by_method  # all-zero method arrays are dropped

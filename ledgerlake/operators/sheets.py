@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 
 def row_labels(cells: DataFrame, cols: list[int]) -> DataFrame:
-    """One row per sheet row with the text of the listed columns as ``c<N>``.
+    """One row per sheet row with the text of the listed columns as ``c<N>``
+    and whether each was a number as ``n<N>``, plus the row's cell count.
 
-    Also carries ``n_cells`` and whether the only cell is col_1 text.
+    Only the listed columns are shuffled; rows with none of them are absent.
     """
     aggs = [F.max(F.when(F.col("col_idx") == i, F.col("text"))).alias(f"c{i}") for i in cols]
     aggs += [F.max(F.when(F.col("col_idx") == i, F.col("is_number"))).alias(f"n{i}") for i in cols]
-    aggs += [F.count(F.lit(1)).alias("n_cells")]
-    return cells.groupBy("snapshot_id", "sheet", "exported_at", "row_number").agg(*aggs)
+    aggs += [F.max("n_cells").alias("n_cells")]
+    return cells.where(F.col("col_idx").isin(*cols)).groupBy(
+        "snapshot_id", "sheet", "exported_at", "row_number").agg(*aggs)
 
 
 def bind_blocks(rows: DataFrame, is_header: Column) -> DataFrame:

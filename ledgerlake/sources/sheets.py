@@ -18,8 +18,9 @@ def sheet_cells(rows: DataFrame) -> DataFrame:
     """Explode sheet rows into one row per ``col_N`` cell.
 
     Output: ``snapshot_id, sheet, exported_at, row_number, col_idx, col_pos,
-    text, is_number``. ``text`` is a string's decoded content or a number's
-    literal; rows whose JSON does not parse give no cells.
+    text, is_number, n_cells``. ``text`` is a string's decoded content or a
+    number's literal; ``n_cells`` counts the row's cells; rows whose JSON does
+    not parse give no cells.
     """
     parsed = rows.select(
         "snapshot_id",
@@ -32,13 +33,15 @@ def sheet_cells(rows: DataFrame) -> DataFrame:
             F.regexp_extract_all("row_json", F.lit(_PAIR), 2).alias("raw"),
         ).alias("pairs"),
     ).where(F.col("decoded").isNotNull())
+    cells = F.filter("pairs", lambda p: p["k"].rlike(r"^col_[0-9]+$"))
     cols = parsed.select(
         "snapshot_id",
         "sheet",
         "exported_at",
         "row_number",
         "decoded",
-        F.posexplode(F.filter("pairs", lambda p: p["k"].rlike(r"^col_[0-9]+$"))).alias("pos", "p"),
+        F.size(cells).alias("n_cells"),
+        F.posexplode(cells).alias("pos", "p"),
     )
     raw = F.col("p.raw")
     is_number = raw.rlike(r"^-?[0-9]")
@@ -51,4 +54,5 @@ def sheet_cells(rows: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("col_pos"),
         F.when(is_number, raw).otherwise(F.element_at("decoded", F.col("p.k"))).alias("text"),
         is_number.alias("is_number"),
+        "n_cells",
     )

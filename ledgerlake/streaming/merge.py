@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.session import bounded_broadcast, cut_lineage, path_exists
 from ledgerlake.sources.sinks import replace_partitions
 
 
+# Up to this many touched partitions are listed in a filter (static pruning).
+MAX_LISTED_PARTITIONS = 10_000
+
+
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The stored table, or None before its first write."""
     if not path_exists(spark, path):
@@ -30,8 +35,13 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: list[str],
     current = read_store(spark, path, schema)
     if current is not None:
         touched = batch.select(partition).distinct()
-        combined = current.join(bounded_broadcast(touched), partition, "left_semi").select(*schema.fieldNames()) \
-            .unionByName(batch)
+        values = [r[0] for r in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
+        if len(values) <= MAX_LISTED_PARTITIONS:
+            # A listed filter on the partition column prunes the scan to the touched folders.
+            scoped = current.where(F.col(partition).isin(*values))
+        else:
+            scoped = current.join(bounded_broadcast(touched), partition, "left_semi")
+        combined = scoped.select(*schema.fieldNames()).unionByName(batch)
     else:
         combined = batch
     merged = pick(combined) if pick else combined.dropDuplicates(key)

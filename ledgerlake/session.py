@@ -47,6 +47,14 @@ def store_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/ledgerlake"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -71,12 +71,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Open table ``name`` as a file stream with its fixed schema.
 
-    New files of the table are picked up as they land in ``data_dir``.
+    A table stored as a folder (``<name>.parquet/`` of part files) is streamed
+    as that folder, so new part files are picked up as they land; a table
+    stored as one file is picked up from ``data_dir`` by its name.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    from ledgerlake.session import is_directory
+
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def scan_tsv(spark: SparkSession, path: str) -> DataFrame:

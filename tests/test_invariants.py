@@ -13,6 +13,7 @@ from ledgerlake.plans.pnl import MEASURES
 from ledgerlake.session import job_dir
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import scenario_stream, snapshots
+from ledgerlake.sources.tables import stream_table
 from ledgerlake.operators.sheets import latest_snapshots
 from tests.compare import bag, duck
 
@@ -135,3 +136,35 @@ def test_combined_ledger_from_one_aggregate_matches_separate_builds(spark, odd):
     cols = pnl.LEDGER_COLUMNS
     assert bag([r.asDict() for r in pnl.combine_ledgers(spark, odd).collect()], cols) == \
         bag([r.asDict() for r in separate.collect()], cols)
+
+
+def test_scenario_stream_with_staged_arrivals_a_stop_and_a_redelivery(spark, odd, tmp_path):
+    """Lines land in three files across two runs (a stop in between), then one
+    file is delivered again; the final fact and quarantine equal the batch build."""
+    rows = read_table(spark, odd, "tpv_rows")
+    table = str(tmp_path / "in" / "tpv_rows.parquet")
+    part_a = rows.where(F.col("source_file").startswith("actual_"))
+    part_b = rows.where(F.col("source_file").startswith("plan_"))
+    part_c = rows.where(F.col("source_file").startswith("fcst_"))
+    dmap = read_table(spark, odd, "dimension_map")
+    fact_path, rej_path, ckpt = (str(tmp_path / x) for x in ("fact", "rejects", "ckpt"))
+
+    def run():
+        scenario_stream.ingest_lines(stream_table(spark, str(tmp_path / "in"), "tpv_rows", max_files=1),
+                                     dmap, fact_path, rej_path, ckpt)
+
+    part_c.coalesce(1).write.mode("append").parquet(table)
+    run()  # first run sees only the forecasts, then stops
+    part_a.coalesce(1).write.mode("append").parquet(table)
+    part_b.coalesce(1).write.mode("append").parquet(table)
+    part_c.coalesce(1).write.mode("append").parquet(table)  # the forecasts delivered again
+    run()
+    from ledgerlake.streaming.merge import read_store
+    got = read_store(spark, fact_path, scenarios.FACT_SCHEMA)
+    want = scenarios.fact(spark, odd)
+    assert bag([r.asDict() for r in got.collect()], scenarios.FACT_COLUMNS) == \
+        bag([r.asDict() for r in want.collect()], scenarios.FACT_COLUMNS)
+    rej = read_store(spark, rej_path, scenario_stream.REJECT_SCHEMA)
+    want_rej = scenarios.scenario_rejects(spark, odd)
+    cols = want_rej.columns
+    assert bag([r.asDict() for r in rej.collect()], cols) == bag([r.asDict() for r in want_rej.collect()], cols)

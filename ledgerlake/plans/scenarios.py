@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.calendar import (
-    add_months_key,
     month_first_day,
     month_label_name,
     month_label_num,

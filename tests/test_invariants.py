@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.pnl import check_unique_key
 from ledgerlake.operators.scenarios import LINE_KEY, distinct_lines
-from ledgerlake.plans import pnl, scenarios, variance
-from ledgerlake.plans.pnl import MEASURES
+from ledgerlake.plans import pnl, scenarios
 from ledgerlake.session import job_dir
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import scenario_stream, snapshots

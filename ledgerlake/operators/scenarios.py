@@ -53,9 +53,18 @@ def dialect_of_file(source_file: Column) -> Column:
     )
 
 
+# Export-line fields the jobs use; delivery time, label and comment are left behind.
+LINE_FIELDS = [*LINE_KEY, "month_text", "amount_text", *DIMENSIONS, "portfolio_alt"]
+
+
 def distinct_lines(rows: DataFrame) -> DataFrame:
-    """One row per line identity; a line delivered twice is the same line."""
-    return rows.dropDuplicates(LINE_KEY)
+    """One row per line identity; a line delivered twice is the same line.
+
+    Copies of a line are identical, so a hash-based ``distinct`` over the used
+    fields keeps one of each; partial aggregation collapses copies before the
+    shuffle, and the long comment text never enters it.
+    """
+    return rows.select(*LINE_FIELDS).distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

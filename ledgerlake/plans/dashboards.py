@@ -91,7 +91,7 @@ def headcount_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount feed: plan, actual and attainment by channel and by channel and
     sub-BU per month, with month-on-month and year-on-year growth of the actual
     and the rank of each channel in its month."""
-    hc = cut_lineage(headcount(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["headcount"])))))
+    hc = cut_lineage(headcount(cut_lineage(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["headcount"]))))))
     base = hc.where(F.col("scenario").isin(HEADCOUNT_PLAN, HEADCOUNT_ACTUAL))
     levels = base.groupingSets(
         [[F.col("channel"), F.col("month")], [F.col("channel"), F.col("sub_bu"), F.col("month")]],
@@ -121,7 +121,7 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     attainment from the rounded volumes, and manual overrides (latest entry
     per channel, metric and month) replacing the figures they name.
     """
-    cells = sheet_cells(latest_snapshots(_rows(spark, data_dir, ["multi_metric"])))
+    cells = cut_lineage(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["multi_metric"]))))
     rows = classify_rows(cells).where(F.col("metric").isNotNull() & F.col("month").isNotNull())
     g = rows.groupBy("channel", "month").agg(*[
         F.sum(F.when((F.col("metric") == m) & (F.col("scenario") == sc), F.col("value"))).alias(f"{sc}_{m}")

@@ -2,7 +2,8 @@
 
 Each tab export arrives as row objects; these jobs explode them into cells,
 bind month headers per block and load the device, headcount, forecast, cost
-plan and multi-metric layouts into tidy monthly rows.
+plan and multi-metric layouts into tidy monthly rows. Cells are materialized
+once per job, since labels, headers and values are all read from them.
 """
 
 from __future__ import annotations
@@ -21,8 +22,13 @@ from ledgerlake.sources.tables import read_table
 CELL_COLUMNS = ["snapshot_id", "sheet", "row_number", "col_idx", "col_pos", "text", "is_number"]
 
 
+def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet rows once each (rows equal in snapshot and row number are copies)."""
+    return read_table(spark, data_dir, "sheet_rows").distinct()
+
+
 def _rows(spark: SparkSession, data_dir: str, prefixes: list[str]) -> DataFrame:
-    rows = read_table(spark, data_dir, "sheet_rows").dropDuplicates(["snapshot_id", "row_number"])
+    rows = _distinct_rows(spark, data_dir)
     cond = None
     for p in prefixes:
         c = F.col("sheet").startswith(p)
@@ -32,8 +38,7 @@ def _rows(spark: SparkSession, data_dir: str, prefixes: list[str]) -> DataFrame:
 
 def sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every snapshot, in sheet column order, number or text."""
-    rows = read_table(spark, data_dir, "sheet_rows").dropDuplicates(["snapshot_id", "row_number"])
-    return explode_cells(rows).select(*CELL_COLUMNS)
+    return explode_cells(_distinct_rows(spark, data_dir)).select(*CELL_COLUMNS)
 
 
 DEVICE_SHEETS = ["device_plan", "device_actuals", "stacked_pivots"]
@@ -57,7 +62,7 @@ def device_month_values(cells: DataFrame) -> DataFrame:
 
 
 def sheet_month_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = explode_cells(_rows(spark, data_dir, DEVICE_SHEETS))
+    cells = cut_lineage(explode_cells(_rows(spark, data_dir, DEVICE_SHEETS)))
     return device_month_values(cells)
 
 
@@ -107,7 +112,7 @@ def headcount(cells: DataFrame) -> DataFrame:
 def headcount_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest headcount export per tab; the stored headcount dataset is replaced whole."""
     rows = latest_snapshots(_rows(spark, data_dir, ["headcount"]))
-    hc = cut_lineage(headcount(explode_cells(rows)))
+    hc = cut_lineage(headcount(cut_lineage(explode_cells(rows))))
     hc.write.mode("overwrite").parquet(job_dir(spark, "headcount", data_dir) + "/headcount")
     return hc
 
@@ -135,7 +140,7 @@ def forecast_versions(cells: DataFrame) -> DataFrame:
 
 
 def forecast_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_versions(explode_cells(_rows(spark, data_dir, ["forecast_versioned"])))
+    return forecast_versions(cut_lineage(explode_cells(_rows(spark, data_dir, ["forecast_versioned"]))))
 
 
 def cost_plan(cells: DataFrame) -> DataFrame:
@@ -155,7 +160,7 @@ def cost_plan(cells: DataFrame) -> DataFrame:
 
 
 def cost_plan_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cost_plan(explode_cells(_rows(spark, data_dir, ["cost_plan"])))
+    return cost_plan(cut_lineage(explode_cells(_rows(spark, data_dir, ["cost_plan"]))))
 
 
 # Label rules of the multi-metric sheets: (substring, class), first match wins.
@@ -192,4 +197,4 @@ def classify_rows(cells: DataFrame) -> DataFrame:
 
 
 def classify_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_rows(explode_cells(_rows(spark, data_dir, ["multi_metric"])))
+    return classify_rows(cut_lineage(explode_cells(_rows(spark, data_dir, ["multi_metric"]))))

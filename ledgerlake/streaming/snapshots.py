@@ -15,7 +15,7 @@ SNAPSHOT_SCHEMA = schema(
 
 def keep_latest(rows: DataFrame) -> DataFrame:
     """Rows of each sheet's latest export, once per row number."""
-    return latest_snapshots(rows).dropDuplicates(["snapshot_id", "row_number"])
+    return latest_snapshots(rows).distinct()
 
 
 def refresh(exports: DataFrame, store: str, checkpoint: str) -> None:

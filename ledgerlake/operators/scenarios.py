@@ -159,13 +159,19 @@ def apply_horizons(df: DataFrame, versions: DataFrame) -> DataFrame:
     return df.join(v, (F.col("scenario") == F.col("_v")) & (F.col("month") >= F.col("_first")), "left_semi")
 
 
-def splice_forecasts(df: DataFrame, versions: DataFrame, year: int, dims: list[str]) -> DataFrame:
+def splice_forecasts(df: DataFrame, versions: DataFrame, year: int, dims: list[str],
+                     remap: dict[str, dict[str, str]] | None = None) -> DataFrame:
     """Build every ``N+M`` forecast of ``year``: months 1..N from actuals, the rest
     from the version's own rows; colliding keys add.
 
+    ``remap`` renames dimension values before the sums (for example
+    ``{"bu": {"ADQ": "PAYMENTS"}}``), so keys that become equal add up.
     Each version expands to twelve (source scenario, month) pairs, so the fact
     meets them through an equi-join on a small broadcast table.
     """
+    for col, mapping in (remap or {}).items():
+        m = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
+        df = df.withColumn(col, F.coalesce(F.try_element_at(m, F.col(col)), F.col(col)))
     present = df.select(F.col("scenario").alias("version")).distinct()
     spine = (
         versions.where(F.col("actual_months") > 0)

@@ -16,7 +16,7 @@ from ledgerlake.plans.reports import latest_overrides
 from ledgerlake.plans.scenarios import volume
 from ledgerlake.plans.sheets import _rows, classify_rows, device_month_values, headcount, sections
 from ledgerlake.operators.sheets import latest_snapshots
-from ledgerlake.session import cut_lineage
+from ledgerlake.session import bounded_broadcast, cut_lineage
 from ledgerlake.sources.sheets import sheet_cells
 from ledgerlake.sources.tables import read_table
 
@@ -131,7 +131,7 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     piv = ov.groupBy("channel", "month").agg(*[
         F.max(F.when(F.col("metric") == m, F.col("value"))).alias(f"o_{m}") for m in SCORE_METRICS
     ], F.max(F.when(F.col("metric") == "attainment", F.col("attainment"))).alias("o_attainment"))
-    j = g.join(F.broadcast(piv), ["channel", "month"], "left")
+    j = g.join(bounded_broadcast(piv), ["channel", "month"], "left")
     vol = F.coalesce("o_volume", "actual_volume")
     inv = F.coalesce("o_investment", "actual_investment")
     hc = F.coalesce("o_headcount", "actual_headcount")

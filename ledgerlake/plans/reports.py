@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.numbers import SUM_TYPE, ratio
 from ledgerlake.plans.scenarios import volume
 from ledgerlake.plans.variance import ACTUAL, PLAN, YEAR, month_columns, pivot_rows
-from ledgerlake.session import cut_lineage, job_dir
+from ledgerlake.session import bounded_broadcast, cut_lineage, job_dir
 from ledgerlake.sources.sinks import write_delimited
 from ledgerlake.sources.tables import read_table
 
@@ -31,8 +31,8 @@ def with_overrides(computed: DataFrame, overrides: DataFrame) -> DataFrame:
         F.col("channel").alias("_vc"), F.col("month").alias("_vm"), F.col("value").alias("_v"))
     att = latest.where((F.col("metric") == "attainment") & F.col("attainment").isNotNull()).select(
         F.col("channel").alias("_ac"), F.col("month").alias("_am"), F.col("attainment").alias("_a"))
-    j = computed.join(F.broadcast(vol), (F.col("channel") == F.col("_vc")) & (F.col("month") == F.col("_vm")), "left") \
-        .join(F.broadcast(att), (F.col("channel") == F.col("_ac")) & (F.col("month") == F.col("_am")), "left")
+    j = computed.join(bounded_broadcast(vol), (F.col("channel") == F.col("_vc")) & (F.col("month") == F.col("_vm")), "left") \
+        .join(bounded_broadcast(att), (F.col("channel") == F.col("_ac")) & (F.col("month") == F.col("_am")), "left")
     return j.select(
         "channel", "month",
         F.coalesce(F.col("_v").cast(SUM_TYPE), F.col("actual")).alias("actual"),

@@ -158,8 +158,15 @@ def rebuild_scenario_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube
 
 
-def method_records(rows: DataFrame) -> DataFrame:
-    """Volume per scenario, month, product, portfolio and method, rounded to cents."""
+def method_records(rows: DataFrame, plan_by_method: DataFrame | None = None) -> DataFrame:
+    """Volume per scenario, month, product, portfolio and method, rounded to cents.
+
+    ``plan_by_method`` optionally adds plan rows kept in a separate source
+    (columns ``scenario, month, product, portfolio, method, amount``).
+    """
+    rows = rows.select("scenario", "month", "product", "portfolio", "method", "amount")
+    if plan_by_method is not None:
+        rows = rows.unionByName(plan_by_method.select(*rows.columns))
     g = rows.where(F.col("method").isNotNull()).groupBy(
         "scenario", "month", "product", "portfolio", "method"
     ).agg(F.bround(F.sum("amount"), 2).cast("decimal(38,2)").alias("amount"))

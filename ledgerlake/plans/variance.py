@@ -263,6 +263,7 @@ def actual_months_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     methods = [r[0] for r in rows.select("method").distinct().limit(10_001).collect()]
     if len(methods) > 10_000:
         raise ValueError("method domain too large for a dense scenario-by-method table")
+    # At most twelve months of one year: a proven bound.
     marked = rows.join(F.broadcast(actual_months.withColumn("_am", F.lit(True))), "month", "left")
     sums = [F.sum(F.when(F.col("_am") & F.col("method").eqNullSafe(F.lit(m)), F.col("amount"))) for m in methods]
     g = marked.groupBy("scenario").agg(F.array(*[
@@ -308,7 +309,7 @@ def stitched_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     per = year.groupBy("method", "month").agg(_sum_of(ACTUAL).alias("a"), _sum_of(FORECAST).alias("f"))
     w = Window.partitionBy("month")
     per = per.withColumn("_ta", F.sum("a").over(w)).withColumn("_tf", F.sum("f").over(w))
-    picked = per.join(F.broadcast(keys), "method", "left_semi").where(F.col("a").isNotNull() | F.col("f").isNotNull())
+    picked = per.join(F.broadcast(keys), "method", "left_semi")  # five keys at most.where(F.col("a").isNotNull() | F.col("f").isNotNull())
     use_a = F.col("a").isNotNull()
     total = F.when(use_a, F.col("_ta")).otherwise(F.col("_tf"))
     value = F.when(use_a, F.col("a")).otherwise(F.col("f")).cast(SUM_TYPE)

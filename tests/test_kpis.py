@@ -110,3 +110,26 @@ def test_nested_cube_keeps_scenarios_outside_the_window(spark, tmp_path):
     assert got["ACTUAL"].total[12] == 3 and got["ACTUAL"].by_bu["B1"][12] == 3
     assert got["PLAN"].total[12] == 0 and got["PLAN"].by_bu == {}
     assert "PIX" not in got["PLAN"].by_method  # all-zero method arrays are dropped
+
+
+def test_splice_remap_adds_colliding_keys_and_plan_source_adds_rows(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators.scenarios import splice_forecasts
+    from ledgerlake.plans import scenarios
+
+    rows = [
+        tpv_line(A, 1, "202601", "10", bu="ADQ"),
+        tpv_line(A, 2, "202601", "5", bu="PAYMENTS"),
+        tpv_line("fcst_1+11_b000.tsv", 1, "202602", "7,0", bu="ADQ"),
+    ]
+    d = write_tables(spark, tmp_path, rows)
+    versions = spark.createDataFrame([("FCST 1+11", 202602, 1)], "version string, first_month int, actual_months int")
+    out = splice_forecasts(scenarios.volume(spark, d), versions, 2026, ["bu"], remap={"bu": {"ADQ": "PAYMENTS"}})
+    got = sorted((r.month, r.bu, r.source, r.amount) for r in out.collect())
+    assert got == [(202601, "PAYMENTS", "actual", Decimal("15")), (202602, "PAYMENTS", "forecast", Decimal("7"))]
+    plan = spark.createDataFrame([("PLAN", 202601, None, None, "PIX", Decimal("1.005"))],
+                                 "scenario string, month int, product string, portfolio string, method string, amount decimal(28,6)")
+    recs = scenarios.method_records(scenarios.volume(spark, d).withColumn("method", F.lit("PIX")), plan)
+    assert sorted((r.scenario, r.amount) for r in recs.collect()) == [
+        ("ACTUAL", Decimal("15.00")), ("FCST 1+11", Decimal("7.00")), ("PLAN", Decimal("1.00"))]

@@ -48,6 +48,7 @@ def detail(cube: DataFrame, slug_map: DataFrame, since: int) -> DataFrame:
 
 
 def pnl_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly P&L detail of the long cube from 2024-01, with portfolio groups and slug classes."""
     return detail(read_table(spark, data_dir, "pnl_cube"), read_table(spark, data_dir, "slug_map"), 202401)
 
 
@@ -66,6 +67,7 @@ def level_margins(lines: DataFrame, dims: list[str]) -> DataFrame:
 
 
 def pnl_detail_margins(spark: SparkSession, data_dir: str, basis: str = "economic") -> DataFrame:
+    """Margin-level totals and running margin per month, sub-BU and portfolio group (one tax basis)."""
     det = pnl_detail(spark, data_dir)
     return level_margins(detail_lines(det, basis), ["month", "sub_bu", "portfolio_group"]).select(
         "month", "sub_bu", "portfolio_group", "level1", "amount", "cumulative")
@@ -86,6 +88,7 @@ def reconcile_detail(det: DataFrame, basis: str) -> DataFrame:
 
 
 def reconcile_detail_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each control slug against the line margin at its level per month and sub-BU."""
     return reconcile_detail(pnl_detail(spark, data_dir), "economic")
 
 

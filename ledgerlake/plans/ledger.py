@@ -35,7 +35,7 @@ def extract(ledger: DataFrame, scenarios: list[str], currency: str, country: str
 
 
 def pnl_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the extract as a snapshot with refresh time and row count; return the rows."""
+    """Filtered ledger extract with quarters, published as a snapshot with refresh time and row count."""
     path = job_dir(spark, "pnl_extract", data_dir)
     rows = extract(read_table(spark, data_dir, "ledger"), EXTRACT_SCENARIOS, "LC", "BR", 202501)
     snap = cut_lineage(rows)

@@ -70,7 +70,7 @@ def locale_report(rows: DataFrame, year: int) -> DataFrame:
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report as one ``;``-separated file with a header, and return it."""
+    """Channel by month actual volume in millions for pt-BR spreadsheets, written as one ``;`` file."""
     rep = cut_lineage(locale_report(volume(spark, data_dir), YEAR))
     write_delimited(rep, job_dir(spark, "report_export", data_dir) + "/report", ";", single_file=True)
     return rep

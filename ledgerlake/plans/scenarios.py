@@ -50,7 +50,7 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def build_scenario_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the scenario fact.
+    """One clean monthly scenario fact from delivered exports: parsed months, exact amounts, conformed dimensions.
 
     Writes the fact partitioned by scenario, its quarantine, a sorted
     tab-separated export with a header and the load report per scenario.
@@ -66,10 +66,12 @@ def build_scenario_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of delivered lines whose month or amount does not parse, with the reason."""
     return ops.scenario_rejects(read_table(spark, data_dir, "tpv_rows"))
 
 
 def profile_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load report per scenario: rows, NULL amounts, month range, months present, volume total."""
     return profile(fact(spark, data_dir))
 
 
@@ -102,6 +104,7 @@ SCENARIO_RENAMES = {"FCST 6+6 v2": "FCST 6+6", "FCST 3+9": "FCST 4+8"}
 
 
 def rename_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relabel forecast versions by exact name, merging into labels that already exist."""
     return ops.rename_scenarios(fact(spark, data_dir), SCENARIO_RENAMES).select(
         *LINE_KEY, "scenario", "month", "amount")
 
@@ -113,6 +116,7 @@ def clear_open_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep rows of known versions only, each from its own first month on."""
     versions = read_table(spark, data_dir, "versions")
     return ops.apply_horizons(fact(spark, data_dir), versions).select(*LINE_KEY, "scenario", "month", "amount")
 
@@ -216,7 +220,7 @@ def nested_cube_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tpv_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard volume cube.
+    """Dashboard volume cube: horizons applied, N+M forecasts spliced, six breakdowns as 24-month arrays.
 
     Known versions from their own first month on, each N+M forecast spliced
     with actuals, then every scenario broken down by all six dimensions into
@@ -252,6 +256,7 @@ def business_unit(df: DataFrame, dimension_map: DataFrame, default: str = "UNASS
 
 
 def derive_business_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business unit of every fact row: stated, else implied by the product, else a default."""
     dmap = read_table(spark, data_dir, "dimension_map")
     return business_unit(fact(spark, data_dir), dmap).select(
         *LINE_KEY, "product", "bu", "bu_final", "bu_source")
@@ -270,6 +275,7 @@ def portfolio_group(primary, secondary):
 
 
 def resolve_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio group of every delivered line from its two portfolio columns, by precedence."""
     lines = ops.distinct_lines(read_table(spark, data_dir, "tpv_rows"))
     return lines.select(*LINE_KEY, portfolio_group(F.col("portfolio"), F.col("portfolio_alt")).alias("portfolio_group"))
 
@@ -286,10 +292,12 @@ def domains(df: DataFrame, dims: list[str]) -> DataFrame:
 
 
 def dimension_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct values of every dimension of the fact, to fill filter lists."""
     return domains(fact(spark, data_dir), DOMAIN_DIMENSIONS)
 
 
 def calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, quarter and display labels of every month key in the fact."""
     months = fact(spark, data_dir).select("month").where(F.col("month").isNotNull()).distinct()
     return months.select(
         "month",
@@ -337,6 +345,7 @@ def densify(df: DataFrame, keys: list[str], start: int, end: int) -> DataFrame:
 
 
 def densify_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scenario-channel series on a complete month spine, missing months as 0."""
     return densify(cut_lineage(volume(spark, data_dir)), ["scenario", "channel"], 202401, 202609)
 
 
@@ -383,6 +392,7 @@ def slice_rows(df: DataFrame, selections: dict[str, list[str]], start: int | Non
 
 
 def slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard slicers over the volume fact: selections, month bounds, methodless rows pass."""
     rows = cut_lineage(volume(spark, data_dir))
     channels = [r[0] for r in rows.select("channel").distinct().where("channel is not null").limit(100_000).collect()]
     sliced = slice_rows(

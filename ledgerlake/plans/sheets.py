@@ -62,6 +62,7 @@ def device_month_values(cells: DataFrame) -> DataFrame:
 
 
 def sheet_month_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tidy monthly values by channel and device from the device and stacked-pivot sheets."""
     cells = cut_lineage(explode_cells(_rows(spark, data_dir, DEVICE_SHEETS)))
     return device_month_values(cells)
 
@@ -89,6 +90,7 @@ def sections(cells: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def sheet_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan and actual sections of the stacked-pivot sheets; the last row of a key wins."""
     cells = cut_lineage(explode_cells(_rows(spark, data_dir, ["stacked_pivots"])))
     return sections(cells, device_month_values(cells))
 
@@ -140,6 +142,7 @@ def forecast_versions(cells: DataFrame) -> DataFrame:
 
 
 def forecast_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned forecast sheets, every row tagged with the N+M version of its header."""
     return forecast_versions(cut_lineage(explode_cells(_rows(spark, data_dir, ["forecast_versioned"]))))
 
 
@@ -160,6 +163,7 @@ def cost_plan(cells: DataFrame) -> DataFrame:
 
 
 def cost_plan_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost plan sheets: spaced month names, the export's year, costs with their sign."""
     return cost_plan(cut_lineage(explode_cells(_rows(spark, data_dir, ["cost_plan"]))))
 
 
@@ -197,4 +201,5 @@ def classify_rows(cells: DataFrame) -> DataFrame:
 
 
 def classify_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-metric sheet rows classed into metric, scenario and channel, unmatched rows reported."""
     return classify_rows(cut_lineage(explode_cells(_rows(spark, data_dir, ["multi_metric"]))))

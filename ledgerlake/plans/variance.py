@@ -54,6 +54,7 @@ def paired(rows: DataFrame, by: list[str], cell: list[str]) -> DataFrame:
 
 
 def paired_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like-for-like 2026 year to date per channel: plan only in cells that have an actual."""
     rows = volume(spark, data_dir).where(_in_year(YEAR))
     return paired(rows, ["channel"], ["lifecycle", "month"])
 
@@ -249,6 +250,7 @@ def mix(rows: DataFrame, dim: str, within: str = "scenario") -> DataFrame:
 
 
 def mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each payment method in its scenario's volume, in percent to one decimal."""
     return mix(volume(spark, data_dir), "method")
 
 
@@ -284,6 +286,7 @@ def top(df: DataFrame, key: str, value: str, k: int, extra: list[str] = ()) -> D
 
 
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five channels with the most actual volume in 202608, with their plan."""
     rows = volume(spark, data_dir).where((F.col("month") == REPORT_MONTH) & F.col("channel").isNotNull())
     g = rows.groupBy("channel").agg(
         _zero(_sum_of(ACTUAL)).alias("actual"), _zero(_sum_of(PLAN)).alias("plan"),
@@ -298,6 +301,7 @@ def top_method_totals(rows: DataFrame) -> DataFrame:
 
 
 def top_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five payment methods with the most actual volume over all months."""
     return top_method_totals(volume(spark, data_dir))
 
 
@@ -351,6 +355,7 @@ def pivot_rows(rows: DataFrame, year: int) -> DataFrame:
 
 
 def pivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel by month matrix of 2026 actual volume, with product rows and a total row."""
     return pivot_rows(volume(spark, data_dir), YEAR)
 
 

@@ -32,6 +32,7 @@ def refresh(exports: DataFrame, store: str, checkpoint: str) -> None:
 
 
 def refresh_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each tab's latest export as sheet exports arrive; restartable and replay-safe."""
     base = job_dir(spark, "refresh_snapshots", data_dir)
     refresh(stream_table(spark, data_dir, "sheet_rows"), f"{base}/store", f"{base}/checkpoint")
     return cut_lineage(read_store(spark, f"{base}/store", SNAPSHOT_SCHEMA))

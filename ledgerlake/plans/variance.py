@@ -313,7 +313,8 @@ def stitched_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     per = year.groupBy("method", "month").agg(_sum_of(ACTUAL).alias("a"), _sum_of(FORECAST).alias("f"))
     w = Window.partitionBy("month")
     per = per.withColumn("_ta", F.sum("a").over(w)).withColumn("_tf", F.sum("f").over(w))
-    picked = per.join(F.broadcast(keys), "method", "left_semi")  # five keys at most.where(F.col("a").isNotNull() | F.col("f").isNotNull())
+    # The keys are the top five methods: a proven bound for the broadcast.
+    picked = per.join(F.broadcast(keys), "method", "left_semi").where(F.col("a").isNotNull() | F.col("f").isNotNull())
     use_a = F.col("a").isNotNull()
     total = F.when(use_a, F.col("_ta")).otherwise(F.col("_tf"))
     value = F.when(use_a, F.col("a")).otherwise(F.col("f")).cast(SUM_TYPE)

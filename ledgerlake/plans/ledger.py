@@ -82,3 +82,48 @@ SELECT country, month, pl_level1, actual, budget, CAST(actual - budget AS DECIMA
   CASE WHEN budget <> 0 THEN CAST(actual AS DOUBLE) / CAST(budget AS DOUBLE) END AS attainment
 FROM g
 """
+
+
+def line_variance(ledger: DataFrame, year: int, currency: str = "LC",
+                  actual: str = "ACTUAL", budget: str = "BUDGET 2026") -> DataFrame:
+    """Actual against budget down the P&L hierarchy: levels 1 to 3 with subtotals.
+
+    One aggregation over grouping sets; ``node_level`` tells a subtotal from a
+    NULL level value.
+    """
+    money = DecimalType(38, 2)
+    rows = ledger.where(
+        (F.col("currency") == currency) & F.col("month").between(year * 100 + 1, year * 100 + 12)
+        & F.col("scenario").isin(actual, budget))
+    keys = ["country", "month", "pl_level1", "pl_level2", "pl_level3"]
+    sets = [keys[:3], keys[:4], keys]
+    g = rows.groupingSets([[F.col(c) for c in s] for s in sets], *keys).agg(
+        F.coalesce(F.sum(F.when(F.col("scenario") == actual, F.col("amount"))), F.lit(0)).cast(money).alias("actual"),
+        F.coalesce(F.sum(F.when(F.col("scenario") == budget, F.col("amount"))), F.lit(0)).cast(money).alias("budget"),
+        F.grouping_id().alias("_gid"),
+    )
+    level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).otherwise(1).cast("int")
+    return g.select("country", "month", level.alias("node_level"), "pl_level1", "pl_level2", "pl_level3",
+                    "actual", "budget", (F.col("actual") - F.col("budget")).cast(money).alias("gap"),
+                    ratio(F.col("actual"), F.col("budget")).alias("attainment"))
+
+
+def ledger_line_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against BUDGET 2026 per country and month down P&L levels 1 to 3, with subtotals."""
+    return line_variance(read_table(spark, data_dir, "ledger"), 2026)
+
+
+# Reference SQL (DuckDB) of the hierarchical variance.
+LINE_VARIANCE_SQL = """
+WITH g AS (
+  SELECT country, month, pl_level1, pl_level2, pl_level3, GROUPING(pl_level1, pl_level2, pl_level3) AS gid,
+    CAST(coalesce(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END), 0) AS DECIMAL(38,2)) AS actual,
+    CAST(coalesce(sum(CASE WHEN scenario = 'BUDGET 2026' THEN amount END), 0) AS DECIMAL(38,2)) AS budget
+  FROM ledger WHERE currency = 'LC' AND month BETWEEN 202601 AND 202612 AND scenario IN ('ACTUAL', 'BUDGET 2026')
+  GROUP BY GROUPING SETS ((country, month, pl_level1), (country, month, pl_level1, pl_level2),
+    (country, month, pl_level1, pl_level2, pl_level3)))
+SELECT country, month, CAST(CASE gid WHEN 0 THEN 3 WHEN 1 THEN 2 ELSE 1 END AS INT) AS node_level,
+  pl_level1, pl_level2, pl_level3, actual, budget, CAST(actual - budget AS DECIMAL(38,2)) AS gap,
+  CASE WHEN budget <> 0 THEN CAST(actual AS DOUBLE) / CAST(budget AS DOUBLE) END AS attainment
+FROM g
+"""

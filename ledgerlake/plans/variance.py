@@ -588,3 +588,45 @@ SELECT breakdown, key, CAST(a AS DECIMAL(38,6)) AS amount_a, CAST(b AS DECIMAL(3
   CASE WHEN breakdown = 'method' AND tb <> 0 THEN CAST(floor(100 * b / tb + 0.5) AS INT) END AS share_b
 FROM rows, tot
 """)
+
+
+def accuracy(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each forecast version against the actuals of its own forecast months.
+
+    A version's forecast months are those from its first month on; a month
+    counts once an actual of non-NULL amount exists for it.
+    """
+    from ledgerlake.session import bounded_broadcast
+
+    v = bounded_broadcast(versions.where(F.col("actual_months") > 0).select(
+        F.col("version").alias("scenario"), "first_month"))
+    fc = rows.join(v, "scenario").where(F.col("month") >= F.col("first_month")).groupBy(
+        F.col("scenario").alias("version"), "month").agg(F.sum("amount").alias("forecast"))
+    act = rows.where((F.col("scenario") == ACTUAL) & F.col("amount").isNotNull()).groupBy("month").agg(
+        F.sum("amount").alias("actual"))
+    j = fc.join(act, "month")
+    err = (F.col("forecast") - F.col("actual")).cast(SUM_TYPE)
+    return j.select(
+        "version", "month", F.col("forecast").cast(SUM_TYPE).alias("forecast"),
+        F.col("actual").cast(SUM_TYPE).alias("actual"), err.alias("error"),
+        ratio(F.abs(err), F.abs(F.col("actual"))).alias("abs_pct_error"),
+    )
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error of every N+M version in the months that now have actuals."""
+    from ledgerlake.sources.tables import read_table
+
+    return accuracy(volume(spark, data_dir), read_table(spark, data_dir, "versions"))
+
+
+FORECAST_ACCURACY_SQL = _over_volume("""
+WITH fc AS (SELECT v.scenario AS version, v.month, sum(v.amount) AS forecast FROM v
+            JOIN versions x ON v.scenario = x.version AND x.actual_months > 0 AND v.month >= x.first_month
+            GROUP BY ALL),
+act AS (SELECT month, sum(amount) AS actual FROM v WHERE scenario = 'ACTUAL' AND amount IS NOT NULL GROUP BY month)
+SELECT version, month, CAST(forecast AS DECIMAL(38,6)) AS forecast, CAST(actual AS DECIMAL(38,6)) AS actual,
+  CAST(forecast - actual AS DECIMAL(38,6)) AS error,
+  CASE WHEN actual <> 0 THEN abs(CAST(forecast - actual AS DOUBLE)) / abs(CAST(actual AS DOUBLE)) END AS abs_pct_error
+FROM fc JOIN act USING (month)
+""")

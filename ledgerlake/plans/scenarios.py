@@ -20,7 +20,7 @@ from ledgerlake.functions.numbers import SUM_TYPE
 from ledgerlake.functions.text import clean_dim
 from ledgerlake.operators import scenarios as ops
 from ledgerlake.operators.scenarios import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, LINE_KEY
-from ledgerlake.session import bounded_broadcast, cut_lineage, job_dir
+from ledgerlake.session import bounded_broadcast, bounded_values, cut_lineage, job_dir
 from ledgerlake.sources.sinks import replace_partitions, write_delimited, write_json_records
 from ledgerlake.sources.tables import read_table
 
@@ -330,7 +330,7 @@ def densify(df: DataFrame, keys: list[str], start: int, end: int) -> DataFrame:
     Each series keeps a small month-to-sum map (one entry per month it has),
     and the spine is laid over it; a missing month is 0 and flagged ``filled``.
     """
-    data_months = [r[0] for r in df.select("month").distinct().where("month is not null").limit(100_000).collect()]
+    data_months = bounded_values(df.where("month is not null"), "month", 100_000, "month spine")
     spine = sorted(set(month_spine(start, end)) | set(data_months))
     sums = df.groupBy(*keys, "month").agg(F.sum("amount").cast(SUM_TYPE).alias("amount"))
     per = sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("_m"))
@@ -394,7 +394,7 @@ def slice_rows(df: DataFrame, selections: dict[str, list[str]], start: int | Non
 def slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard slicers over the volume fact: selections, month bounds, methodless rows pass."""
     rows = cut_lineage(volume(spark, data_dir))
-    channels = [r[0] for r in rows.select("channel").distinct().where("channel is not null").limit(100_000).collect()]
+    channels = bounded_values(rows.where("channel is not null"), "channel", 100_000, "channel selection")
     sliced = slice_rows(
         rows,
         {"scenario": ["ACTUAL", "PLAN"], "method": ["PIX", "CREDIT"], "segment": [], "channel": channels},

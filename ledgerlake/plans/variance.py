@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.calendar import month_index
 from ledgerlake.functions.numbers import SUM_TYPE, half_up_whole_percent, ratio
 from ledgerlake.plans.scenarios import volume
-from ledgerlake.session import cut_lineage
+from ledgerlake.session import bounded_values, cut_lineage
 
 ACTUAL = "ACTUAL"
 PLAN = "PLAN"
@@ -262,9 +262,7 @@ def actual_months_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = cut_lineage(volume(spark, data_dir).where(_in_year(YEAR)))
     actual_months = rows.where((F.col("scenario") == ACTUAL) & F.col("amount").isNotNull()).select("month").distinct()
-    methods = [r[0] for r in rows.select("method").distinct().limit(10_001).collect()]
-    if len(methods) > 10_000:
-        raise ValueError("method domain too large for a dense scenario-by-method table")
+    methods = bounded_values(rows, "method", 10_000, "dense scenario-by-method table")
     # At most twelve months of one year: a proven bound.
     marked = rows.join(F.broadcast(actual_months.withColumn("_am", F.lit(True))), "month", "left")
     sums = [F.sum(F.when(F.col("_am") & F.col("method").eqNullSafe(F.lit(m)), F.col("amount"))) for m in methods]

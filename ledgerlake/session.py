@@ -82,6 +82,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def bounded_values(df: DataFrame, col: str, max_values: int, what: str) -> list:
+    """Distinct values of ``col`` for use as literals, refusing more than ``max_values``.
+
+    Meant for small domains (months, channels, levels); a larger domain is an
+    error rather than a silent cut.
+    """
+    rows = df.select(col).distinct().limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        raise ValueError(f"{what}: more than {max_values} distinct values")
+    return [r[0] for r in rows]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
 

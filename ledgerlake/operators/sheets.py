@@ -8,9 +8,11 @@ blocks cover different months apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import bounded_broadcast
+
 
 def row_labels(cells: DataFrame, cols: list[int]) -> DataFrame:
     """One row per sheet row with the text of the listed columns as ``c<N>``
@@ -26,10 +28,21 @@ def row_labels(cells: DataFrame, cols: list[int]) -> DataFrame:
 
 
 def bind_blocks(rows: DataFrame, is_header: Column) -> DataFrame:
-    """Add ``header_row``: the latest header at or above each row in its snapshot."""
-    w = Window.partitionBy("snapshot_id").orderBy("row_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("_is_header", is_header).withColumn(
-        "header_row", F.max(F.when(F.col("_is_header"), F.col("row_number"))).over(w))
+    """Add ``header_row``: the latest header at or above each row in its snapshot.
+
+    Rows meet the few header rows of their own snapshot through a broadcast
+    join (at or above them), then one hash aggregate per row keeps the latest.
+    No window holds a whole snapshot, so one very large export still spreads
+    over every task.
+    """
+    flagged = rows.withColumn("_is_header", F.coalesce(is_header, F.lit(False)))
+    headers = flagged.where("_is_header").select(F.col("snapshot_id").alias("_hs"), F.col("row_number").alias("_hr"))
+    joined = flagged.join(
+        bounded_broadcast(headers),
+        (F.col("snapshot_id") == F.col("_hs")) & (F.col("_hr") <= F.col("row_number")),
+        "left",
+    )
+    return joined.groupBy(*flagged.columns).agg(F.max("_hr").alias("header_row"))
 
 
 def header_months(cells: DataFrame, headers: DataFrame, month_of: Column, min_col: int = 1) -> DataFrame:

@@ -8,14 +8,14 @@ once per job, since labels, headers and values are all read from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numbers import sheet_value
 from ledgerlake.functions.text import month_key, month_number, pt_month_label_key
 from ledgerlake.functions.calendar import utc_year
 from ledgerlake.operators.sheets import bind_blocks, header_months, latest_snapshots, month_cells, row_labels
-from ledgerlake.session import cut_lineage, job_dir
+from ledgerlake.session import bounded_broadcast, cut_lineage, job_dir
 from ledgerlake.sources.sheets import sheet_cells as explode_cells
 from ledgerlake.sources.tables import read_table
 
@@ -79,9 +79,11 @@ def sections(cells: DataFrame, values: DataFrame) -> DataFrame:
     labels = row_labels(cells, [1])
     title = (F.col("n_cells") == 1) & F.col("c1").isNotNull() & ~F.col("n1")
     section_of = F.when(F.lower("c1").contains("plan"), "plan").when(F.lower("c1").contains("actual"), "actual")
-    w = Window.partitionBy("snapshot_id").orderBy("row_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.last(F.when(title, F.struct(section_of.alias("section"))), ignorenulls=True).over(w)
-    sect = labels.select("snapshot_id", "row_number", latest["section"].alias("section"))
+    titles = labels.where(title).select("snapshot_id", F.col("row_number").alias("header_row"),
+                                        section_of.alias("section"))
+    bound = bind_blocks(labels, title)
+    sect = bound.join(bounded_broadcast(titles), ["snapshot_id", "header_row"]).select(
+        "snapshot_id", "row_number", "section")
     v = values.withColumn("channel", F.upper(F.trim("channel"))).where(F.col("channel").isin(*SECTION_CHANNELS))
     j = v.join(sect, ["snapshot_id", "row_number"]).where(F.col("section").isNotNull())
     best = j.groupBy("snapshot_id", "section", "channel", "device", "month").agg(

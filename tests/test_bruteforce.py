@@ -65,3 +65,19 @@ def test_nested_cube_matches_rounded_sums(spark, odd):
             assert key not in row.by_method
         else:
             assert {"bu": row.by_bu, "segment": row.by_segment, "method": row.by_method}[dim][key] == want
+
+
+def test_block_binding_matches_running_max_window(spark, sf001):
+    from pyspark.sql import Window
+
+    from ledgerlake.operators.sheets import bind_blocks, row_labels
+    from ledgerlake.sources.sheets import sheet_cells
+
+    cells = sheet_cells(read_table(spark, sf001, "sheet_rows").distinct())
+    labels = row_labels(cells, [1, 2])
+    is_header = F.col("c1").isin("Channel", "Metric") | F.upper(F.col("c1")).startswith("CENARIO")
+    got = {(r.snapshot_id, r.row_number): r.header_row for r in bind_blocks(labels, is_header).collect()}
+    w = Window.partitionBy("snapshot_id").orderBy("row_number").rowsBetween(Window.unboundedPreceding, 0)
+    ref = labels.withColumn("h", F.max(F.when(is_header, F.col("row_number"))).over(w))
+    want = {(r.snapshot_id, r.row_number): r.h for r in ref.collect()}
+    assert got == want and any(v is not None for v in got.values())

@@ -47,7 +47,8 @@ def bind_blocks(rows: DataFrame, is_header: Column) -> DataFrame:
 
 def header_months(cells: DataFrame, headers: DataFrame, month_of: Column, min_col: int = 1) -> DataFrame:
     """Month named by each header cell: ``(snapshot_id, header_row, col_idx, month)``."""
-    h = cells.join(headers.select("snapshot_id", F.col("row_number")), ["snapshot_id", "row_number"], "left_semi")
+    keys = bounded_broadcast(headers.select("snapshot_id", "row_number"))
+    h = cells.join(keys, ["snapshot_id", "row_number"], "left_semi")
     return h.where(F.col("col_idx") >= min_col).select(
         "snapshot_id", F.col("row_number").alias("header_row"), "col_idx", month_of.alias("month")
     ).where(F.col("month").isNotNull())
@@ -56,10 +57,11 @@ def header_months(cells: DataFrame, headers: DataFrame, month_of: Column, min_co
 def month_cells(data_rows: DataFrame, cells: DataFrame, months: DataFrame) -> DataFrame:
     """Each data row crossed with its block's month columns, with the cell found there.
 
-    Data rows meet the month columns of their own header through an equi-join
-    on ``(snapshot_id, header_row)``; cells are attached by position.
+    Data rows meet the month columns of their own header through a broadcast
+    equi-join on ``(snapshot_id, header_row)`` (a large export does not skew
+    it); cells are attached by their unique position.
     """
-    slots = data_rows.join(months, ["snapshot_id", "header_row"])
+    slots = data_rows.join(bounded_broadcast(months), ["snapshot_id", "header_row"])
     c = cells.select("snapshot_id", "row_number", "col_idx", "text", "is_number")
     return slots.join(c, ["snapshot_id", "row_number", "col_idx"], "left")
 

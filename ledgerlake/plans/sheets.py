@@ -137,7 +137,8 @@ def forecast_versions(cells: DataFrame) -> DataFrame:
     months = header_months(cells, headers, month_key(F.col("text")), min_col=4)
     data = bound.where(~F.col("_is_header") & F.col("header_row").isNotNull()).select(
         "snapshot_id", "sheet", "row_number", "header_row", F.col("c2").alias("bu"), F.col("c3").alias("segment"))
-    data = data.join(headers.withColumnRenamed("row_number", "header_row"), ["snapshot_id", "header_row"])
+    data = data.join(bounded_broadcast(headers.withColumnRenamed("row_number", "header_row")),
+                     ["snapshot_id", "header_row"])
     vals = month_cells(data, cells, months)
     value, _ = sheet_value(F.col("text"), F.coalesce(F.col("is_number"), F.lit(False)))
     return vals.select("snapshot_id", "sheet", "version", "row_number", "bu", "segment", "month", value.alias("value"))

@@ -26,9 +26,10 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: list[str],
     """Merge ``batch`` into the table at ``path``.
 
     Only partitions that ``batch`` touches are read and rewritten. Rows are
-    combined by ``pick`` (default: one row per ``key``, stored or new, which
-    suits re-deliveries of identical lines). The merged rows are checkpointed
-    before the overwrite, because they were read from the files being replaced.
+    combined by ``pick`` (default: identical rows once each, which suits
+    re-deliveries of identical lines keyed by ``key``). The merged rows are
+    checkpointed before the overwrite, because they were read from the files
+    being replaced.
     """
     spark = batch.sparkSession
     batch = batch.select(*schema.fieldNames())
@@ -44,5 +45,5 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: list[str],
         combined = scoped.select(*schema.fieldNames()).unionByName(batch)
     else:
         combined = batch
-    merged = pick(combined) if pick else combined.dropDuplicates(key)
+    merged = pick(combined) if pick else combined.distinct()
     replace_partitions(cut_lineage(merged.select(*schema.fieldNames())), path, [partition])

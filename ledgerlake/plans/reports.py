@@ -81,7 +81,7 @@ OVERRIDES_SQL = """
 WITH v AS (SELECT * FROM ({fact}) WHERE kind = 'TPV' AND scenario IN ('ACTUAL', 'PLAN')),
 c AS (SELECT channel, month, CAST(sum(CASE WHEN scenario = 'ACTUAL' THEN amount END) AS DECIMAL(38,6)) AS actual,
         CAST(sum(CASE WHEN scenario = 'PLAN' THEN amount END) AS DECIMAL(38,6)) AS plan FROM v GROUP BY ALL),
-o AS (SELECT channel, metric, month, arg_max(value, entered_at) AS value, arg_max(attainment, entered_at) AS att
+o AS (SELECT channel, metric, month, arg_max_null(value, entered_at) AS value, arg_max_null(attainment, entered_at) AS att
       FROM overrides GROUP BY ALL)
 SELECT c.channel, c.month, coalesce(CAST(ov.value AS DECIMAL(38,6)), c.actual) AS actual, c.plan,
   coalesce(oa.att, CASE WHEN c.plan <> 0 THEN CAST(c.actual AS DOUBLE) / CAST(c.plan AS DOUBLE) END) AS attainment,

@@ -437,6 +437,20 @@ _PT_LIST = "['jan','fev','mar','abr','mai','jun','jul','ago','set','out','nov','
 _EN_LIST = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
 
 
+def month_sql(expr: str) -> str:
+    """Reference SQL (DuckDB) expression: month key of a lower-case, trimmed label."""
+    return f"""CASE
+      WHEN regexp_full_match({expr}, '20[0-9]{{2}}(0[1-9]|1[0-2])') THEN CAST({expr} AS INT)
+      WHEN regexp_full_match({expr}, '20[0-9][.][0-9](0[1-9]|1[0-2])') THEN CAST(replace({expr}, '.', '') AS INT)
+      WHEN regexp_full_match({expr}, '[a-z]{{3}}[.]/[0-9]{{2}}') AND list_position({_PT_LIST}, left({expr}, 3)) IS NOT NULL
+        THEN (2000 + CAST(right({expr}, 2) AS INT)) * 100 + list_position({_PT_LIST}, left({expr}, 3))
+      WHEN regexp_full_match({expr}, '[a-z]{{3}} [0-9]{{2}}') AND list_position({_EN_LIST}, left({expr}, 3)) IS NOT NULL
+        THEN (2000 + CAST(right({expr}, 2) AS INT)) * 100 + list_position({_EN_LIST}, left({expr}, 3))
+      WHEN regexp_full_match({expr}, '20[0-9]{{2}}-[a-z]{{3}}') AND list_position({_EN_LIST}, right({expr}, 3)) IS NOT NULL
+        THEN CAST(left({expr}, 4) AS INT) * 100 + list_position({_EN_LIST}, right({expr}, 3))
+    END"""
+
+
 def _conform_sql(d: str) -> str:
     clean = f"nullif(nullif(upper(trim({d})), ''), '-')"
     return (f"coalesce((SELECT any_value(target_value) FROM dimension_map m WHERE m.dimension = '{d}' "
@@ -455,16 +469,7 @@ p AS (
   FROM lines),
 q AS (
   SELECT *,
-    CASE
-      WHEN regexp_full_match(mt, '20[0-9]{{2}}(0[1-9]|1[0-2])') THEN CAST(mt AS INT)
-      WHEN regexp_full_match(mt, '20[0-9][.][0-9](0[1-9]|1[0-2])') THEN CAST(replace(mt, '.', '') AS INT)
-      WHEN regexp_full_match(mt, '[a-z]{{3}}[.]/[0-9]{{2}}') AND list_position({_PT_LIST}, left(mt, 3)) IS NOT NULL
-        THEN (2000 + CAST(right(mt, 2) AS INT)) * 100 + list_position({_PT_LIST}, left(mt, 3))
-      WHEN regexp_full_match(mt, '[a-z]{{3}} [0-9]{{2}}') AND list_position({_EN_LIST}, left(mt, 3)) IS NOT NULL
-        THEN (2000 + CAST(right(mt, 2) AS INT)) * 100 + list_position({_EN_LIST}, left(mt, 3))
-      WHEN regexp_full_match(mt, '20[0-9]{{2}}-[a-z]{{3}}') AND list_position({_EN_LIST}, right(mt, 3)) IS NOT NULL
-        THEN CAST(left(mt, 4) AS INT) * 100 + list_position({_EN_LIST}, right(mt, 3))
-    END AS month,
+    {month_sql('mt')} AS month,
     amount_text IS NULL OR amount_text IN ('', '-') AS blank,
     CASE dialect
       WHEN 'ptbr' THEN regexp_full_match(amount_text, '-?([0-9]{{1,3}}([.][0-9]{{3}})+|[0-9]+)(,[0-9]+)?')

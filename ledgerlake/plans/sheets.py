@@ -58,13 +58,16 @@ def device_month_values(cells: DataFrame) -> DataFrame:
     vals = month_cells(data, cells, months)
     value, bad = sheet_value(F.col("text"), F.coalesce(F.col("is_number"), F.lit(False)))
     return vals.select("snapshot_id", "sheet", "row_number", "channel", "device", "month",
-                       value.alias("value"), bad.alias("bad"))
+                       value.alias("value"), bad.alias("bad"), "col_idx")
+
+
+VALUE_COLUMNS = ["snapshot_id", "sheet", "row_number", "channel", "device", "month", "value", "bad"]
 
 
 def sheet_month_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy monthly values by channel and device from the device and stacked-pivot sheets."""
     cells = cut_lineage(explode_cells(_rows(spark, data_dir, DEVICE_SHEETS)))
-    return device_month_values(cells)
+    return device_month_values(cells).select(*VALUE_COLUMNS)
 
 
 SECTION_CHANNELS = ["FIELD SALES", "TELESALES", "SELF SERVICE", "PARTNERS", "RESELLERS"]
@@ -86,8 +89,10 @@ def sections(cells: DataFrame, values: DataFrame) -> DataFrame:
         "snapshot_id", "row_number", "section")
     v = values.withColumn("channel", F.upper(F.trim("channel"))).where(F.col("channel").isin(*SECTION_CHANNELS))
     j = v.join(sect, ["snapshot_id", "row_number"]).where(F.col("section").isNotNull())
+    # Read in sheet order, a repeated key overwrites: the latest row wins, and
+    # within one row (a header repeating a month) the rightmost column.
     best = j.groupBy("snapshot_id", "section", "channel", "device", "month").agg(
-        F.max_by(F.struct("value", "row_number"), "row_number").alias("b"))
+        F.max_by(F.struct("value", "row_number"), F.struct("row_number", "col_idx")).alias("b"))
     return best.select("snapshot_id", "section", "channel", "device", "month", "b.value", "b.row_number")
 
 
@@ -206,3 +211,189 @@ def classify_rows(cells: DataFrame) -> DataFrame:
 def classify_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-metric sheet rows classed into metric, scenario and channel, unmatched rows reported."""
     return classify_rows(cut_lineage(explode_cells(_rows(spark, data_dir, ["multi_metric"]))))
+
+
+def _sheet_cells_sql(prefixes: list[str]) -> str:
+    """Reference SQL (DuckDB): cells of the sheets named with ``prefixes``."""
+    cond = " OR ".join(f"starts_with(sheet, '{p}')" for p in prefixes)
+    return f"""
+SELECT snapshot_id, sheet, row_number, CAST(substr(k, 5) AS INT) AS col_idx,
+  json_type(row_json, '$."' || k || '"') IN ('DOUBLE', 'UBIGINT', 'BIGINT') AS is_number,
+  json_extract_string(row_json, '$."' || k || '"') AS text
+FROM (SELECT *, unnest(json_keys(row_json)) AS k FROM (SELECT DISTINCT * FROM sheet_rows) WHERE {cond})
+WHERE regexp_full_match(k, 'col_[0-9]+')
+"""
+
+
+def _sheet_value_sql(text: str, is_number: str) -> tuple[str, str]:
+    t = f"trim({text})"
+    ptbr = f"regexp_full_match({t}, '-?([0-9]{{1,3}}([.][0-9]{{3}})+|[0-9]+)(,[0-9]+)?')"
+    value = (f"CASE WHEN {is_number} THEN CAST({text} AS DECIMAL(28,6)) WHEN {ptbr} "
+             f"THEN CAST(replace(replace({t}, '.', ''), ',', '.') AS DECIMAL(28,6)) END")
+    bad = f"coalesce(NOT {is_number} AND {text} IS NOT NULL AND {t} NOT IN ('', '-') AND NOT {ptbr}, false)"
+    return value, bad
+
+
+def _device_values_sql(with_col: bool = False) -> str:
+    from ledgerlake.plans.scenarios import month_sql
+
+    value, bad = _sheet_value_sql("c.text", "coalesce(c.is_number, false)")
+    return f"""
+WITH cells AS ({_sheet_cells_sql(DEVICE_SHEETS)}),
+lab AS (SELECT snapshot_id, sheet, row_number,
+          max(CASE WHEN col_idx = 1 THEN text END) AS c1, bool_or(col_idx = 1 AND is_number) AS n1,
+          max(CASE WHEN col_idx = 2 THEN text END) AS c2, bool_or(col_idx = 2 AND is_number) AS n2
+        FROM cells WHERE col_idx IN (1, 2) GROUP BY ALL),
+hdr AS (SELECT snapshot_id, row_number FROM lab WHERE c1 = 'Channel' AND NOT n1),
+bound AS (SELECT l.*, (SELECT max(h.row_number) FROM hdr h WHERE h.snapshot_id = l.snapshot_id
+                       AND h.row_number <= l.row_number) AS header_row FROM lab l),
+months AS (SELECT c.snapshot_id, c.row_number AS header_row, c.col_idx, {month_sql("lower(trim(c.text))")} AS month
+           FROM cells c JOIN hdr USING (snapshot_id, row_number)),
+data AS (SELECT * FROM bound WHERE header_row IS NOT NULL AND header_row <> row_number
+           AND NOT n1 AND length(c1) > 0 AND NOT n2 AND length(c2) > 0)
+SELECT d.snapshot_id, d.sheet, d.row_number, trim(d.c1) AS channel, d.c2 AS device, m.month,
+  {value} AS value, {bad} AS bad{", m.col_idx" if with_col else ""}
+FROM data d JOIN months m ON m.snapshot_id = d.snapshot_id AND m.header_row = d.header_row AND m.month IS NOT NULL
+LEFT JOIN cells c ON c.snapshot_id = d.snapshot_id AND c.row_number = d.row_number AND c.col_idx = m.col_idx
+"""
+
+
+# Reference SQL (DuckDB) of the tidy device values.
+DEVICE_VALUES_SQL = _device_values_sql()
+
+
+def _bound_sql(prefixes: list[str], header: str, latest: bool = False, n_label: int = 5) -> str:
+    """Reference SQL (DuckDB) CTEs ``cells``, ``lab``, ``hdr`` and ``bound`` for one layout."""
+    cells = _sheet_cells_sql(prefixes)
+    if latest:
+        cells = cells.replace(
+            "(SELECT DISTINCT * FROM sheet_rows)",
+            "(SELECT r.* FROM (SELECT DISTINCT * FROM sheet_rows) r JOIN (SELECT sheet, "
+            "arg_max(snapshot_id, (exported_at, snapshot_id)) AS snapshot_id FROM sheet_rows GROUP BY sheet) b "
+            "USING (sheet, snapshot_id))")
+    labs = ", ".join(
+        f"max(CASE WHEN col_idx = {i} THEN text END) AS c{i}, bool_or(col_idx = {i} AND is_number) AS n{i}"
+        for i in range(1, n_label + 1))
+    return f"""
+cells AS ({cells}),
+lab AS (SELECT snapshot_id, sheet, row_number, {labs} FROM cells WHERE col_idx <= {n_label} GROUP BY ALL),
+hdr AS (SELECT * FROM lab WHERE {header}),
+bound AS (SELECT l.*, (SELECT max(h.row_number) FROM hdr h WHERE h.snapshot_id = l.snapshot_id
+                       AND h.row_number <= l.row_number) AS header_row FROM lab l)
+"""
+
+
+def _pt_month_sql(expr: str) -> str:
+    from ledgerlake.plans.scenarios import _PT_LIST
+
+    return (f"CASE WHEN regexp_full_match({expr}, '[a-z]{{3}}[.]/[0-9]{{2}}') AND list_position({_PT_LIST}, left({expr}, 3)) "
+            f"IS NOT NULL THEN (2000 + CAST(right({expr}, 2) AS INT)) * 100 + list_position({_PT_LIST}, left({expr}, 3)) END")
+
+
+def _values_sql(select: str, data_where: str, month_expr: str, prefixes: list[str], header: str,
+                latest: bool = False, min_col: int = 1, extra_join: str = "") -> str:
+    value, bad = _sheet_value_sql("c.text", "coalesce(c.is_number, false)")
+    return f"""
+WITH {_bound_sql(prefixes, header, latest)},
+months AS (SELECT c.snapshot_id, c.row_number AS header_row, c.col_idx, {month_expr} AS month
+           FROM cells c JOIN hdr USING (snapshot_id, row_number) WHERE c.col_idx >= {min_col}),
+data AS (SELECT * FROM bound WHERE header_row IS NOT NULL AND row_number NOT IN
+           (SELECT row_number FROM hdr WHERE hdr.snapshot_id = bound.snapshot_id) AND {data_where})
+SELECT {select.format(value=value)}
+FROM data d {extra_join}
+JOIN months m ON m.snapshot_id = d.snapshot_id AND m.header_row = d.header_row AND m.month IS NOT NULL
+LEFT JOIN cells c ON c.snapshot_id = d.snapshot_id AND c.row_number = d.row_number AND c.col_idx = m.col_idx
+"""
+
+
+# Reference SQL (DuckDB) of the headcount, versioned forecast and cost plan loaders.
+HEADCOUNT_SQL = _values_sql(
+    "d.sheet, upper(trim(d.c1)) AS scenario, upper(d.c2) AS channel, d.c3 AS sub_bu, d.c4 AS cargo, d.c5 AS role, "
+    "d.row_number, m.month, CAST({value} AS INT) AS headcount",
+    "true", _pt_month_sql("lower(trim(c.text))"), ["headcount"], "upper(trim(c1)) = 'CENARIO'", latest=True)
+
+_FC = r"(?i)^\s*forecast\s+([a-z]{3})\s+v([0-9]+)\s*$"
+
+
+def _forecast_sql() -> str:
+    from ledgerlake.plans.scenarios import _PT_LIST, month_sql
+
+    m = f"list_position({_PT_LIST}, lower(regexp_extract(c1, '{_FC}', 1)))"
+    header = f"regexp_matches(c1, '{_FC}') AND {m} IS NOT NULL"
+    ver = (f"'Forecast ' || CAST({m} - 1 AS VARCHAR) || '+' || CAST(13 - {m} AS VARCHAR) || ' v' || "
+           f"regexp_extract(c1, '{_FC}', 2)")
+    return _values_sql(
+        "d.snapshot_id, d.sheet, v.version, d.row_number, d.c2 AS bu, d.c3 AS segment, m.month, {value} AS value",
+        "true", month_sql("lower(trim(c.text))"), ["forecast_versioned"], header, min_col=4,
+        extra_join=f"JOIN (SELECT snapshot_id, row_number AS header_row, {ver} AS version FROM hdr) v "
+                   f"ON v.snapshot_id = d.snapshot_id AND v.header_row = d.header_row")
+
+
+FORECAST_SHEET_SQL = _forecast_sql()
+
+
+def _cost_plan_sql() -> str:
+    from ledgerlake.plans.scenarios import _EN_LIST, _PT_LIST
+
+    name = "lower(regexp_replace(c.text, '\\s', '', 'g'))"
+    num = f"coalesce(list_position({_PT_LIST}, {name}), list_position({_EN_LIST}, {name}))"
+    year = "year(timezone('UTC', s.exported_at))"
+    return _values_sql(
+        "d.snapshot_id, d.sheet, d.row_number, d.c1 AS channel, d.c2 AS account, m.month, {value} AS amount",
+        "true", f"(SELECT {year} FROM (SELECT DISTINCT snapshot_id, exported_at FROM sheet_rows) s "
+                f"WHERE s.snapshot_id = c.snapshot_id) * 100 + {num}",
+        ["cost_plan"], "c1 = 'Channel'", min_col=3)
+
+
+COST_PLAN_SQL = _cost_plan_sql()
+
+
+def _classify_sql() -> str:
+    def rule(col: str, rules: list[tuple[str, str]]) -> str:
+        return "CASE " + " ".join(f"WHEN contains(lower({col}), '{n}') THEN '{lbl}'" for n, lbl in rules) + " END"
+
+    value, _ = _sheet_value_sql("c.text", "coalesce(c.is_number, false)")
+    return f"""
+WITH {_bound_sql(["multi_metric"], "c1 = 'Metric'")},
+months AS (SELECT c.snapshot_id, c.row_number AS header_row, c.col_idx, {_pt_month_sql("lower(trim(c.text))")} AS month
+           FROM cells c JOIN hdr USING (snapshot_id, row_number)),
+r AS (SELECT snapshot_id, sheet, row_number, header_row, {rule("c1", METRIC_RULES)} AS metric,
+        {rule("c2", SCENARIO_RULES)} AS scenario, upper(trim(c3)) AS channel
+      FROM bound b WHERE NOT EXISTS (SELECT 1 FROM hdr h WHERE h.snapshot_id = b.snapshot_id AND h.row_number = b.row_number))
+SELECT r.snapshot_id, r.sheet, r.row_number, r.metric, r.scenario, r.channel, m.month, {value} AS value
+FROM r JOIN months m ON m.snapshot_id = r.snapshot_id AND m.header_row = r.header_row AND m.month IS NOT NULL
+LEFT JOIN cells c ON c.snapshot_id = r.snapshot_id AND c.row_number = r.row_number AND c.col_idx = m.col_idx
+WHERE r.metric IS NOT NULL AND r.scenario IS NOT NULL
+UNION ALL
+SELECT snapshot_id, sheet, row_number, NULL, scenario, channel, NULL, NULL FROM r
+WHERE metric IS NULL OR scenario IS NULL
+"""
+
+
+# Reference SQL (DuckDB) of the multi-metric classification.
+CLASSIFY_SQL = _classify_sql()
+
+
+def _sections_sql() -> str:
+    base = _device_values_sql(with_col=True).replace(_sheet_cells_sql(DEVICE_SHEETS), _sheet_cells_sql(["stacked_pivots"]))
+    channels = ", ".join(f"'{c}'" for c in SECTION_CHANNELS)
+    return f"""
+WITH vals AS ({base}),
+cells AS ({_sheet_cells_sql(["stacked_pivots"])}),
+rowsz AS (SELECT snapshot_id, row_number, count(*) AS n, max(CASE WHEN col_idx = 1 THEN text END) AS c1,
+            bool_or(col_idx = 1 AND is_number) AS n1, bool_or(col_idx = 1) AS has1 FROM cells GROUP BY ALL),
+titles AS (SELECT snapshot_id, row_number AS title_row,
+             CASE WHEN contains(lower(c1), 'plan') THEN 'plan' WHEN contains(lower(c1), 'actual') THEN 'actual' END AS section
+           FROM rowsz WHERE n = 1 AND has1 AND NOT n1 AND c1 IS NOT NULL),
+v AS (SELECT vals.*, upper(trim(channel)) AS ch,
+        (SELECT t.section FROM titles t WHERE t.snapshot_id = vals.snapshot_id AND t.title_row <= vals.row_number
+         ORDER BY t.title_row DESC LIMIT 1) AS section
+      FROM vals)
+SELECT snapshot_id, section, ch AS channel, device, month, arg_max_null(value, (row_number, col_idx)) AS value,
+  max(row_number) AS row_number
+FROM v WHERE section IS NOT NULL AND ch IN ({channels}) GROUP BY snapshot_id, section, ch, device, month
+"""
+
+
+# Reference SQL (DuckDB) of the stacked-pivot sections.
+SECTIONS_SQL = _sections_sql()

@@ -67,8 +67,12 @@ def month_cells(data_rows: DataFrame, cells: DataFrame, months: DataFrame) -> Da
 
 
 def latest_snapshots(rows: DataFrame) -> DataFrame:
-    """Rows of each sheet's latest export: greatest ``exported_at``, then ``snapshot_id``."""
+    """Rows of each sheet's latest export: greatest ``exported_at``, then ``snapshot_id``.
+
+    The choice (one row per tab) is broadcast, so a tab with most of the rows
+    does not skew the filter.
+    """
     snaps = rows.select("sheet", "snapshot_id", "exported_at").distinct()
     best = snaps.groupBy("sheet").agg(F.max(F.struct("exported_at", "snapshot_id")).alias("b")).select(
         "sheet", F.col("b.snapshot_id").alias("snapshot_id"))
-    return rows.join(best, ["sheet", "snapshot_id"], "left_semi")
+    return rows.join(bounded_broadcast(best), ["sheet", "snapshot_id"], "left_semi")

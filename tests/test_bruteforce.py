@@ -81,3 +81,29 @@ def test_block_binding_matches_running_max_window(spark, sf001):
     ref = labels.withColumn("h", F.max(F.when(is_header, F.col("row_number"))).over(w))
     want = {(r.snapshot_id, r.row_number): r.h for r in ref.collect()}
     assert got == want and any(v is not None for v in got.values())
+
+
+def test_tpv_cube_splices_actuals_then_forecast(spark, sf001):
+    cube = {r.scenario: r for r in scenarios.tpv_cube(spark, sf001).collect()}
+    rows = scenarios.volume(spark, sf001).collect()
+    versions = {r.version: r for r in read_table(spark, sf001, "versions").collect()}
+
+    def monthly(scen, lo):
+        out = {}
+        for r in rows:
+            if r.scenario == scen and r.month >= lo and r.amount is not None:
+                out[r.month] = out.get(r.month, 0) + r.amount
+        return out
+
+    actual = monthly("ACTUAL", versions["ACTUAL"].first_month)
+    for name, v in versions.items():
+        if v.actual_months <= 0 or name not in cube:
+            continue
+        own = monthly(name, v.first_month)
+        for m in range(1, 13):
+            month = 202600 + m
+            src = actual if m <= v.actual_months else own
+            want = int(round(src.get(month, 0)))
+            assert cube[name].total[12 + m - 1] == want, (name, month)
+    plain_actual = [int(round(actual.get(202500 + m, 0))) for m in range(1, 13)]
+    assert cube["ACTUAL"].total[:12] == plain_actual

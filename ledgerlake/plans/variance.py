@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.calendar import month_index
+from ledgerlake.functions.calendar import add_months_key, month_index
 from ledgerlake.functions.numbers import SUM_TYPE, half_up_whole_percent, ratio
 from ledgerlake.plans.scenarios import volume
 from ledgerlake.session import bounded_values, cut_lineage
@@ -628,3 +628,58 @@ SELECT version, month, CAST(forecast AS DECIMAL(38,6)) AS forecast, CAST(actual
   CASE WHEN actual <> 0 THEN abs(CAST(forecast - actual AS DOUBLE)) / abs(CAST(actual AS DOUBLE)) END AS abs_pct_error
 FROM fc JOIN act USING (month)
 """)
+
+
+def actual_only(rows: DataFrame, year: int) -> DataFrame:
+    """KPI cards for series without a plan: the year-to-date monthly average
+    against the same number of months just before, with the change.
+
+    Year to date runs from January to the last month of ``year`` with an
+    actual; groups (channels) with any plan row in the year are left out.
+    """
+    last = last_actual_month(rows, year)
+    if last is None:
+        return rows.sparkSession.createDataFrame(
+            [], "channel string, months int, mean_current double, mean_previous double, change_abs double, change_pct double")
+    k = last % 100
+    first_prev = add_months_key(F.lit(year * 100 + 1), -k)
+    cur = F.col("month").between(year * 100 + 1, last)
+    prev = (F.col("month") >= first_prev) & (F.col("month") < year * 100 + 1)
+    g = rows.groupBy("channel").agg(
+        F.max(cur & (F.col("scenario") == PLAN)).alias("_has_plan"),
+        F.max(cur & (F.col("scenario") == ACTUAL)).alias("_has_actual"),
+        F.sum(F.when(cur & (F.col("scenario") == ACTUAL), F.col("amount"))).alias("_cur"),
+        F.sum(F.when(prev & (F.col("scenario") == ACTUAL), F.col("amount"))).alias("_prev"),
+    )
+    mean_cur = (F.coalesce("_cur", F.lit(0)).cast("double") / k)
+    mean_prev = (F.coalesce("_prev", F.lit(0)).cast("double") / k)
+    out = g.where(F.col("_has_actual") & ~F.coalesce("_has_plan", F.lit(False))).select(
+        "channel", F.lit(k).alias("months"), mean_cur.alias("mean_current"), mean_prev.alias("mean_previous"))
+    return out.withColumn("change_abs", F.col("mean_current") - F.col("mean_previous")).withColumn(
+        "change_pct", ratio(F.col("change_abs"), F.col("mean_previous")) * 100)
+
+
+def actual_only_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels with 2026 actuals and no plan: YTD monthly average against the previous period."""
+    return actual_only(cut_lineage(volume(spark, data_dir)), YEAR)
+
+
+ACTUAL_ONLY_SQL = _over_volume("""
+WITH l AS (SELECT max(month) AS last FROM v WHERE scenario = 'ACTUAL' AND amount IS NOT NULL
+           AND month BETWEEN 202601 AND 202612),
+p AS (SELECT last, last % 100 AS k,
+        CAST(strftime(date '2026-01-01' - to_months(CAST(last % 100 AS INT)), '%Y%m') AS INT) AS first_prev FROM l),
+g AS (SELECT channel,
+        bool_or(scenario = 'PLAN' AND month BETWEEN 202601 AND p.last) AS has_plan,
+        bool_or(scenario = 'ACTUAL' AND month BETWEEN 202601 AND p.last) AS has_actual,
+        sum(CASE WHEN scenario = 'ACTUAL' AND month BETWEEN 202601 AND p.last THEN amount END) AS cur,
+        sum(CASE WHEN scenario = 'ACTUAL' AND month >= p.first_prev AND month < 202601 THEN amount END) AS prev,
+        any_value(p.k) AS k
+      FROM v, p GROUP BY channel)
+SELECT channel, CAST(k AS INT) AS months, CAST(coalesce(cur, 0) AS DOUBLE) / k AS mean_current,
+  CAST(coalesce(prev, 0) AS DOUBLE) / k AS mean_previous,
+  CAST(coalesce(cur, 0) AS DOUBLE) / k - CAST(coalesce(prev, 0) AS DOUBLE) / k AS change_abs,
+  CASE WHEN coalesce(prev, 0) <> 0 THEN (CAST(coalesce(cur, 0) AS DOUBLE) / k - CAST(coalesce(prev, 0) AS DOUBLE) / k)
+       / (CAST(coalesce(prev, 0) AS DOUBLE) / k) * 100 END AS change_pct
+FROM g WHERE has_actual AND NOT coalesce(has_plan, false)
+""")

@@ -133,3 +133,19 @@ def test_splice_remap_adds_colliding_keys_and_plan_source_adds_rows(spark, tmp_p
     recs = scenarios.method_records(scenarios.volume(spark, d).withColumn("method", F.lit("PIX")), plan)
     assert sorted((r.scenario, r.amount) for r in recs.collect()) == [
         ("ACTUAL", Decimal("15.00")), ("FCST 1+11", Decimal("7.00")), ("PLAN", Decimal("1.00"))]
+
+
+def test_actual_only_kpis_compare_with_previous_period(spark, tmp_path):
+    rows = [
+        tpv_line(A, 1, "202601", "30", channel="X"),
+        tpv_line(A, 2, "202602", "50", channel="X"),
+        tpv_line("actual_2025_b000.tsv", 1, "202511", "20", channel="X"),
+        tpv_line("actual_2025_b000.tsv", 2, "202512", "20", channel="X"),
+        tpv_line("actual_2025_b000.tsv", 3, "202510", "999", channel="X"),  # outside the previous period
+        tpv_line(A, 3, "202602", "10", channel="Y"),
+        tpv_line(P, 1, "202602", "5.00", channel="Y"),  # Y has a plan: left out
+    ]
+    d = write_tables(spark, tmp_path, rows)
+    (r,) = variance.actual_only_kpis(spark, d).collect()
+    assert (r.channel, r.months, r.mean_current, r.mean_previous, r.change_abs, r.change_pct) == \
+        ("X", 2, 40.0, 20.0, 20.0, 100.0)

@@ -7,15 +7,16 @@ import os
 
 from ledgerlake.plans import ledger, reports, scenarios
 from ledgerlake.session import job_dir
+from ledgerlake.sources.sinks import read_published
 
 
 def test_published_snapshot_counts_its_rows(spark, sf001):
     rows = ledger.pnl_extract(spark, sf001)
     base = job_dir(spark, "pnl_extract", sf001)
     manifest = spark.read.json(f"{base}/manifest").first()
-    published = spark.read.json(f"{base}/records").count()
+    published = read_published(spark, base).count()
     assert manifest.row_count == published == rows.count()
-    assert manifest.last_updated
+    assert manifest.last_updated and manifest.records.startswith(f"{base}/records/as_of=")
 
 
 def test_report_file_is_semicolon_separated_with_header(spark, sf001):

@@ -25,7 +25,7 @@ def formatted(df) -> str:
 
 def test_ledger_scans_the_fact_once_pruned_and_filtered(spark, sf001):
     text = formatted(pnl.pnl_ledger_df(spark, sf001))
-    sections = text.split("\n\n")
+    sections = [s.strip() for s in text.split("\n\n")]
     scans = [s for s in sections if s.startswith("(") and "Scan parquet" in s.splitlines()[0] and "tpv_amount" in s]
     assert len(scans) == 1
     scan = scans[0]

@@ -10,6 +10,9 @@ from ledgerlake.session import bounded_broadcast, cut_lineage, path_exists
 from ledgerlake.sources.sinks import replace_partitions
 
 
+# New files per micro-batch: a backlog is merged in bounded steps.
+FILES_PER_BATCH = 1_000
+
 # Up to this many touched partitions are listed in a filter (static pruning).
 MAX_LISTED_PARTITIONS = 10_000
 

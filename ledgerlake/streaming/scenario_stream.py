@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators.scenarios import FACT_SCHEMA, LINE_KEY, scenario_fact, scenario_rejects
 from ledgerlake.session import cut_lineage, job_dir
 from ledgerlake.sources.tables import read_table, stream_table, schema
-from ledgerlake.streaming.merge import merge_into, read_store
+from ledgerlake.streaming.merge import FILES_PER_BATCH, merge_into, read_store
 
 REJECT_SCHEMA = schema(
     "source_file STRING, line_no BIGINT, reason STRING, month_text STRING, amount_text STRING")
@@ -34,6 +34,7 @@ def ingest_lines(lines: DataFrame, dimension_map: DataFrame, fact_path: str, rej
 def scenario_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored scenario fact current from export lines as they land."""
     base = job_dir(spark, "scenario_fact_stream", data_dir)
-    ingest_lines(stream_table(spark, data_dir, "tpv_rows"), read_table(spark, data_dir, "dimension_map"),
+    ingest_lines(stream_table(spark, data_dir, "tpv_rows", max_files=FILES_PER_BATCH),
+                 read_table(spark, data_dir, "dimension_map"),
                  f"{base}/fact", f"{base}/rejects", f"{base}/checkpoint")
     return cut_lineage(read_store(spark, f"{base}/fact", FACT_SCHEMA))

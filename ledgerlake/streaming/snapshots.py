@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators.sheets import latest_snapshots
 from ledgerlake.session import cut_lineage, job_dir
 from ledgerlake.sources.tables import stream_table, schema
-from ledgerlake.streaming.merge import merge_into, read_store
+from ledgerlake.streaming.merge import FILES_PER_BATCH, merge_into, read_store
 
 SNAPSHOT_SCHEMA = schema(
     "sheet STRING, snapshot_id BIGINT, exported_at TIMESTAMP, row_number INT, row_json STRING")
@@ -34,5 +34,5 @@ def refresh(exports: DataFrame, store: str, checkpoint: str) -> None:
 def refresh_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each tab's latest export as sheet exports arrive; restartable and replay-safe."""
     base = job_dir(spark, "refresh_snapshots", data_dir)
-    refresh(stream_table(spark, data_dir, "sheet_rows"), f"{base}/store", f"{base}/checkpoint")
+    refresh(stream_table(spark, data_dir, "sheet_rows", max_files=FILES_PER_BATCH), f"{base}/store", f"{base}/checkpoint")
     return cut_lineage(read_store(spark, f"{base}/store", SNAPSHOT_SCHEMA))

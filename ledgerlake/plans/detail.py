@@ -9,6 +9,7 @@ from ledgerlake.functions.numbers import SUM_TYPE
 from ledgerlake.operators.pnl import check_unique_key
 from ledgerlake.session import bounded_broadcast
 from ledgerlake.sources.tables import read_table
+from ledgerlake.plans.refsql import over
 
 DETAIL_DIMS = [
     "month", "month_date", "sub_bu", "portfolio", "portfolio_group", "slug", "operation_product", "method",
@@ -114,9 +115,7 @@ FROM g LEFT JOIN slug_map m ON g.slug = m.slug
 
 
 def _over_detail(body: str) -> str:
-    body = body.strip()
-    body = (", " + body[5:]) if body.upper().startswith("WITH ") else (" " + body)
-    return f"WITH det AS ({DETAIL_SQL}){body}"
+    return over("det", DETAIL_SQL, body)
 
 
 # Reference SQL (DuckDB) of the detail margins (economic tax basis).

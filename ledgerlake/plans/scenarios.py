@@ -23,6 +23,7 @@ from ledgerlake.operators.scenarios import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from ledgerlake.session import bounded_broadcast, bounded_values, cut_lineage, job_dir
 from ledgerlake.sources.sinks import replace_partitions, write_delimited, write_json_records
 from ledgerlake.sources.tables import read_table
+from ledgerlake.plans.refsql import over
 
 VOLUME = "TPV"
 
@@ -517,9 +518,7 @@ FROM ({SCENARIO_FACT_SQL}) WHERE kind = 'TPV' AND scenario IN ('ACTUAL', 'PLAN')
 def _over_fact(body: str, volume_only: bool = True) -> str:
     """Reference SQL body over the reference fact, as view ``v``."""
     cond = "WHERE kind = 'TPV'" if volume_only else ""
-    body = body.strip()
-    body = (", " + body[5:]) if body.upper().startswith("WITH ") else (" " + body)
-    return f"WITH v AS (SELECT * FROM ({SCENARIO_FACT_SQL}) {cond}){body}"
+    return over("v", f"SELECT * FROM ({SCENARIO_FACT_SQL}) {cond}", body)
 
 
 # Reference SQL (DuckDB) of the simple row-level jobs.

@@ -14,6 +14,7 @@ from ledgerlake.functions.calendar import add_months_key, month_index
 from ledgerlake.functions.numbers import SUM_TYPE, half_up_whole_percent, ratio
 from ledgerlake.plans.scenarios import volume
 from ledgerlake.session import bounded_values, cut_lineage
+from ledgerlake.plans.refsql import over
 
 ACTUAL = "ACTUAL"
 PLAN = "PLAN"
@@ -377,12 +378,7 @@ def average_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def _over_volume(body: str) -> str:
     from ledgerlake.plans.scenarios import SCENARIO_FACT_SQL
 
-    body = body.strip()
-    if body.upper().startswith("WITH "):
-        body = ", " + body[5:]
-    else:
-        body = " " + body
-    return f"WITH v AS (SELECT * FROM ({SCENARIO_FACT_SQL}) WHERE kind = 'TPV'){body}"
+    return over("v", f"SELECT * FROM ({SCENARIO_FACT_SQL}) WHERE kind = 'TPV'", body)
 
 
 MONTHLY_SERIES_SQL = _over_volume("""

@@ -167,3 +167,53 @@ def test_scenario_stream_with_staged_arrivals_a_stop_and_a_redelivery(spark, odd
     want_rej = scenarios.scenario_rejects(spark, odd)
     cols = want_rej.columns
     assert bag([r.asDict() for r in rej.collect()], cols) == bag([r.asDict() for r in want_rej.collect()], cols)
+
+
+def test_scenario_stream_recovers_from_a_failure_inside_a_batch(spark, odd, tmp_path, monkeypatch):
+    """The first run dies after merging the fact but before the quarantine; the
+    restart replays the batch and ends where one clean run would."""
+    from pyspark.errors import StreamingQueryException
+
+    from ledgerlake.streaming import merge as merge_mod
+    from ledgerlake.streaming.merge import read_store
+
+    dmap = read_table(spark, odd, "dimension_map")
+    fact_path, rej_path, ckpt = (str(tmp_path / x) for x in ("fact", "rejects", "ckpt"))
+    real = merge_mod.merge_into
+
+    def failing(batch, path, *args, **kwargs):
+        if path == rej_path:
+            raise RuntimeError("stopped before the quarantine was written")  # simulated loss
+        return real(batch, path, *args, **kwargs)
+
+    monkeypatch.setattr(scenario_stream, "merge_into", failing)
+    with pytest.raises(StreamingQueryException):
+        scenario_stream.ingest_lines(stream_table(spark, odd, "tpv_rows"), dmap, fact_path, rej_path, ckpt)
+    monkeypatch.setattr(scenario_stream, "merge_into", real)
+    scenario_stream.ingest_lines(stream_table(spark, odd, "tpv_rows"), dmap, fact_path, rej_path, ckpt)
+
+    got = read_store(spark, fact_path, scenarios.FACT_SCHEMA)
+    assert bag([r.asDict() for r in got.collect()], scenarios.FACT_COLUMNS) == \
+        bag([r.asDict() for r in scenarios.fact(spark, odd).collect()], scenarios.FACT_COLUMNS)
+    rej = read_store(spark, rej_path, scenario_stream.REJECT_SCHEMA)
+    want = scenarios.scenario_rejects(spark, odd)
+    assert bag([r.asDict() for r in rej.collect()], want.columns) == bag([r.asDict() for r in want.collect()], want.columns)
+
+
+def test_incremental_ledger_restart_after_a_stop(spark, sf0001, monkeypatch):
+    """A refresh that stops before its write, then runs again, leaves the store
+    as one clean run does."""
+    full = pnl.pnl_ledger(spark, sf0001)
+    real = pnl.replace_partitions
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the write")  # simulated loss
+
+    monkeypatch.setattr(pnl, "replace_partitions", stop)
+    with pytest.raises(RuntimeError):
+        pnl.pnl_ledger_incremental(spark, sf0001)
+    monkeypatch.setattr(pnl, "replace_partitions", real)
+    pnl.pnl_ledger_incremental(spark, sf0001)
+    stored = pnl.read_ledger_table(spark, pnl.ledger_table_path(spark, sf0001))
+    cols = pnl.LEDGER_COLUMNS
+    assert bag([r.asDict() for r in stored.collect()], cols) == bag([r.asDict() for r in full.collect()], cols)

@@ -23,6 +23,14 @@ from ledgerlake.sources.tables import read_table
 PANEL_COLUMNS = ["panel", "scenario", "period", "key", "month", "value", "share"]
 
 
+def country_of(sheet: Column) -> Column:
+    """Country of a sheet tab, from its name's suffix (``device_plan_BR`` gives ``BR``).
+
+    Tabs of different countries hold local-currency figures, so feeds keep them apart.
+    """
+    return F.regexp_extract(sheet, r"_([A-Z]{2})$", 1)
+
+
 def _panel(df: DataFrame, panel: str, **cols: Column) -> DataFrame:
     defaults = {
         "scenario": F.lit(None).cast("string"), "period": F.lit(None).cast("string"),
@@ -88,25 +96,28 @@ def growth(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def headcount_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount feed: plan, actual and attainment by channel and by channel and
-    sub-BU per month, with month-on-month and year-on-year growth of the actual
-    and the rank of each channel in its month."""
+    """Headcount feed: plan, actual and attainment per country by channel and by
+    channel and sub-BU per month, with month-on-month and year-on-year growth of
+    the actual and the rank of each channel in its country and month."""
     hc = cut_lineage(headcount(cut_lineage(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["headcount"]))))))
-    base = hc.where(F.col("scenario").isin(HEADCOUNT_PLAN, HEADCOUNT_ACTUAL))
+    base = hc.where(F.col("scenario").isin(HEADCOUNT_PLAN, HEADCOUNT_ACTUAL)).withColumn(
+        "country", country_of(F.col("sheet")))
     levels = base.groupingSets(
-        [[F.col("channel"), F.col("month")], [F.col("channel"), F.col("sub_bu"), F.col("month")]],
-        "channel", "sub_bu", "month",
+        [[F.col("country"), F.col("channel"), F.col("month")],
+         [F.col("country"), F.col("channel"), F.col("sub_bu"), F.col("month")]],
+        "country", "channel", "sub_bu", "month",
     ).agg(
         F.sum(F.when(F.col("scenario") == HEADCOUNT_PLAN, F.col("headcount"))).alias("plan"),
         F.sum(F.when(F.col("scenario") == HEADCOUNT_ACTUAL, F.col("headcount"))).alias("actual"),
         F.grouping_id().alias("_gid"),
     ).withColumn("level", F.when(F.col("_gid") == 0, "sub_bu").otherwise("channel")).drop("_gid")
     levels = levels.withColumn("attainment_pct", ratio(F.col("actual"), F.col("plan")) * 100)
-    g = growth(levels.withColumn("_a", F.coalesce("actual", F.lit(0))), ["level", "channel", "sub_bu"], "_a").drop("_a")
+    g = growth(levels.withColumn("_a", F.coalesce("actual", F.lit(0))),
+               ["level", "country", "channel", "sub_bu"], "_a").drop("_a")
     rank = F.when(F.col("level") == "channel", F.row_number().over(
-        Window.partitionBy("level", "month").orderBy(F.col("actual").desc_nulls_last(), F.col("channel"))))
+        Window.partitionBy("level", "country", "month").orderBy(F.col("actual").desc_nulls_last(), F.col("channel"))))
     return g.withColumn("rank", rank.cast("int")).select(
-        "level", "channel", "sub_bu", "month", "plan", "actual", "attainment_pct",
+        "level", "country", "channel", "sub_bu", "month", "plan", "actual", "attainment_pct",
         "mom_abs", "mom_pct", "yoy_abs", "yoy_pct", "rank")
 
 
@@ -114,16 +125,18 @@ SCORE_METRICS = ["volume", "investment", "headcount", "new_sellers"]
 
 
 def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Own-sales-force scorecard per channel and month from the latest multi-metric sheets.
+    """Own-sales-force scorecard per country, channel and month from the latest multi-metric sheets.
 
     Investment and volume in millions (investment as a positive spend),
     average volume per head and new sellers in thousands, rounded headcount,
     attainment from the rounded volumes, and manual overrides (latest entry
-    per channel, metric and month) replacing the figures they name.
+    per channel, metric and month; entries name no country, so they apply to
+    the channel in every country) replacing the figures they name.
     """
     cells = cut_lineage(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["multi_metric"]))))
-    rows = classify_rows(cells).where(F.col("metric").isNotNull() & F.col("month").isNotNull())
-    g = rows.groupBy("channel", "month").agg(*[
+    rows = classify_rows(cells).where(F.col("metric").isNotNull() & F.col("month").isNotNull()) \
+        .withColumn("country", country_of(F.col("sheet")))
+    g = rows.groupBy("country", "channel", "month").agg(*[
         F.sum(F.when((F.col("metric") == m) & (F.col("scenario") == sc), F.col("value"))).alias(f"{sc}_{m}")
         for m in SCORE_METRICS for sc in ("actual", "plan")
     ])
@@ -139,7 +152,7 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     vol_m = F.round(vol / 1_000_000, 2)
     plan_m = F.round(F.col("plan_volume") / 1_000_000, 2)
     out = j.select(
-        "channel", "month",
+        "country", "channel", "month",
         F.round(F.abs(inv) / 1_000_000, 2).alias("investment_m"),
         vol_m.alias("volume_m"),
         plan_m.alias("plan_volume_m"),
@@ -160,7 +173,7 @@ def device_plan_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     actuals, and plan-only (future) months flagged.
     """
     cells = cut_lineage(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["device_plan", "device_actuals"]))))
-    vals = device_month_values(cells).withColumn("country", F.regexp_extract("sheet", r"_([A-Z]{2})$", 1)) \
+    vals = device_month_values(cells).withColumn("country", country_of(F.col("sheet"))) \
         .withColumn("side", F.when(F.col("sheet").startswith("device_plan"), "plan").otherwise("actual")) \
         .withColumn("channel", F.upper(F.trim("channel")))
     g = vals.groupBy("country", "channel", "device", "month").agg(
@@ -180,19 +193,20 @@ def device_plan_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tpv_monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume from the latest stacked-pivot sheets: actual and plan series per
-    channel and device (the sheets' second label), like-for-like year to date
-    (plan counted only in cells with an actual) and the variance."""
+    country, channel and device (the sheets' second label), like-for-like year
+    to date (plan counted only in cells with an actual) and the variance."""
     cells = cut_lineage(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["stacked_pivots"]))))
-    sect = sections(cells, device_month_values(cells))
-    g = sect.groupBy("channel", "device", "month").agg(
+    sheet_of = cells.select("snapshot_id", country_of(F.col("sheet")).alias("country")).distinct()
+    sect = sections(cells, device_month_values(cells)).join(bounded_broadcast(sheet_of), "snapshot_id")
+    g = sect.groupBy("country", "channel", "device", "month").agg(
         F.sum(F.when(F.col("section") == "actual", F.col("value"))).cast(SUM_TYPE).alias("actual"),
         F.sum(F.when(F.col("section") == "plan", F.col("value"))).cast(SUM_TYPE).alias("plan"),
     )
-    w = Window.partitionBy("channel", "device", (F.col("month") / 100).cast("int")).orderBy("month").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("country", "channel", "device", (F.col("month") / 100).cast("int")).orderBy(
+        "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     paired_plan = F.when(F.col("actual").isNotNull(), F.coalesce("plan", F.lit(0)))
     out = g.select(
-        "channel", "device", "month", "actual", "plan",
+        "country", "channel", "device", "month", "actual", "plan",
         F.sum("actual").over(w).cast(SUM_TYPE).alias("ytd_actual"),
         F.sum(paired_plan).over(w).cast(SUM_TYPE).alias("ytd_plan_paired"),
     )

@@ -105,7 +105,7 @@ def sheet_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 def headcount(cells: DataFrame) -> DataFrame:
     """Monthly headcount by scenario, channel, sub-BU, cargo and role."""
     labels = row_labels(cells, [1, 2, 3, 4, 5])
-    bound = bind_blocks(labels, F.upper(F.trim("c1")) == "CENARIO")
+    bound = bind_blocks(labels, F.upper("c1") == "CENARIO")
     headers = bound.where("_is_header")
     months = header_months(cells, headers, pt_month_label_key(F.col("text")))
     data = bound.where(~F.col("_is_header") & F.col("header_row").isNotNull()).select(
@@ -310,7 +310,7 @@ LEFT JOIN cells c ON c.snapshot_id = d.snapshot_id AND c.row_number = d.row_numb
 HEADCOUNT_SQL = _values_sql(
     "d.sheet, upper(trim(d.c1)) AS scenario, upper(d.c2) AS channel, d.c3 AS sub_bu, d.c4 AS cargo, d.c5 AS role, "
     "d.row_number, m.month, CAST({value} AS INT) AS headcount",
-    "true", _pt_month_sql("lower(trim(c.text))"), ["headcount"], "upper(trim(c1)) = 'CENARIO'", latest=True)
+    "true", _pt_month_sql("lower(trim(c.text))"), ["headcount"], "upper(c1) = 'CENARIO'", latest=True)
 
 _FC = r"(?i)^\s*forecast\s+([a-z]{3})\s+v([0-9]+)\s*$"
 

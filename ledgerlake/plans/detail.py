@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.numbers import SUM_TYPE
 from ledgerlake.operators.pnl import check_unique_key
 from ledgerlake.plans.refsql import over
-from ledgerlake.session import bounded_broadcast
+from ledgerlake.session import BROADCAST_MAX_ROWS
 from ledgerlake.sources.tables import read_table
 
 DETAIL_DIMS = [
@@ -34,12 +34,13 @@ def group_portfolio(portfolio: Column) -> Column:
 
 def detail(cube: DataFrame, slug_map: DataFrame, since: int) -> DataFrame:
     """Monthly detail: sum by month and dimensions, portfolio group, slug class."""
-    check_unique_key(slug_map, "slug", "slug_map")
+    map_rows = check_unique_key(slug_map, "slug", "slug_map")
     rows = cube.where(F.col("month") >= since).withColumn("portfolio_group", group_portfolio(F.col("portfolio")))
     g = rows.groupBy(*DETAIL_DIMS).agg(F.sum("amount").cast(SUM_TYPE).alias("amount"))
     m = slug_map.select(F.col("slug").alias("_slug"), *[F.col(c).alias(f"_m_{c}") for c in SLUG_COLUMNS],
                         F.lit(True).alias("_known"))
-    j = g.join(bounded_broadcast(m), F.col("slug") == F.col("_slug"), "left")
+    m = F.broadcast(m) if map_rows <= BROADCAST_MAX_ROWS else m
+    j = g.join(m, F.col("slug") == F.col("_slug"), "left")
     fallback = {"slug_class": F.lit("review"), "code": F.lit("Z.99.99"), "name": F.col("slug"), "note": F.lit("unmapped")}
     cols = [
         F.when(F.col("_known").isNotNull(), F.col(f"_m_{c}")).otherwise(fallback.get(c, F.lit(None).cast("string"))).alias(c)

@@ -122,23 +122,37 @@ def conform_dimensions(df: DataFrame, dimension_map: DataFrame, dims: list[str]
     return out
 
 
-def scenario_fact(rows: DataFrame, dimension_map: DataFrame) -> DataFrame:
-    """Clean monthly scenario fact: lines whose month and amount both parse."""
-    parsed = parse_lines(distinct_lines(rows))
+def parsed_lines(rows: DataFrame) -> DataFrame:
+    """Distinct delivered lines with their parse: the shared input of the fact
+    and of the quarantine, so a job that writes both parses the lines once."""
+    return parse_lines(distinct_lines(rows))
+
+
+def fact_from_parsed(parsed: DataFrame, dimension_map: DataFrame) -> DataFrame:
+    """Clean monthly scenario fact: parsed lines whose month and amount both parse."""
     good = parsed.where(F.col("month").isNotNull() & ~F.col("_bad_amount"))
     conformed = conform_dimensions(good.select(*FACT_COLUMNS), dimension_map)
     return conformed.select(*[F.col(c).cast(FACT_SCHEMA[c].dataType) for c in FACT_COLUMNS])
 
 
-def scenario_rejects(rows: DataFrame) -> DataFrame:
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
     """Quarantine: lines whose month (first) or amount does not parse, with the reason."""
-    parsed = parse_lines(distinct_lines(rows))
     reason = F.when(F.col("month").isNull(), F.lit("bad_month")).when(F.col("_bad_amount"), F.lit("bad_amount"))
     return parsed.select(*LINE_KEY, reason.alias("reason"), "month_text", "amount_text").where(
         F.col("reason").isNotNull()
     )
 
 
+def scenario_fact(rows: DataFrame, dimension_map: DataFrame) -> DataFrame:
+    """Clean monthly scenario fact from delivered lines."""
+    return fact_from_parsed(parsed_lines(rows), dimension_map)
+
+
+def scenario_rejects(rows: DataFrame) -> DataFrame:
+    """Quarantine of delivered lines that do not parse, with the reason."""
+    return rejects_from_parsed(parsed_lines(rows))
+
+
 def rename_scenarios(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     """Relabel scenarios by exact name; rows are neither summed nor removed."""
     expr = F.col("scenario")

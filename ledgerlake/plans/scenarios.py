@@ -57,10 +57,10 @@ def build_scenario_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     tab-separated export with a header and the load report per scenario.
     """
     out = job_dir(spark, "scenario_fact", data_dir)
-    rows = read_table(spark, data_dir, "tpv_rows")
-    built = cut_lineage(ops.scenario_fact(rows, read_table(spark, data_dir, "dimension_map")))
+    parsed = cut_lineage(ops.parsed_lines(read_table(spark, data_dir, "tpv_rows")))
+    built = cut_lineage(ops.fact_from_parsed(parsed, read_table(spark, data_dir, "dimension_map")))
     replace_partitions(built, f"{out}/fact", ["scenario"])
-    ops.scenario_rejects(rows).write.mode("overwrite").parquet(f"{out}/rejects")
+    ops.rejects_from_parsed(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
     write_delimited(built.orderBy("scenario", "month", *DIMENSIONS, *LINE_KEY), f"{out}/export_tsv", "\t")
     profile(built).write.mode("overwrite").parquet(f"{out}/load_report")
     return built

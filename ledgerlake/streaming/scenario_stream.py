@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.scenarios import FACT_SCHEMA, LINE_KEY, scenario_fact, scenario_rejects
+from ledgerlake.operators.scenarios import FACT_SCHEMA, LINE_KEY, fact_from_parsed, parsed_lines, rejects_from_parsed
 from ledgerlake.session import cut_lineage, job_dir
 from ledgerlake.sources.tables import read_table, stream_table, schema
 from ledgerlake.streaming.merge import FILES_PER_BATCH, merge_into, read_store
@@ -23,8 +23,13 @@ def ingest_lines(lines: DataFrame, dimension_map: DataFrame, fact_path: str, rej
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_into(scenario_fact(batch, dimension_map), fact_path, FACT_SCHEMA, LINE_KEY, "source_file")
-        merge_into(scenario_rejects(batch), rejects_path, REJECT_SCHEMA, LINE_KEY, "source_file")
+        # One parse of the batch feeds both stores.
+        parsed = parsed_lines(batch).persist()
+        try:
+            merge_into(fact_from_parsed(parsed, dimension_map), fact_path, FACT_SCHEMA, LINE_KEY, "source_file")
+            merge_into(rejects_from_parsed(parsed), rejects_path, REJECT_SCHEMA, LINE_KEY, "source_file")
+        finally:
+            parsed.unpersist()
 
     q = (lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

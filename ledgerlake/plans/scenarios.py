@@ -127,7 +127,7 @@ SPLICE_DIMS = ["bu", "segment", "product", "method", "channel", "portfolio"]
 
 def splice_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every N+M forecast of 2026: N months of actuals, then the forecast."""
-    rows = volume(spark, data_dir).where(F.col("month").between(202601, 202612))
+    rows = cut_lineage(volume(spark, data_dir).where(F.col("month").between(202601, 202612)))
     return ops.splice_forecasts(rows, read_table(spark, data_dir, "versions"), 2026, SPLICE_DIMS)
 
 
@@ -230,7 +230,7 @@ def tpv_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = volume(spark, data_dir)
     versions = read_table(spark, data_dir, "versions")
-    kept = ops.apply_horizons(rows, versions)
+    kept = cut_lineage(ops.apply_horizons(rows, versions))
     spliced = ops.splice_forecasts(kept, versions, 2026, SPLICE_DIMS).withColumnRenamed("version", "scenario")
     spliced_names = spliced.select("scenario").distinct()
     plain = kept.join(bounded_broadcast(spliced_names), "scenario", "left_anti").select(

@@ -306,7 +306,7 @@ def top_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitched_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trend of the top methods: actual where present, else the forecast, with shares."""
-    rows = volume(spark, data_dir)
+    rows = cut_lineage(volume(spark, data_dir))
     keys = top_method_totals(rows).select("method")
     year = rows.where(_in_year(YEAR) & F.col("method").isNotNull())
     per = year.groupBy("method", "month").agg(_sum_of(ACTUAL).alias("a"), _sum_of(FORECAST).alias("f"))
@@ -611,7 +611,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast error of every N+M version in the months that now have actuals."""
     from ledgerlake.sources.tables import read_table
 
-    return accuracy(volume(spark, data_dir), read_table(spark, data_dir, "versions"))
+    return accuracy(cut_lineage(volume(spark, data_dir)), read_table(spark, data_dir, "versions"))
 
 
 FORECAST_ACCURACY_SQL = _over_volume("""

@@ -68,7 +68,7 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``scenario``, ``month``, ``amount`` and the parse verdicts."""
+    """Add ``scenario``, ``month``, ``amount`` and whether the amount failed to parse."""
     amount, bad_amount = parse_amount(F.col("amount_text"), dialect_of_file(F.col("source_file")))
     return lines.select(
         "*",

@@ -107,3 +107,49 @@ def test_tpv_cube_splices_actuals_then_forecast(spark, sf001):
             assert cube[name].total[12 + m - 1] == want, (name, month)
     plain_actual = [int(round(actual.get(202500 + m, 0))) for m in range(1, 13)]
     assert cube["ACTUAL"].total[:12] == plain_actual
+
+
+def test_device_plan_actual_figures(spark, sf001):
+    from ledgerlake.operators.sheets import latest_snapshots
+    from ledgerlake.plans import dashboards
+    from ledgerlake.plans.sheets import _rows, device_month_values
+    from ledgerlake.sources.sheets import sheet_cells as explode
+
+    cells = explode(latest_snapshots(_rows(spark, sf001, ["device_plan", "device_actuals"])))
+    sums = {}
+    for r in device_month_values(cells).collect():
+        key = (r.sheet[-2:], r.channel.strip().upper(), r.device, r.month)
+        side = "plan" if r.sheet.startswith("device_plan") else "actual"
+        if r.value is not None:
+            sums.setdefault(key, {}).setdefault(side, 0)
+            sums[key][side] += r.value
+        else:
+            sums.setdefault(key, {})
+    got = {(r.country, r.channel, r.device, r.month): r for r in dashboards.device_plan_actual(spark, sf001).collect()}
+    assert set(got) == set(sums)
+    running = {}
+    for key in sorted(sums, key=lambda k: (k[:3], k[3])):
+        want = sums[key]
+        row = got[key]
+        assert row.plan == want.get("plan") and row.actual == want.get("actual")
+        if want.get("actual") is not None:
+            running[key[:3]] = running.get(key[:3], 0) + want["actual"] - want.get("plan", 0)
+        assert row.cumulative_gap == running.get(key[:3]), key
+        assert row.plan_only == (want.get("actual") is None and want.get("plan") is not None)
+
+
+def test_headcount_dashboard_channel_figures(spark, sf001):
+    from ledgerlake.plans import dashboards
+
+    hc = sheets.headcount_load(spark, sf001).collect()
+    want = {}
+    for r in hc:
+        if r.scenario not in ("PLANO", "REALIZADO") or r.headcount is None:
+            continue
+        k = (r.sheet[-2:], r.channel, r.month)
+        want.setdefault(k, {}).setdefault(r.scenario, 0)
+        want[k][r.scenario] += r.headcount
+    got = {(r.country, r.channel, r.month): r for r in dashboards.headcount_dashboard(spark, sf001).collect()
+           if r.level == "channel"}
+    for k, v in want.items():
+        assert got[k].plan == v.get("PLANO") and got[k].actual == v.get("REALIZADO"), k

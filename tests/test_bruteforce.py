@@ -153,3 +153,35 @@ def test_headcount_dashboard_channel_figures(spark, sf001):
            if r.level == "channel"}
     for k, v in want.items():
         assert got[k].plan == v.get("PLANO") and got[k].actual == v.get("REALIZADO"), k
+
+
+def test_stacked_pivot_feed_year_to_date(spark, sf001):
+    from ledgerlake.operators.sheets import latest_snapshots
+    from ledgerlake.plans import dashboards
+    from ledgerlake.plans.sheets import _rows, device_month_values, sections
+    from ledgerlake.sources.sheets import sheet_cells as explode
+
+    cells = explode(latest_snapshots(_rows(spark, sf001, ["stacked_pivots"])))
+    country = {r.snapshot_id: r.sheet[-2:] for r in cells.select("snapshot_id", "sheet").distinct().collect()}
+    sums = {}
+    for r in sections(cells, device_month_values(cells)).collect():
+        k = (country[r.snapshot_id], r.channel, r.device, r.month)
+        cell = sums.setdefault(k, {})
+        if r.value is not None:
+            cell[r.section] = cell.get(r.section, 0) + r.value
+    got = {(r.country, r.channel, r.device, r.month): r for r in dashboards.tpv_monthly_dashboard(spark, sf001).collect()}
+    assert set(got) == set(sums)
+    ytd = {}
+    for k in sorted(sums, key=lambda k: (k[:3], k[3])):
+        year_key = (*k[:3], k[3] // 100)
+        a, p = sums[k].get("actual"), sums[k].get("plan")
+        if a is not None:
+            acc = ytd.setdefault(year_key, [0, 0])
+            acc[0] += a
+            acc[1] += p or 0
+        row = got[k]
+        assert (row.actual, row.plan) == (a, p)
+        if year_key in ytd:
+            assert (row.ytd_actual, row.ytd_plan_paired) == tuple(ytd[year_key]), k
+        else:
+            assert row.ytd_actual is None and row.ytd_plan_paired is None

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import activity, scenarios, sheets
+from ledgerlake.plans import activity, scenarios, sheets, variance
 from ledgerlake.sources.tables import read_table
 
 
@@ -185,3 +185,22 @@ def test_stacked_pivot_feed_year_to_date(spark, sf001):
             assert (row.ytd_actual, row.ytd_plan_paired) == tuple(ytd[year_key]), k
         else:
             assert row.ytd_actual is None and row.ytd_plan_paired is None
+
+
+def test_scenario_dashboard_period_totals_and_mix(spark, sf001):
+    from ledgerlake.plans import dashboards
+
+    rows = scenarios.volume(spark, sf001).collect()
+    last = max(r.month for r in rows if r.scenario == "ACTUAL" and r.amount is not None and r.month // 100 == 2026)
+    bounds = {"YTD": (202601, last), "YTG": (last + 1, 202612), "FY": (202601, 202612)}
+    feed = dashboards.scenario_dashboard(spark, sf001).collect()
+    totals = {(r.scenario, r.period): r.value for r in feed if r.panel == "period_total"}
+    want = {}
+    for r in rows:
+        for name, (lo, hi) in bounds.items():
+            if lo <= r.month <= hi and r.amount is not None:
+                want[(r.scenario, name)] = want.get((r.scenario, name), 0) + r.amount
+    assert totals == want
+    mix = {(r.scenario, r.key): r.share for r in feed if r.panel == "method_mix"}
+    want_mix = {(r.scenario, r.method): r.share_pct for r in variance.mix_share(spark, sf001).collect()}
+    assert mix == want_mix

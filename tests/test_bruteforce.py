@@ -204,3 +204,44 @@ def test_scenario_dashboard_period_totals_and_mix(spark, sf001):
     mix = {(r.scenario, r.key): r.share for r in feed if r.panel == "method_mix"}
     want_mix = {(r.scenario, r.method): r.share_pct for r in variance.mix_share(spark, sf001).collect()}
     assert mix == want_mix
+
+
+def test_channel_scorecard_figures(spark, sf001):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from ledgerlake.operators.sheets import latest_snapshots
+    from ledgerlake.plans import dashboards
+    from ledgerlake.plans.sheets import _rows, classify_rows
+    from ledgerlake.sources.sheets import sheet_cells as explode
+
+    def r2(v):
+        return None if v is None else (v / Decimal(1_000_000)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    cells = explode(latest_snapshots(_rows(spark, sf001, ["multi_metric"])))
+    sums = {}
+    for r in classify_rows(cells).collect():
+        if r.metric is None or r.month is None or r.value is None:
+            continue
+        k = (r.sheet[-2:], r.channel, r.month)
+        sums.setdefault(k, {})
+        sums[k][(r.scenario, r.metric)] = sums[k].get((r.scenario, r.metric), 0) + r.value
+    latest = {}
+    for o in read_table(spark, sf001, "overrides").collect():
+        k = (o.channel, o.metric, o.month)
+        if k not in latest or o.entered_at > latest[k].entered_at:
+            latest[k] = o
+    got = {(r.country, r.channel, r.month): r for r in dashboards.channel_scorecard(spark, sf001).collect()}
+    assert set(sums) <= set(got)
+    for k, v in sums.items():
+        ov = {m: latest.get((k[1], m, k[2])) for m in ("volume", "investment", "headcount", "new_sellers")}
+        ovv = {m: (o.value if o is not None else None) for m, o in ov.items()}
+        vol = ovv["volume"] if ovv["volume"] is not None else v.get(("actual", "volume"))
+        inv = ovv["investment"] if ovv["investment"] is not None else v.get(("actual", "investment"))
+        hc = ovv["headcount"] if ovv["headcount"] is not None else v.get(("actual", "headcount"))
+        row = got[k]
+        assert row.volume_m == r2(vol) and row.plan_volume_m == r2(v.get(("plan", "volume"))), k
+        assert row.investment_m == (None if inv is None else r2(abs(inv))), k
+        assert row.headcount == (None if hc is None else int(hc.quantize(Decimal("1"), ROUND_HALF_UP))), k
+        att = latest.get((k[1], "attainment", k[2]))
+        assert row.overridden == (any(x is not None for x in ovv.values()) or
+                                  (att is not None and att.attainment is not None)), k

@@ -245,3 +245,29 @@ def test_channel_scorecard_figures(spark, sf001):
         att = latest.get((k[1], "attainment", k[2]))
         assert row.overridden == (any(x is not None for x in ovv.values()) or
                                   (att is not None and att.attainment is not None)), k
+
+
+def test_tpv_cube_maps_match_rounded_sums(spark, odd):
+    from ledgerlake.operators.scenarios import apply_horizons, splice_forecasts
+    from ledgerlake.plans.scenarios import SPLICE_DIMS
+
+    rows = scenarios.volume(spark, odd)
+    versions = read_table(spark, odd, "versions")
+    kept = apply_horizons(rows, versions)
+    spliced = splice_forecasts(kept, versions, 2026, SPLICE_DIMS).withColumnRenamed("version", "scenario")
+    names = {r.scenario for r in spliced.select("scenario").distinct().collect()}
+    inputs = [r for r in kept.collect() if r.scenario not in names] + spliced.collect()
+    cube = {r.scenario: r for r in scenarios.tpv_cube(spark, odd).collect()}
+    sums = {}
+    for r in inputs:
+        if r.amount is None or not (202501 <= r.month <= 202612):
+            continue
+        slot = (r.month // 100 - 2025) * 12 + r.month % 100 - 1
+        for dim in SPLICE_DIMS:
+            key = getattr(r, dim)
+            if key is None:
+                continue
+            arr = sums.setdefault((r.scenario, dim, key), [0] * 24)
+            arr[slot] += r.amount
+    for (scen, dim, key), arr in sums.items():
+        assert cube[scen][f"by_{dim}"][key] == [int(round(v)) for v in arr], (scen, dim, key)

@@ -3,4 +3,20 @@
 ``data_dir`` is the folder holding the input tables as ``<name>.parquet``.
 Jobs that also keep a stored table write it below the session's store root
 (see ``ledgerlake.session.store_root``).
+
+Modules:
+
+* ``pnl``        managerial P&L ledger from the wide fact, its reports,
+                 reconciliation, audits and the monthly wide table;
+* ``detail``     P&L detail of the long cube, margin levels and control checks;
+* ``ledger``     extract and budget variance of the versioned ledger;
+* ``activity``   active sellers and late-load (restatement) reports;
+* ``scenarios``  the scenario fact from delivered exports, its store, cubes
+                 and row-level scenario operations;
+* ``variance``   plan against actual, growth, mix, rankings and periods;
+* ``rates``      take-rate lookup, revenue projection and sensitivity;
+* ``reports``    manual overrides and the locale report export;
+* ``sheets``     spreadsheet snapshot loaders;
+* ``dashboards`` long feeds for the dashboards;
+* ``refsql``     composition of the reference SQL kept beside the jobs.
 """

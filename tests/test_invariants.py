@@ -217,3 +217,23 @@ def test_incremental_ledger_restart_after_a_stop(spark, sf0001, monkeypatch):
     stored = pnl.read_ledger_table(spark, pnl.ledger_table_path(spark, sf0001))
     cols = pnl.LEDGER_COLUMNS
     assert bag([r.asDict() for r in stored.collect()], cols) == bag([r.asDict() for r in full.collect()], cols)
+
+
+def test_time_rules_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from ledgerlake.plans import activity, sheets
+
+    def run():
+        r = sorted((x.period, x.site, x.late_rows, x.late_volume) for x in activity.restatement_report(spark, sf001).collect())
+        c = sorted((x.snapshot_id, x.row_number, x.month) for x in sheets.cost_plan_load(spark, sf001).collect())
+        m = sorted(x[0] for x in pnl.affected_months(read_table(spark, sf001, "ue_daily"), pnl.INCREMENTAL_SINCE).collect())
+        return r, c, m
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(run())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]

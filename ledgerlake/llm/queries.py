@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
+    context_tree,
     decontaminate,
     fingerprints,
     language,
@@ -57,6 +58,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under the language model, beside that of its words alone."""
+    return context_tree.score(documents(spark, data_dir), held_out(10))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families named in each document, with the notices found."""
     docs = documents(spark, data_dir)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
+# Added to every count; small, since most buckets stay empty.
+SMOOTHING = 0.01
 # Characters hashed at once; longer texts are read in blocks of this many.
 BLOCK = 1 << 20
 
@@ -81,7 +83,7 @@ def train(docs: DataFrame, docs_per_language: int = 2000, max_languages: int = 2
 
     rows = (sample.mapInPandas(count, "lang string, bucket long, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    table = np.full((BUCKETS, len(names)), 0.5)
+    table = np.full((BUCKETS, len(names)), SMOOTHING)
     index = {name: k for k, name in enumerate(names)}
     np.add.at(table, (rows["bucket"].to_numpy(np.int64), rows["lang"].map(index).to_numpy(np.int64)),
               rows["n"].to_numpy(float))

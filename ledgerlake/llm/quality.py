@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = 1 << 12
+FEATURES = 1 << 11
 # Bytes turned into features at once; longer texts are read in blocks of this many.
 BLOCK = 1 << 20
 
@@ -41,32 +41,30 @@ def features(text: str | None) -> np.ndarray:
     for at in range(0, max(len(data) - 2, 0), BLOCK):
         shape = _SHAPES[data[at:at + BLOCK + 2]]
         mixed = (shape[:-2] * 0x9E3779B1 + shape[1:-1]) * np.uint32(0x85EBCA77) + shape[2:]
-        counts += np.bincount((mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(20), minlength=FEATURES)
+        counts += np.bincount((mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(21), minlength=FEATURES)
     return np.sqrt(counts / max(counts.sum(), 1))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05,
+def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.4,
         decay: float = 1e-5) -> QualityModel:
     """Minimise ``prior * R(P, +) + max(0, R(U, -) - prior * R(P, -))`` with logistic loss by Adam.
 
     When the bracket falls below zero its gradient is reversed, so that the
     model cannot win by learning the positives by heart.
     """
-    width = positive.shape[1]
-    w = np.zeros(width + 1)
+    w = np.zeros(positive.shape[1] + 1, np.float32)
     first, second = np.zeros_like(w), np.zeros_like(w)
     w[-1] = np.log(prior / (1 - prior))
-    add_one = lambda x: np.hstack([x, np.ones((len(x), 1))])
-    good, mixed = add_one(positive), add_one(unlabelled)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    mean = lambda rows, factor: np.append(factor @ rows, factor.sum()) / len(rows)
     for step in range(1, steps + 1):
-        zp, zu = good @ w, mixed @ w
+        zp, zu = positive @ w[:-1] + w[-1], unlabelled @ w[:-1] + w[-1]
         as_bad = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        bad = mixed.T @ sigmoid(zu) / len(mixed) - prior * (good.T @ sigmoid(zp)) / len(good)
-        slope = prior * (good.T @ (sigmoid(zp) - 1)) / len(good) + bad if as_bad >= 0 else -bad
+        bad = mean(unlabelled, sigmoid(zu)) - prior * mean(positive, sigmoid(zp))
+        slope = prior * mean(positive, sigmoid(zp) - 1) + bad if as_bad >= 0 else -bad
         slope[:-1] += decay * w[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
-        w = w - rate * 8 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
+        w = w - rate * (1 - step / (steps + 1)) * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     return QualityModel(w[:-1].astype(np.float32), float(w[-1]))
 
 
@@ -90,7 +88,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityMode
 
     def matrix(rows: DataFrame) -> np.ndarray:
         found = rows.select(vector("text").alias("x")).toPandas()["x"]
-        return np.frombuffer(b"".join(found), np.float32).reshape(-1, FEATURES).astype(float)
+        return np.frombuffer(b"".join(found), np.float32).reshape(-1, FEATURES)
 
     good, mixed = matrix(positive), matrix(unlabelled)
     return fit(good, mixed, prior) if len(good) and len(mixed) else QualityModel(np.zeros(FEATURES, np.float32), 0.0)

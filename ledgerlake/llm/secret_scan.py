@@ -143,6 +143,6 @@ def redact(docs: DataFrame) -> DataFrame:
                          F.pandas_udf(clean, "string").asNondeterministic()(F.col("text")).alias("masked"))
     columns = {c: F.col("doc")[c] for c in docs.columns} | {"text": F.col("masked")}
     if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col("masked") == F.col("doc.text"), F.col("doc.n_chars")).otherwise(
+        columns["n_chars"] = F.when(F.col("masked").eqNullSafe(F.col("doc.text")), F.col("doc.n_chars")).otherwise(
             F.length("masked")).cast(docs.schema["n_chars"].dataType)
     return masked.select(*[column.alias(name) for name, column in columns.items()])

@@ -26,10 +26,10 @@ from ledgerlake.session import checkpoint_dir, cut_lineage
 
 DEPTH = 5
 # Text bytes in a bucket, and strings evaluated in one task, about.
-BUCKET_BYTES = 24_000_000
-STRINGS_PER_TASK = 200_000
+BUCKET_BYTES = 10_000_000
+STRINGS_PER_TASK = 50_000
 # Bytes turned into strings at once.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 END = b"\n"
 
 

@@ -49,8 +49,8 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
         decay: float = 1e-5) -> QualityModel:
     """Minimise ``prior * R(P, +) + max(0, R(U, -) - prior * R(P, -))`` with logistic loss by Adam.
 
-    When the bracket falls below zero its gradient is reversed, so that the
-    model cannot win by learning the positives by heart.
+    The bracket estimates the risk of the bad part of the unlabelled texts, which
+    cannot be negative: below zero it has no say until the positives bring it back.
     """
     w = np.zeros(positive.shape[1] + 1, np.float32)
     first, second = np.zeros_like(w), np.zeros_like(w)
@@ -61,7 +61,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
         zp, zu = positive @ w[:-1] + w[-1], unlabelled @ w[:-1] + w[-1]
         as_bad = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
         bad = mean(unlabelled, sigmoid(zu)) - prior * mean(positive, sigmoid(zp))
-        slope = prior * mean(positive, sigmoid(zp) - 1) + bad if as_bad >= 0 else -bad
+        slope = prior * mean(positive, sigmoid(zp) - 1) + (bad if as_bad >= 0 else 0)
         slope[:-1] += decay * w[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         w = w - rate * (1 - step / (steps + 1)) * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)

@@ -11,8 +11,8 @@ matches nothing:
    else the same method with no product;
 5. rate 0.
 
-Each tier is a small pre-aggregated table joined by broadcast, so the lookup
-runs inside the fact's scan stage with no shuffle of the fact.
+Each tier is a pre-aggregated table. Up to a checked number of rates they are
+joined by broadcast, inside the fact's scan stage; larger ones are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -44,10 +44,10 @@ def rate_tiers(rates: DataFrame, priority: list[str] = SEGMENT_PRIORITY) -> dict
     }
 
 
-def attach_rates(df: DataFrame, rates: DataFrame, priority: list[str] = SEGMENT_PRIORITY) -> DataFrame:
+def attach_rates(df: DataFrame, rates: DataFrame, priority: list[str] = SEGMENT_PRIORITY,
+                 max_broadcast: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add ``rate`` (double) and ``tier`` (1-5) to every row of ``df``."""
-    if rates.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
-        raise ValueError("rate table too large to ship to every task")
+    small = rates.limit(max_broadcast + 1).count() <= max_broadcast
     t = rate_tiers(rates, priority)
     out = df
     for name, keys in [("t1", ["segment", "product", "method"]), ("t2", ["segment", "method"]),
@@ -59,7 +59,7 @@ def attach_rates(df: DataFrame, rates: DataFrame, priority: list[str] = SEGMENT_
         for k in keys:
             c = F.col(k) == F.col(f"_{name}_{k}")
             cond = c if cond is None else cond & c
-        out = out.join(F.broadcast(renamed), cond, "left").drop(*[f"_{name}_{k}" for k in keys])
+        out = out.join(F.broadcast(renamed) if small else renamed, cond, "left").drop(*[f"_{name}_{k}" for k in keys])
     no_seg = F.col("segment").isNull()
     r3 = F.when(no_seg, F.coalesce("r3a", "r3b"))
     r4 = F.coalesce("r4a", "r4b")

@@ -20,7 +20,7 @@ from ledgerlake.session import bounded_broadcast, cut_lineage
 from ledgerlake.sources.sheets import sheet_cells
 from ledgerlake.sources.tables import read_table
 
-PANEL_COLUMNS = ["panel", "scenario", "period", "key", "month", "value", "share"]
+PANEL_COLUMNS = ["panel", "scenario", "period", "key", "month", "value", "share", "rank"]
 
 
 def country_of(sheet: Column) -> Column:
@@ -36,6 +36,7 @@ def _panel(df: DataFrame, panel: str, **cols: Column) -> DataFrame:
         "scenario": F.lit(None).cast("string"), "period": F.lit(None).cast("string"),
         "key": F.lit(None).cast("string"), "month": F.lit(None).cast("int"),
         "value": F.lit(None).cast(SUM_TYPE), "share": F.lit(None).cast("double"),
+        "rank": F.lit(None).cast("int"),
     }
     defaults.update(cols)
     return df.select(F.lit(panel).alias("panel"), *[defaults[c].alias(c) for c in PANEL_COLUMNS[1:]])
@@ -59,7 +60,7 @@ def scenario_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
                          value=F.col("amount"), share=F.col("share_pct")))
     top = kpi.top_method_totals(rows)
     panels.append(_panel(top, "top_methods", scenario=F.lit(kpi.ACTUAL), key=F.col("method"),
-                         value=F.col("actual"), share=F.col("rank").cast("double")))
+                         value=F.col("actual"), rank=F.col("rank")))
     yoy = rows.where(F.col("scenario").isin(kpi.ACTUAL, kpi.PLAN)).groupBy(
         "scenario", (F.col("month") / 100).cast("int").alias("year"), (F.col("month") % 100).cast("int").alias("moy")
     ).agg(F.nullif(F.sum("amount").cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE)).alias("value"))
@@ -114,6 +115,9 @@ def headcount_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = levels.withColumn("attainment_pct", ratio(F.col("actual"), F.col("plan")) * 100)
     g = growth(levels.withColumn("_a", F.coalesce("actual", F.lit(0))),
                ["level", "country", "channel", "sub_bu"], "_a").drop("_a")
+    # a month without an actual yet has no growth
+    for change in ("mom_abs", "mom_pct", "yoy_abs", "yoy_pct"):
+        g = g.withColumn(change, F.when(F.col("actual").isNotNull(), F.col(change)))
     rank = F.when(F.col("level") == "channel", F.row_number().over(
         Window.partitionBy("level", "country", "month").orderBy(F.col("actual").desc_nulls_last(), F.col("channel"))))
     return g.withColumn("rank", rank.cast("int")).select(
@@ -129,7 +133,7 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Investment and volume in millions (investment as a positive spend),
     average volume per head and new sellers in thousands, rounded headcount,
-    attainment from the rounded volumes, and manual overrides (latest entry
+    attainment of the planned headcount in percent, and manual overrides (latest entry
     per channel, metric and month; entries name no country, so they apply to
     the channel in every country) replacing the figures they name.
     """
@@ -159,7 +163,7 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(F.try_divide(vol, F.round(hc)) / 1_000, 2).alias("avg_volume_k"),
         F.round(ns / 1_000, 2).alias("new_sellers_k"),
         F.round(hc).cast("int").alias("headcount"),
-        F.coalesce(F.col("o_attainment"), ratio(vol_m, plan_m)).alias("attainment"),
+        (F.coalesce("o_attainment", ratio(F.round(hc), F.col("plan_headcount"))) * 100).alias("attainment"),
         F.greatest(*[F.col(f"o_{m}").isNotNull() for m in SCORE_METRICS], F.col("o_attainment").isNotNull()).alias("overridden"),
     )
     return out

@@ -54,7 +54,8 @@ def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ptbr_millions(value: Column) -> Column:
     """A value in millions, rounded half up to one decimal, written ``1.234.567,8``."""
-    scaled = F.round(value / F.lit(1_000_000), 1)
+    # rounded before the division, whose result Spark rounds itself
+    scaled = F.round(value, -5) / F.lit(1_000_000)
     return F.when(value.isNull(), F.lit("")).otherwise(F.translate(F.format_number(scaled, 1), ",.", ".,"))
 
 
@@ -99,7 +100,7 @@ def overrides_sql() -> str:
 
 
 def _ptbr_sql(col: str) -> str:
-    scaled = f"round(CAST({col} AS DECIMAL(38,6)) / 1000000, 1)"
+    scaled = f"sign({col}) * floor(abs(CAST({col} AS DOUBLE)) / 100000 + 0.5) / 10 + 0.0"
     return (f"CASE WHEN {col} IS NULL THEN '' ELSE "
             f"translate(format('{{:,.1f}}', CAST({scaled} AS DOUBLE)), ',.', '.,') END AS {col}")
 

@@ -395,10 +395,9 @@ def slice_rows(df: DataFrame, selections: dict[str, list[str]], start: int | Non
 def slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard slicers over the volume fact: selections, month bounds, methodless rows pass."""
     rows = cut_lineage(volume(spark, data_dir))
-    channels = bounded_values(rows.where("channel is not null"), "channel", 100_000, "channel selection")
     sliced = slice_rows(
         rows,
-        {"scenario": ["ACTUAL", "PLAN"], "method": ["PIX", "CREDIT"], "segment": [], "channel": channels},
+        {"scenario": ["ACTUAL", "PLAN"], "method": ["PIX", "CREDIT"], "segment": [], "channel": []},
         202501, 202606,
     )
     return sliced.select(*LINE_KEY, "scenario", "month", "channel", "method", "segment", "amount")

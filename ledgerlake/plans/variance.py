@@ -14,7 +14,7 @@ from ledgerlake.functions.calendar import add_months_key, month_index
 from ledgerlake.functions.numbers import SUM_TYPE, half_up_whole_percent, ratio
 from ledgerlake.plans.refsql import over
 from ledgerlake.plans.scenarios import volume
-from ledgerlake.session import bounded_values, cut_lineage
+from ledgerlake.session import cut_lineage
 
 ACTUAL = "ACTUAL"
 PLAN = "PLAN"
@@ -205,10 +205,10 @@ def compare(rows: DataFrame, a: tuple[str, tuple[int, int]], b: tuple[str, tuple
     method = F.col("method")
     for src, tgt in METHOD_ALIASES.items():
         method = F.when(method == src, F.lit(tgt)).otherwise(method)
-    rows = rows.where(in_a | in_b).withColumn("_in_a", in_a).withColumn("_m", method)
+    rows = rows.where(in_a | in_b).withColumn("_in_a", in_a).withColumn("_in_b", in_b).withColumn("_m", method)
 
     a_amt = lambda cond: _zero(F.sum(F.when(F.col("_in_a") & cond, F.col("amount"))))
-    b_amt = lambda cond: _zero(F.sum(F.when(~F.col("_in_a") & cond, F.col("amount"))))
+    b_amt = lambda cond: _zero(F.sum(F.when(F.col("_in_b") & cond, F.col("amount"))))
     totals = rows.agg(
         F.array(
             F.struct(F.lit("total").alias("breakdown"), F.lit(None).cast("string").alias("key"),
@@ -258,19 +258,17 @@ def mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def actual_months_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario by method over the months that have actuals only (0 when none).
 
-    Every scenario gets every method of the input: one aggregation over the
-    method domain (listed once, after a size check), no join of the two sets.
+    Every scenario gets every method of the input: the rows are summed first,
+    and the pairs that lack a sum are added from the two short lists of names.
     """
     rows = cut_lineage(volume(spark, data_dir).where(_in_year(YEAR)))
     actual_months = rows.where((F.col("scenario") == ACTUAL) & F.col("amount").isNotNull()).select("month").distinct()
-    methods = bounded_values(rows, "method", 10_000, "dense scenario-by-method table")
     # At most twelve months of one year: a proven bound.
     marked = rows.join(F.broadcast(actual_months.withColumn("_am", F.lit(True))), "month", "left")
-    sums = [F.sum(F.when(F.col("_am") & F.col("method").eqNullSafe(F.lit(m)), F.col("amount"))) for m in methods]
-    g = marked.groupBy("scenario").agg(F.array(*[
-        F.struct(F.lit(m).cast("string").alias("method"), _zero(s).alias("amount")) for m, s in zip(methods, sums)
-    ]).alias("r"))
-    return g.select("scenario", F.inline("r"))
+    sums = cut_lineage(marked.groupBy("scenario", "method").agg(F.sum(F.when(F.col("_am"), F.col("amount"))).alias("amount")))
+    pairs = sums.select("scenario").distinct().crossJoin(sums.select("method").distinct())
+    every = sums.unionByName(pairs.withColumn("amount", F.lit(None).cast(sums.schema["amount"].dataType)))
+    return every.groupBy("scenario", "method").agg(_zero(F.sum("amount")).alias("amount"))
 
 
 def top(df: DataFrame, key: str, value: str, k: int, extra: list[str] = ()) -> DataFrame:
@@ -584,11 +582,14 @@ FROM rows, tot
 """)
 
 
-def accuracy(rows: DataFrame, versions: DataFrame) -> DataFrame:
+OPEN_MONTH = 202609
+
+
+def accuracy(rows: DataFrame, versions: DataFrame, open_month: int = OPEN_MONTH) -> DataFrame:
     """Each forecast version against the actuals of its own forecast months.
 
     A version's forecast months are those from its first month on; a month
-    counts once an actual of non-NULL amount exists for it.
+    counts once it is closed (before ``open_month``) and has a non-NULL actual.
     """
     from ledgerlake.session import bounded_broadcast
 
@@ -596,7 +597,8 @@ def accuracy(rows: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("version").alias("scenario"), "first_month"))
     fc = rows.join(v, "scenario").where(F.col("month") >= F.col("first_month")).groupBy(
         F.col("scenario").alias("version"), "month").agg(F.sum("amount").alias("forecast"))
-    act = rows.where((F.col("scenario") == ACTUAL) & F.col("amount").isNotNull()).groupBy("month").agg(
+    closed = F.col("month") < open_month
+    act = rows.where((F.col("scenario") == ACTUAL) & F.col("amount").isNotNull() & closed).groupBy("month").agg(
         F.sum("amount").alias("actual"))
     j = fc.join(act, "month")
     err = (F.col("forecast") - F.col("actual")).cast(SUM_TYPE)
@@ -618,7 +620,8 @@ FORECAST_ACCURACY_SQL = _over_volume("""
 WITH fc AS (SELECT v.scenario AS version, v.month, sum(v.amount) AS forecast FROM v
             JOIN versions x ON v.scenario = x.version AND x.actual_months > 0 AND v.month >= x.first_month
             GROUP BY ALL),
-act AS (SELECT month, sum(amount) AS actual FROM v WHERE scenario = 'ACTUAL' AND amount IS NOT NULL GROUP BY month)
+act AS (SELECT month, sum(amount) AS actual FROM v
+        WHERE scenario = 'ACTUAL' AND amount IS NOT NULL AND month < 202609 GROUP BY month)
 SELECT version, month, CAST(forecast AS DECIMAL(38,6)) AS forecast, CAST(actual AS DECIMAL(38,6)) AS actual,
   CAST(forecast - actual AS DECIMAL(38,6)) AS error,
   CASE WHEN actual <> 0 THEN abs(CAST(forecast - actual AS DOUBLE)) / abs(CAST(actual AS DOUBLE)) END AS abs_pct_error
@@ -642,7 +645,7 @@ def actual_only(rows: DataFrame, year: int) -> DataFrame:
     cur = F.col("month").between(year * 100 + 1, last)
     prev = (F.col("month") >= first_prev) & (F.col("month") < year * 100 + 1)
     g = rows.groupBy("channel").agg(
-        F.max(cur & (F.col("scenario") == PLAN)).alias("_has_plan"),
+        F.max(_in_year(year) & (F.col("scenario") == PLAN)).alias("_has_plan"),
         F.max(cur & (F.col("scenario") == ACTUAL)).alias("_has_actual"),
         F.sum(F.when(cur & (F.col("scenario") == ACTUAL), F.col("amount"))).alias("_cur"),
         F.sum(F.when(prev & (F.col("scenario") == ACTUAL), F.col("amount"))).alias("_prev"),
@@ -666,7 +669,7 @@ WITH l AS (SELECT max(month) AS last FROM v WHERE scenario = 'ACTUAL' AND amount
 p AS (SELECT last, last % 100 AS k,
         CAST(strftime(date '2026-01-01' - to_months(CAST(last % 100 AS INT)), '%Y%m') AS INT) AS first_prev FROM l),
 g AS (SELECT channel,
-        bool_or(scenario = 'PLAN' AND month BETWEEN 202601 AND p.last) AS has_plan,
+        bool_or(scenario = 'PLAN' AND month BETWEEN 202601 AND 202612) AS has_plan,
         bool_or(scenario = 'ACTUAL' AND month BETWEEN 202601 AND p.last) AS has_actual,
         sum(CASE WHEN scenario = 'ACTUAL' AND month BETWEEN 202601 AND p.last THEN amount END) AS cur,
         sum(CASE WHEN scenario = 'ACTUAL' AND month >= p.first_prev AND month < 202601 THEN amount END) AS prev,

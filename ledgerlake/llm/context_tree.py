@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -89,8 +90,12 @@ def _word_keys(words: list[bytes]) -> np.ndarray:
 
 
 def _sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+    """Distinct keys of sorted parts, and the sums of their counts."""
+    keys = np.concatenate([k for k, _ in parts])
+    order = np.argsort(keys, kind="stable")  # merges the sorted parts
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(np.concatenate([n for _, n in parts])[order], starts)
 
 
 def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,12 +214,13 @@ class _Lookup:
     """Values of sorted keys, mostly by one look into a table; keys that share a place are searched."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self.keys, self.values = keys, values
         self.shift = np.uint64(64 - max(int(len(keys) * 8).bit_length(), 1))
         place = self._place(keys)
         self.table = np.full(1 << (64 - int(self.shift)), np.nan)
         self.table[place] = values
-        self.table[np.flatnonzero(np.bincount(place, minlength=len(self.table)) > 1)] = np.nan
+        shared = np.bincount(place, minlength=len(self.table)) > 1
+        self.table[shared] = np.nan
+        self.keys, self.values = keys[shared[place]], values[shared[place]]
 
     def _place(self, keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
@@ -248,12 +254,18 @@ def _score(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         found, starts, ends = strings([text for *_, text in block])
         sums = np.add.reduceat(np.append(lookup.get(found), 0.0), np.stack([starts, ends], 1).ravel())[::2]
         split = [[*text.split(), END] for *_, text in block]
-        if new := list(set().union(*split).difference(words)):
+        block_words = list(chain.from_iterable(split))
+        logs = np.fromiter(map(words.get, block_words, repeat(np.nan)), float, len(block_words))
+        unseen = np.flatnonzero(np.isnan(logs)).tolist()
+        if new := list({block_words[i] for i in unseen}):
             words.update(zip(new, counts.get(_word_keys(new)).tolist()))
-        for (doc_id, held_out, _), own_words, total in zip(block, split, sums):
-            own = np.array([words[w] for w in own_words])
-            rows.append((None if pd.isna(doc_id) else int(doc_id), held_out, len(own), int((own > -0.99).sum()),
-                         float(own.sum()), float(total), None, None))
+            logs[unseen] = [words[block_words[i]] for i in unseen]
+        sizes = np.array([len(own) for own in split])
+        first = np.cumsum(sizes) - sizes
+        per_text = zip(block, sizes.tolist(), np.add.reduceat((logs > -0.99).astype(np.int64), first).tolist(),
+                       np.add.reduceat(logs, first).tolist(), sums.tolist())
+        rows += [(None if pd.isna(doc_id) else int(doc_id), held_out, size, known, word_sum, total, None, None)
+                 for (doc_id, held_out, _), size, known, word_sum, total in per_text]
     out = pd.DataFrame(rows, columns=names)
     return out.astype({n: "Int64" for n in names if n in ("doc_id", "n_tokens", "n_known", "train_tokens", "train_words")})
 
@@ -274,9 +286,9 @@ def score(docs: DataFrame, held_out: Column, bucket_bytes: int = BUCKET_BYTES) -
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // bucket_bytes + 1
-    dealt = docs.select(
+    dealt = cut_lineage(docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int").alias("bucket"), "doc_id", held_out.alias("held_out"),
-        F.pandas_udf(shrink, "binary")("text").alias("text")).repartition(buckets, "bucket")
+        F.pandas_udf(shrink, "binary")("text").alias("text"))).repartition(buckets, "bucket")
     path = f"{checkpoint_dir(docs.sparkSession)}/context-tree-{uuid.uuid4().hex}"
     (dealt.mapInPandas(_entries, "bucket int, key long, n long").groupBy("key")
      .agg(F.sum("n").alias("n"), F.collect_list("bucket").alias("buckets")).write.parquet(path))

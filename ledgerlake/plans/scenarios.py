@@ -22,8 +22,9 @@ from ledgerlake.operators import scenarios as ops
 from ledgerlake.operators.scenarios import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, LINE_KEY
 from ledgerlake.plans.refsql import over
 from ledgerlake.session import bounded_broadcast, bounded_values, cut_lineage, job_dir
-from ledgerlake.sources.sinks import replace_partitions, write_delimited, write_json_records
+from ledgerlake.sources.sinks import write_delimited, write_json_records
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.versions import read_version, write_version
 
 VOLUME = "TPV"
 
@@ -58,8 +59,8 @@ def build_scenario_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = job_dir(spark, "scenario_fact", data_dir)
     parsed = cut_lineage(ops.parsed_lines(read_table(spark, data_dir, "tpv_rows")))
-    built = cut_lineage(ops.fact_from_parsed(parsed, read_table(spark, data_dir, "dimension_map")))
-    replace_partitions(built, f"{out}/fact", ["scenario"])
+    write_version(ops.fact_from_parsed(parsed, read_table(spark, data_dir, "dimension_map")), f"{out}/fact", "scenario")
+    built = read_fact_store(spark, f"{out}/fact")
     ops.rejects_from_parsed(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
     write_delimited(built.orderBy("scenario", "month", *DIMENSIONS, *LINE_KEY), f"{out}/export_tsv", "\t")
     profile(built).write.mode("overwrite").parquet(f"{out}/load_report")
@@ -84,21 +85,21 @@ def upsert(store_path: str, batch: DataFrame, name: str) -> None:
     """
     if batch.isEmpty():
         raise ValueError(f"refusing to replace scenario {name!r} with an empty batch")
-    replace_partitions(batch.withColumn("scenario", F.lit(name)).select(*FACT_COLUMNS), store_path, ["scenario"])
+    write_version(batch.withColumn("scenario", F.lit(name)).select(*FACT_COLUMNS), store_path, "scenario", [name])
 
 
 def read_fact_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    """The newest version of a stored scenario fact."""
+    return read_version(spark, path, FACT_SCHEMA)
 
 
 def upsert_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, then replace its PLAN with a re-delivered 2026 plan."""
     path = job_dir(spark, "upsert_scenario", data_dir) + "/fact"
-    built = cut_lineage(fact(spark, data_dir))
-    replace_partitions(built, path, ["scenario"])
-    batch = built.where((F.col("scenario") == "PLAN") & (F.col("month") >= 202601))
+    write_version(fact(spark, data_dir), path, "scenario")
+    batch = read_fact_store(spark, path).where((F.col("scenario") == "PLAN") & (F.col("month") >= 202601))
     upsert(path, batch, "PLAN")
-    return cut_lineage(read_fact_store(spark, path))
+    return read_fact_store(spark, path)
 
 
 SCENARIO_RENAMES = {"FCST 6+6 v2": "FCST 6+6", "FCST 3+9": "FCST 4+8"}
@@ -158,9 +159,10 @@ def rebuild_cube(rows: DataFrame, scenario: str, hidden: dict[str, list[str]]) -
 
 def rebuild_scenario_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute one scenario of the stored cube; other scenarios' rows stay."""
-    cube = cut_lineage(rebuild_cube(volume(spark, data_dir), REBUILD_SCENARIO, REBUILD_HIDDEN))
-    replace_partitions(cube, job_dir(spark, "scenario_cube_store", data_dir) + "/cube", ["scenario"])
-    return cube
+    cube = rebuild_cube(volume(spark, data_dir), REBUILD_SCENARIO, REBUILD_HIDDEN)
+    path = job_dir(spark, "scenario_cube_store", data_dir) + "/cube"
+    write_version(cube, path, "scenario", [REBUILD_SCENARIO])
+    return read_version(spark, path, cube.schema).where(F.col("scenario") == REBUILD_SCENARIO)
 
 
 def method_records(rows: DataFrame, plan_by_method: DataFrame | None = None) -> DataFrame:

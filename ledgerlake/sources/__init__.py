@@ -3,18 +3,19 @@
 from ledgerlake.sources.sheets import sheet_cells
 from ledgerlake.sources.sinks import (
     publish_snapshot,
-    replace_partitions,
     write_delimited,
     write_json_records,
 )
 from ledgerlake.sources.tables import read_table, stream_table
+from ledgerlake.sources.versions import read_version, write_version
 
 __all__ = [
     "publish_snapshot",
     "read_table",
-    "replace_partitions",
+    "read_version",
     "sheet_cells",
     "stream_table",
     "write_delimited",
     "write_json_records",
+    "write_version",
 ]

@@ -1,52 +1,43 @@
-"""Keyed merge of a batch into a partitioned Parquet table."""
+"""Merge of a batch into a stored table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.session import bounded_broadcast, cut_lineage, path_exists
-from ledgerlake.sources.sinks import replace_partitions
-
+from ledgerlake.session import cut_lineage
+from ledgerlake.sources.versions import read_version, write_version
 
 # New files per micro-batch: a backlog is merged in bounded steps.
 FILES_PER_BATCH = 1_000
 
-# Up to this many touched partitions are listed in a filter (static pruning).
-MAX_LISTED_PARTITIONS = 10_000
 
+def newest_by_key(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Combine stored and new rows so that a key in the batch replaces its stored row (null keys match each other)."""
+    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
+        new = batch.select(*[F.col(k).alias(f"_new_{k}") for k in key]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key]
+        return current.join(new, same, "left_anti").unionByName(batch)
 
-def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The stored table, or None before its first write."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return combine
 
 
-def merge_into(batch: DataFrame, path: str, schema: StructType, key: list[str], partition: str,
-               pick=None) -> None:
-    """Merge ``batch`` into the table at ``path``.
+def merge_into(batch: DataFrame, path: str, schema: StructType, by: str,
+               combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge ``batch`` into the table at ``path``, partitioned by ``by``, as ``combine(stored rows, batch)`` says.
 
-    Only partitions that ``batch`` touches are read and rewritten. Rows are
-    combined by ``pick`` (default: identical rows once each, which suits
-    re-deliveries of identical lines keyed by ``key``). The merged rows are
-    checkpointed before the overwrite, because they were read from the files
-    being replaced.
+    Only partitions that the batch touches are read and written again, and the
+    new version appears in one step.
     """
-    spark = batch.sparkSession
-    batch = batch.select(*schema.fieldNames())
-    current = read_store(spark, path, schema)
-    if current is not None:
-        touched = batch.select(partition).distinct()
-        values = [r[0] for r in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
-        if len(values) <= MAX_LISTED_PARTITIONS:
-            # A listed filter on the partition column prunes the scan to the touched folders.
-            scoped = current.where(F.col(partition).isin(*values))
-        else:
-            scoped = current.join(bounded_broadcast(touched), partition, "left_semi")
-        combined = scoped.select(*schema.fieldNames()).unionByName(batch)
-    else:
-        combined = batch
-    merged = pick(combined) if pick else combined.distinct()
-    replace_partitions(cut_lineage(merged.select(*schema.fieldNames())), path, [partition])
+    batch = cut_lineage(batch.select(*schema.fieldNames()).distinct())
+    touched = [r[0] for r in batch.select(by).distinct().collect()]
+    if touched:
+        # Listed values prune the scan to their partitions.
+        hit = F.col(by).isin(*[v for v in touched if v is not None])
+        if None in touched:
+            hit = hit | F.col(by).isNull()
+        current = read_version(batch.sparkSession, path, schema).where(hit)
+        write_version(combine(current, batch).select(*schema.fieldNames()), path, by, touched)

@@ -10,8 +10,11 @@ from ledgerlake.operators.pnl import check_unique_key
 from ledgerlake.operators.scenarios import LINE_KEY, distinct_lines
 from ledgerlake.plans import pnl, scenarios
 from ledgerlake.session import job_dir
+from ledgerlake.sources import versions
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.versions import read_version
 from ledgerlake.streaming import scenario_stream, snapshots
+from ledgerlake.streaming.merge import merge_into
 from ledgerlake.sources.tables import stream_table
 from ledgerlake.operators.sheets import latest_snapshots
 from tests.compare import bag, duck
@@ -121,11 +124,10 @@ def test_replayed_older_export_changes_nothing(spark, odd, tmp_path):
     latest = latest_snapshots(rows)
     older = rows.join(latest.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
     store = str(tmp_path / "store")
-    from ledgerlake.streaming.merge import merge_into, read_store
-    merge_into(latest, store, snapshots.SNAPSHOT_SCHEMA, ["sheet", "row_number"], "sheet", pick=snapshots.keep_latest)
-    merge_into(older, store, snapshots.SNAPSHOT_SCHEMA, ["sheet", "row_number"], "sheet", pick=snapshots.keep_latest)
+    for rows in (latest, older):
+        merge_into(rows, store, snapshots.SNAPSHOT_SCHEMA, "sheet", snapshots.keep_latest)
     cols = ["sheet", "snapshot_id", "row_number"]
-    got = bag([r.asDict() for r in read_store(spark, store, snapshots.SNAPSHOT_SCHEMA).collect()], cols)
+    got = bag([r.asDict() for r in read_version(spark, store, snapshots.SNAPSHOT_SCHEMA).collect()], cols)
     assert got == bag([r.asDict() for r in latest.collect()], cols)
 
 
@@ -146,11 +148,11 @@ def test_scenario_stream_with_staged_arrivals_a_stop_and_a_redelivery(spark, odd
     part_b = rows.where(F.col("source_file").startswith("plan_"))
     part_c = rows.where(F.col("source_file").startswith("fcst_"))
     dmap = read_table(spark, odd, "dimension_map")
-    fact_path, rej_path, ckpt = (str(tmp_path / x) for x in ("fact", "rejects", "ckpt"))
+    store, ckpt = str(tmp_path / "lines"), str(tmp_path / "ckpt")
 
     def run():
         scenario_stream.ingest_lines(stream_table(spark, str(tmp_path / "in"), "tpv_rows", max_files=1),
-                                     dmap, fact_path, rej_path, ckpt)
+                                     dmap, store, ckpt)
 
     part_c.coalesce(1).write.mode("append").parquet(table)
     run()  # first run sees only the forecasts, then stops
@@ -158,61 +160,56 @@ def test_scenario_stream_with_staged_arrivals_a_stop_and_a_redelivery(spark, odd
     part_b.coalesce(1).write.mode("append").parquet(table)
     part_c.coalesce(1).write.mode("append").parquet(table)  # the forecasts delivered again
     run()
-    from ledgerlake.streaming.merge import read_store
-    got = read_store(spark, fact_path, scenarios.FACT_SCHEMA)
+    got = scenario_stream.stored_fact(spark, store)
     want = scenarios.fact(spark, odd)
     assert bag([r.asDict() for r in got.collect()], scenarios.FACT_COLUMNS) == \
         bag([r.asDict() for r in want.collect()], scenarios.FACT_COLUMNS)
-    rej = read_store(spark, rej_path, scenario_stream.REJECT_SCHEMA)
+    rej = scenario_stream.stored_rejects(spark, store)
     want_rej = scenarios.scenario_rejects(spark, odd)
     cols = want_rej.columns
     assert bag([r.asDict() for r in rej.collect()], cols) == bag([r.asDict() for r in want_rej.collect()], cols)
 
 
 def test_scenario_stream_recovers_from_a_failure_inside_a_batch(spark, odd, tmp_path, monkeypatch):
-    """The first run dies after merging the fact but before the quarantine; the
-    restart replays the batch and ends where one clean run would."""
+    """The first run dies with the rows written and the manifest not; readers see
+    no change, and the restart replays the batch and ends where one clean run would."""
     from pyspark.errors import StreamingQueryException
 
-    from ledgerlake.streaming import merge as merge_mod
-    from ledgerlake.streaming.merge import read_store
-
     dmap = read_table(spark, odd, "dimension_map")
-    fact_path, rej_path, ckpt = (str(tmp_path / x) for x in ("fact", "rejects", "ckpt"))
-    real = merge_mod.merge_into
+    store, ckpt = str(tmp_path / "lines"), str(tmp_path / "ckpt")
+    real = versions._publish
 
-    def failing(batch, path, *args, **kwargs):
-        if path == rej_path:
-            raise RuntimeError("stopped before the quarantine was written")  # simulated loss
-        return real(batch, path, *args, **kwargs)
+    def stop(*args):
+        raise RuntimeError("stopped before the manifest was written")  # simulated loss
 
-    monkeypatch.setattr(scenario_stream, "merge_into", failing)
+    monkeypatch.setattr(versions, "_publish", stop)
     with pytest.raises(StreamingQueryException):
-        scenario_stream.ingest_lines(stream_table(spark, odd, "tpv_rows"), dmap, fact_path, rej_path, ckpt)
-    monkeypatch.setattr(scenario_stream, "merge_into", real)
-    scenario_stream.ingest_lines(stream_table(spark, odd, "tpv_rows"), dmap, fact_path, rej_path, ckpt)
+        scenario_stream.ingest_lines(stream_table(spark, odd, "tpv_rows"), dmap, store, ckpt)
+    monkeypatch.setattr(versions, "_publish", real)
+    assert scenario_stream.stored_fact(spark, store).isEmpty()
+    scenario_stream.ingest_lines(stream_table(spark, odd, "tpv_rows"), dmap, store, ckpt)
 
-    got = read_store(spark, fact_path, scenarios.FACT_SCHEMA)
+    got = scenario_stream.stored_fact(spark, store)
     assert bag([r.asDict() for r in got.collect()], scenarios.FACT_COLUMNS) == \
         bag([r.asDict() for r in scenarios.fact(spark, odd).collect()], scenarios.FACT_COLUMNS)
-    rej = read_store(spark, rej_path, scenario_stream.REJECT_SCHEMA)
+    rej = scenario_stream.stored_rejects(spark, store)
     want = scenarios.scenario_rejects(spark, odd)
     assert bag([r.asDict() for r in rej.collect()], want.columns) == bag([r.asDict() for r in want.collect()], want.columns)
 
 
 def test_incremental_ledger_restart_after_a_stop(spark, sf0001, monkeypatch):
-    """A refresh that stops before its write, then runs again, leaves the store
+    """A refresh that stops before its manifest, then runs again, leaves the store
     as one clean run does."""
     full = pnl.pnl_ledger(spark, sf0001)
-    real = pnl.replace_partitions
+    real = versions._publish
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped before the write")  # simulated loss
 
-    monkeypatch.setattr(pnl, "replace_partitions", stop)
+    monkeypatch.setattr(versions, "_publish", stop)
     with pytest.raises(RuntimeError):
         pnl.pnl_ledger_incremental(spark, sf0001)
-    monkeypatch.setattr(pnl, "replace_partitions", real)
+    monkeypatch.setattr(versions, "_publish", real)
     pnl.pnl_ledger_incremental(spark, sf0001)
     stored = pnl.read_ledger_table(spark, pnl.ledger_table_path(spark, sf0001))
     cols = pnl.LEDGER_COLUMNS

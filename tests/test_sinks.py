@@ -7,6 +7,7 @@ import os
 
 from ledgerlake.plans import ledger, reports, scenarios
 from ledgerlake.session import job_dir
+from ledgerlake.sources.versions import newest_version
 from ledgerlake.sources.sinks import read_published
 
 
@@ -41,8 +42,8 @@ def test_method_records_leave_null_keys_out(spark, odd):
 def test_fact_is_stored_by_scenario_with_export_and_report(spark, sf0001):
     built = scenarios.build_scenario_fact(spark, sf0001)
     base = job_dir(spark, "scenario_fact", sf0001)
-    parts = glob.glob(f"{base}/fact/scenario=*")
-    assert len(parts) == built.select("scenario").distinct().count()
+    _, parts = newest_version(spark, f"{base}/fact")
+    assert len(parts) == built.select("scenario").distinct().count() and all(p.startswith("scenario=") for p in parts)
     exported = spark.read.option("sep", "\t").option("header", "true").csv(f"{base}/export_tsv")
     assert exported.count() == built.count()
     assert spark.read.parquet(f"{base}/load_report").count() == built.select("scenario").distinct().count()

@@ -7,6 +7,9 @@ and twelve conformed dimensions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,18 +56,24 @@ def dialect_of_file(source_file: Column) -> Column:
     )
 
 
+def files_of_scenarios(source_file: Column, scenarios: list[str]) -> Column:
+    """Whether an export may hold one of ``scenarios``, by the start of its name, which a scan can test."""
+    starts = [name.lower().replace(" ", "_") + "_" for name in scenarios]
+    return reduce(or_, [source_file.startswith(start) for start in starts])
+
+
 # Export-line fields the jobs use; delivery time, label and comment are left behind.
 LINE_FIELDS = [*LINE_KEY, "month_text", "amount_text", *DIMENSIONS, "portfolio_alt"]
 
 
-def distinct_lines(rows: DataFrame) -> DataFrame:
+def distinct_lines(rows: DataFrame, fields: list[str] = LINE_FIELDS) -> DataFrame:
     """One row per line identity; a line delivered twice is the same line.
 
     Copies of a line are identical, so a hash-based ``distinct`` over the used
     fields keeps one of each; partial aggregation collapses copies before the
     shuffle, and the long comment text never enters it.
     """
-    return rows.select(*LINE_FIELDS).distinct()
+    return rows.select(*fields).distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -128,11 +137,12 @@ def parsed_lines(rows: DataFrame) -> DataFrame:
     return parse_lines(distinct_lines(rows))
 
 
-def fact_from_parsed(parsed: DataFrame, dimension_map: DataFrame) -> DataFrame:
+def fact_from_parsed(parsed: DataFrame, dimension_map: DataFrame, dims: list[str] = DIMENSIONS) -> DataFrame:
     """Clean monthly scenario fact: parsed lines whose month and amount both parse."""
     good = parsed.where(F.col("month").isNotNull() & ~F.col("_bad_amount"))
-    conformed = conform_dimensions(good.select(*FACT_COLUMNS), dimension_map)
-    return conformed.select(*[F.col(c).cast(FACT_SCHEMA[c].dataType) for c in FACT_COLUMNS])
+    columns = [c for c in FACT_COLUMNS if c in dims or c not in DIMENSIONS]
+    conformed = conform_dimensions(good.select(*columns), dimension_map, dims) if dims else good.select(*columns)
+    return conformed.select(*[F.col(c).cast(FACT_SCHEMA[c].dataType) for c in columns])
 
 
 def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -143,9 +153,19 @@ def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def scenario_fact(rows: DataFrame, dimension_map: DataFrame) -> DataFrame:
-    """Clean monthly scenario fact from delivered lines."""
-    return fact_from_parsed(parsed_lines(rows), dimension_map)
+def scenario_fact(rows: DataFrame, dimension_map: DataFrame, dims: list[str] = DIMENSIONS,
+                  scenarios: list[str] | None = None) -> DataFrame:
+    """Clean monthly scenario fact from delivered lines.
+
+    With ``dims`` and ``scenarios`` it has only those dimensions and scenarios,
+    and only their columns and exports are read and shuffled.
+    """
+    if scenarios:
+        rows = rows.where(files_of_scenarios(F.col("source_file"), scenarios))
+    parsed = parse_lines(distinct_lines(rows, [*LINE_KEY, "month_text", "amount_text", *dims]))
+    if scenarios:
+        parsed = parsed.where(F.col("scenario").isin(*scenarios))
+    return fact_from_parsed(parsed, dimension_map, dims)
 
 
 def scenario_rejects(rows: DataFrame) -> DataFrame:

@@ -29,14 +29,14 @@ from ledgerlake.sources.versions import read_version, write_version
 VOLUME = "TPV"
 
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean scenario fact built from the delivered lines (not stored)."""
-    return ops.scenario_fact(read_table(spark, data_dir, "tpv_rows"), read_table(spark, data_dir, "dimension_map"))
+def fact(spark: SparkSession, data_dir: str, dims: list[str] = DIMENSIONS, scenarios: list[str] | None = None) -> DataFrame:
+    """The clean scenario fact built from the delivered lines (not stored), with the named dimensions and scenarios."""
+    return ops.scenario_fact(read_table(spark, data_dir, "tpv_rows"), read_table(spark, data_dir, "dimension_map"), dims, scenarios)
 
 
-def volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scenario-fact rows of the volume kind."""
-    return fact(spark, data_dir).where(F.col("kind") == VOLUME)
+def volume(spark: SparkSession, data_dir: str, dims: list[str] = DIMENSIONS, scenarios: list[str] | None = None) -> DataFrame:
+    """Scenario-fact rows of the volume kind, with the named dimensions and scenarios."""
+    return fact(spark, data_dir, list(dict.fromkeys(["kind", *dims])), scenarios).where(F.col("kind") == VOLUME)
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def scenario_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load report per scenario: rows, NULL amounts, month range, months present, volume total."""
-    return profile(fact(spark, data_dir))
+    return profile(fact(spark, data_dir, ["kind"]))
 
 
 def upsert(store_path: str, batch: DataFrame, name: str) -> None:
@@ -107,20 +107,20 @@ SCENARIO_RENAMES = {"FCST 6+6 v2": "FCST 6+6", "FCST 3+9": "FCST 4+8"}
 
 def rename_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relabel forecast versions by exact name, merging into labels that already exist."""
-    return ops.rename_scenarios(fact(spark, data_dir), SCENARIO_RENAMES).select(
+    return ops.rename_scenarios(fact(spark, data_dir, []), SCENARIO_RENAMES).select(
         *LINE_KEY, "scenario", "month", "amount")
 
 
 def clear_open_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero the still-open month of actuals (202609)."""
-    return ops.clear_months(fact(spark, data_dir), "ACTUAL", [202609]).select(
+    return ops.clear_months(fact(spark, data_dir, []), "ACTUAL", [202609]).select(
         *LINE_KEY, "scenario", "month", "amount")
 
 
 def apply_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep rows of known versions only, each from its own first month on."""
     versions = read_table(spark, data_dir, "versions")
-    return ops.apply_horizons(fact(spark, data_dir), versions).select(*LINE_KEY, "scenario", "month", "amount")
+    return ops.apply_horizons(fact(spark, data_dir, []), versions).select(*LINE_KEY, "scenario", "month", "amount")
 
 
 SPLICE_DIMS = ["bu", "segment", "product", "method", "channel", "portfolio"]
@@ -128,13 +128,13 @@ SPLICE_DIMS = ["bu", "segment", "product", "method", "channel", "portfolio"]
 
 def splice_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every N+M forecast of 2026: N months of actuals, then the forecast."""
-    rows = cut_lineage(volume(spark, data_dir).where(F.col("month").between(202601, 202612)))
+    rows = cut_lineage(volume(spark, data_dir, SPLICE_DIMS).where(F.col("month").between(202601, 202612)))
     return ops.splice_forecasts(rows, read_table(spark, data_dir, "versions"), 2026, SPLICE_DIMS)
 
 
 def scenario_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, six one-way and three two-way volume breakdowns per scenario and month."""
-    return ops.breakdowns(volume(spark, data_dir), ["scenario", "month"]).select(
+    return ops.breakdowns(volume(spark, data_dir, SPLICE_DIMS), ["scenario", "month"]).select(
         "scenario", "month", "breakdown", "key1", "key2", "amount")
 
 
@@ -159,7 +159,7 @@ def rebuild_cube(rows: DataFrame, scenario: str, hidden: dict[str, list[str]]) -
 
 def rebuild_scenario_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute one scenario of the stored cube; other scenarios' rows stay."""
-    cube = rebuild_cube(volume(spark, data_dir), REBUILD_SCENARIO, REBUILD_HIDDEN)
+    cube = rebuild_cube(volume(spark, data_dir, SPLICE_DIMS, [REBUILD_SCENARIO]), REBUILD_SCENARIO, REBUILD_HIDDEN)
     path = job_dir(spark, "scenario_cube_store", data_dir) + "/cube"
     write_version(cube, path, "scenario", [REBUILD_SCENARIO])
     return read_version(spark, path, cube.schema).where(F.col("scenario") == REBUILD_SCENARIO)
@@ -182,7 +182,7 @@ def method_records(rows: DataFrame, plan_by_method: DataFrame | None = None) ->
 
 def method_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact method records, published as JSON with NULL keys left out."""
-    recs = cut_lineage(method_records(volume(spark, data_dir)))
+    recs = cut_lineage(method_records(volume(spark, data_dir, ["product", "portfolio", "method"])))
     write_json_records(recs, job_dir(spark, "method_fact", data_dir) + "/records")
     return recs
 
@@ -215,7 +215,7 @@ def nested_cube_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard feed: 24-month arrays per scenario, written as one JSON document each."""
     dims = {"by_bu": "bu", "by_segment": "segment", "by_method": "method"}
     out = cut_lineage(
-        nested_cube(volume(spark, data_dir), dims, {"by_method"}, CUBE_FIRST_MONTH, CUBE_SLOTS)
+        nested_cube(volume(spark, data_dir, list(dims.values())), dims, {"by_method"}, CUBE_FIRST_MONTH, CUBE_SLOTS)
         .select("scenario", "total", "by_bu", "by_segment", "by_method")
     )
     write_json_records(out.repartition("scenario"), job_dir(spark, "nested_cube", data_dir) + "/docs", ["scenario"])
@@ -230,7 +230,7 @@ def tpv_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     24-month whole-unit arrays (2025-2026). Spliced forecasts replace the raw
     forecast rows of the same name.
     """
-    rows = volume(spark, data_dir)
+    rows = volume(spark, data_dir, SPLICE_DIMS)
     versions = read_table(spark, data_dir, "versions")
     kept = cut_lineage(ops.apply_horizons(rows, versions))
     spliced = ops.splice_forecasts(kept, versions, 2026, SPLICE_DIMS).withColumnRenamed("version", "scenario")
@@ -261,7 +261,7 @@ def business_unit(df: DataFrame, dimension_map: DataFrame, default: str = "UNASS
 def derive_business_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business unit of every fact row: stated, else implied by the product, else a default."""
     dmap = read_table(spark, data_dir, "dimension_map")
-    return business_unit(fact(spark, data_dir), dmap).select(
+    return business_unit(fact(spark, data_dir, ["product", "bu"]), dmap).select(
         *LINE_KEY, "product", "bu", "bu_final", "bu_source")
 
 
@@ -301,7 +301,7 @@ def dimension_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, quarter and display labels of every month key in the fact."""
-    months = fact(spark, data_dir).select("month").where(F.col("month").isNotNull()).distinct()
+    months = fact(spark, data_dir, []).select("month").where(F.col("month").isNotNull()).distinct()
     return months.select(
         "month",
         (F.col("month") / 100).cast("int").alias("year"),
@@ -314,7 +314,7 @@ def calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scenario, channel and month, the first delivered line instead of a sum."""
-    first = volume(spark, data_dir).groupBy("scenario", "channel", "month").agg(
+    first = volume(spark, data_dir, ["channel"]).groupBy("scenario", "channel", "month").agg(
         F.min(F.struct("source_file", "line_no", "amount")).alias("f"))
     return first.select("scenario", "channel", "month", "f.amount", "f.source_file", "f.line_no")
 
@@ -349,7 +349,7 @@ def densify(df: DataFrame, keys: list[str], start: int, end: int) -> DataFrame:
 
 def densify_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario-channel series on a complete month spine, missing months as 0."""
-    return densify(cut_lineage(volume(spark, data_dir)), ["scenario", "channel"], 202401, 202609)
+    return densify(cut_lineage(volume(spark, data_dir, ["channel"])), ["scenario", "channel"], 202401, 202609)
 
 
 def trailing_window(as_of_month: int, n: int = 12) -> tuple[int, int]:
@@ -361,7 +361,7 @@ def trailing_window(as_of_month: int, n: int = 12) -> tuple[int, int]:
 def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume per scenario over 202509..202608 (as of 2026-09-15), Januaries hidden."""
     start, end = trailing_window(202609)
-    rows = volume(spark, data_dir).where(F.col("month").between(start, end) & ~((F.col("month") % 100).isin(1)))
+    rows = volume(spark, data_dir, []).where(F.col("month").between(start, end) & ~((F.col("month") % 100).isin(1)))
     return rows.groupBy("scenario", "month").agg(F.sum("amount").cast(SUM_TYPE).alias("amount"))
 
 
@@ -396,7 +396,7 @@ def slice_rows(df: DataFrame, selections: dict[str, list[str]], start: int | Non
 
 def slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard slicers over the volume fact: selections, month bounds, methodless rows pass."""
-    rows = cut_lineage(volume(spark, data_dir))
+    rows = cut_lineage(volume(spark, data_dir, ["channel", "method", "segment"]))
     sliced = slice_rows(
         rows,
         {"scenario": ["ACTUAL", "PLAN"], "method": ["PIX", "CREDIT"], "segment": [], "channel": []},
@@ -407,7 +407,7 @@ def slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and plan on the union of their months, tagged actual, overlap or future plan."""
-    rows = volume(spark, data_dir).where(F.col("scenario").isin("ACTUAL", "PLAN"))
+    rows = volume(spark, data_dir, [], ["ACTUAL", "PLAN"]).where(F.col("scenario").isin("ACTUAL", "PLAN"))
     g = rows.groupBy("month").agg(
         F.sum(F.when(F.col("scenario") == "ACTUAL", F.col("amount"))).cast(SUM_TYPE).alias("actual"),
         F.sum(F.when(F.col("scenario") == "PLAN", F.col("amount"))).cast(SUM_TYPE).alias("plan"),
@@ -420,7 +420,7 @@ def scenario_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_series(spark: SparkSession, data_dir: str, min_live: int = 4) -> DataFrame:
     """Live channel series (actuals) completed with default series (plan)."""
-    rows = volume(spark, data_dir).where(F.col("month").between(202601, 202612))
+    rows = volume(spark, data_dir, ["channel"], ["ACTUAL", "PLAN"]).where(F.col("month").between(202601, 202612))
     sums = cut_lineage(rows.where(F.col("scenario").isin("ACTUAL", "PLAN")).groupBy("scenario", "channel", "month").agg(
         F.sum("amount").cast(SUM_TYPE).alias("amount")))
     live = sums.where(F.col("scenario") == "ACTUAL")

@@ -41,7 +41,7 @@ def _zero(c: Column) -> Column:
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume per scenario, channel and lifecycle; all-NULL months stay NULL."""
-    return volume(spark, data_dir).groupBy("scenario", "month", "channel", "lifecycle").agg(
+    return volume(spark, data_dir, ["channel", "lifecycle"]).groupBy("scenario", "month", "channel", "lifecycle").agg(
         F.sum("amount").cast(SUM_TYPE).alias("amount"))
 
 
@@ -56,13 +56,13 @@ def paired(rows: DataFrame, by: list[str], cell: list[str]) -> DataFrame:
 
 def paired_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like-for-like 2026 year to date per channel: plan only in cells that have an actual."""
-    rows = volume(spark, data_dir).where(_in_year(YEAR))
+    rows = volume(spark, data_dir, ["channel", "lifecycle"], [ACTUAL, PLAN]).where(_in_year(YEAR))
     return paired(rows, ["channel"], ["lifecycle", "month"])
 
 
 def full_year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures for 2026."""
-    rows = volume(spark, data_dir).where(_in_year(YEAR))
+    rows = volume(spark, data_dir, []).where(_in_year(YEAR))
     per_month = rows.groupBy("month").agg(
         _sum_of(FORECAST).alias("f"), _sum_of(PLAN).alias("p"), _sum_of(ACTUAL).alias("a"),
         F.max(F.when(F.col("scenario") == ACTUAL, F.col("amount").isNotNull())).alias("has_actual"),
@@ -95,7 +95,7 @@ def _levels(df: DataFrame, sets: list[list[str]], keys: list[str], names: list[s
 
 def period_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, plan, difference and attainment for 202608: total, channel, channel and product."""
-    rows = volume(spark, data_dir).where(F.col("month") == REPORT_MONTH)
+    rows = volume(spark, data_dir, ["channel", "product"]).where(F.col("month") == REPORT_MONTH)
     g = _levels(rows, [[], ["channel"], ["channel", "product"]], ["channel", "product"],
                 ["total", "channel", "product"],
                 [_zero(_sum_of(ACTUAL)).alias("actual"), _zero(_sum_of(PLAN)).alias("plan")])
@@ -108,7 +108,7 @@ def period_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year totals of actual and plan with no month pairing, and their month counts."""
-    rows = volume(spark, data_dir).where(_in_year(YEAR))
+    rows = volume(spark, data_dir, [], [ACTUAL, PLAN]).where(_in_year(YEAR))
     g = rows.agg(
         _zero(_sum_of(ACTUAL)).alias("actual_total"),
         _zero(_sum_of(PLAN)).alias("plan_total"),
@@ -126,7 +126,7 @@ def period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     Offsets are range frames on a month index, so a missing month reads as 0
     instead of shifting to the nearest present month.
     """
-    rows = volume(spark, data_dir).where(F.col("scenario").isin(ACTUAL, PLAN))
+    rows = volume(spark, data_dir, ["channel"], [ACTUAL, PLAN]).where(F.col("scenario").isin(ACTUAL, PLAN))
     g = rows.groupBy("channel", "month").agg(
         _zero(_sum_of(ACTUAL)).alias("actual"), _zero(_sum_of(PLAN)).alias("plan"),
         F.max(F.col("scenario") == ACTUAL).alias("_has_actual"),
@@ -252,7 +252,7 @@ def mix(rows: DataFrame, dim: str, within: str = "scenario") -> DataFrame:
 
 def mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each payment method in its scenario's volume, in percent to one decimal."""
-    return mix(volume(spark, data_dir), "method")
+    return mix(volume(spark, data_dir, ["method"]), "method")
 
 
 def actual_months_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +261,7 @@ def actual_months_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     Every scenario gets every method of the input: the rows are summed first,
     and the pairs that lack a sum are added from the two short lists of names.
     """
-    rows = cut_lineage(volume(spark, data_dir).where(_in_year(YEAR)))
+    rows = cut_lineage(volume(spark, data_dir, ["method"]).where(_in_year(YEAR)))
     actual_months = rows.where((F.col("scenario") == ACTUAL) & F.col("amount").isNotNull()).select("month").distinct()
     # At most twelve months of one year: a proven bound.
     marked = rows.join(F.broadcast(actual_months.withColumn("_am", F.lit(True))), "month", "left")
@@ -284,7 +284,7 @@ def top(df: DataFrame, key: str, value: str, k: int, extra: list[str] = ()) -> D
 
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five channels with the most actual volume in 202608, with their plan."""
-    rows = volume(spark, data_dir).where((F.col("month") == REPORT_MONTH) & F.col("channel").isNotNull())
+    rows = volume(spark, data_dir, ["channel"]).where((F.col("month") == REPORT_MONTH) & F.col("channel").isNotNull())
     g = rows.groupBy("channel").agg(
         _zero(_sum_of(ACTUAL)).alias("actual"), _zero(_sum_of(PLAN)).alias("plan"),
         F.max(F.col("scenario") == ACTUAL).alias("_ranked"))
@@ -299,7 +299,7 @@ def top_method_totals(rows: DataFrame) -> DataFrame:
 
 def top_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five payment methods with the most actual volume over all months."""
-    return top_method_totals(volume(spark, data_dir))
+    return top_method_totals(volume(spark, data_dir, ["method"]))
 
 
 def stitched_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,10 @@ JOBS = [
 def test_no_python_or_cartesian_in_plan(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     assert not [n for n in PYTHON_NODES if n in plan]
+
+
+def test_a_kpi_reads_only_its_own_fields_and_exports(spark, sf001):
+    scan = [line for line in plan_of(variance.cumulative_gap(spark, sf001)).splitlines() if "FileScan parquet" in line][0]
+    read = scan.partition("ReadSchema: ")[2]
+    assert "amount_text" in read and "kind" in read and "channel" not in read and "product" not in read
+    assert "StringStartsWith(source_file,actual_)" in scan and "StringStartsWith(source_file,plan_)" in scan

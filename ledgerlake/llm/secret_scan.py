@@ -91,8 +91,9 @@ def guess_cost(value: str) -> float:
 def find_spans(text: str | None, min_cost: float = MIN_COST) -> list[tuple[str, int, int]]:
     """Secrets of a text as (kind, start, end) in code points, by start and then kind.
 
-    The spans of the three patterns may overlap each other. A ``guess`` span is
-    added only where it overlaps none of them, and holds a digit or symbol beside letters.
+    The spans may overlap each other. A ``guess`` span is a whole value up to the
+    next space or quote, with a digit or symbol beside letters; it is left out
+    where one of the three patterns covers all of it.
     """
     text = text or ""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -103,7 +104,7 @@ def find_spans(text: str | None, min_cost: float = MIN_COST) -> list[tuple[str,
         start, end = m.span(1)
         value = m[1].rstrip(".,;:!?)]}>")
         end = start + len(value)
-        if len(value) < 6 or value.isalpha() or any(s < end and start < e for s, e in known):
+        if len(value) < 6 or value.isalpha() or any(s <= start and end <= e for s, e in known):
             continue
         if guess_cost(value) >= min_cost:
             found.append(("guess", start, end))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.words import WORDS
+
 KINDS = ("assign", "access", "hex", "guess")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -42,17 +44,20 @@ COMMON_WORDS = (
     "company office home computer internet google apple orange banana house money magic freedom whatever trust no"
 ).split()
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
+# For values of letters only, which may be ordinary prose: many more words.
+_PROSE_RANKS = {word: rank for rank, word in reversed([*enumerate(WORDS, 1)])} | _RANKS
+_LATIN = re.compile("[A-Za-z\u00C0-\u024F]+")
 _LEET = str.maketrans("@4310$57!", "aaeiossti")
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "0123456789")
 _WALKS = _ROWS + tuple(row[::-1] for row in _ROWS)
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
 
-def part_cost(part: str) -> float | None:
-    """Guesses, as a power of ten, for a part that follows a pattern; None if it follows none."""
+def part_cost(part: str, ranks: dict[str, int] = _RANKS) -> float | None:
+    """Guesses, as a power of ten, for a part that follows a pattern; None if it follows none. ``ranks`` has the known words."""
     lower = part.lower()
     costs = []
-    rank = _RANKS.get(lower) or _RANKS.get(lower.translate(_LEET), 0) * 4
+    rank = ranks.get(lower) or ranks.get(lower.translate(_LEET), 0) * 4
     if rank:
         costs.append(log10(rank + 1) + (0.3 if part != lower else 0))
     if len(part) > 2:
@@ -69,7 +74,9 @@ def guess_cost(value: str) -> float:
     """Guesses needed for ``value``, as a power of ten: the cheapest split into patterned parts and random characters.
 
     Every part adds the choice of its kind; a repeat of the part before it costs next to nothing.
+    Values of letters only are split with a larger word list, since ordinary words stand in the same places.
     """
+    ranks = _PROSE_RANKS if value.isalpha() else _RANKS
     alphabet = sum(size for size, seen in (
         (26, re.search("[a-z]", value)), (26, re.search("[A-Z]", value)), (10, re.search("[0-9]", value)),
         (33, re.search("[^A-Za-z0-9]", value))) if seen)
@@ -79,7 +86,7 @@ def guess_cost(value: str) -> float:
         cost = best[end - 1] + single
         for start in range(max(0, end - LONGEST), end):
             size = end - start
-            known = part_cost(value[start:end]) if size > 1 else None
+            known = part_cost(value[start:end], ranks) if size > 1 else None
             if known is not None:
                 cost = min(cost, best[start] + known + 0.5)
             if start >= size and value[start - size:start] == value[start:end]:
@@ -92,8 +99,8 @@ def find_spans(text: str | None, min_cost: float = MIN_COST) -> list[tuple[str,
     """Secrets of a text as (kind, start, end) in code points, by start and then kind.
 
     The spans may overlap each other. A ``guess`` span is a whole value up to the
-    next space or quote, with a digit or symbol beside letters; it is left out
-    where one of the three patterns covers all of it.
+    next space or quote; it is left out where one of the three patterns covers all
+    of it. Letters of other scripts than Latin, with nothing beside them, count as prose.
     """
     text = text or ""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -104,7 +111,7 @@ def find_spans(text: str | None, min_cost: float = MIN_COST) -> list[tuple[str,
         start, end = m.span(1)
         value = m[1].rstrip(".,;:!?)]}>")
         end = start + len(value)
-        if len(value) < 6 or value.isalpha() or any(s <= start and end <= e for s, e in known):
+        if len(value) < 6 or (value.isalpha() and not _LATIN.fullmatch(value)) or any(s <= start and end <= e for s, e in known):
             continue
         if guess_cost(value) >= min_cost:
             found.append(("guess", start, end))

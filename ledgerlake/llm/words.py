@@ -1,0 +1,2310 @@
+"""Common words and word parts of European languages in Latin script, most frequent first.
+
+Taken from the vocabularies of two public subword tokenizers (GPT-2 and Whisper, MIT licence), in lower case.
+"""
+
+WORDS = """
+that ation this have with from ally ight ould like ment your they will what just ther ions very their there ated know
+about more said able here cont some going which think were cause comp want really would other been ople then ance
+thing ence them ction ound ress right ations people ical when time because ount hing look year ough than work over
+also reat these port part every fter need ition ings back into omet ents make irst nder ause form good ates vers only
+ious ually after where play somet could first ittle little comm ater much ident under rough things round start most
+inter ject fore those again well clud kind tern differ something cons take talk even ning down actually does ower cess
+happ lect supp ting ating onna pect ific ving years diff gonna should through ased come ublic includ call being
+different ible ange ited ational many vide aking feel uring ities ative ener atch before help ility show erson yeah
+quest such ason pers great long doing prov ments same ward mean find pres still inst around self ought ince made point
+stem olog vern ways ular person last real next stud love ures video meric ollow today count read import ever give tell
+ement ically sure used ract life ween didn differe world while cour game cept always hand report cial produ important
+though arch imes okay trans ution ters conf thank three americ happen spec between might ists against keep body high
+another ather guys requ found land place ames exper sign done irect follow better ices ered blem ense stand team lease
+ouse care system ives never lead cent exam govern velop alth second ages best hard problem support watch atter ness
+pret course fact both question ying serv iend doesn each interest akes ience ines illion grou says ably during ized
+thought ared ient commun ready char llow everything vent gener compl rent toget ption together formation already offic
+called ield ision understand public prog using number power view looking pretty state head prob getting poss stat week
+ants ention ivers side expl child turn coll since dire ired less open develop partic friend home pass water move bers
+ross resp disc comple ember month government oney without dist maybe away name prot music change level build effect
+iness contro list sort allow belie chool incre anything gram result erest contin coming word means inform must direct
+small came post working example seem ording whole trying ately case ital probably riend inal plan school told ains
+process ature trump icht ider ertain started left data mark times wanted information talking having invest creat ained
+term appro went test rest osed full light book four hope ished making money ator program ruct ration learn ling reen
+attack nice proble comes line ards arge ided ases ency main ined including vious stuff aining class everyone check
+ample sing rece polit chang percent techn iving camp looks enough ised itch ploy complet idea iver defin ified ology
+once bring saying hear nect return ream mind ente group someone uthor current ides ortun health conc women iven stop
+raph ently near quite free ught ission remember ality family business design seen live kill moment pped sound cool
+certain country const order orth ailable million atic else oper questions ajor conom story ured ural days ether prof
+makes outh ional ctor charact product ians meet icle unch iter least prom hist super ither para oint believe lection
+until wait augh quick later goes ending speak ived miss ware cost project aster united mill arent particular rist
+students ering five large lich ccess clear connect iting rese american experience expect stay food iversity past ining
+raft organ perform please community season claim hour within reason control ended house ization walk police anna hold
+ideo ison yourself appear plus ando room grow company become ource night utes break ries pain step urity aken nothing
+major often eral fect human ister available ivid begin record idence face news ster econom inside following friends
+ising leave easy area ument answer desc front beaut took matter ault aring focus interesting create deal press lement
+pick ched ulation elect exact official possible space ands city cially ories sever children couple heart activ almost
+itions half john avor ique charac pract lish orld ails basically whether author proper taking cond wanna aign consider
+event intern short thinking empt ilar itely orig ourn ability itive protect present ring watching nicht several given
+works fund ances close artment orry film ustom polic type happened girl states wards games pour color uture sense agon
+norm future ential complete account whatever ored selves vert young christ guess others iber verage wond itional along
+according click members situ among happy employ myself cover invol ination likely aged wasn russ strong iful rele
+opportun president ball share access true ividual chall euro known minutes chann early iety mess fight pecially sent
+wrong iron market based subs urther mber social death fall imate enjoy campaign across ially months viously link viol
+terms aces stre players azing mult success special erence forward sugg research suggest definitely ones either priv
+crit listen local videos political stra asked ully amos former itter mention ript song value single york auch cuss
+comb gets sometimes cing perfect individual descri writ heard simple attle everybody needs diffic investig rict impro
+black ensive ouch ober ators redu resent above pull europe amount beautiful milit amazing anal fail ales mach discuss
+cher difficult fire behind lang study ches channel rown media thers bott university fully ague energy republic words
+ahead tool issue exactly itor favor relations rodu kids taken entire trad added olut similar character happens orts
+model pict reported especially however soon targ subscri avail pping history iment aper arning ffic ederal continue
+lished appe prop fast olution custom cult hands haven object outside anim player rather service ashing treat mater
+building provide ughter eter party exist educ phot finish applic itting function white mais series hello ills points
+ried below itted playing specific previous reme wonder court morning ients repl deep ender individ version minist
+write ament ources benef wind chen deter address urch vict meas field relationship signific text feat fine common load
+hours action collect erman describ asure indust langu ming attempt takes ression shall himself piece dest reach
+material ibility phys icult position bene further america learning clean cook north seems national olutely rect viron
+repres touch aterial thanks recent general itself period ively screen environ anks final figure aced eyes imag uation
+coun seeing hair include ends canad completely ughs knew angu compet situation phone asing parent cannot sorry init
+instead huge ached detail ground security clos concern running convers recomm como somebody announ ights ples stri
+offer gest vous feeling mass third draw pack living difference manag opportunity duct sept foot ades dass evidence
+quickly inton issues threat decl prep ences item medi profess lling represent amer significant usually ograph ires
+simply longer dans file ateg equal becom moving upon themselves necess ilities grand woman tast content require jesus
+military ores review respons gives subject normal impact dies weap amed finally doll code você higher page fort gave
+method lost policy exec worked accept liter ribut changes happening democr wants problems respect compan size ivil
+obviously damage recommend ogle astic vironment ental lier total ival wouldn agre felt development bottom iple results
+obama grad roll rights brit gone rate soft target alright circ camera icro comput middle couldn iddle introdu rael
+block cell sleep aust iding drink rote environment south ession shows talked choose site jour risk clus inte aching
+began mentioned atur fill ashington track ournal send decision engine larg door language overed extra webs drug anger
+beginning refer iday igher forget istic associ comment arter dark anyone obal ante ructure itle prim request starting
+host mother omes stick yout answ technology giving onse explain services pite role cred lives clinton irit office
+charg excited card personal sens teach epis welcome increase wall chance itten needed became groups created wrote push
+dead http online favorite looked statement button bill ification slow ables release itte original ughing cand atural
+cases uses section esome ging continu oved match washington required straight ners apan correct ette king countries
+german ester jump eine shoot subscribe west affect prin epend israel towards september tried enge ises vari paper reve
+laun picture indic brought force cast sold aving sich ledge companies ceed article decided select held comments
+released dream federal administ center interview install road received source serious manage recogn immedi department
+earlier ctions speed ites soci itution apply late surpr haben legal father weeks pred youtube osing gress green regard
+built flow price base training ruction lege path interested leaders changed ological haps student approach contract
+ancial consum potential thous absolutely relig practice ressed quality lower ayer june separ contact estab experien
+march china entially provided average asons fair alse website shot travel board played parents feed officials save
+industry undred orrow worth search user parts range uary movie private mich wish except minus imum pper voice skin
+areas dragon eight performance baby places está lots iction alleg table attention japan atory network reet aren igen
+stru struct crazy hern response stage leav uments acebook enter member honest izing hood knows image turned july lord
+anced hundred recently sounds learned star cong incred drop rought blood safe fuck aint cross arri iles setting
+involved particip arily ription sind worry hier certainly killed sych caus natural education atives multip alone
+august expected ccording pressure oice ened reci google prevent drive challeng behav blue candid ixed positive illed
+popular brand sett trust communic various inks weight asking levels ellig putting ittee atures ension icles users
+improve ping products goal loss events billion temper comfort plat seven twitter ille concept iant vote feels nearly
+included aled gotta challenge whose civil suff itiz emic syri amente respond features meeting economic visit april
+supposed option aging notice purch chie trou minute effects occur types email ules influ awesome currently machine
+scient conv measure ación chan election tout ideas jest truth aily spend aves science episode fish wise throw staff
+tour direction idered noch addition lack feet wide etzt ysis anti ening purp store etic sequ aker achie actual mist
+victim ibly property numbers autom execut cold ager date idge brain reports austral easier capital integr command
+allowed capt heav writing ding telling icated acht tain broad resources dann ecause lying knowledge anymore prior
+congress maint sell emer laughs aries bien easily cies repe appreci rules determ financial meaning considered disco
+nces lose iers emot antly document tamb conduct message note books calif becomes resh written ements aware published
+secret rain systems facebook breat onday sexual weird oring platform standard ection fell helps foreign utions forg
+friday luck regular english inary increased negative demon ngth stories additional background production switch
+international princi finan idents kinds roup race nature pray lear rand ovember town understanding brother plant yond
+throughout culture terror wonderful park arrest fear starts extreme rock wear workers square directly lebr literally
+population october heat january david cember insp catch mount nation poll surface isions pieces isode style carry
+reading russia conversation ength bank inally erve mitted trade subst multiple afric fans icious global gente ication
+necessary spirit details sitting strength sund bigger ressive medical ornia waiting ishing ocks dollars monday uesday
+craft imagine dise hill receive abor estern computer gold irth fing device solution canada patter icken assist surv
+battle double vertis wife growth bunch plans lled sweet unique train germ movement imately description display college
+application paul avoid okes kore aqui hosp spent tools basic icks iable lines eared structure totally biggest oming
+doub celebr forces fait november atform mine ondon immediately russian americans vacc shown conditions shape onto
+includes agram nown join mission frame aught choice announced tend republican determin described county eating neigh
+taste december skills european iring shop apter club seconds tuesday paid attacks characters options director encour
+entre rout birth california hang contr spread islam opin career itar latest agree pose cient ivity nesday sudden teams
+airs complex endo onent rais streng consist physical regul powerful ursday elligence spot ously costs independ lock
+obvious zero porque acher folks implement launch compon kann anyway audience slight sunday extrem allows osition cute
+demand treatment danger exerc british histor related remain este citiz onst smart street ospital funny rench chers
+somewhere mente creating famil ocked society transform uild olute perspect leader particularly showing ests qual
+legisl reality designed ares itary appears feature strugg reasons fant band earth london anned floor obile speaking
+stock church wednesday although relative ulations slide atever gradu cious meant kinda scene muit frequ rast poor
+tomorrow ocol print remove remind ufact avec crim beat iance aspect ourselves enty limited ados owers umber condition
+jack values rupt scen effort growing icit coin oses hest progress thursday patients aughter batter lements accom
+studies paint contrib orge investigation tree born orks iced increasing mechan deliver liber laws aturday bought
+itness stress modern administration helped claims moved ords title omen summer beyond programs aling camer eless itute
+earch glass appl oman ifically violence east trick compared vill till aches bert files temperature arian graph james
+anch tele kept named verse stream items degree helping smell perhaps context calcul prec bing realize status aming
+died loved purpose finished ruary peace aber ounds ications income instit https jetzt majority medic ports smaller
+ston greater intell safety andom ortunately showed adjust counter antage leading donald scale defense itude iden inese
+prefer muslim continued provides prison economy mode imin weapons uman distrib itation analysis successful disapp hous
+discover software officers therefore remains india psych useful conse rief observ quant chin elle kick passed steps
+despite tonight grab clearly toward appreciate region fresh orters projects communities officer rible wood partners
+minim families edom sand anybody ford activity changing senate organization essentially calls element virt letter
+ander emos quarter dance walking liked urance über charge master cele lause oder roid ancy react credit girls faith
+inger turns ribution tight mouth names hospital raid micro rule sche decide inated michael patient berg corner iled
+rend angel onents iraq bell saturday pattern igned associated distance warm digital iation aith iner ilies pand covid
+uration individuals proud teaching allah colors wird idad texas customers connected followed layer achieve indian
+perspective cloud february jobs management seemed rich ipped remo serve resist thoughts iliar estim werden windows
+rates hurt shit istics encies meat isso william akers ffee famous mart altern comfortable othes coach enjoyed rowd
+healthy journal corpor doctor false contain capac iverse afraid chinese length organiz interact aven incredible
+daughter manufact schools ller susp critic shouldn cris unes chicken uclear faster vention extremely oppos larger nous
+advant exciting resear actions journey benefits memory heavy ifying vehicle chief specifically efforts engage league
+cream adult esterday edge overall bull speech highly female hopefully error agen effective hate effic failed internet
+budget conserv thousand vertisement crime location iran quar behavior necessarily eventually rare caused bright ship
+active contribut acqu cket reflect venue developed firm cape slightly agency disease riage acing challenges suspect
+hearing istan listening pero rober wearing demonstr plic chem rated absolute balance impl ibrary cards destroy perm
+vere appeared opportunities odes anted ears restaur wenn opinion blog delicious integ iger handle ooth forced
+thousands isten minister multi campus french atically topic generally panel thus appropri whom driving irection ensure
+professional apparent iders input categ religious minor rees iert olic fold ribute primary faire uted wild upbeat
+smith limit conflic standing sauce sides animals iling orney apple prem desp sales einen sister somew spokes regist
+sont century propos tien older truly window iques vest ario script disp oken cience hell critical sources initial
+prepared restrict tough trip usion ville apart burn asion libr uing reached magn igration muito nine promot male
+willing climate origin alleged elements alled helpful images flat familiar core closer previously annel default mental
+random ties partner rank council util weapon analy schon coffee connection ference unit laughing citizens usic
+anywhere expand audi hero separate divid update testing ront sick criminal weren advantage christian leaving transfer
+finding otherwise basis icip discussion crowd chain oles central dish careful download confir teacher optim thom equip
+planning fighting solve predict attract aked photo eration orter ategy planet copy izes visual adop football thick
+holding oday ampions bringing acity ours ternal ropri sugar ride highlight noted assum nobody chat edit innov ungen
+attach brown ocal adding raised rice collabor tick agreement server solid debate transl largest democratic express
+examples chose syria owners tells offers shooting experiment benefit tered expensive imal defend generation records
+employees ommen devices soul commer maxim salt calling illeg keeping harm todo ingly lived alex shut cars semb
+traditional entle station intelligence accur nach flor eren requires comme offered abil produce focused orial spect
+yesterday strate daily advice voters lands opening rela instance rial vision circum iforn strategy electric gain
+husband eline ynam enemy trial vant establish forth math continues bless union dress experiences posted ista rian
+mostly rise germany pictures signed models england trouble bird ulate conference married responsible arab theory
+ipping george returned australia brief christmas illing abled knowing highest instagram commission esta californ
+ception drag brush incident illa nuclear sched mail charges vamos forgot raise prices draft runs candidate gift enses
+degrees phil everywhere icago erry secut materials unless worse decisions inate ione operations laughter realized
+ronic config weak osure scared activities covered surround cert unction argument classes missing spending izations
+wers introduce adow equation painting ushing encourage influence commit istry aste exercise acks pandemic skill
+revealed enforce milk committee motion closed miles cheese inct removed sust compar glad reduce ador iones depending
+placed sharing caught mehr passion farm produced motiv driver retch executive alle assault japanese hall tained
+audible cells decades iler idden inaudible ende gather assess plug goals fantastic senior hole iller ipment broken
+parties irgin strateg alive itable tank cart bound franc sobre customer existing reaction session instr species estic
+isch transport animal thread matt manager sehr notes dial weather ented clusion shared doubt smooth leaves opened
+advertisement concent shift demonst butter otten satisf recognize string ossible volume republicans cities detect lift
+clothes uries arant clin dden florida stuck depend scott scri fucking icon ctors claimed joining cette esso acad
+believed yellow yright brow authorities phase anda score immer yang neighbor udible district magic spring concerns
+shock presidential wheel cancer policies root gency independent justice output ighter brings protection ania mbol
+intellig ffect becoming ingred oyal ulated politics gard screw spell prote orthern labor task evening isher stitch
+inen itunes clim poses freedom normally ieder researchers bike lawy noise chicago none liqu marriage personally dram
+legs inder supported cohol variety massive wash guard quiet isco forever border ography ción owner slowly noticed
+ieren ruit même whenever france issued versus ocolate western plane suit nerv auss ache ribe très explained itect boss
+investment shad artist belief plays crisis operation virus contains hung anta constant snow metal funding established
+ideos veget collection dangerous gotten anging wave pport ulty outhern icing presence authority songs belong consequ
+photos relax valid reference orage suddenly laugh angle worried providing battery democrats lights arms purposes useum
+applications documents feedback itchen reject korea yorum victims erences prime expert witness reform ungs occup
+supply leadership traffic typically ading trees worst busy anto served presentation strange uate secretary thin agreed
+cellent tired units tiny azine identify mike creative otal confirmed entirely infect pump purchase viel cash ashion
+determine empl flex truck views drugs plastic likes asse cake mere uana colle unlike champ levision concerned stopped
+plate donc johnson equipment taught appropriate ellow motor guide ocation prepare weekend odies sites cript charged
+depends instruct univers factor methods oking carbon judge bread debt volt liam waste keeps edition stor album honor
+andon ader colum commercial plants discovered peut hillary carol abuse ancing finger stretch annual symbol stated
+agement inner dynam residents allowing monitor factors emies iten occurred businesses earn injury mobile idade
+insurance habe olly lict repeated anged construction icians teachers forms antic trend pire transition regarding
+capacity chair ogue undo breath proceed hington murder mary wealth liament spin proced somehow hens moments institute
+moves ournament fundament located pure eria island princ bath clot harder tips electron proposed bond funds gibt gment
+twice clar spoke mask honestly exchange oving pens pair surprised communication azon arrested stars killing properly
+grew identified divers expression onym hundreds chris seat links upid oted hasn trig evalu bomb ilos coverage appeal
+mistake robert aman dinner organizations birthday bear afford appre reven relationships abilities suggested herself
+rency complicated opposite osen picked eler neck oves technical millions radio sein combat rant eters gree fuel
+ologies exch competition tests aussi decre managed measures chocolate attend wieder ashed jose param outs advoc crack
+promise paying rier adapt frank gender movies wire carried terrible perfectly ordin virgin arrived impossible icide
+aded turning failure incredibly minimum iano lets humans settings dealing intended illegal subsc determined possibly
+initi sten package pros assign symb ucky também audio cknow ischen ultimately reduced erap kins holy novel nervous
+ijuana können icate fram ganz theme drawing interests gers conflict todos requirements operating blow committed hook
+circle relatively architect identity watched answers accused diet powder victory yours boys tion seek öyle lunch sets
+mole winter lucky responsibility internal signal venture wondering cooking conclud surprise appoint enforcement loop
+association curious circumst marketing aron canadian joined differences virtual noon protest buying restaurant arsh
+army grant verd faculty microsoft narr accident maximum eval medium crow library standards también cles fourth acking
+filled ukrain developing jones winning arently client defined gentle muss cean announce stood ocket universe dude crew
+indeed reserv editor applied fairly sale controvers constantly pages wing eggs numer então opposition inar refuge
+flight hide africa palest lusion upgr hone ansion guid britain cutting roud iest introduced afternoon functions przy
+gosh jeff accounts guarant disci edia peter african menu bush selling urally igan quote mpre scientists legislation
+kitchen survey maintain technique infrast islamic component bible figures izer solutions xual accompl assume liquid
+presented alcohol porary rein combination objects makeup rick arks alternative bowl approx sports android acting
+significantly upload hast boat acknow cycle loud mont usted negoti television jewish upper appearance mort strike
+phere filter acement recording louis saved ourney stupid fest listed wake greatest launched isation seriously feelings
+ishes beauty conscious supreme shoes disappe philos uous butt aquí housing fficient divided olved powers remaining
+zone komm ação causes manner suggests components confident idth height termin angeles scientific talks coal confidence
+apers leads thomas nose igrants iser completed amin fashion soil vehicles diese shap affected empty itutional
+construct follows reens homes forest elim hacer largely missed evil votes alls storage singing foundation inha knock
+impress yards ulner lond fazer eder taxes decade dropped fach delay experienced loves poly secure esse stein treated
+filed aine column tall icted lens eper consult sustain entry marijuana apparently automatically fruit clusive
+increases ensions recipe religion describe meal therap compare oston amazon hips boost abase correspond fixed rave
+river stret studio igger flavor award saving avour territ pesso asts orith enemies hers einem martin horse veter
+pleasure inda tail explore rawn format soldiers agent einer situations rapid ensity believes emotional ervation blind
+lete aped adas ãâãâ dess ortion dear eden uster adopt ismo simpl angry mexico sample sanders ulous infrastructure
+lesson niet broke uters artists erved harry equals illy revolution offensive returns chart discl enced gent quand
+candidates korean arden mountain percentage solo nergy schol prove bare víde ingredients possibility scary princip
+spiritual arts define fellow irty eles signs parte sector auth omin phas clients endment eras unable cultural vast
+parce apping tradition carolina neath circumstances matters pool razy variable bodies vaccine substant hora domestic
+combined unfortunately chemical wrap pink sters losing algorith markets conservative supporters agencies profession
+idel younger dule acle conducted engineering advent pulled ingu tent osis dent advance license agues rors tiene machen
+incor unte electr osite tutorial ahren relevant entered quer cheap essor purs omas geht oster updates amily excellent
+sembly datab rome swim aints umin aser soll capable essential evol chaft inating offering thlet rypt abin definition
+alty arrow suppl durch inding acked transp gypt moon virginia flying planned plenty francisco prospect efficient teen
+repeat calm discussed newsp anie ideal conven ryan hoping severe depth heaven explos habit uations flag facing izza
+deploy quel ghan fasc aten chapter payment infin distribution medicine dogs hered bour instrument israeli grade perman
+essa seeking wine beer arrator estimated properties defensive agraph underneath joint pregn inch positions classic
+supporting lusive diagn opponent tweet dollar terr attorney stronger arters iphone fabric enem begins subt myster onde
+environmental lady marg potentially elly sympt ordered remained aspects prompt updated experts phen ancient register
+einfach performed neither sport bridge iency manufacture selected village explan label scream pitch ributed suppose
+giant wars interpret iendo absol boston thinks bitcoin advanced tape conversations olar flash understood sole
+originally spons essions valu deck erem ichtig resistance youth bern gery otic involve olit aircraft confirm messages
+fingers richard clip prohib vulner isters voor aside existence desire mens podcast anges neighborhood lake pointed
+importance pushing ucks isol professor expressed stands cill diss gear cath replace ailed navig charl mand writer
+ighters iamo ureau oblig être classroom recorded orders grav ilty everyday inity adium garden immigration contrast
+esto batt falling fault chest potato buildings geon creation pare frust extent steve accepted mixed pode tact fired
+split boot emergency statements profit versions typical ounded sacr diam retail uled defe depart mond ivery lovely
+ompl guar carefully syrian apped aniel resolution dreams approved onom techniques mechanism ques tack whoa anish
+palestin practices sorts ateful route banks guitar paris beach isted nove coord plot inspired corporate selection tech
+processes cluding anche smile egypt schedule pron attempts findings index stone drinking mosp fake challenging storm
+ilit rete studying iquid curve ivered reasonable subsequ iration considering differently escape illust ıyor numerous
+convert rastructure hotel referred consistent suis walked ruption ciples hidden facts otes enda revenue passing vida
+terday ework joke athlet unknown entertain olve browser volunte encoun reporting orange absor spaces surprising
+somewhat ulture resource bard cann receiving uits weil astern ceived flour pired breaking entlich twenty elev
+increasingly kiss streets williams adults grown obtained courses html usual transm detailed nuest category lder atmos
+sight developers immig persons deeper warning apps colleagues observed laud iveness isse rogen refused sending
+spokesman succeed rite suffering advert ouston reco sher acts alley struggle arry cuando ometimes discrim quando inho
+employee academic afghan enger mainten guns reward oked intention films surve teeth troops agents veloc overy umbs
+ocean trem iento bottle institution esty remote destroyed letters moral ounce creates isms clock toronto hetic
+ifications installed prene violent solar penn improved behavi rosoft etch ische survive uated angers alles trigger
+jackson robot soup uten neighb proof ansas communicate elimin frequency makers holds idos emphas resident prosecut
+resents cuts exception fields layers getty copyright decor walls issions ormal resol australian household leep fees
+flip drivers surgery chop ogen regulations wanting earing horiz adam icial staying grateful remark urrent technologies
+protein champions shoulder heads icar causing fortunately targets cipl invent adds ürlich profile essed mundo plete
+precis withd align knife articles fool injured invite explains capture dough linked explo bite occasion athan neut
+faces lecture denied choices knight approximately disappoint onymous ções rive voting anwhile zijn institutions mirror
+atmosphere nearby guilty tables conver scenes tone philosoph daniel mistakes entr shout ampion portion dismiss cere
+grass cribe crimes spanish itors estival vector ifts hungry saud ician parall vídeo sufficient doors historical houses
+graduate lymp fulf flowers itate widely fundamental texture jews nada celebrate pill refere usal frequently egen ystem
+privacy recover holes rence rail cooper rapp tested asks delivered punch scape puts writes assets matrix iments exhib
+speaker meters arity serving database damn participants poder resc ruck utral ouve assert iously oria cription manif
+injuries sentence registered intent ographic woll favour ounter assistance closely evin achel croch sheet ohio sees
+effectively naturally facility participate exists sharp breakfast columb latter twist itial admitted deux georg posts
+lawyer equival linear controlled tempor cable andrew amental prepar protected administr engaged dash oral amounts
+blank native assim rear represents abandon crash carrying colon acid ibilities declared valuable tube punish colour
+ellect cham steel opposed inde ownt hardware inals coordin owned subm ersion delta atmosp governments oppon offense
+patterns letting sleeping pizza talent desk valley shots ugar ruling sequence tous hent pounds external replaced
+vraiment happiness renew prze iform armed honey symptoms brows shirt buff upset guest oration burg ifies flood
+consequences hanging photograph stable voltage entreprene evolution assen adel ghost sagen proposal ayers forma summ
+uilding commitment supports imos owed controls dedicated iste merely topics umer machines mini goodness framework
+legit basket suffered excess menschen overw auto houston stores olymp pulling meetings cada iente bast requests aning
+consumers focusing roof celer nood goods ında elected iyor moder linux assemb blocks smoke museum elections broadcast
+leich nations sque seasons orsun brothers authors için deaths scratch generate emotions formed ongoing muslims igure
+enorm ukraine coast inches voted heit michigan asters probability locations urday faut igation memories interface
+practical iana onces exceed viewers duty innovation winner ratio responded extended formula ifer spray magazine
+wedding gall utation cers limits pepper febru razil gate immediate approxim concert juice odcast dynamic exposure
+onder ograp bang scholars crying expansion accurate pushed hits roman checking scot attached stim narrow shadow turkey
+enable orient ellen utch precise regime uncom shif compens chosen encounter recommended arrass uable recovery kenn
+arguments aucoup aylor emat ixel oding flower permission consumer ummy cameras hopes array tego labour readers stack
+employment creature dust resulting osta argued dying moist sought discipl alian rait bonus ygen languages disney
+comparison ints algo foods joseph eping setup wherever unter principle tastes privile finds asia bother inent muscle
+decent emails coup confront atus bathroom shopping unus brill pected mainly escription tremend rape esting argue
+inging containing ssen liberal shell aller publicly heavily weet ested inge mble swed engagement femin facilities whel
+actor division silver stan mates rating estar plom annoy shares deeply pload anes natürlich prayer agers distinct
+doctors seattle trading ensus zing hadn intend incorpor anya initially beaucoup acter paragraph roughly falls bles
+consumption agan therm diversity obtain acknowled edges lessons enders voir amento taining suicide temps rehens
+surrounding java thumbs budd ordan thern inations hitting jail exposed hearts lies earned glich specified domin zoom
+które centre picking fewer hong filming attacked seed calculate domain penalty segu arrive declined congr fraud grande
+currency healthcare rising awareness squared xture involving trained enden dancing prise terrorist synt menos saudi
+nell importantly visible struck rison drawn emotion ican ikes threats defeat vlog osit puede aturally cleaning figured
+enta aggress correctly recip stir extract ologist faced elig parallel dare beings stro excuse alpha pocket kita ashes
+matches insert explanation tempo redit uros ushed tension delivery risks reportedly subjects weiter attempted ifier
+impressive hale unlikely glue phet fits boxes colorado shel marked scenario trop processing birds chic info müssen
+perce confused aire apse accomplish casa charles influen ireland bone granted strategies personality bardzo payments
+stom primarily kingdom magaz atell corn deals circuit scheduled dieser erves newspaper klich ython abet exha cock
+emplo queen nurs approval equivalent efully narrator zona attrib extension mesmo accomp crop generated oven puis vary
+berry soviet templ variables overwhel othing phenomen myst fluid clinical anxiety essage brook tong lation industrial
+spicy brazil rous tons proport applause politicians indicate phones icas competitive uncle istent principles saya
+paste musical shield orse garlic oxygen tort elines bench cker stayed lapt perial invited embarrass strongly aciones
+allegations reporters dive rine arget uckles andal stal strict parking seeds pakistan eric friendly regions intellect
+piano ributes authent conclusion structures channels extensive philosop keit neuro bits harass entes frag territory
+doch successfully keine allies meter beef illance manip sono zzle horrible networks factory fifth cooked mood
+opponents regardless velocity franch connections pref applying ridic childhood wage ratulations rior radical algorithm
+interaction kidding gang tomato continuing thumb investors rush publish iche promote episodes struggling collected
+keys vegetables embr gorith ência warned instructions antes iniz criticism momento isto anny iors counsel introduction
+asian reduction mario loving estimates permanent boom inem dirty tournament collaboration contained holly priority
+reveal vais gran isis recru esis locked appy roit gaming tudo forcement crochet scored occas zeit gend amber rooms
+cific nych dont scheme cabin decline easter possession beit programming yield davis drama itled acon importante waves
+arrange vertical heel knee rolling implementation allas intense nick olars legend repeatedly uniform studied asty
+catholic segment apolog northern platforms myth displ sensitive damit ticket murd alongside architecture inher burning
+behalf owing therapy ubscribe georgia iscal raction toil sink wins upcoming proc statistics iami accessible speakers
+urban essel sarah diverse quarterback athy muscles contem phrase constit vidé riding hmen sempre driven inson footage
+fond rally subsid captured etwas innoc allegedly breathing fois lighting obst electronic leur regional apes apartment
+miller nicely directed verb tied vice agger animation roles tasks loose ships coisa alert kevin trabaj activists irus
+ogether arizona creep enth ernel inqu sect abortion minds void explicit quot applaud expecting icking operate obser
+estate purple constitution exem emon landscape disag stomach caso stephen immigrants wich itan expans rets targeted
+igning stead informed kilomet gust idelines agric orough regularly surf imeter petit assessment ocument manual stun
+pilot mars viele congratulations democracy represented wirklich clicking logo diplom outcome announcement ultimate
+traveling imer principal refugees recognized sake mouse arios relation returning theta trail golden ampl routine
+courts desper whereas izar italy pled bage afghanistan était healing downt tipo inking marry iary suffer bacter oldu
+physically rose etime southern isodes pier elsewhere congrat retire communications ktion loan empire josh slides
+promised eding admit verty jordan ptions heute voices balls warrant guests lawsuit anner reviews iture algun ście
+featured branch poverty abis prince laid mucho creatures touched agenda uction aria royal kong parameters brad instant
+lers taylor expectations carl crypt divide wilson hyper agora rance blame convin concentration umes breaks umps rical
+urer concrete putin formal beta oric respectively governor heading prend purchased adventure hack opens uren biden
+eting ella destruction transformation oured etry courage accord että intel tries irts recall reprodu buttons reaching
+spark lisher canal criter phia który recon tenemos acles adopted değil scores italian stamp infl ahora indicated
+mixture offs enjoying pacific eres personnel santa toler breast icos entering reverse tenance jersey distract alors
+complaint utter deserve logic quarters holiday ials bump deix worship suck pursu patch steven ladies licens rection
+narrative squad ossa zens sang movements uties ancer partnership organized node estyle boring relief impression
+editing module particles cion adelphia itty wered pessoas consent skip objective guardian regon unden imento provision
+hace rient checked smells actors convent grace proved esper stab caption wheels kommt ulating tremendous espe newly
+greek guidance ifle acket passes acağ acceler itals manifest shame outcomes oval uine armor preparing compat tiss
+consciousness pants melt herent ucht votre ockey monster tracks lists stops lamb alter eastern straw condem imper
+extend affili answered fought laura ifting itarian scope fred nesota aggressive lips mayor encore rarely fortable
+aying omething shower container subsection udes bass issa rolled dimension ults controversial comprom extraord deriv
+worker illness airport attitude orce grat concluded cosa ommy rage chances onds vend argu configuration nail withdraw
+iene encont brian esearch fishing samples ifest temple liche parliament contest keyboard desde signing educational
+zeal exit breathe lichen ière null ları compos racial otted sensor reuters bund sword performing pson drum romney pork
+trib protocol miami everal facil onte shipping amendment organic dialogue howard iamond princess anth bars
+surveillance stages mountains anticip decir eman throwing distur icity humanity unusual shoulders fancy province
+brilliant inspiration describes indi agine aska uber missions questo porn tang turk barely enthus fighters margin
+detroit avid advis judgment cling shake idades convention hesis neutral representation inden palestinian endar
+hollywood prost olis reputation axis theore benefic claiming density genetic indo imdi upgrade rows developer ighs
+dice maar submit dumb ipal unex crush covering etary dallas istant tanto iece protests oenix buddy fascinating osexual
+render notre greg alla electricity difficulty orne preced quit threatened herr están girlfriend advertising teng
+ificial improvements cancel errors closing navy estamos exclusive comprehens deleg bble conce dich remem concepts
+stored peak literature academy nost temporary esters tickets niej possess euch contracts bags ultural captain stake
+spain equally aters rejected transaction szyst fried lessly henry monde provisions combine gained directory raising
+recommendations olen pregnant console uego improvement trim uncertain eigen ocking measured coron plain seats dict
+estimate izon kadar athered contributed tears ommod pause denn overcome terrorism categories noodles prev nuts jess
+riors donde andere mainstream bones wolf efficiency franchise demands roat dozen omega izard producing visited ifice
+delic fortun contribute ietnam acak inject acco deuts briefly ependent premium irish vocês assigned riers heal
+worldwide antee otype chef uncomfortable etern covers repair certific afterwards piracy daha knees ordinary unemploy
+chte stract sist steal replied memor controller titles będzie dated officially tower scar país peror energ resulted
+ribed papers viet extraordinary barack restrictions itionally pleased maps cruz generations hiding burd tongue
+violation usage pays permit chron iera theater thrown awoken alien kward kent filling rike biss pace blend poison
+implic lleicht alysis asant erte genuine aver interior procedure intendo poco marks molec crucial champion physics
+writers neat irms urning synth ativ achieved majesty checks gens iscons assistant roots philosophy opher borrow spots
+abama diagram gains rely commonly tens dating coat hypot acknowledge isconsin favourite fert font oregon compass eland
+annon notion vulnerable utive wisdom rics tony forgive occurs finance vessel demo scotland climb discrimination export
+subsequent fantasy laptop testim spir molt representative contra petition ignore philadelphia érie grid belt
+depression compreh cogn eligible spoken reducing striking bisschen hasta moore avenue ruled equity nasa debut absence
+mein councill analyt angen chairman quad speaks rapidly substantial chant ilipp anchester latin computers searching
+erning merc ounced glasses minnesota dishes bron guarantee folder furn timing ulator abst propag accommod godd stays
+zealand brut perpet atre hardly insane transactions aires screens mant submitted outer discussing emen convenient
+avoir strikes deliber shapes gray annels dentro macht senator uting capabilities disorder sections emissions tune
+shortly arde avirus rival tuned leaf terior choosing inois gging jason satell aret regret ondern stations torn
+characteristics applies asted ailability centers stairs aimed anguage regulation jury todas horizont cual emed olves
+onion babies difer integrated replacement üzik lowest involves strategic arrang finitely eigentlich procedures
+iversary nament bills pride inev intellectual webinar meine pued oren tenn balt barrel instruction microphone static
+igual mann continuous handling oded blade ilton journalists relate cara ourse comic nomine rants laim hunter beliefs
+encia diesem isan brew investing integration medal taxp displayed pencil issen fiscal rocks moscow eted meaningful
+kelly requirement entitled wszyst ombie wound agic elite sour ecos copies losses steam vietnam reporter connecting
+heim dave böyle superior erent genre complain hurry arte ritten monitoring responses consideration desert eling loyal
+gibi convicted needle asleep founder comun overse diseases imental riends substance minority scan hurts manufacturing
+attended pues rations cheering idency clude empower headed elling ensional proven einmal fare investigate sessions
+ridiculous sylv cest discussions requested disability poké subscribers irgend behaviour directions reader criteria
+mold implemented isen ieve serves cited cats adays apon vation astron critics anderen ande rounds rings toilet
+experiencing morrow slip sandwich vital atern spectrum password publication recognition prominent estly hire nowhere
+ported smoking indicates rural accus alling asting aval presum swing burgh touching onic polls secondary ownership
+ospel wurde drunk thro landing itches pense bedroom ector igenous ologists galaxy corruption ello hint posit greatly
+premi begun cant anton maintenance dozens publ unci alabama bend aping awful jumping sylvania gathered lleg attacking
+sustainable candy satisfied arbit pipe ictions wisconsin momentum saint archy ammen baseball contributions wollen
+perty fallen websites darkness outfit veteran engaging interviews banned insight engers quantity inth concerning cort
+expenses matthew columbia poon istance uchen entity reliable paralle christians igible opinions disaster indu compete
+thorough employed erst establishment vard annoying ennis lawyers ecosystem lind żeby justin trash enormous brands
+casual bled matth enabled transportation providers iper emerged sehen isdom registration adan farmers roster itos etts
+roads designs attempting brid practicing ãâãâãâãâ chill defence lemon flexible atlanta lifetime distingu gross
+rational cust scroll eben graphics grounds charging iate distributed sanctions yrics idas whoever drill founded innen
+wages imore yarn ocial width engineer atively wings addresses trauma iowa abeth chip passionate awkward discovery
+không yard supplies gameplay mystery recept años andy dump dipl amps convinced drops observe downtown müzik inction
+ować survival gifts settlement universal xbox nouve argo boyfriend cetera eness ethnic nive bered incent maintained
+sondern shade lugar atar surely improving unicip leri mejor welf addressed dirt kansas restaurants trap rams teas blic
+ministry acquired uest duration passage icked horror illinois clothing goddess welfare enhance insan decrease ypes
+cannabis diego sacrifice manchester constra inite antib citizen tasty ignored lighter modified cott heast achus
+initiative alous suggesting notification unity encing austin mush secution ulum ahah singer cules wedd iempo ieties
+integral transmission nintendo actory enas silence chips approaches demonstrated interf thor ington sisters races
+rubber ultane disappear vibr historic sizes tracking impacts viewed ibil elcome intervention periods jours della
+mathemat koll grac protesters delight aved salary pennsylvania lado bullet featuring unlock discount servers shorter
+ixture tener theless managing patri abel achen ierung orous firms stabil yani ulse vocal lean threw iley vidéo vegas
+sear arre arse gentlemen uzzle jahr ogan artificial impressed tooth loaded toda portfol orgeous dates phoenix firing
+belly painful demonstrate gleich otion visiting monthly amend mate hired legacy usting allen quoi auen lifestyle
+turkish arten isting minha trailer basketball kommen arabia cave assumed councillor affairs tricks pread roph skull
+functional populations erek ancest complaints safely drives scoring tire mining sais avors visitors corresponding
+damaged prés pent bacteria flags infection avez execution expertise testimony tiempo silly icket kernel universities
+overwhelming jacket applicable trav equations odge thirty commands streaming offices otros veland designer receiver
+painted raine entertainment orted vess reads rhythm lesh ainda chied ederation affects employer involvement potatoes
+alia democrat stats constitutional referring stability tackle bucks outube backed masks forgotten achusetts defeated
+empor seemingly crown jenn kurd wider gene clubs dual athers marsh settle avait idespread dois adores nego adows divor
+ierce pretend lahoma besides ranks collapse sweat echo horm soph racist recommendation comprehensive grocer aired
+rones proportion semester negotiations virtually batman grams exercises warn legitimate swear netic consistently neces
+compensation hors punishment bureau irlf harvest philipp otro glory assuming thunder bold counts waren ispiel sung
+toujours drew frankly amine onscious trials würde thon preferred unda irlfriend professionals signature engineers
+retired bitch bytes devast suspected isons azure pokémon pling isha revel bueno igrant failing accent heroes mixing
+ckets appointed swimming eliz expanded immune coalition asset stolen schedul intr zwei lgbt separated warming anderson
+grip beans producer accuracy pound entrance marvel izabeth atom patrick mony personas dramatic overt reminds déjà
+affordable membership bran iero removal alar może adequ blast recy solely greet cias guidelines experiments suspended
+premier anthony elve abandoned alum magical trabal campaigns itage albert mechanical ounding aders frames goodbye neur
+festival compe mushroom orious tant tatto delete sevent baking installation assembly gravity publisher rescue dieses
+oret ordon hebben gerade technically privilege uran alexander asser asha drinks carb electrical fruits loans fais
+hemat eaten harris isition fate vaccines pointing pelo iences workout nope sans forum possibilities pend headquarters
+zaman flix calendar persona releases seal igate lyrics instruments clouds disabled unexpected iego ithub europ unclear
+contrad backwards ventures shine bubble reactions reveals cosas cyber śnie exemple photograp resil believ encouraged
+conspiracy onda operator podemos handful classified destination embed investigators gged widespread collective ugly
+cord journalist lisa temperatures umbles inspect missile tends gesagt eremony simultane marisha ratings enroll pharm
+pist disrupt sabe statist olds walker cheaper undert ishop ntil blah reshold nutr deny gorgeous gemacht provider
+homeless surviv taiwan outra rity cous massachusetts brack ools lication fails emale backs cares waters elson ease
+protecting travis contents contribution handed sketch coloc trave apologize weigh fiction ouver dependent motivation
+rition seam drain lewis ingen profits omic olid battles navigate blessed sony aration earning signals disk portation
+lawmakers particle olph tier polar representing utah iffs slic incidents template accordance dressed innocent
+environments próxim daar conventional corporations pursue blocked attered throat problema refers buck reement stroke
+tissue underlying precious investigating pregnancy corners touchdown tricky caller instances lijk pressing fears
+radiation remarks atal crap ramp essen ancouver judges anime stere umbn participation jere rotation weekly abei pitt
+indiana lever ighty spoon hunt settled dism strip references mismo ulpt exclus meanwhile realistic authentic asta
+maker senal ouri alliance analyze cleveland interess halt ranked stadium deadly duck documentation greece saber reek
+overview etti frozen arrival flesh prose oooo supplement automatic collecting neighbors circul ivals intake sticks
+eller cluded dorm umble baltimore grave imiz desired laser genau tienen meditation repre alties drove mindset reson
+utility vielleicht formance racing amid tear chemistry revers jurisd spells civilians bias burden cheer controversy
+owered contrary portfolio estos kommer packages progressive wrest reich reserved primer samsung printed hunting
+kennedy compassion odds independence salad passengers solving floating reprene attractive espn perd facilit iffer
+identical sculpt doct merch mile chains iraqi abetes flexibility screaming abroad entrepreneurs nominee permitted
+oklahoma poke authorized abstract alarm snake brave cular ário edward gines alloc gered scientist approached esca
+racism cance sams loads weakness però anne itudes moet expon lamp composition iens magnetic summary finishing sits
+hydrogen orable deutsch holders bernie soit lane consegu akin untuk burst alım marx calculated úblic devil
+occasionally removing ilib interrupt promises tery corporation maria exploring gage transparent accum jung grup
+terrorists darker doug mane oola piration tutaj horizontal assass reon ilation orte metab vine siempre flav naar
+shocked ocated ateral stopping equality sigma ceremony fighter netflix ellt puter silent elder toxic alumin ontario
+multipl usalem aland harassment itzer shoe symp essence remarkable leton númer ethe puzzle resolve followers ammed
+prize dimensions ogram leather prisoners kings vegan cómo vacation meals precisely aram itual richt funded grain cheek
+psychological ielen leon barb prophet ardo atlantic woke translation acer accompan perception diesen boundary flows
+inflation ainer heck ormon suitable fiber requiring qualified uper eals golf corrupt lately assador celeb easiest
+cocon walks actively intro acteria deputy roast transgender jeden uras eries semi reflection roller creativity amongst
+feeding savings vezes chuckles azione denver wounded slee taboola timeline imagination mechanics obsc ipad constru
+cultures elizabeth belongs centuries arded evident geomet foam atin unemployment anniversary intim biological stocks
+diye soldier multiply unser mice engines treasure variation rocket essee certificate innovative iranian nombre coinc
+entonces sweden bury nichts cheers elipe examine hospitals rium hoped juste hammer oting quantum persu endi chronic
+fridge portland quem scandal carries phenomenon cken acker ktop retirement dazu tainment ovie recipes buzz anytime
+duties dose onsense circles solved coronavirus luke reddit bubb championship contempor alid jane screws hybrid overs
+posting selbst bucket evaluate deemed idol hecho stepped poem voter moderate batteries maryland restricted gently sixt
+collaps parameter ikke otte jahren preparation iking molecules dzie frequent erto interpretation moins coins excit
+invested fatal confusion weise ipher jourd custody horses clips morgan omach rotate richtig acknowledged üzel aneously
+genes xiao ching existed tactics mexican naught heißt resid ivot noting cameron omatic targeting gradually credits
+onions representatives acji legislative slice immun tweeted carter grows similarly forcing hardest males measurement
+lined sneak outro jerusalem mercy sant hawai idays curric boundaries emperor confusing slot stitches athletes ível
+tunnel gost czas presc catal simon eyel iverpool enact isas lobby näch infinity cognitive minimal listened consists
+pole halb amous steady coop dele friendship tylko urities ighth surrounded ruby chap olving imposed broader correl
+gehen intelligent ocus persist ckså handy expense nutri acceptable equipped sistema dutch nights counting roberts
+insect packed spawn pert rons unde rook styles vancouver après resign shire ınız gary interactions acab arena felipe
+implications industries maintaining guards praise derived flame executed snack theories boards quoted andre enne pasta
+seless belg hatte colleg productive igious smartphone invis också recruit arma sesi monsters harr dean foss moreover
+presents shark boil reply pton layout refr donations aaaa gression itched beast shelter aupt evaluation investigations
+apor igos asil portray oids rien barrier comedy ejemplo killer integrate marine disabilities predicted triangle
+eliminate zomb bere bind advocates gaza harvard cups charity oker weiß crunch ndum caps measuring fleet recre ijing
+suggestions designated delayed worlds loading dispute ctic irds mers appearances panels handsome kein badly beneath
+inhib notifications inclusive answering nowadays perceived bolt examined eager avant coaches fifty produces convince
+municip anyways inequ duke viewer hoje seja bruce analys considerable sticking forecast insist talented explaining
+orship thur shaped ballot sons instantly parad horn picks anno civilian bling burned cooperation clever investments
+leute beating imprison legally threatening trace duction epid gesch dismissed edly ibraries clay gathering bored
+umbled buddh plex slope schön colleague refuse falar synd beep ipedia dried rope workshop estud bands untu themes
+reminder coconut ihad transit restore barriers antine transferred apolis tinha ylum graduates meets squeeze eremy epic
+insisted oween romantic anos ected infer lamm dropping skept clue ometer lambda satellite acional infant dong chamber
+thankful tobacco activate emption qued cloth wichtig otra ographer cultiv curios empres jonathan cluster contacted
+discipline whis token functionality repet ficar limitations uyor meth snap sobie appointment ceiling rell veterans
+trends arer penal crystal tesla clark cookies stic ells relating divine enthusi activist wegen frage explosion verdad
+counterpart graduated devot cure closest tennessee sexy overseas melhor displays flaw awak defendant cube believable
+berlin ifall distribut parl castle classical conversion bugs subtle liest remembered jean dafür intensity otton esin
+toys charlie warren glaube highlights irre capability nato derivative demanding tali cotton confer columns onia izers
+nunca awarded iben regulatory beispiel hart scottish airpl pixel usive infinite taliesin vernment khan uell ritual
+tempt throp pokemon python sexually desktop spare itivity translate antonio sonra wort obby jealous ouses vertisements
+manufacturers icient moisture conviction sins benim inhab apore perf programme mysterious threshold rhet serial
+volunteer employers washing issors yeon furthermore reck landed medication drone producers dominant destro
+disappointed amended wore organize halloween fights nosotros corp jumped photography blessing chel bitter telephone
+fulfill pant dengan aunch belo odox depois diabetes witnesses questioned brexit digest enez tires agne endorse iatric
+peel nodes underground estas mare simult balanced subscrib hosts grants kilometers antom partir summon manera
+suspension guaranteed apper yers sean shin pouco referendum beim fled rust partly ères frau ignor homosexual overnight
+iversal warri grund indones rett scra curs incorrect amac ramatic participating minut availability gegen disappeared
+priest robust shrim span cope peaceful converted olympic weld reserve echt flowing inherent graham leverage pipeline
+strings istinct consensus tengo rewards ımız orbit popularity brake owie craw clusions integrity exclusively imiento
+torture slower beth nurse raphics ricane administrative genius aaron manufacturer isolated tanks aujourd backup
+complexity oldest promoting commander letz flee russell bundes itat missouri incom residence embrace mons resemb oute
+wand helic wealthy gods rifle societ rowing ität asury worden expanding hamilton intens abul receives eatures emia
+przez modes stimul beneficial ulin bent associate ockets wipe stones ategory managers dece mild ailing graphic
+disagree amen propaganda anonymous secrets struggled inkle outrage fortunate beijing habits buried rary olas sacrific
+idal proposals useless disg jacob gaan volunt upside borders parece simultaneously aeda urged conj enterprise gordon
+merce documentary fraction itol tablet chord hatt thompson aneous eszcze pronoun dank outstanding icop volunteers
+garbage compound camps musik chaos euros thal compatible orchest refriger alan argues unfair jeszcze offset viewing
+evolved ocity creator towns itas celebration attribute zent funcion unnecess incoln umbling kinder nether banana
+diameter sixth ressing urers cycl workforce mechanisms congressional guarante equilib agreements suite codes scholar
+sheep asket wnie abling vacuum riel wrapped assy inventory plates amacare symm właśnie gments reaches helicop lonely
+esser paren violations rachel beck temos dick strain acho forb blur defending regards ilst jeremy banking electrons
+ceptions spiel beam respective idiot itative hypothes liverpool ihre openly preview reviewed verify cole sieht sonic
+wales tenho unpre anas digit imperial explicitly undergrad ouncer slave blockchain uffy competing disconnect promising
+soccer omer curriculum perché esides entrepreneur tokyo accompanied theoret insights alog zusammen identification
+invasion asma eous grandmother ppers humor zenia reset survived holl matching deficit punto rede addressing arguing
+colored contemporary expectation itis creo unsere spokesperson emerging nosso imeters suspects autonom jennifer dealt
+osse pear decreased vont sovere rehe chick orses úsica kont barn pile compliance prosper profound passenger bisa
+sydney twelve defect diffé assion difficulties garage harsh leans tran grocery iere visits aest exhibition consistency
+kentucky cookie enny durante nomination ibles issance buffer toss phill traff supportive erer toutes jokes couples
+ieron mature politically awks bloom sido eger realmente uter quelque sentenced optional shops eleg juga hitler
+recovered sticky stressed disorders mentor invented reun carrier inevit bably polít execute esity routes guer uating
+choses sburgh singapore javascript orer lihood wang unions eternal federation completion ften parency motivated titled
+prosecutors paths oard mana ussion mình penet instein bulk passe icism ructor generous marketable pivot preval jamais
+poster attending coment odzi urable licensed dispar tradable lass titan beifall elled beloved honored wäre unting
+specify kills regarded economics coisas möchte experimental fastest lando dungeon homework inos comply encouraging
+query arth seized soap oned constructed dessert hosted começ actic hogy islands apro invisible blocking vibe evac
+advocate kicked summar freaking pinch wszystk mindful noises occupied aims additionally crossed voilà chore
+dramatically relaxed atro prevention voiceover separation bleep earnings partial algorithms stance icular justify
+prompted bastante scrut speeds giants plet describing mented miracle rimination ocaly delivering eing entities nehmen
+inquiry pressed izont raises compact toes designing owski vaccinated exhaust basics aczy compr significance printing
+acular nevada angles warriors terminal crossing bonds pueden ların creepy nutrition vironments naked wireless compute
+gulf dimin desperate nuestro presidency imens handled consume robots determination cción apters shadows capitalism
+klar wooden bombs usar güzel encer rade harmon anches ingredient grandfather excitement tains ashi descript separately
+chelsea welt orientation promotion agem branches aden rente estão francis compress climbing strengthen murray panic
+cooling rack entit sends yourselves isma preventing retro cruel unkt float filing deutschland truc builds ultra abund
+illeurs stew było earthqu observation maintenant preserve elen wright pela traged occasional steering bian patience
+worthy karen illes agriculture owns hockey sensors logical expend peux escal griff priorit lazy ardon attering costume
+thickness operated quito gunt istas malays neys pollution brasil brooklyn hash witch prohibited veut pouvoir liability
+anded neighbour paintings fires pean revolutionary orleans aconte dawn spokeswoman decides laying nazi calories
+controlling advantages approaching bail akan ematic mumbles ació demanded backing abol mothers nonsense contre
+cedented jekt powered michelle icher cents interviewed rookie depos gospel ixon clinic retion shed planes toute diver
+strand victoria biology stating lung criticized número nucle urse fran objet chor ginger robin dabei detected adjusted
+nten rado opposing passive gloves conflicts argent portal trek starter meantime xxxx acre trapped mettre executives
+liberty spat accessibility apare consecut copper surprisingly icating females liver oakland sera halten iology dots
+ettings gaps otta ucker emily retain interval deployed tender michel partially comey wrist rator documented olduğ
+chell brutal ventions sometime stration deus theft lincoln publishing orical wishes jazz notable structural
+subsequently blowing thermal phant residential avan arest scenarios adeon tattoo autre sophistic heating cens treating
+mortality agle occasions recalled zurück obamacare lite psychology peer avery pine examination nico ename omme
+iability arents midfield ipper planets orde yoga lightning marie conservatives filmed refresh izarre tomatoes emphasis
+interactive annah metro understands libraries dispos oning bsite poetry behave suspic doen susan yemen raham ooting
+tuning anxious reflects analyst piss households achelor reforms tych deadline intermedi assignment cabinet elta
+invalid rica awards delhi boots scribe probl hostile verdade outlets palace magnet adviser figuring istle bases
+courtesy diagnosis cleared refugee cosystem shelf throws bourne organis artic reflected ıyorum spreading raven
+intersection waited hhhh batch itement marker placing bicy ória celebrating investigated photographs worn github gence
+ighed erald influenced colleges ioni prosecution expressions fossil suits udge después insult berries firearms uming
+enezuel valve accepting resort woods aments assumption fitness sustained ícul podr attributes weit hind lected atile
+dign arson oples damages immt kład adams processor victor daddy mounted sooner straightforward departments chrome
+elabor amples workplace defic constitu meng hiring uates iedz icia especial munition confirmation iesz acent toast
+realm spider resume chase pentagon robinson appearing caring valor analytics omed globe troubles ahaha churches fundra
+measurements ifully odium tweets públic pring kidn nails rebels spine hemos netherlands acquisition quis leben ombies
+tradem actress adverse infected organisation harper shaking accomplished sheets fence nursing introducing adoption
+onge hydro patent cela quietly longest conhe brains ippi okemon quiz reass stiff ocker unto halfway attracted ento
+algum urches horr mississ testament vale conna audiences ammad indicating preference essional indians sana misc freely
+pairs lineup behaviors ousing priorities condu retreat cery triple indigenous ranking nich highway incons ruin binding
+struggles pittsburgh boun comics relatives fright probe portug corps ición qualify wcsstore wires migrants entries
+nung ateur consecutive vals amor gamma inequality micros mitt traits monet jahre missiles luxury deaf betray
+christopher cooler urred jessica chili districts proteins presenting ridge reagan molecule challenged barg acquire
+conqu voll knit thodox membr tale dari thereby shrimp strongest productivity isible etheless praying equilibrium
+reduces absorb ders oppose inspire lapping murdered spinning slavery uther facial traditions reluct ários montreal
+nest adequate graduation poland impacted sheriff aunt umph operators aluminum compt palestinians estava hence scal
+overl intimid practically magnitude fitting ranging coordinate distant furniture hattan chemicals dynamics
+continuously indirect gerne gallery onduct patreon consequence countless uncertainty alaska mitig ffff departure
+refund iated jimmy seeks eyebr jurisdiction lynn accidentally alike ohne athon resolved cache distinction beside
+encount quindi flew waist holidays misunder modest bout thood criminals indication inputs encountered forming bild
+ideology folk frustrated penalties ilon towel differential geforce sacred olitan sail entimes gentleman playoffs gill
+iconic comparing sagt absurd texts grandma piring citing rolls trillion obligation ahoo assez dort nelson pursuant
+initely enhan fract bery ifferent prod etics wallet treatments estoy releasing edited lifting yapt substitute
+disclosure airy haber oons ernand forty coaching reasonably nossa jake standpoint unprecedented advised disad artwork
+assad illo contacts achievement ttes dissol hamp fixes caution streams radius leak sucks oust pricing palette rowth
+saints tema observations safer suggestion maior ukrainian imir arto applauding orneys computing bears conoc educated
+marc exempt inclusion hans isia ocused inspiring uminum jerry bust rawd wiki endless tres mobil vlad olutions radeon
+bounce commod revenues casting ughters diplomatic carr modify inin modules patriots reminded enhanced helmet bottles
+proceedings professors teammates seine compromise irsty unnecessary doctrine outdoor ffen orlando iele playoff beaten
+ilde placement freeze newsletter visor objectives rawl takie acted elet decks dere deleted wiście asylum olive
+modeling inflam subur awake filters bankrupt composed czywiście johnny militants isolation mormon alice bart ryption
+smiling admin enix squee jewel vidia iameter grabbed nodd grasp excessive trava whit aults zones mall billions tray
+irrit kans defender ielle irable trusted bikes wick creators heritage indistinct resur ennen inevitable compelling
+ikan ettes trips divorce incarn consol determining rhetoric hosting diamond whites addy complic depuis etermin
+scissors inta muchas ollar addiction niin emphasize russians uela retrie änder performances laur capitol incorporate
+conclusions educate eleration amel intrig focuses alities ophob utilize pope loops catching rative glob aggreg ajud
+ittees ository surfaces viral exceptions commissioner legendary istence locally massage troll cleaned detention
+traveled sentiment igma righteous prospects prol relates trucks appet snacks href ername pris transparen leban verte
+ampa lassen projected scholarship blake historically pending conservation instinct developments responsibilities messy
+philippines initiatives altogether junior designers exploration amped sponsor mobility detection bark wayne cousin
+donors boiling chrom dakota jamin parks purchases louisiana ifiers prevented incomp intuit dominated nord bean incl
+pleasant ensuring gradient essay denomin rained athe personnes speculation ocate compliment plaint herry kate optimal
+quicker devoted urrency cried slaves canvas exclud quotes enzy íamos öglich headphones toile stunning characteristic
+emente emás trains ından möglich bubbles adesh temporarily washed flavors oser existe mamm prest thema treasury eron
+venezuel concer mega això expects protective meer orph acceptance radar stole acies ologically wissen ensed descend
+sentences analysts fier aughters radi vague clause worries directors itet alumni cler itating researcher atherine
+poorly ellos manhattan freed nerve vegetable teil libya sustainability steht adaş cease pessoa bombing metrics
+migration sciences municipal buddha revealing osph battlefield cinem lastly outline apons spirits listing veux
+subtract spotted şimdi keley pins burger arding molto había idding bacon lone itious transf atson careers encl creek
+isme recess schl parler arthur bureaucr arians elementary supposedly winds interviewer analyses alah torque alternate
+ności consumed effectiveness stain enables escaped iedy smiled beats tendency pars seit extr physician impose pension
+icut uccess borne upstairs iciary hein engu itialized otypes circular harmful qualities blown colours tragedy delle
+ampire pockets grill reign switching unve exemplo chopped mutual replacing vaccination ivos será toll messed medicaid
+paar comer pupp couch hispan exped demonstration marshall ergus frustrating laboratory beautifully algu parker fortune
+cleaner saus geld olur questa rats christianity oler declare veel ulative collaborative estone farming larry auge meta
+artz bake roger lectures header prendre knocked oxford simulation survivors grey assists ortunate satan folio pered
+souls usters imagined czyli judicial psilon verted etta secured believing outing quelques lifted umbnails unbelievable
+operational gracias stewart entend nationwide obligations waar mandatory sponsored quier suspicious igkeit mortgage
+prosecutor editorial processed ungle chunk ités grandes startup breach collections europa bizarre individually beet
+oshi analog ição soever hawaii modo subscribed closet uffer enna responding printer stephan fern absent więc
+identifying danny promoted sous sphere aughed wheat unders evolve declar lightly inbox grind geben metaph jumps mods
+incial revenge electro fals riders brick occupation evet ommes hatred realizing humble sophisticated defended peers
+embedded claro thoroughly medicare blamed autres oided olitical redes acağım donation eagles perspectives
+substantially shar ligt eros keen conclude difí mississippi thats studios zenie beiten mycket inflamm llers rangers
+immers playlist ivan traum pops rimin weaken ayım commons laughed translated ceğim izable drei quiero hele obesity
+zlich apples laure holder elderly stepping complained nuestra eday explosive arsenal crops ciendo eful igue bana
+annually asures packaging perquè matic steep neue embarrassed surge craig kirk llam mediate almighty competitors teraz
+iamente stanford azed switched combo prayers internship bait fica accompany tyler atoms plugin convey fame teaches
+oots rebuild indonesia ushi keeper marginal arrangement arettes mcdonald affecting skal permits reconst basement
+destroying transformed electoral diagnosed transparency bracket statistical activated favorites hampshire revol isive
+cleans lawrence ständ peoples musicians opes atie evans witnessed obsessed launching söyle assured binary liking
+gratitude admission arness itated avoided simulator sincere celebrated symbols manually labels itzerland nash aton
+indicator nasıl cludes flights knot connects ulas uncons amiento immense ective embod randomly patrol uard pulls
+viable strengths triggered goed verning comparable umen clarity gaining asses balloon shiny sized smallest polling
+firearm seus variations guides specialist pledge steak quele violated ruined rushed kend angan sels pale palm collins
+chester canadians ançais nons tarian cryst deserves sensit traded tighten warrior infring aliment franklin swedish
+proph seventh benn rehears veces syndrome wondered senses muchos watches journalism juan rebel ionen daughters rencies
+mentally becca whatsoever queens dwell playstation containers artistic operates astered inas predec seoul anarch
+complement interven ctive namon calculation reserves ustedes cops foster ottawa egyptian elastic anked artif deer
+hypothesis jako emma purchasing portrait aument strictly airplane questioning taxpayers adjustment uploaded curse aran
+tics padd aler devastating ango compiled finns perry poop duplic dizer leaked acceleration vitamin appreciated bearing
+highlighted żeli izards microw cinema unks llor wounds discretion succeeded scare jelly screening icts ministers soda
+winners raus inclus multiplied disciples offence dressing inance mosc ninja cass rendre personne cuba chronicle luego
+lion otos stanley subscription erguson protagon vara enters haha teaspoon crypto laund purely potter gluc attributed
+dupl groß ictionary difícil frog lobb lockdown statute ellar ihnen uetooth highness acious peng thou influential
+ainted embarrassing forums cage citizenship konuş otation iker utical accusations verses bitious abbit ersten
+sensitivity summit pedest slash agricultural mamy backgrounds inaug pendant contam firmly inverse digging invention
+navigation wasser debug onsin mccain poons atched mock bros refres legends ammunition parag shooter supplied generic
+iban welcoming cellence primera pond frustration statue hatch terry instrumental neighborhoods median planted draws
+joking altered hated slept skilled esen achi diagon mesh scales declaration flies uinely celona stark propose heeft
+feminist kyle accounting touches inspir rehab brun campbell brandon weights contributing nurses governance ierra beard
+salvation shipped completing pdate hasht erving partie nent cheat accurately ilen acute orie fácil hann etric
+civilization unciation considers orang erie espa interpre rito baker mentation olver besch todd hills variant
+medications crispy agrees bees glow fisher auction threads glas ıyorsun minimize lacking encontrar vanilla tatt
+pumpkin singh stellen storyt rhyth estaba phantom uche headlines disgusting alin cables visto communicating socks
+proces murphy denial colocar newest toug gramm shifting ronald schw morris moses disse kickstarter allem arrives diyor
+heter lvania schnell rental attorneys clarify ément matched multiplic journ fragr oline buyers cambridge ethics roups
+justified organizing respected tutorials nodded nutrients serge coefficient warner tribe entert newer outheast provin
+prediction olsun attitudes vier tranqu advers anticipated barry igence könnte oner connecticut lesser evenly estou
+submission mnie ourge respondents fuer attraction receipt terrain throne societies interference diferentes scrutiny
+clamp conducting exchanges fabulous assumptions mitchell inhabit groupon pennsy meio benjamin pulse friction lions
+idity arkansas iyorum prelim sounded minded felony fork conspir coding miser visa olarak zhang earliest disadvant
+obstacles exploit lara lagi necessity ieurs hurting iege neglect generating masses youngest audit pless anonym donate
+presumably cruise asketball philip comed deve rane charts extends sama automation olan boats concentrations cafe
+insulin secular mama whilst advertisements deliberately phenomenal stakeholders unos abraham dale juris mandate zial
+warnings ripp upgrad można commentary intu cycles reasoning breakdown zombie shore gunta faithful thrust technological
+deciding ugal trafficking vrai stell quanto prising defining endors gaat swift metabol transmit resa genuinely intage
+uably finde repeal unfortunate modi monkey brac aceutical syrup chez jihad desse cuenta ussy consolid crab flynn agged
+première dining chasing notably chuck fundamentally acquis hend cylinder deposit affair ieval epsilon invitation
+farmer virtue satisfaction aund destiny switzerland hebrew servant gast shook counties leased charlotte nitrogen
+transcript redd villain blanket alternatives ardless eleph prejud vable nasty shocking gauge reds readily adata projet
+collapsed madrid ponto guessing millimeter huff berkeley jets segundo imas smash valent aligned mason candle backpack
+emerge newspapers ambitious ações encry richards aternal mushrooms participated pursuit unfold scripts arrangements
+loses networking amation arette emotionally approve exhausted cido ascular melody anders oshop athlete taxpayer
+desires quebec needing swiss lover dense notified interacting counted rapport besser damaging ambassador accountable
+prox arrests ilateral vinegar prescribed independently fierce émon deze baseline grades sollte staring arnt horizon
+ixels namely travail conve gmail entials libert lenses melbourne arriving mensen practition ropolitan beds funeral
+ancestors ãâãâãâãâãâãâãâãâ disturb itably turb corona deployment uity rendering unlocked vladimir concentrate kurdish
+nold detained disturbing trabajo terrifying emin çalış attendance sino eats geme memorial compart implementing othy
+germans shan tennis carpet auer shifted yeong curry hammad fifteen bolts prototype unre lange swap commence communist
+quarantine suprem thicker allez vessels spectacular nancy bunu crude crust outhe advances culation neural overd voit
+aban buffalo kindness madison angels sidew catast chlor krist billy ucle selecting activation unconscious denly ciud
+illery arranged mint rumors urring keith ächlich avoiding puppy guilt inviting olympics levant columbus decis
+accessories harvey bist punt aplic ubuntu bapt superman intentions tamam likelihood oscill letzten jungle watson urge
+occurring skate beng hobby amigos twin conjun partnerships politician kens novo pouvez preoc arbitrary pection pilots
+traject distribute rivals rying ioned shining crashed nesse tract teles temp fever heavier outros arring semin
+condemned desen excluded establishing vois heric chairs kole unst snowden cheating protections struction advise incinn
+macro primeiro iosity mentioning functioning petite pensar ethical icio governing ferguson ladder restored przed seiz
+byss argentina oldown permanently collaborate ounters leurs atoes dashboard satisfying oftentimes mapping severely
+ünkü interrog aura arise precision strap rivers cuer lair iological gamers estado sectors longtime popping chim
+prescription kunnen maine sunlight deity esehen yelling reincarn mano ependence historia institutional forgiveness
+conced hyun capitalist andra atta blacks metic animated ribly respir rypted hops rendered streak série discour plut
+cush ringing frost geometry suspicion advertis orus nvidia incinnati côté vulnerability ostic rever raining salty
+typing semble tilt rament arat barcelona cocaine ocalypse ogenic mutation tuck blows cryptoc ingo dread ylon propri
+shaft bruno sheer automated ceive crus investor prevents athletic anchor madam constraints anken companion packs
+knights fart instructor posture appeals ivia polish colorful haul elbow parle passer ortal ulsion fertil colomb
+alignment astronaut ationally nort salmon inspection structured clicks miej tales rainbow nicole lishing withdrawal
+bloody preliminary recognizing ichi mitch wreck doubled julia anking dessa inté aphor apenas norway agonist feared
+arguably distancing ncaa cartoon anting attacker davon yummy eliminated ritt certified destruct lucas pillow ctuary
+brady seguir blues ativo aukee simpler delegates pathway nuevo ufficient celebrity eines ouble arbeit pione sine spite
+assessed ichen neil confidential repeating drawings manning glitter sealed surt sicher adjustments teenager ulent
+midst spoil meye tags stephanie gere puerto gros lanes queue endy üyor conclus cano bris darauf wikipedia exceptional
+ynth manages exports hilar elevated mathematics pixels från venant fend monetary recur malaysia enlight utenant
+praised sara volumes adorable nonprofit empathy zech theatre tomb depressed advocacy ambling finn handles nightmare
+thereof rogers bile empez jefferson cribed progression ysical quero shifts ativa drones puzz thrilled miner camb
+preferences debates oung helicopter absolut honour considerably dimensional eded tense phases volta hallow condemn
+curiosity pont ocratic turner kiedy earthquake implies karl elevator oliver delighted worrying archive ailand villages
+masc julie waukee dietary seule embar acion financing heated lasted realise ienia tragic wield trong joins inery iren
+stranger searches otto graduating posed pursuing renov testified enrich insec cakes illusion airl senators anten
+precisa taliban analyzed foremost rubio avais mans opard ífic broth ignoring iang vectors esar refusing nein jeans
+irmed dispro labeled triumph aboard cabe lett mathematical rude brus ganze icion teens burnt ilight charm raints
+abused hadi achment appreciation réal lauren supporter chaque gdzie tampa admits benchmark continent failures urate
+êtes fulness ielt emand tidak iliation osten accommodate assa alberta osaur intensive revised globally minorities
+diferen connell presentations disable esses breed ichte rosen conform umblr diox aggression taxi centered facilitate
+illegally academ avons learnt beij ollo grief noble kidney syntax nome origins midnight announcer puedes verdict dwar
+problematic pete rint unted wildlife urgent microwave convenience convinc warfare tribes constitute abort scent
+martial overwhelmed incoming crimin etition tolerance molecular foul zwar melted orden excel arta limiting romance
+eremos lore adventures colonial traditionally varied quan arbitr selfish blew expose uition imated vate hacking depri
+incentive oversight belgium licensing nächsten ourt fairy anners corbyn stressful junk overlook undergraduate cancell
+inappropriate downloaded rada pedal exagger behavioral reincarnated demonstrates bloomberg lles connector oscar cend
+peque gott fang kicking glucose relie humanitarian niveau cows renewable distinguish poner arkadaş saves editors
+metaphor migr peters advisor arctic workshops lasting nier burada tensions formerly ideological dealers markers
+defines foto getic proceeds proxy azines pads affen bash arem ealous ometry abulary llen chapters doit millenn avior
+olester snaps besoin restart hamas peanut disclose barbara immigrant arda treaty anium legion crowds ohyd uent hunger
+mois intercept mercial rushing douglas timer avin categor icker mentions pelled thai mascul bekommen internation unle
+stove generator masters associations practiced aquest oping uscript provincial walter wrestling haupt unlimited essas
+velope ebola nered outright umper aines formally blessings hazard obey encryption flux loyalty zeug ituation welcomed
+dialog jamie monop sewing bleeding misleading illary shang incon satisfy donated cium exhibit agua muhammad synchron
+unft triang injust varying ldigt quet savoir usions scrap enabling socialist compression cargo trouve farms finite
+confess squares darf quran intermediate adjacent hesive accountability manga rebecca différent antibiot anka
+legislature optimistic jadi ailleurs tourists nevertheless senin drafted harmony someday substances broadway lares
+erness manufactured minutos mong compte determines superhero kers attachment utterly thailand gates spice leap verl
+fixing predomin ascript elaborate tommy olha anyahu roku baked ulates idges ickets marketplace która spencer arlo
+oubted prey switches installing duas reed heres reated lungs kerry iggles camping amas infections secondly apost
+autism sogar ashamed curves ensemble hurricane cision photographer eighth wasted damp internally mistaken heels sells
+blir prima rabbit autor broadly gement prostu bara trademark assembled días alyst vermont livest jing égal newton
+ullivan brauchen referen bullets maintains prises horas chts acres coordinator counterparts ziej scoop indict surg
+viene smoothly accordingly treats ifles pronounce flush cambi eyeb musician ranges ashley holland bobby gloss plasma
+reviewing atsächlich healthier corrid ubers patches revelation jong sweep dioxide glance elijk inex osures lynch katie
+reid correlation peek iances owych avascript repository retty spices jeder arium tactical isite puff optimization
+quinn raped efficiently visually rodrig achieving illum rotating lining delays raiders stretching whistle novels stall
+publications outreach commerce aston iken impe roth carlos ührt parade maneu cincinnati membrane exhale mitting reli
+discont refrigerator venez alias securities ottle atura jedi ruler unlaw vised weer guided weiss memo woah arrows
+await dignity ischer imen subjected lineback retailers dangers ierno voluntary eway große interpreted iggle otine
+biraz drift harness threaten deixar bradley ancies zione perfection izzard optimize sage beni bernard imensional
+luckily theoretical cement dedi demons customize ocide flames tian socket seah parf ordering catalog persistent seite
+cone gewoon iots stealing udeau subsidies trois routinely itic disgust brighter lander refreshing structed phosph
+stehen cared dell hoch acontece elles surveys elephant slices cycling prank okrat unct hilarious essere orate
+characterized feld affirm innings işte aliens tourist etooth laundry specialized ograf predictions aftermath tutti
+arin therapist heimer lace pronounced strips attery fahr geons rando shorts trunk undermin sentido sequel reception
+merci sequences pregunt delivers travels vocabulary eten consuming glim greenhouse tokens frente maximize teenage
+zwischen celt sued visibility ividually mijn vielen väldigt crushed ufen issippi remot offseason pets riot surtout
+segments defenders iotic utiliz happily penis ultan lawn eyebrows garc overhead cznie oxid ambers recount osterone
+talents doses pourquoi contempl ocaust costly nels arabic trophy ğlum prophe opol pledged playback attackers joints
+brakes transfers niche hindu significa debr drown overlap iasm appealing disclosed agging pleaded wnież rukt clapping
+rider ippers resilience subscribing erect jewelry gebra correction vikings envelope urious cattle oubtedly bras repent
+tones announcing osion denen rogue iblings renewed aspir organisations compounds vibration envelop singular ggle mbre
+audition brussels guild vamp averaged fuckin riages überhaupt lengthy robi anza dealer recession desperately greetings
+backyard hätte firstly intentionally demol ueller debris entender ranean pering commented onut hose rewarding ivic
+taki blades anga kath amon jogo sensation denmark polymer hover outlined insula affection zilla bree ebook yong
+searched disso qing música aesthetic relies rawdę imprisonment swallow closure lied becue relaxing recruiting tecn
+quien habitat lacks besond griffin infamous sson ologie vuel credibility wend economies slipp headline cowboys indef
+skirt ientes incentives resigned workload sunset downstairs profiles schemes olphins ayed gitu interes yahoo umbre
+enos wished marco panelists coating udden cherry bishop incorporated regation vind fonction intact adapted travelling
+verm freezer grupo osity otherap broncos iffany intimate freezing insects compost semana popul plusieurs unning verg
+alguns tiktok opic earchers legraph astically kalau upgrades extending inability organs syll ável outlet uling äter
+expressing gele licenses licht diving milwaukee unbox illas founding otras undermine czech frequencies mack sexuality
+nixon romans aiming icer aghd alguma carriers pasa cuerpo sodium stub heiro inis etera suited sync syst venezuela
+ioxide perceive eches bluetooth evolutionary negotiate pearl confronted monument smarter abyss urry kees packet elsius
+alab belonging enjoyable istani phrases portions gren direkt magazines enen regulate omon queer linda scram emment
+loot fitz screwed ayud rico trait labs aucus jusqu adaptation airlines archae farther literary influences ishna plea
+evaluated obtaining vapor demographic kang vigil aley utet spouse wordt seahawks beads ientos umatic rises runner
+potent datas oire hashtag olesterol imme resses ignment shouting icides resistant seung sparked bryant showcase nexus
+defendants eurs prolong calculations sticker mieux cancelled entertaining grin territories istically hooked literal
+sunny neglig ammo drums happier keyword pathy amanda carson albums qualquer pistol strawberry hatten spos waking beers
+pouring lebih firefox funktion wasting manipulate spacecraft simplify iberal kurz prevalence economists ordable
+financially ifiable forehead uage naudible willingness scattered inmates healed melee pleted shallow melting barcel
+itutes hran également ayan lebanon amazed olesc haciendo punished exams icates buses inevitably reinfor leagues
+initiated yell sausage meiner recalls hopeful również atible conscience icky etically fict göra atinum pyram wizard
+hats spends stadt neurons ignt inander rall motorcycle recurs derni iblical atted versch dost zion wiel siblings
+dennis fatigue gusta rankings bonne jenny surrender multiplayer heroin planting genesis brig tile applicant éral
+clutch adelph encounters christie perse iges regener electronics nearest richmond antle arenth vídeos narc protocols
+amment raint unny hispanic keinen ournaments mattress luding injection inherit reactor ravis passar nathan shades
+violate descriptions achievements slime alguna lors linkedin ophy newsletters confeder transplant abbott ragen
+immunity isine implicit lasts história ravity collar ometric kidna surviving optical urai exterior metric ieur gesetz
+denominator merit größ koch luther ignorance reste permet locks shoots kamu bili detain proves allery tienes umbers
+remembering bicycle problemas consultant memorable apology façon tiger amic atique igion brazilian fries finden
+forests cerpt complaining fazendo pher clipse tabs ierto acids aufen ographical skulle bald suiv compiler atility
+donor irgendwie tribal clap lash applicants salaries uniqu misconduct revis cuid marcus rides favorable adin três riet
+applauds tenure spont tatsächlich laub absorbed acağız denying distress braska achten seria herren privately unrest
+aternity packing premises venir gregation logs licence photoshop lings remotely samuel convincing netanyahu discrimin
+oriented plac gonz shirts hackers claimer trabalho customs quart hesitate manuscript souvent angela arenthood
+offenders weed kannst plutôt summarize puted metall enthusiasm oklah evangel poet wears implied donner ocur ablish
+icons fathers phabet carib regulated cohen noah terrific ventory turbo wallace murders theorem kell commonwealth vemos
+administered wenig booth entrar gears calcium fines gorge ribbon ausible interventions otyp recap disappointing dock
+fting consultation doubts podem prints clues vendors liberals contractor iggers ctoral ramen regulators erste quasi
+rebell locals seated chol physicians outbreak cres unserer underwater assure ovic naprawdę diferente excus committing
+rolog induced outdoors epidemic ignty atomic unters gabriel pere preserved workflow prisoner bankruptcy enschaft
+yogurt aprend ushes cualquier exploitation carrots signatures ının afood remlin floors keywords examining drank lated
+paras último hablar impair tablets stickers pushes caut mounting muita ardeş unaware zach minecraft palestine göre
+igung teachings ciation decay omena successor chten clone keiten possessed locate spike coordinates tard boiled
+harrison notebook bypass mast protects seniors shouted ificant slap etitive algunos concentrated lington onies dias
+evolving yrim armen clearing plein alph eleven owej connectivity intest slots leaks papa bosses pity faint wurden
+austria mage abad trainer problème kilo bridges elegant bows iceland palab pinterest landlord bulb definitions
+sufficiently pence ahlen surpass damen iane priests attan definitive risky secretly sleeve sigu locker disgu primeira
+shah satur combust kicks teenagers templates sliding próximo aría affiliate sampling danielle edwards retained pastor
+limitation chew inces refusal années butler accidents imported religions divisions hots zieć loader nämlich atisf
+mankind resting redict schul receptor conseguir malicious thanksgiving lais thrive contour pirate falando charter
+hallo insists configure mete además coordination unts erred slop diesel endorsed ienne crank hett asive homeland physi
+chsel combinations excellence flooding risen alto continually dairy unanim ppen chile oben succ ptic committees denk
+trades bennett primero contrace joão enqu coastal owania iani fakt thumbna ceux stalin idget lene morph outta unbel
+dubbed megan relied realised lobbying yorsun incomplete accelerate restriction incap itus juego peppers apollo cinco
+covery manipulation ivol spear breasts usement volcan ilia formats hacia parliamentary stimulus brightness aient
+servants trudeau grim inet rina prospective scoot initialized invers fulfilled accessed llie adoles aiden neuen ursed
+inates sixty arna socially odynam ribs tribute glenn explode gore hael delicate sierra tofu valued pointer tamp
+français herbs konk refuses bonuses próp apprent ahan collector culus philosophical tapping apis sandy liable gases
+overturn lessness tribune factories tubes catches ometown desar prone ären login inacc diana exert falan oulder
+dreaming gute publishers storytelling mostrar modification niger crashes icting urging falcon inhabitants rika banner
+cigarettes trat exponential holmes trajectory phillips atti compile wides joel onal cedes weaker economist lebens
+moistur arcer gesehen orthodox classification placebo diagonal aspberry permett discharge destructive gehört popped
+collision manus tigers eanor preach ocumented downs mighty cater itti variants browns remainder swept thoughtful shred
+redist unint vibrant ambul vicious reversed fala shootings goin touchdowns calib grünen oter einz ingle overly scaling
+matte sporting esti astics brooks ounty warmer performs rode tightly beits killings faction nova profitable auts
+uguese undoubtedly coco puedo underway inflammation briefing sers tablespoons anat arrib azor dancer portable gand
+magnific fade thereum justification wahr contractors yeast mineral mingham chronicles iros crowded ocado proving wives
+nickname consisting inition antwort json kimchi distracted verbal información ucked analogy uffle compatibility asis
+passiert ructive sadd instructed epher mueller lethal utlich hormone orche uite skelet anticipate undergo uncover
+cigarette maya islamist meme panthers distinguished lawsuits lowered aerial abilir haun varies jemand quantities
+linking crois recipient obil oops heather solidarity simples chords pakistani darüber ilians provinces enacted manh
+kilogram karş ocracy endorsement ghosts overtime alen licted accounted ilan hannah packers düşün pires lesbian messiah
+amendments iona finland probable spotlight configured troubled gaze ourd calgary lingu reliability ujemy insurg
+intuitive cracks swer geen handgun lend certification pees conjunction bryan feas viruses stalk ishment dominate sanct
+conten oath erupt mentors itbart paulo buyer dissent messaging dedication boeing noticing inadequ ovation snakes iants
+dela illä bangl érer achers responsive systematic tourism cans stüt donne dragonbound dios dragged thee barrels herm
+patron comparisons programa anthrop borough fist pictured wendy guessed freak offline particul rejection mination
+ranged państ itta noodle thirds safegu itud grandparents barbecue qaeda pipes imports eins wholes iked dang eeee
+upgraded appar jesse utory seni displacement conditioning thinner urtle relying cushion slaughter caster feather dles
+ieves deterior disciplines mesma flaws umbrella passport combining conting rectangle observers proxim intentional
+brotherhood decid skeptical asonable iska esterol ussian carm admire ollah athen genome relativ inci unacceptable
+aunque morality fuels caribbean mentality byte variance segunda crafted volcano alie historian tiles towers canon helm
+credentials algebra tackles contempt oten ablo afore wrapping sesame orno ankle specialty irrelevant oxic phenomena
+omal arming coolest ookie uffs pots verizon coupled sadly velt fundraising owanie cardinals landes conferences
+sponsors bulls credential lime inee embraced declining spill premise spam tomar pitcher whats lightweight ellschaft
+utic uesto airline mister ernandez etcetera riger cryptocur empir inhale addict comprar iedzieć beginner rejo zaten
+szcz sacrament varieties està izoph shakes kits ulously administer lava reload pretending observing discourse tror
+organisms tournaments airo falta costa hometown cheg violating comma interfere recreational avored geldi speeches
+medio jakie remembers credited spit amera cuban inse preceding acial coincidence smartphones butterfly wavel ouncing
+efined consulting selfie ientras arrog heastern suscept feng ütün freshman stitial utor tschaft ifter rière upwards
+uler wholly suppress unhappy concealed accepts indicators oils segur mcconnell ynasty distances pussy ferred merge
+utable attain buat deposits rophic notorious señor shaw flavour ilitation abdom allic configur rigid ovich groom
+perties opera surplus mech ambig cosm clown charger domains äsident silicon outras twitch awhile warranty coil dublin
+ommt obic mour sourced vain artık fitted warehouse beste unlawful authentication cardboard erna garant gesture albeit
+spelling atican submar aque certo integer verschied trze manière chad spre legitim merkel anterior disposal stair peat
+sympath questionable arthy kleine reposit entra herald thesis bride onsieur tracked acom autonomous ersch tenant qatar
+durable cliff wells grammar miners esch iotics miserable misses gian volts ukan verk chickens outfits hierarchy
+transmitted netes montana raged rique ihren diction önce isiaj julian shutdown estados inconsistent assemble skeleton
+nebraska istes springs fasting izophren opia whip databases uffed prosec inea guru oppression squeez incidence spurs
+alky breakthrough tablespoon opio prac darling taller iaries esos uerdo extensions millones lerin offerings pegar
+defenses onne enrollment vendor contradict liegt colin peripher stare prosperity administrator kayak pardon
+pornography relat tuition verste foil inence peare hike hormones reproductive drought ubernetes otive ienen partition
+sadness participant bede telesc foundations sore sweeping matchup ournals credible veis ensing escuch identities
+bending colm reluctant tart router assisted balancing pharmaceutical fills icable adian posso fury isaac tras praw
+steadily kull tumor fucked lage revision shells rikes mines baba eled prayed seas eagle könnt lipstick assignments
+metals parenthood minster specially ensitive vista twins carn dévelop rifles polynom avam guiactive també unveiled
+efect predecessor läng casi offshore ossen eton stared jaar staw imped cima rients toch sendo laus curl erver
+casualties début alexa sullivan apat hotels considerations resse claire wszystko synthetic assaulted offenses diamonds
+drake evan blair wiąz albo braucht opted resignation schem chorus reinforce assumes muff outed shen hola inferior
+videmment bundle vial laimed illustrated vegg illustration tactic owad enfants relent scarce affiliated sprint
+surprises ylan celsius garcia herb wicked schle iries disputes reyn bullshit hipp colombia opath yect empresa
+settlements mosque nour burns finals logan sovereignty costumes seller nawet amateur lovers lucy armour roose uito
+eliminating drying sunni aleppo melon halo descent louder agner strangers haus shotgun robbery yuan obscure pler
+embassy spraw militant elders incarcer generates meinen junt launches acoust administrators wohn bananas projection
+legt duncan cũng dunno bore osto portuguese ountain theirs drauf ipes buddhist erta carrot disappointment soak upward
+flick cough dominance fluffy oracle ripped lords zukunft vincent encourages caramel holocaust azar critically obra
+transported owitz freder ffentlich thumbnails venge simplest qualifying quello ambition abbiamo educators explanations
+changer declaring anonymity atau juven étais shakespeare doom triggers realiz celui phis incomes okers screams kehr
+pecul increment tops baghd midfielder nicer overhaul hollow melissa titans manuel disproportion nesty enes tropical
+demonstrations adapter crimson enrolled ancia brett aide broadband marking turtle decomp animations chiefs insi
+retention urchase endor vient goldman violin iably ranch sólo derek ilitary scripture classrooms exploded avil
+mccarthy beforehand greens eking prech ensen mercedes cholesterol gasps terribly sposób desirable atrás theor
+wavelength grains promotional tours profes rawling shortage surgeon ideally recruited arner infants testosterone
+deduct distinctive firmware nicholas explored sulf factions toyota ceans ança proceeding legen apert adjac cabbage
+ipple wheelchair disreg inyl stant akening abnormal crisp bloss concess loudly minerals precip recordings proceeded
+colony cinnamon stripped gemeins sculpture finest abases goth billionaire sanction logged pathways digo eyed unal
+cricket armies bothered ambient uncovered inky hates rebounds jeżeli congreg nationally elas inserted privileges imity
+portugal enti avia slipped veto slim adora uddenly bracelet denies maur sushi trails över sorrow athetic adox serie
+anyak ontin irements inez andise altar tutto amina vintage terrified pressures assassination twisted birmingham shrink
+sovereign dalam depicted owane dispens dobr orthy rena países sighs großen nerves tibet preocup preseason peterson
+heure backers unidos palmer contributor hearings rund catherine urine ieli ourgeois fusion zimmer foram logging retr
+préc vity obstacle walt crews seiner icorn itism eigenlijk sharply umed aremos redirect rators softer teasp ierte
+blending believers wochen cios otherapy malware breeding sponge tren ningen ochem serait linebacker przykład
+kubernetes sait travers ensor oton zosta symbolic diets izen arbeiten concludes certainty literacy circulation adap
+copied mereka metres olacak deliberate mund lance thief bies imation improper ickr devote kush sitten alking ingt
+verified bachelor coloring zombies crist celebrities modifications differentiate seafood algumas iterranean naval
+glaub victories nonetheless creamy insufficient hinter mism illustrate negotiating guarantees ündnis decreasing
+utenberg weniger gambling fatto nerd bitte presidents tane forte poured wordpress intéress tory osaurs angered nessa
+organizers museums adul corresponds ensures sings massacre corpo messing brushes vatican bisc arbeits sele oupe clan
+compromised llama enson visualize listeners alten interrupted così dragons opus kremlin phan uded dove storms
+unwilling ność subjective centimeters issuing także noun dispon striker clusters fleeing queda gins stretched
+revelations arted nouveau eston jared blogs recom clash homemade amba runtime pronunciation unwanted alphabet scam
+owany iras onest arak ferr convictions viamente youtuber parenth backlash wade receivers maori ogene explorer
+recycling ensa nazis saat clicked rians portrayed whoo oversee rounded dope stealth capturing charming esas leaning
+proposition abundance allocated ília acja jackie bracht smugg azer vantage fluct suas uncommon seasoning onomy pursued
+assertion bure mosul imagin carro iolet shareholders ática kern bizim ilogy beiden confrontation ctrl jiang orum dull
+comeback prisons elsa avorite ciones atsu ması foolish ieth mango choreography territor acaba einstein premiere
+currencies accompanying nashville fatty brend hehe doin appropriately aughs giveaway vance emet finale headache naming
+corrected erase promptly sultan pekt alion grounded şekilde ioso reflecting ruth litigation trouver glitch erers
+adalah lent reiter motors traction adjusting ociated wonders cosine ucking bastard roosevelt yields constitutes
+interim judging sperm weekends oluyor spatial inserting vivid brewing iskt runners goat plun dian dysfunction ictional
+allt exclusion disgr finishes reconc nominated vitam archer myös writings dinosaur affe thigh sujet favored uelle
+stoff eses aquele glimpse aceut liers bandwidth spreadshe neapolis icamente outlook infra notify indianapolis learners
+abrupt aiah nsic renal encrypted mustard forfe habt analyzing reath rabb solic causa adolesc facile monitors schein
+fetch sacramento strat timely sería naments positioned posters phies iovascular investigative magnificent enza econ
+incar rodriguez feminism resilient concur bereits nigeria nurt feast encuent laden publicity feeds ixty commitments
+kollegen aggregate isser displaying tenía respects restoration dels census pickup companions zien styl unstable iltr
+romagn severity indul kolej norms horrific dana dinheiro discusses joey transitions winn hait grabbing crystals oped
+rooted bronze candles commodity etto redited divert libertarian chir forbidden persec hiking announcements systemic
+carbohyd pissed chancellor eddie banning sover complications reflex gardens bangladesh amię continuity schwer alam
+judy rities avier água acaks neighbourhood bach strive peculiar proyect tera imagery worm replay tara commem icaid
+uced inclined fragile mediterranean presidente pills áfic mechanic backward oczywiście cind thri også landsca catalyst
+oulos inkles coff ordo ustain abuses quiere abusive nella passa thereafter prohibition superfic istor inherited bats
+flawed selber counseling believer imaging digits hungary tapi curt prochen exemption hallway endix iquer mull folg
+improves gamer wellness margaret intends depict meses parked marines pint chnology disagre judged apartments roomm
+hester outputs offender salud otzdem była authorization delaware folded prophecy exclude lazım sudan belonged futuro
+locking subway embargo ivamente olics lakers måste disclaimer sentir disl confirms ganzen recruitment homicide
+mosquito jeffrey objection duplicate grape clarke norman ethan verification ihrer plag esville recognise bumper ninth
+randy venus tles validity appetite neighboring chodzi eworks arez conta eventual intuition altitude chunks joshua
+probation ığım rylic partisan poems minent foreigners incluso gavin testify glorious powell rieben indoor sigh yale
+onboard ternity christine drawer bannon anity podcasts erapeut prit stainless assing familia updating yson konnte
+büyük competent utilizar aquesta mixer udent accommodation hughes validation artisan kardeş gloria twilight pall
+rectang medieval allahi precedent asti shear lishes knocking ardan monton lith ooky arom stuffed passé securing
+confined próxima nuestros swords metabolic ologia conceptual decreases gressive queries incumb exempl saga priced
+clearance ggak bead drilling notices bourgeois ılar chess whichever guardians organism grandpa plausible ongh odin
+cheeks conception baghdad conquer stubborn puzzles internationally wikileaks chooses hype possibil mohammed envie
+atching resurrection sper iciency nouvelle closes ordinance emetery scrub accusing noticeable centres inne mills imgur
+meinem hardship ergic traps researching penny bırak wool flatten oyle pied socialism underm fret frauen occurrence
+itching latego fictional später similarities retrieve psychiat homosexuality cellular simplement idian intriguing
+relay andrea itsu businessman nahmen footprint annya decorate campuses throttle avengers oportun mirrors toggle
+nationalist impressions ophobia atories aggressively medicines pregunta forge osely acters télé hedge blunt asers
+heits recht rescued comprised insky woodr avanaugh prolifer singers triv termination additions innovations trio
+projections positively disadvantage holo squat starters arius woodruff welche odpow premature psychiatric indie chúng
+financi disruption gluten misdem ciudad obed warum eher peuvent breitbart assessments collectively istical informal
+schwe deutlich moss discontin shelves unrelated congratulate statistically orns rodgers valentine cheng climbed
+consisted hypoth interessante hacked rices começar hermione pigs tended weaknesses dragging legislators millimeters
+estás amiliar dejar indictment silk critique aghetti änner strang vowed ousands abortions parti uart ighing stunned
+advancing angular lacked natuur schizophren rays seper canceled hudson nivel boxing meteor seinen malcolm plicity
+carboh europeans sway tide intervals seul nings stevens ıyoruz aime vite través hoot itored liner textures dental
+liquor ließ lily predictable zrobi whisk kanske leen chet robe emphasized jaki primitive strokes peas teammate kane
+dens summoned protagonist rama honda wollte woche kinderg erdogan funnel aris noisy responds daran eligibility enzyme
+idaho mute aggrav kompl ruins urations bans fosse fora wohl breeze sanit utilities drin yankees abytes deeds displaced
+dependencies ième iggling stimulation ravens associates therape cled sleeves iyorsun repairs ciplinary rentice
+necklace receptors blender remed marriages ballots jupiter provoc inherently acio ignorant antenna deceased brien
+ritis musk verf ereum hearted regression mówi frying leonard fascinated imply saturn mommy autumn ương gomery loser
+centro deserved érieur supervisor nobel reboot underest metadata obia verw repay artifacts suburban icals atop
+allocation inars addicted dispers aides rupees ceremon astrous pirates playground feminine dialect chatting babe
+efficacy notation tête junto maneuver excuses blink rill amigo inters lust amino seth levi ujah ichten threatens
+dependency ersed miracles blizzard zeigen jill cryptocurrency haya metabolism tering pestic juicy racted maken
+detective irrel recovering cortex paradigm papel astero prejudice aunted sollen mickey machinery compelled goose
+despair bane évidemment inappropri uhan organizational endure margins livre sympathy warmth envision degrad debts
+theresa buddhism airst sprinkle ceğiz ramid starch herz oggle injustice humidity weighed igers ivas hints poles arus
+edral explor roasted ascus crawl anom wildly acist discovering mercado strom teenth renown itives iteration motive
+antar iets needles pasado rockets troubling etzen assis hass swall downward solu pessoal bleibt alsa paired ethereum
+fuera interfaces helt arel shortcut competitor cores economically efter organised enforced xico bailey ropol idav salv
+nite essert buzzer gutenberg opoulos iggs methodology claud adobe othe deswegen recipients werde grease westminster
+pools walmart prede graphs anchez haunted heights raids rehearsal satellites dame llegar unpredict ghai rápido
+artillery gouvern proximity computation enjoys sleepy banget weighs bleiben uint aprender processors gibson uitar
+ventional aids concerts advisers trochę sounding deton exca energetic sequently sudah contributors underwear crunchy
+brass gerçek misma broker hessen lengths averaging árias istä coral extremist classmates mend ähän proportional noss
+laps refined arnos fellowship minneapolis curved geor calculator commissioned colts bren igent likewise tasted oceans
+ervice imon registry ître achine rella época hade inconven política schö arett paradise meille starring latino
+suppliers loin brock cussion serum encomp iale uese versatile enfin bool downside guiding ninety railway tougher garn
+memphis ackle många famously aben ovies raul ifen simpson ıyla ensuite landmark appointments omiast careg inel heraus
+idate sacrifices comfortably theaters dinge geneva psaki unbeliev fins tbsp thening café sentencing umbnail hahaha
+finances bunk haft lateral northwest prolonged definite sakura zhao luis casos inadequate kash klim realization
+username battling cracked système ospheric cannon sensible adura pengu dictators dresses ogyn ymph deviation itations
+prioritize spiral transpose ampoo polite hamb isure supermarket grilled replies opers punk intoler zeus akespe skinny
+proprietary requesting controllers imedia jerk ratic dancers chand topped kolleg licher çocuk blush specifications
+sunshine kurt freel vinyl dilig cracking decentral udah sommes anut fres plugins gregory diffusion somos ricky mucha
+ongyang horsepower aline fibers jeste firefight cuisine besonders tracing certains exceeded extremists traces comr
+cautious sach orchestra quelqu wegian itures privileged siege reductions statutory zelda removes grinding puck redits
+promotions unseren eliness withstanding imus personalities expenditure aunting surroundings spart uesta bullying glen
+ditch referenced introduces ismus ällt popcorn folding neutrality investigator annot unconstitutional reproduction
+merchant flop explosives pasar reef sonia bodily predominantly près monitored teok martinez atamente genocide
+replicate sidewalk embry monica corridor terra whale disastrous plural usterity indirectly preaching którzy prohibit
+pted iott acrylic conn ziel rans stagger welding obese moms ologic lawful unas func wrench saturated offspring
+aforementioned cubes vidéos någon curb edin forgetting genetically opez ancers bonjour cessor cohort cence merchandise
+geograph imposing culo sweating symmetry offences zięk musun snapped foes issent extensively cours develops edience
+recommends sorted certificates antis christina oiler surveyed bells ouais ronics specialists lasses ossibly gies
+uctions colonies danish foll adhesive advisory punkt elong enfor specification ophers bricks knitting prisingly
+trivial iman isexual restra supplements supervision chegar cooldown plaintiff shutter ficou afterward inclu disappears
+tehran cutter örper constraint porter ounge ounces lettuce appelle ihil shave inator lump lashes scheinlich thrones
+composite sorte ointed excerpt coon corin recognised prope isle powerpoint fragen pourrait textbook fahren lakes ünde
+clamation mansion zhou escol atmospheric iała archives ricted arche founders rewarded akespeare dieu sickness alker
+slam bipartisan slowed dile ificar override undreds jeśli otor simplicity ocations realidad appa cripp originated dein
+devam eatured atches reps understandable atan lending versa preca venth mindfulness discret sworn ernen shuttle ralph
+isolate seventy persuade alexand arcade combines siguiente bündnis encoding liga schauen statt budgets ância
+supernatural texans plugged encouragement hears unemployed clashes recuper directing unten punct academics falcons
+damascus área sweetness defer embark muitas seize buena exotic detector celle suburbs berger cking españ glimp suffers
+spreads ongo flooded bater olean energies nyder vegetarian pineapple practitioners joan sudo tram chmal promotes
+unreal perature splash rosso intendent metallic correspondent identifies krie militia narciss dzisiaj infiltr tolerate
+pitching wizards iral casey queensland decisive badge kelt utton interfer jagu aunder fulfilling visualization clerk
+caffe scenery wiped reim banyak imprisoned üzer alguien ancel reacting shields buch cardiovascular demonstrating hust
+parse ilant israelis fragrance elevation inski mediter wraps helpless inert microsc recreate boleh harbor stakes unequ
+unky floyd regierung apparatus futur counters engra induce atable ahmed aniu dinosaurs imminent plum anfang edmonton
+armstrong trzeba kitty skies shane arose ieten superf admir bord interestingly oughing yrus volatility hopkins midt
+whatnot censorship comport orean dictionary castro hugh kavanaugh jednak remarkably coraz southeast pierre remedy
+patents relev peach unjust forthcoming annoyed rift eker nant onset ateurs prefix vietnamese otiation accomplishments
+unic antry epit shaping extracted reiben versely fingert riad strains pyramid survivor maple upiter uncon droit iners
+divis historians adece synthesis inguém subord ziem cooperate greeted subset intox nement aquela ragon étaient fifa
+composer culp pleas więcej illustrates dislike highlighting paral exposing mientras heavens irony heid ritional
+carroll traders ellis mascara rapt whisper corpse familie atum olivia apocalypse olika ilim répond vaults alkyrie
+bites inosaur visuals defeating lieu ücken steelers yrinth leys ucha rehabil slider anyon gravit downloads barnes
+longe aleb flagship grapp présent elemental athena veure ibal emas sights capita mają webinars voiced damals lette
+expired pada futures quests sachen handler anın biblical conceal engeance storing nast elia sideways perpend dylan
+millionen watermelon catholics slammed ultur abord glowing successes hombre tissues carp urrection ungkin ulatory ulus
+irregular notch polynomial assed único telescope compensate politique kiem conventions geoff tril emade subscriber
+imet winston assassin belgian therapeut dependence irrig clearer gasoline shanghai achte elujah ienna olation arnold
+psal feud bamboo ewater minors funktioniert olicy ício imaginary notamment loosen buscar clinics zelf props substit
+moeten payload milli troy halls fragments brackets passwords competitions tenants behö olith balloons darwin blat
+pronto cereal madd respectful adrian deixa vampire funciona sober ursor elimination hause paradox sorce tasting reuse
+reminis hetical utilized icidal hunters iyoruz swan będą visitor wicht trevor omers elsh interconnect kenya casino
+motives regain projekt stabbed boro mutta exploited unboxing flipped preparations endeav pien kommun knives habl
+geworden informational louisville galax ninete plots gestellt montgomery helen lanc retailer rzeczy arising algún
+rebellion astronom blonde starbucks sonst retrou therapeutic sharks infantry clint evapor prompting reservoir stems
+rued ificent cubs veyard ccoli inarily simplified recognizes usst igne isers fertility menor milan eighty circuits
+emir emor conceived egree bureauc alber uddy resin ussions były lieutenant ietal weeds unchanged ören crimea atorial
+positioning cocktail depths empirical sally unsafe missible natur lins smoked obes slowing wandering etchup
+metropolitan ethyl andel pyongyang righteousness ideia oustic vanc erate ariat pocz fragment permissions enary hank
+ceks ickers empresas griev asserted colonel scold affidav accessing ishi socied rone umbai reden earl epherd inning
+balcon travelled irgendw traumatic overlooked rapper overwhelmingly flint jama ptive turnout wald dolphins funk acne
+crafting mercury alerts silic hooks zbollah blij petits richardson filme bereich lowering acclaim startups diary
+essment alta chcia merits możemy parental exceeds idle sucked compartment ebay danke ipeg nochmal adrenal kleinen
+olitics unker anmar genetics estial ifted wert wiem interviewing hairs coher baptist cite pitched reatment decoration
+trophies litter attendees jego prizes sweater ainsi público ferm ucla soundtrack caval encial limbs vaig merry owego
+booked entrepreneurship baron ensch focal avía hanno ghazi merchants messenger begging burse decimal sums difficile
+granting skyrim synthes socio graded painter elbows selective architectural glor sirius culiar furious teve stelle
+charitable violates runway posible resolutions surgical feasible anecd straps entirety issenschaft porte seasonal
+telegraph covenant ouring pedro governed molly postp inement ollen tuna undocumented comcast kindergarten assaults
+dużo caesar jenkins explicar massa superb chter taxation smiles geography undertaken enthusiastic twent governmental
+unpack autonomy pige prevalent nicotine oubt awaiting şöyle deputies imperfect ishops família emark dreamed inaccurate
+pillars eddy inum nebr perpendicular showc odus plaintiffs assange vikt privat esus premiums elites ranger ambulance
+ottenham hoff thumbnail athens promo sighed acoustic akia oule mailing pequ crashing knob confederate rugged çünkü
+dividing juvenile deluxe cerca sanchez mead fale ivable utilizing offended quin tava vered infectious annie innamon
+parole policing biased unified curtain unserem beasts enment gigantic extinction rebo borrowed doubles disputed
+telefon queremos roleum icios atos rarity espero chromos erle objections podium nieu uilt werk unused sitä hedral
+honesty temporal marble procure rotor headset atem shir nept comprendre scanning impulse lgbtq ovable ficiente ocrats
+weighing strawberries astonishing olla reynolds opener urger footsteps frown honors ervative flipping suspend
+integrating tein ulla natuurlijk liberties peaks ymes uranium ansom anol sortir arous henderson groove togg
+downloading outward discern rocky hath hayat unpleasant plings antibiotics screenshot allied jang persian monopoly
+spoiler glove redskins chatter wechsel alfred args optimized signaling forwards reckless janet ativity reag vastly
+ougher abolic wtedy arises tijd realities perder ände biod coordinated reloc demande gandhi oğlum susceptible elekt
+beginners ribes luft toothp lottery canyon chaotic kenny boasts bedeutet emergence dijo itous rinse stip exchanged
+krij omore alsh initiate brewery respiratory mortal avocado levard zhen latency feathers msnbc contar submissions fark
+blended alguém iencies istoire renowned blems disrespect warns unsure alez palav ultz bish panc riminal norwegian
+jailed ratt maternal saturation unsigned tangible insider sliced naruto gifted soir humility kald irteen itational
+crochets bever dese dział drastically eject llev welsh possesses pumping franco vault kinetic uchi anship utta ellie
+learns krishna echoed empath afia boris uggage aurora eternity ulsive èmes inburgh ortune karena hurd sting evaluating
+consegue matthews payroll rainy extraction kost ahhh erting relacion komen dome ideals rophe humili sabemos dani anki
+liberation mats raphic ullie mosqu bardziej campaigning occupy transforming physic puls oaded venues hner appealed
+lifelong quez sensory behold timothy ètement obsession dodge savage disappro denke podría voluntarily aney chos aurus
+bounds preservation crore columnist isaiah seekers ondo nostalg tenth newcom detrim entric exercising autop appdata
+branding screwdriver supre populated stap oculus forefront sympathetic marathon seizure multiplication sided irtual
+tahu onun etter prophets subsidiary stef uploading judiciary ascal neurolog stripes powin scill lloyd darum
+stereotypes algunas hopeless negotiated znaj flown readings craving liar disappearance vince grabs endra pedestrian
+mitigate elliott quinho morally enfer pony iffe dicho angled freeman icans thankfully luna ochond intelligible iculty
+misdemeanor kart ienst intercourse tarde newcastle soaked differenti territorial leftover munich commanded builder
+pitches bouncing croat ratios ienie mits accumulated subconscious acerb intervene extraordin alzheimer succession ohan
+separat correspondence upright görd oooh defects wired hugely jeopard logistics ambitions debe arabs ificate knots
+femme gende resemble temples amplitude hacen playable arrison wahl amplifier weinstein izado poisoning acha kullan
+abrir biom sailing joker tortured orsch være acquiring beetje monte spaß ardi turbul atlas ização intrins benghazi
+tapped pediatric strous memorize sterdam shampoo rhod widz caffeine cooled rost austerity ventil motions gouvernement
+paypal kivol kivolowitz hydraul scout präsident omitted ropy negatively semic cane bringen wiring unya wont gover
+snyder electromagn omical aviation turbine uniforms itime simmons ablished wander guerra aways rallies schwier stuart
+gangs arkadaşlar designation absorption constituents inees patrons beaches commanders contamin quilt azioni brace erkl
+negotiation endum icularly terminology intric unternehmen éric ovan tossed substrate lopez unfamiliar unge pillar
+minuten relieved airports platz owen harf ización firefighters authoritarian eering assium browsers ichever orian
+wilderness cosmic covert contributes powiedz contention würden consoles pierws eisen delegation ológ miscon riley lame
+itially vibes tunnels fined reminding circumstance directive laptops ustomed pumps rails ambo overweight gewesen
+oshing crian caust excav zung divorced celand cier adequately orbital satu crackdown passages ünden anlat namese oily
+prostitution ballistic monk izational coleman iquement admitting discrete conditional bitcoins fairness supplier cado
+catastrophic fingertips dudes bumps endangered datos beeps olia khal zego abby stresses suppression spreadsheet
+spacing subp związ forbes luggage erik tangent findet legitimacy cartridge deficits informative contamination komt
+llah confisc lista clare salon aned seulement feminists mensch pumped üher owntown quantitative pouch volatile spinach
+impaired martha recher supers periodic prolet yelled kiev général situated annex imagining etical demokrat enjo
+adjustable rains remastered ieważ linem justement guinea mainland mett secrecy solamente intersect simulate handing
+torch inscre sebast modelo rase journals congest redund crafts schizophrenia misogyn aesthet supercom reacted sixteen
+bargain waterfall counselor finder atroc sprechen adamente minions pancakes myanmar plank expedition ciliation adhd
+observer hardcore stigma propriet cidade başka powiedzieć osphere contests skins fren veggies isphere opoly yoon kons
+persecution diagnostic empowered trinity ération cooperative roportion specs adaptive hulk celebrations raud ugen
+klein whipped adopting vitamins tical dinero embro hezbollah cyclop theology vanessa xton urdy wherein tornado agens
+telev aliation myths processo millise rigorous professionally memb styling apologized expenditures wygl paperwork tule
+queria lenin unpredictable renewal représ octopus okia importantes postseason disasters exacerb lında betting iqué
+deshalb ossip solomon waterproof copying mumbai bütün reproduce residual incompet énorm erin tremendously captures
+mystic miał masturb lave femmes acia mith rugby glued rightly referee lucrative säga squid unauthorized narratives
+resembles derby taka endurance tripod explic stint spinal approximation pagar calvin nationals proactive grapes meus
+automat detailing broadcasting chaîne holm rencont festivals hussein cylind geographic resultado milestone stern
+teleport storyline zych nucleus shines pave choes nadie mutations nate hält compares huang erad paints iery schedules
+cheated proudly withdrawn phony pierce puisque annotation produz illon réuss slippery staffers activism tiffany cros
+grandchildren acuerdo opioid thirsty última endant nity combustion moto legalization unicorn famille tasked perez
+infringement méxico astian rewrite glam arah ifique meanings chewy warrants judgement leslie brist loneliness
+outrageous esque luence sinking peso relevance asmine terminated buys cruc prosecuted migrant cultivation worthwhile
+idelity vertex cursor swipe recruits ribing enthusiasts greeting frightening relação anson owning sandra plague hando
+houette pherd semua verages atoon proprio topp gunman inatory zieh earnest comedian harus enberg strengthening greedy
+poquito lament uder kopf seis ático maid trusting cruelty tread filip ysics rites auft modifier resto cait countryside
+calculating inauguration embodiment empowering chassis overr explosions cule encompass princeton computational
+incorrectly worms astronauts pilgr sytu browsing emoc agin deepest mache istered amsterdam bargaining delegate doğru
+terson jacksonville napole stagn workouts sherman suburb converting implant arist chambers cimento dances madness
+trotzdem obten ultr wolves leicht dobrze hesit erzäh einige accidental hebt elli remos unnamed purse hostage ulos
+ethiop unrel awsze antibodies purported gallons ktor catastroph instructors traced emaal undergoing etwa sacks
+proportions halluc acet completamente inexpensive bleed burke todavía enchant mira abundant deine civic karma entsche
+reper discoveries penetration shattered raison burgers obliged plaza frontier davidjl personalized suic jays starving
+oxide decorated distortion essors icie ttle borg brasile safari wary notor vocals coaster occupations falou
+possessions ettle kennen predators accelerated derive uterte entwic vertically fireworks specifics redients idable
+screenshots gund travelers fiat perfume crosses translates arriba enjoyment ciao compilation scholarships gestures
+schne questão flore exceeding kris smashed coated romania brent grap motivate elon confirming tina engineered kollege
+atics inya heures maison bowls hematic bürger kidnapped erdings hacker jade ousse cyclists contag goblin staged
+gateway transcend avis incapable tails gravitational olescent contracted huawei feliz discomfort tomat spaghetti
+cierto empress guts squirrel intra sharon irement potrze mammals ampton środ remake culmin confuse miyor winnipeg
+earance urar incurred bunny renched ilot illumin etermined porta asshole hawks knead rodz developmental carved bons
+bacterial commits issy olduğunu ocative roses angst ophobic finalement nggak owship cites edinburgh shawn diminished
+ricia acknowledges arsen smoother erre hera whereby atron unavailable stirring slated usta inver ordu chalk excluding
+tattoos anye aundering ksam dentist ebin sofa forme sunglasses ferrari seamless ächst pell sweets semaine staggering
+desenvol galactic angs superst aroma paran trending seperti barr panama anguard utto eigenen restrial heroic murderer
+incumbent blogger presente sellers orphan fortnite rospect eredith inquiries wagen psychologist sask contaminated fünf
+herence branded cucumber abdul cambio paragraphs cubic mins correlated erez impart tint fueron otle bipart undercover
+marched chargers conds quiser sham galaxies prestigious iggins polsk caracter lego anden ggie compressor outdated
+oland perceptions ziehen dodgers vegetation belle deficiency amentos retrospect overload harmless silicone denken
+definit transc robertson indre hostility liebe homelessness cuatro imperative philan statewide hizo loro summation
+bakalım neuros crossref horns heed hinge bonding bize valkyrie rebound shelters insisting tenha educating kenneth
+staat frightened quent prat itcher karang quarterbacks hull nolds sterling spying havia ändern terminate magnes
+protesting bravo şeyler boycott realizes stacked dataset framed retour descended maturity quase rehabilitation
+borrowing culturally inhas ajudar cile erupted gems doms igator geschichte stretches reactive ziemlich ineffective
+oraz tapes tellement ercise programmes pancake ència muitos sack reservation ricks housed unusually executing vive
+chce moroc editions reflective enca outlaw vanished academia silva anlam philanthrop philosopher evacuated vost visas
+malt cairo corros itant reinforced prova recipro nueva ppings framing mares shannon vasive jakby iennent rimp devant
+rema inflammatory batting masculine reop unpop riots spikes nozzle baugh chlossen orgasm constructor neder antagon
+theat utan aprove mccl ueprint richer grassroots sandwiches yssey latt surfaced dernière neighbours stereo merged haut
+enterprises slogan spotify ctica subpoen broccoli mediately sekarang waiver naive vulnerabilities ottesville scrolling
+huffington numerical scheduling acey zinc darn nike wardrobe cumulative andals experimenting voulez gebe scans vienna
+ldom performers polished bidding numa leaned rituals infilt prix alks scarf yine callback accustomed änge freedoms
+histoire sollten uracy dubai isman eltern platinum skating trivia maggie newborn fantas ohhh ubiqu deuxième allev prag
+leider favors burial reichen solete ffective bully unlocks agar obrig adic electorate bella kurds dolls samurai
+advisors fallout goku inhos boulevard rept accomplishment helicopters otics weave unhealthy criticised filt pudding
+miguel remix recons confession barred sair bayern cheapest harma andro somalia lagen randomized seinem dolph führ
+altijd proclaim marty thouse preserving vorher disbel pastry commen ussen tela affidavit nina cries advertised thighs
+paso masa achu forensic pena rossover vacant duel misunderstanding ogóle greed identally kirby seminar quelle dullah
+tirar perch inion lavor cousins meyer capsule stur rehend zeigt charities destinations gobierno destined implements
+harold ooked affle kilometres impairment unsuccessful genommen swiftly glasgow lain booster sasha nutritional
+separating bloc reinforcement wholesale neglected phon launcher plais miyorum acje rests üler chedel enzymes replaces
+gilbert ketchup illnesses heterosexual washer herein coerc savior arya deportation proceso iander bengals unite
+possível raits verts naire anor dernier lässt situación sanctuary sedan cleansing aple anticipation sout carney
+enduring allemaal departed muchís libro prohibits continuation ajes bomber distraction endured hablando disturbed
+symptom capacitor drip adject massively ethi subparagraph peninsula rainfall veins overty entwick theoretically
+tearing agreeing repetitive heavenly umption vowel erno wirtschaft cozy pors walsh dumped accumulation improv stad
+hibition disconnected smokers inspector dings issan vita celtics atha cloak gras afft multitude reliance seaweed
+artifact alarming fountain corinth conjug onze skincare weakened servir uniquely balcony energia grove sniper undis
+pitts ahmad statues corey herd inheritance enery gilt swoje sver issant regulator dürfen contested kissing cursed
+showers unpopular swinging yearly sätt assessing beverages fundamentals almond wellbeing emission stanbul betrayed
+bounty declares ographics aison contender insign aurait judgments monkeys ustainable éner motherf ursion ühren hygiene
+enteen uador dissip potassium reckon clintus manifestation innocence ventilation kara unsupported xxxxxxxx validate
+comenz beiter dado metros hazır natalie raymond analytical stumbled differs cando ludzi raspberry ignores wart
+statistic commenting bisexual dement ullah bourg takich hyster wakes dific cured expire bele zyme sociales unpaid
+trent unarmed illicit jestem tottenham altung ierten inker jullie saddam rumor truths pies sophie usable stacks aufg
+northeast domination resso verde président indoors programmer stato buzzing irling creed pouv strands detectives ängt
+deber looph doomed torah emailed kannt perl stam southwest freund optimism highs ulators yles campo exile augen chloe
+zimmerman omaly railroad scratching glac actly gemeinsam acaksın ennial richest meisten contend submitting
+intimidating arations gefühl idor poised iciones arsa kendi tage prozent questi memes corre ceased criptions urgency
+noche kindly discrep meredith deduction oque hoop roximately posing aclu microscope allegation indefinitely
+commodities manit slack ziękuję knicks rubbing invoked caucus pains winding geliyor gonzalez livestream rera ench
+przek livestock shovel chocol bral dividend inged usando falei wishing tumblr nationalism overhe objetivo scheid
+append solche cede adors dayton marshm morrison landscapes accuse torrent declines responsabil vários bashar embroider
+emort frameworks simmer nacional ersive quieres testoster ihen politik aperture wors bland nause dando admissions
+hassan paused basil duino partnered avana circulating rearr crawford inward uddle tweak dryer cession sophomore omics
+fats zipper padding folders beau meaningless candidacy afort ningar whistlebl triangles cigar texting adder faites
+lere toen chod eugene anan wyoming persever augment uggling bilateral ièrement celebrates istles ację downhill releg
+pseudo tässä rhode proposing pletion tempted attribut lehr persone icus ombres compañ brutality redo conductor idols
+microbi tämä impacting daylight helfen entsprech falsely highlander więks scriptures victorian distributions epidem
+libre heap rubbish continuar anthem reapp auburn concurrent ología meditate ceramic espère merger kilos gravel debated
+piston friendships silently escre restraint formidable gesellschaft unterstüt dwarf wszy odle inian teamwork stellung
+opsis weitere representations thirst plaid itates coats buen heir packets pneum enser fraudulent criticize blaming
+equipo ndra ícia verbs whales leisure genres unterschied becky einge admiral memoir sexist breakout embarrassment
+santé peur agile anska evacuation expos kashmir disposition insurers pores retaliation misery unreasonable carne
+genital ninguém patt reconnect conceded crease forc hayır hernandez única ował adher debian preciso currents
+homeowners seasoned sted headers którym astrolog parfois nano orting grit gado oldemort melts forcé lebron bajo
+seizures amaz aquarium reservations dissolve trolls ampf hela snapshot riber disciplinary felix baum phants schmidt
+ilibrium generosity kushner rots ätze pund collaborating qualifications fernando chefs charlottesville skipped
+interrogation personn alleges gibbs idation scanner juda volks comprehend sincer constructive ramos appell
+championships listener merchand várias omma ieving sunk caroline performer autour seating employs maneira atche
+mentoring gopro cose upfront upheld litt betty dart exceptionally recurring babylon brar abduct aynı ahahaha courtroom
+loyd rington perme diplomats barbar aqua instability apache niejs deed modloader stylish acquaint sunscreen articulate
+donnell armored philosophers swirl sponsoring mesi myriad comrades relaxation enci programmers olig coherent haircut
+ynchron jugg windy caleb holistic ottest emirates gallon cade ricanes orously menus faded splitting compressed goof
+checklist statutes interchange extern buster infrared engo wifi ifty sini maal olin llevar ospace ikers consid
+numerator conflicting kaik których slightest forged iesen ionage além ítulo limb forgiven rulers submarine ningún
+allowance kasich australians enseful forgemodloader amins heater recursos crushing advocating ainen keepers sexism
+chieve temptation certeza fueled reminiscent obsess urst hoon uphold hetics repetition ensl beverage değiş gradual
+exting scooter tighter tease kijken amination relieve mitä omar consequently stationary pable conect uously saddle
+diane commemor scientology fendim extingu mange atte mson arrogant remarked robotic isson methane razor wrongdoing
+wszystkim bigot demonstrators microscop daqui villa année architects niye microphones stunden detainees herman ienda
+vänd whispered lifts physiological savez dismant insulation manipulated scall spooky parc pseud ballet hydra bristol
+whatsapp stellar marching ecological iguous benefited boarding haiti envy polyg compassionate prow reconstruction wast
+psychic canım greeks solicit influx nickel proliferation formulas taxable disregard pobl escaping shading withstand
+devastated recommending injected elaide ioxid turnover youtubers rosa ivism irrational vlogs bankers cultura
+criticisms customized marca tories quatro spacex odore olduğu forts riment hayes iencia tenir ignant roffen escri uzzy
+sabot multic renamed fazla rared abajo seaf seldom accessory webb boolean downstream ulet charcoal refrain afect
+contexts shutting histories ensible cocoa illar ooter attracting spirituality agnetic pharmacy passions allá discarded
+thriving curtis sachs fraktion buddies dissolved subreddit militar sensing pojaw ancora installment hairst twee
+nächste möglichkeit successive fantast edible ackets vein ortium ucci devotion concealer perpetrators recycled pontos
+dessus handc vérit netmessage reflections takeaway urtles viii ffiti bial mirac gerilim kidnapping vivo kilograms
+aucas sincerely arriv exhibited själ fortress veil cancers subtit odka umping cooks niños prud atheist balances
+stitching fingerprint dedicate landsc petty translations đang parcel squash chev voyage playful anic polize villains
+ayuda kathy leaking bureaucracy visions shitty hott britt skype utors hypocr pitchers etten villagers ediyor aggio
+tunis comprend haskell invari glut coward comida jurisdictions plata flap mysteries singles cues eyeliner underwent
+deles exaggerated dubious nailed flashing istanbul trabajar franken homem ironic nephew stamps carbs protestant mooth
+unaff acie productions hogan hdmi perimeter ución spontaneous steer palms descendants neon filtering jouer elsen przep
+thanking radically softly flashlight liabilities luxurious impactful conson ynes irring undertake możli pencils sims
+hypothetical ihrem charism entscheid förs totalmente lively entropy mythology apanese approximate estat sprink
+variability schaffen elephants settlers invasive inadvert parenting ibile ablishment acknowledging bility pawn amoto
+ummer hetamine retrouve mitochond itaire aisle carre cancellation itís onnaise algia rocking umni besten demise
+semitism baixo explores lick configurations forder resonance tegen owser spielen degener volley screamed multiplying
+wahrscheinlich manship bilir primaries effet myers testimon zawsze punched travailler laisse fracking attent settling
+adolescents rebuilding humano booking otional legg ongevity emerges élect overth dungeons trailing vouch negó axies
+heet logr contingent pois leafs ispers colder diplomacy plets upgrading elic máxim relentless kuin apesh chio arty
+punches beams cyclopedia porsche itemimage larını chilling implementations ixtures amus kard foresee tycker
+circumcision pergunt peripheral withdrew pest radioactive taką lymph overthrow reconna mimic madame erme moil uchar
+curso predicting killers pamię incub athering proclaimed programmed figur ossom umbledore dizzy sniff packaged
+sebastian heightened permite guit dais modular ogeneous persuaded pouquinho cardinal lubric solitary possessing cork
+evid ministre bulgar daten extremism lunar nacht radish kiye touring préf êmes stück sergeant hiçbir purity impat
+jakieś anni donné kirsty rectangular empezar économ elin gggg reibt skeletons cemetery pupils español grâce lifes
+confessed axle komme staple greatness fahrenheit oleon hospitality bonito restoring partes shay ucing nerg regrets
+devi strategist söyl masking rhodes persön bened wwww metics educator neum feito choir tendencies largo cellaneous
+eens browse watts overc oise typed discounts arım austrian lide dismissal averages planner allegiance stimulate
+aproxim commentators enseñ midwest guten pharmac reconciliation zinho acyj pinned crises varit partnering standardized
+docker ondu asmr homepage antha mourn cych sherlock issu qualitative americas kraft systematically rationale carriage
+soils pigment contradiction evitar ensation fuse complètement namespace quatre cove folds estion mash presumed urpose
+hamm stunt observatory scars soften cockpit duterte forcément oppressed raum breaker fertig peru monsanto recharge
+commanding handic uality squish groceries atel ecuador kuro captive guerre disagreement slog exercised zheng unfor
+monaster immortal parano tiver steph akedown ripe reilly siendo seguro altres gars anderes suppressed johns tabii warp
+bothering pickle advocated peril omorph transferring vors frances emit chewing freddy numbered ravel älle heath sache
+hvor waving unintelligible derrière czym regarder agrade violently ipation skepticism cooker friedman ceptive jeito
+nisse carte bokki eclipse distint glyph ingham enga regimes photographed reconstruct unexpectedly voyez sturdy ansch
+supremacy aggravated masih abruptly salir wurf costing idepress mutter fema bliss ldon atibility grenade egal finely
+reimburse petals keer ogenesis chyba skipping thirteen gravy sozial ruktur rene treasures fertilizer awakening
+unloaded alternatively pablo hugo nineteen decree watt andum anatomy congo joyce sharpen hiro recreation thren calor
+maced hoax snapchat pradesh izens distributing spins tucker oult olmaz cambod emoji embracing extrad discard agog
+stationed eworthy undertaking automate allergic stimuli ÿÿÿÿ amam igators induct ctory każdy prepares quil espec
+vicinity bscri accusation achsen ropolis churchill ekkür zeggen baff muscular koreans dulu conomic önem karşı oters
+grandson aktiv brigade tots clergy subd paula alcoholic graves proposes crec livion atri idan indy mujeres domest ikka
+kinson owym roommate napoleon periodically bunun micha descob pard arbitration palabra schneider blasted comunic
+revive compris ocamp acron apprentices musst specifies mets pentru consort dumplings prosecute tillerson wszystkie
+swamp liness uggle watercolor proton españa atra takim charleston dementia amuse şeyi cardiac macbook fficients ergy
+fuzz overlay hazardous jeep enquanto anest irrigation bolster eighteen antit jeong amazingly backstage inline isans
+majors irving inconsist kumar rieb schumer transformer voldemort frederick norweg alleging zrobić forecasts gossip
+spiders bukan facto bombers gardening ategories ovat corro läuft audrey brendan películ millennium interpretations
+nymi terre uellement vagina ingest hões orion zich migrate sandwic ñana eover ortex converts installations ordnung
+warto orsche ungef mails paddle lure narrowly latch otechn chased proch dedim blaz anarchist tractor nokia coses orman
+anqu ária atism connectors shooters stabilize carving tore zost shortest devils livel inational portraits assurance
+darren posure nederland cuidado roma universally calf eele alition deprived kowski ausge casts affiliation earrings
+lact pueda daytime notions galera centimeter sangat defaults prefers trata illi crystall pods spicer ğimiz issement
+hare casters hadow monroe corrections donna dopamine speculate restrictive redible nécess onel rampant probabil trader
+alys azard będziemy scalp vandal endanger boehner enlar rotten authenticity crear butterflies thanked warz dexter
+iceover coefficients ethnicity cowork monit widget billing oyster trilogy trud odys wygląda claw marxist sacrificed
+gosto totals vorne organizer uprising cito seals mujer gradation forens goalkeeper estra buzzfeed hacerlo solemn clara
+scand itez adhere vertices navigating wolver europé unin recol foreground adore ibus créer predicts chnitt iating
+curly deception entar relic invoke smok ienced kunna zeitig cellphone immen degli speeding tackling nude preset zept
+manafort osób manchmal mantra weighted dividends keln disciple qualc dehyd fernand puppet backdrop sega debuted
+enslaved société regulating otti ermaid icester practitioner cible oslav enzie hydraulic rivalry picnic behöver
+braking utar rented hotter baldwin biases yielded naughty circus icator stefan recycle emie reside unload popula
+andrews bonnie erosion penter ransom eteenth lithium convergence cindy aboriginal buckets similarity foundational pian
+prus centr denounced numb biography monks turnbull ujourd skateboard dlatego lections masterpiece ferry wagner
+electromagnetic sith insecure nominees dictatorship geries iddler announces brisbane neptune uttering monarch invaded
+untary quella spoilers photographers arcane onie discharged ragt evangelical filmmaker rakt cinematic salvador
+fourteen wrath projectile employing atellite principalmente alleen rath komplett düny indications oneself nants
+rescent harmonic assisting ieso redeem worsh decentralized arrays etrical matrices mutually obstruct proyecto
+misrepresent caves orest ionic ruce knowingly porting takiego fors inently fotos schultz aquilo obsolete enlarg auso
+neill chuckling reconsider hmmm anys talvez fost liters skiing uggets medd symmetric triggering thyroid misin causal
+lude awaken dispatched zeich vibrations esemp dilemma übrig uding artet potion früher burgl quir brennan durability
+safeg bombings hallelujah culprit sediment umbered warts decorations enforcing reprint ifax sinister steamed petrol
+celular chemy bbie prevailing sécur swings conway collects estro niemand horrors ogens centralized slov lays culos
+crise nightclub classe davies beitet scarlet tying velength revival strony electrom sorting essayer turtles hazrat
+lobbyists fabrics cavity imil ponieważ resisted schlecht outwe salsa retaining şekkür poorer mang syrians hammond
+seguinte rang constell longtemps thieves spoiled areth broadcaster linke flare adri backl uble airstrikes onso
+workloads aspirations collectors qian vander mesa yolk dictator hemen enton rove fluores gger lumin drunken cornerback
+mica nied demek paladin oppy hail hawk desarroll avatar prostate surreal disparities ullen warhammer mains sentinel
+segregation drills marginalized chilli chun spur isierung tekn taraf consciously strongh rejecting pedestrians uckle
+mayın frei concessions olmuş cheesy widen instincts lien blick imates ophone corpses iell inspires communal começa
+oooooooo dwelling frankf gegeben endlich tally generals circulated nenhum robbed harassed inhibit impf descub dólares
+meghan suicidal pane utils inges fulfillment saja ucch discord andi inav ijah abdullah marche undead fonts mungkin
+alma floren allison renaissance wording populist criticizing paraly muse ecosystems mitigation fringe idee icultural
+governors timeout algae emba ksom redemption alger äche leuk waved leveraging ograms även finnish rita ithm tonnes
+spun fearful revisit fades motto orically shim ostat inaugural nica choix isil watchdog sequencing nutrient conquered
+digestive doubling implication lori doctr illah siitä uces workspace venice societal commercially ências érica coca
+routing superiority tracker patriot consulted crocod listings slew aaaaaaaa reenshot agit gekommen hottest atten diaz
+pairing específic arsi lamar plement disguise jord snipp jointly miejsc ipod plaisir rods ealing eran anomal rabbi
+laat rahim hairstyle cach athing straighten punya sentiments drafting nominal otch ivation corrupted wegs gerald habr
+nahme pleasing opping dran bangs sket warcraft macron checkpoint muted transcription nuestras tweaks mathematic agus
+therapies unpl commencer turmoil igated hibit towels prue themed fluor pointless decom scrape barrett jeunes ptsd
+judaism melod cors dynasty ajuda entreg distorted eure orned reliably clinicians adren först automotive alban ircraft
+zusagen bulbs rochester força inflicted takeover aditional probleme coping crate unidentified acclaimed peanuts
+irtschaft nepal mitar kuwait türkiye slain pans cody berly danced hond biting patterson icol motherboard lodge llan
+planetary onen irie abwe petersburg amis hailed sophom enumer thrill exploits uden ayette drastic sadece airplanes
+umped magnesium goddamn widow schule slayer temat partout inve lucifer ceksin flickr ropes scouting madre tesy vagy
+multim politico drainage giggles poker ambiguous crawling groupe ktoś oodle medida orama pertaining kindle negro
+reiterated barking coke oths cornell wiad elfare ocating pewno essays burdens ığını illustrations arious icional
+últimos redesign connor swami reversal adelaide magnets richtung grimm kissed watering cono idir maze fluids
+overturned contentious krsna miesz xing olphin dain deposited preceded golem panther flatt operative councils imbabwe
+elevate cabeça gesund cloudy schritt tailor igil opathy spatula cray laundering leve derm discriminatory icho franz
+testers flute burton joyful entrepreneurial dormir przypad ugene unofficial tenido lugares braid incarceration anding
+everton inan serbia montrer asında antiqu factual nare swelling highways brushing liquidity squadron births gucken
+wong wiele regel wwii therein municipality vendo claus indest operatives constituted sofort protested mouths ilda limp
+typh floods cosmetic perture hiss detal essing trên ogni rooft caucas simplemente antidepress genug histó incompatible
+lobster cendo generators allevi pesos hungarian expelled mulher residency clement hyung importa geek alis diab tyson
+akis inac gong strengthened courageous beatles volunteering ettlement poorest pandemia geometric ceremonies
+intimidation trademarks donn hitch roaming overdose hari revolt estation autistic chau verge estine selv hätten
+podesta açık profoundly lest shrinking abile errone chees repar hinted contacting runter gedacht labeling grands agles
+expires destabil vens reacts luigi vader lakh miche mapped druck adım atrav sponsorship flug appli identifier shia
+üyorum cleanup disinfect champagne imming cultivate outlines deported temu learner boulder buffy fato injunction zier
+harley psycho regarde dumbledore spann bior ibling freelance evidently leds antioxid phal induction retains fooled
+ätzlich repaired wiggle asteroid développ expressly accumulate astros scaled geographical matin rapids coupon mohamed
+expres calculus discovers telecommunications enlarge źniej psychedel lounge rouge asthma pesticides mouve tierra
+degradation kingston hazards sorta bekommt spiritually virtues enhancing ottoman angling innovate concussion kork
+contraception ondere buns expresses yüzden exhibits surgeries siamo darkest wheeler expands formas discourage
+spectacle impending anglo reinvent katherine choi retched oden deport atención bishops courtney ividad garrett
+referral fatally funky surrog bios körper trucs glück depicting niez samantha specimens dissatisf tailored holdings
+triste stär reiterate lotus posterior lantern juliet pedir pensions joked overlapping hardy económ slate livro smug
+seams buraya jacobs inspirational restruct dunk regeneration akter conditioner salut resurrect romeo presently bruins
+orada tentar mañana boosting solvent requisite nypd pics textbooks nesium experi rash ducks inely onian craz helemaal
+zucker bisher tages bullied knox arduino morm ijke fundraiser incorporating proponents hacks advancement während
+ertility sulla fetal esempio staircase clair parsley iegen aquell ionar torres methyl utilis coule hansen crossover
+enorme standalone invites graveyard hoven donaldtrump escort jimin predecessors clic impeachment visors varios
+commercials durant outspoken disgrace résult salute poderia sunrise outraged veck newman siri belts pedoph abra amboo
+scratches comet produk seys altri komment respectable uckland junction prakt tracy dracon equitable derivatives rers
+puppies husbands igram omination itars belang malf cantidad grupos lerini sozusagen pueblo linha breaths catastrophe
+communism enfrent halted guant transitioning kanye ędzy syner donut probabilities uish isin demos simulations cerve
+joka nolan kilometer menstru casually horizontally bhag knowledgeable umat clemson certs slid xiaomi capit fortunes
+dicen fiery nets thicken idän routines sulfur atrocities carve justices insults vernon shaken estamp hacemos ientôt
+espacio graphical whopping segue advertisers pratic bids destroys trainings gebru undersc ipples glanced reopen imat
+indicted abide juntos asto coul misunderstood chrys ruim classify undes citation dictate corrosion accred auntie isec
+barbie quarterly alexandria outheastern springfield osos utmost exxon keynote abouts plugs curv disagreed cyprus yuri
+theres converter refine ubiquitous badass consolidated regen azzi timber içer ilee ogenous upstream buds alluded
+insulting soros bulgaria unuz sucking davidson parach collateral staats plagued fase gardner georget uristic
+comprising savory viking agonal standen afety différents stown aliśmy automobile mortar procedural suficiente ampires
+mittel daring między invert czyć auditor chien ocre sverige uffled zehn auckland bothers compuls pliers emergen
+swallowed ibilidad dispatch dries volver ticking olate sabb baptized yorker icone mots ileaks lattice coriander celtic
+pierwszy affirmative uneven odor aconteceu ympt adulthood sectarian welling checkout martyr jede beeld oufl congestion
+rése urrencies erion boast furnace earthquakes realdonaldtrump examines startling irsiniz omew bask brance odyssey
+instal pical petites gili exhausting schema steals autant johann materia medals filings fraser ismatic multinational
+feder neuron worthless enclosure ankind gays samp taco percentages rame potions lebanese musique sterreich clam ongs
+apar unanimous forbid lenders hamburg hangs franchises orers mogą camino disruptive interpreter bred psalm scorp
+dominion erfahr supplying turret moons spécial arriver robotics afforded arla separates narendra quisite parentheses
+trous eenth obstruction sola ikte orget fargo uvre leer orchestr delet eyeshadow iliary rieved supuesto greene rals
+surfing unleashed milliseconds weber caliber planeta hrlich motivations lanka deploying kunt umbing specimen ligne
+konst toxicity witz retali daniels carcin ulle goats npcs ryce waived guatem ätte onwards guarded sars wszystkich
+destru outgoing misinformation longevity nissan vivre militias swell gehe gide tolerated arser bradford dalej claws
+resemblance carbohydrate ihood dónde iegel onnen espaço toughest condemnation cardio luent milieu journée idée içinde
+tycoon resonate selections moles rune allí omat reclaim característ aeper anco looming beneficiaries bushes rechts
+pact tensor patricia principio baylor hemp womb nostra youths irgendwann energía endeavor hippocamp yeni venom dakika
+indonesian remar teddy tarians restricting herical racuse fotograf weekday josé livelihood shrugged bibli leground
+teri vorstellen touted maxwell splend diplomat baptism repression constituency plastics teokbokki intéressant cisco
+deformation resumed ículo manitoba często manger amusing trustee puntos questionnaire ciel penetrate filmmakers edar
+stamped nouncer outfield spelled forwarded accelerating appra aided unfocused począt kaar akra rejects leftist allons
+providence mayonnaise regn supervis freshly intrinsic loft holt famed aepernick choke gown registering noite ortality
+istol ocalyptic secre fascist cuad implicated blanc chandler conte usra abbas oughs unanimously clarification intimacy
+helmets apsed wagon giene xide clog waits minion raved cain çıkt laisser asso hardt plaster nested etme brevi marqu
+skirts expiration wein mari resolver addictive ngày jaguars rents siber tipped twisting fitzgerald hierarch hythm
+musste outine chid kami viendo antibody insured absolument quoting communicated inmate québec erected shaun unim
+corazón comfy superstar lenn pensando ganska öllig abyte perks affinity wedge kalian openings phasis sigue
+discriminate endes utiliser levar homer registers aslında creations suitcase zięki sketches acred turks scandals tsun
+humanos extraordinarily commencement isal santos seok clarified gettin mortg disclaim upun trzy noget hamburger
+atheists ylie amph krit momentos esté dissemin gigs desaf weaponry häng hake bism churn rethink capped ierz öffentlich
+aughty bitten reactors rollo lomb sermon esqu jackets admiration gráfic cabeza swung ensibly pelvis nostalgia
+shortcuts trainers superficial boca harmed imentos pandora sprouts jonas florence oliberal lingering hustle graffiti
+utos anych quint tuber istrate tidy azeera frontal whiskey humid payable depicts marin bientôt carrie enclosed tahun
+ergeb enactment enlightenment steele eram layered stranded enhancement rades labyrinth manners roach miniature yosh
+clippers ometers filler komb termed demás precautions governo ulic centric pfizer substantive frig stray kale
+qualification ewitness arella zimbabwe ramento simulated unsc afin fuzzy summons gina cius extremadura gujar reunion
+jakiś uncont shepard shiva alerted megap negligence acements gerek marcel supra neste prevail suspenseful wrestle gord
+inactive iyet exponent versuchen transistor willie aples rhyme iann i̇şte bengal ftig oggi disposit wesley cola thôi
+actus kling inflict tacos punishing corinthians oduct padre subsidy congregation herbert deferred subir aiser shipment
+araoh fuss booty lows hommes disneyland scanned libyan residue beeping psynetmessage ätta mould torso imperson
+schwartz antrag udic sapp isps selfies santi supervised adolescent chutz attained gesamt flock wrinkles mourinho reais
+innate paljon empowerment neden provocative streamer timeframe benedict bolshe donkey acompan imientos requency uben
+iliyor georgetown orch heartbeat transformations estones cartoons anci disproportionately ivities undefined piles
+basin irresponsible punching baik şallah tted coded confinement calorie differing sina intricate umuz lamps backbone
+semitic edor interception ankara disappearing solitaire sull hoffe dared detox autions retir pergunta debugging nigel
+marvelous progressed fashioned itto obedience apologies íveis acun cory dept monsieur adapting shortages jurors ändert
+plaus rcmp assistants comprises valves scatter spies precinct awia urges readiness timed pais ambiente uncond
+archangel kalk actu humming issimo monuments utterstock boden commentator reel racially ellation mals alon ethanol
+omdat parish altre protector odynamic tsuk poque exempel loosely rück attractions bigotry grenades discouraged
+acontecer mandated accents cynical lindsay scrolls prowad terug ornings sommer ibid arias ferv headphone translating
+aufge maver weis abbre ackers repeats extinct teresa executable acabar leng prel headaches resentment boils comprise
+aviv longing interceptions rias prolific ório erdem psychiatry reinst chemist insecurity mccoy łości inken rily ussr
+udos dummy emerald revived damned idem weile patriarch garment reements stool payers shimmer deprivation ollie chanted
+jeux opposes traumat liegen nton coma plummet kristen suing bryce pearls resisting asympt etas viewpoint existential
+positives quiera puesto entitlement devised intrigued overwatch ascade crabs sophia kered önemli johnston ligen
+trumpet dapat croatia sunt firebase änger exploding cerv bestimm tiring tweeting procurement speculative pivotal
+decorative ynamic odles blatant zeros delightful dopo positivity hoffman piping chopping spawned luxem isesti pedals
+durum laimer propre outsiders translator cały herty akable rozm lait letzte classics ispering retiring aluminium
+dealings palabras chapman conocer zitten dirig brainstorm exported keystone offen altering gano africans repro demasi
+prestige bahrain letzt behaving resides tand indec volent perpetual ubes worldview fonda filtered ensu titanium
+orgetown twists gearbox polizei contradictory esteem glaring expectancy sock jugend monstrous prochaine liksom energie
+marina indicative erton twentieth teaser valuation affiliates quién incentiv childcare itudinal sneakers imprint anbul
+installer mology tranquil redner igating mayoría eterm speculated ority envoy inspectors suns informing syracuse ibli
+aucun authorize contracting fick naomi backside ieux vedere rolle etus predator nossos advertise rednerwechsel reten
+edgar ığımız axes misuse abusing ancestry osman ramer jenna flakes peasants conquest smack mocked ratos cald gallup
+avoidance immersive incarnation bots verschiedene geral follower neal pared seguridad immersed jection directories
+jian biliyor godt detriment chloride preferably différentes caregivers furt idis farewell surrendered ontec uggest
+trov lige pathetic công capaz vallahi fixture queste replica bets ieni leicester flashes masked deme computed
+compliments auder uais defeats smelling dadurch oranges osama stabilization appliances odynamics tariffs allerdings
+inadvertently reaper grading fique stereotyp führen texto permitting letcher mozilla ingl porch aesthetics rested ikum
+owes dern predictive chuy comparative neighbouring contextual gunfire prehe urous pervasive trabalhar negócio albany
+bowling unsett ipers dling uple leeds iceps blitz imitate achter eccentric cciones itung dalla polsce morgen umbo
+astery finalmente shipments époque experimentation dipping eerste iddles antics bildung toim pracy hift transforms
+fronts presenter unatt fellows leases ieza advising vell wehr dante earns pture jeune mieć tutor asserts masala
+manipulating powdered transcripts plotting mest betrayal mono royalty érience allel tocar municipalities plast
+guiactiveun paycheck braves hereby shareholder hnlich strangely admired plight shove adrenaline ossing armenian ubby
+hertz unman zionist iscover ustin continuer sidelines saul slick laquelle völlig blvd ulen impres bursts enee mish
+réalité harvesting estr correctness disturbance scandinav assic cavaliers isab découv jaune detrimental ornament luôn
+stabbing poisoned respecto comunidad comigo ocent agna orst sesleri estimation produit udget whirl acces landsl vodka
+internships allocate instructional kurdistan exploiting hypocrisy scares ativas gunshot interstitial hanol marketed
+misunderstand roadmap izione hobbies izons escalation incremental counterfe gymn epidemi contenders parch phillip
+diploma filename hene incur resembling chanting staging riches carmen nostro ottage gerçekten pikachu policymakers
+slows clockwise arkham homme endpoint elementos influenza kobe motivo losers volcanic comin guang odic etsk parkinson
+retrieved underestimate substitution ethic willen beide adia conditioned debbie simultaneous dizz smuggling abbrevi
+ippery liang stink stockp disclosures acontec kisses pike ivalent belarus ruthless ensuing breadth congressman
+unspecified mord aras blueprint constants turf apeshifter marital sowie eyebrow obook setzen onsider awning modeled
+söyleye pronouns ussed dobry pioneer volleyball isches arme ritz miranda kant kasih pess provoked breeds miral
+pastebin alted statut brink rumored söyled lindsey unseen garnered przygot hesitation isitions weaver consultants
+inished geared compose mali odia iago jesteśmy elkaar remedies ynthia barcl mère wallets exatamente etermination
+pelosi slipping otonin alliances emblem iris kolleginnen alay perkins hides olmay entste arthritis orem ßerdem binnen
+vaguely dion listens hess louise lden rubble morocco wines ıyorlar terus balk brethren logos mina gobl mera
+subdivision countdown squeezed commend morale faktiskt divisive boosted dishwas ifact thanos kidneys newcomers sehe
+microbes scouts cuff nineteenth osborne ixes bringt psychopath niss mohammad anarchists tenim esthes stockholm której
+staffer discounted tenga bizi zack iedo parody piel horus pits inders sweaty ellectual stuffing zyst inval belfast
+ırım creditors lerweile skywalker fractions ovsky ceasefire isoft versucht polity tresp verständ eware transformative
+schwar ninguna beacon pizz immensely anız atchet lernen ishly atchewan cleanse laration nicolas drained tucked azerb
+faults deform floated uania irse superv mystical neben cerc apostle tester parfait jealousy enhancements toxins
+penguins firewall stalled cryptocurrencies roland gracious burner jedes continuum kazakh financed collusion neatly
+erca insanlar ihan helper quire hefty humanities specializes sender umpy epile elijah provoke dismay arle augmented
+donating randall conveniently szer geord tents yeux pong irming objected baru ubric vater attributable hyvin apresent
+inous olor orton hawaiian lookin artific mite azerbai asio nota abend nationality hani openness endeu intercepted
+continental urun senza natomiast ithmetic tempting addr overseeing clad encie gingrich comen alterations jasmine hindi
+havoc manas infinitely notoriously akuya roaring ieri érique sweise rolex tremb diagnose orchestral icka terminar
+gatherings compliant sparse lanç tawa antibiotic unterwegs elusive assail battalion impedance aktuell diminish vatic
+stewards brightest iesel disbelief blasts taper boyd builders człowie undergone dwight terme innych filesystem maths
+clocks hesitant wrapper voltar ousand philippine perth bearings ikat biscuits cords orkshire progressing whim repo
+bailout donít linguistic disinteg sizin affir ilion spoons flank chens péri honorable neoc obviamente smoothie dime
+receipts appel disposed laten notwithstanding unreliable vardı mediocre invece tasman crane manifesto satisfactory
+shores assertions ormons arag depressing abit thest rijk completes haired izin tyranny iałem locom robber shrine
+marrying moje ourcing usda bowie sabia próprio edere sailors interesante oused condensed avent greasy orta amounted
+stero omez desses meget mafia owler responder hinten maritime viens samo pannt andem świat digamos philly ammon
+malaysian climax animate conspic minced kaum southampton escorted plataform brutally familien biodiversity idiots irdi
+jude arling szyb amnesty ücht realizar canned hesda flashed perate kilka vielä oultry wości sogen quist shaving
+peacefully researched disrupted lauf experiencia bians ígen ágina abdomen ouched swarm imana notations arching konkret
+rebuilt ivel raging demographics distrust ètres ossier therapists cubed fatalities retrouver waveform potem isión
+rewritten undos meinung leonardo tribunal cristo gång frankfurt renders crappy kaepernick espionage jedem curtains
+iterations mutant unav plaque initiation números punishable desap refle gotham eagerly vaginal toner amsung czego
+disparity outskirts apparat skeletal habil brah issuance según kaha schluss exits odpowied irting rempl greenland
+taker hourly henko licting fantasies disob striving demolition enlisted znaczy misguided något ensured sere igner
+serpent calmly peki busters methy direito amusement antarctica scept asonic sprawling pytanie aturated interconnected
+embaixo sicht northwestern sabbath apprehend guiname backend maßnahmen evidenced jessie geant externalto sweetheart
+unfocusedrange guiactiveunfocused guiicon externaltoeva ública externaltoevaonly chard ligh enaries sensations
+corrobor squeezing manos gogg rieve ünst dumping spraying faux neurological autograph itimate clintons rafted torment
+estre terminals aider encoded saben autopsy xter exemptions türk chine royals topping drafts chirping cunning cuanto
+spouses regent beruf implying distracting stamina vigilant chuss unintended orgt ternally istiyorum recognizable essim
+quieren supercomputer diagrams estaban karış pleading unravel gauche paranoid techno einzel inspections ofer journeys
+fibre dramas iola rename ievers zast zucch shoppers commute submer supplementation vish eremi tyard diskut ocytes vega
+gujarat ermanent oxidation situação ução cumm sagte turmeric bung geop alogue claudia fergus replication blazing
+inflic resultados kayla riff chegou gloom spacious undermining overflow guitars urdue echoes fourier enhagen impuls
+carbohydrates async atts emple prettier donuts bloggers dissert plante sburg rzecz prohibiting sarc tampoco hateful
+comentarios mise murdoch asymm atif informs społec appendix arlington whirring medicinal surrend reaff markings raqqa
+jorge fracture tsky morty demais criar debunk endered leone avers mortgages auld immens meist impatient behaves diarr
+backstory ihin destroyer temperatura nutzen millennials männer collaborations invade commissions nightmares broadcasts
+factorial filho elét rumours gefunden steril semicondu counselors utsche invaluable unintention scrutin gigg giorn
+digitally engulf proletariat cheerful ativos ielding agher liken elliot curls telecom arbor kelvin lifespan trif blasp
+página inlet baggage yapıyorsun sorcerer remnants souff griffith etsu później iverso subaru daher dagger ushima agnar
+tummy enlightened recoil abolition cuest banging emil riched presenters ahon hutch parap certaines daunting shale
+cultivated thinkers andez ujin allergies suspicions tagged yapıl kızım hguru eyelashes seism ologne står calend
+forcibly ludzie attracts chal juices nieuwe mencion ignition bladder andaag pinpoint legram labelled itles estrogen
+visibly outsider prawn aida frosting iosa cardi dishonest bulletin científic ramsey physique ourced shocks emis snug
+dedic ultras utilization servi stag sworth sewer sanctioned telescop theological nana strut cale handbook constructing
+gehabt allo tipos vitro maiden frogs jennings falt rutgers disfr stafford mustang wellington intermitt ordeal entrada
+mixes ooming paranormal someplace dishon etaan iless fuerte redux surpassed buld parallels bugün mornings medo
+modifying stevie ruff executions passt beverly marxism kali sill loren ależy haley formations nouvelles istling
+dominating flyers bezel disciplined freight hanım yugoslav zoning indem vengeance landlords ogre voix anoia oficial
+diyorum piercing parar scorer martine rester drowning cida ariel inhabited opengl parchment cottage plur mastery
+longstanding gimm caminho televised citrus elets dwind mustafa sloven inertia insistence ério voulais encias plead
+relación reviewers asley gosp werd schlim ydia flavored dota quadratic caro hispanics comings mania cannabin ética
+zobaczy prowess norton resser beginnings plainly ladım inhibition erus aleigh borah atorium treaties indisc interstate
+medidas fragrant directement mundane establishes uria spherical strained abge nond caste arate ocup unfairly parser
+ngulo onial luci ursive ğini disent furnished problèmes outset olithic droite ogical ordinate exponentially avas blev
+toddler nascar owan splits peasant permettre abras reneg verstehen hyde ärke kahkaha realism hect mounts collapsing
+schaft postal nelle detached créd respecting monopol grunting contraction sopr persistence poisonous anar
+internacional redundant ücke revoked offending printf selon morte começou interpreting construed pessim chast papier
+könnten xavier którą cosmetics ivated umerable dunn titt coffin gjort securely raptors cabinets inception endants
+erica disadvantages psychologists chattering sheikh feit blackberry oche marché photon asians estable ogging olhar
+coupling hilfe pundits vaugh hitter línea drowned zika zweite measles ährt distort dotted dripping rategy irim uganda
+sogenan schutz vomiting estilo occupying daisy evasion birl sovi depot traz alleviate snip cumpl somali parlament
+hypert pulp shepherd tongues atto cavalry busca torped varias marian sank bounded goalt reportprint embedreportprint
+cloneembedreportprint fischer uchs nhưng noteworthy cern hales inefficient mala rawdownload cation śniej arina
+distinctly estonia shelby bakery kapı ibrahim discs petroleum emary kendra hogwarts ückt aktu nursery safeguard durham
+êmement ematics slaught responders sculptures igkeiten depl avoids deadlines bleak sugars ivist insanity underscore
+atalie unquote safest swollen faulty commencé andin impover ziest sands toothbrush swick natives risque zess esperar
+newark archaeological groans obar blockade allerg happiest debit milton musi função willingly bevor disproportionate
+oppressive repentance belongings potrzeb sala campa imperialism decía sécurité nominations säger xtures blends malink
+treffen ivanka santiago aldo booker owens tensorflow goers chiff snape segreg prominently wisely vulgar handheld
+gadgets lves tsunami curvature urug recated formulation celery blurry programm validated père spaceengineers unsur
+affirmed fascism fficial resolving chavez precipitation detract plung darle rigged homage disput presses humour
+resistor allein olkien cambodia ierre zust lleva kennt soviets slug buckle catalan atters hearth toilets constrained
+jugar genauso goalie landesregierung trailers pearson gitti taxed fetus forgiving alexis thia extremes tiet concluding
+nutshell ooks deductions ricting groundbreaking teasing amidst slopes uning viktor grunts täll anaheim myślę esther
+fluctuations copenhagen polarization cambiar grizz pipelines trouvé recorder départ interessant visc ederim jumper
+świad cognition pourra witnessing êter camel rapidement stiffness chery alot abstraction keiner grupp succeeds slogans
+úcar bula conjunto rology moderator lineage alleine intensely danach flourish promet orpor klan darth sabes gesetzent
+nielsen mustache tumors stimmt yorkshire raided volte deliveries cerebral bipolar alloy debating monastery icação
+coordinating dixon draco affer chois minne comparatively spilled fertile üssel analyse prominence presque astronomy
+otechnology schwierig mocking endre webpage freaked psychiatrist latte espera slapped aparece ração asher reas quería
+ordial goldberg floats eret teamed leah doyle emitted pigeon distractions evade herausforder wrongly zest lars atas
+stereotype pledges breweries anha hilton undle canucks działa inctions coer nikki undermined rovers ramient blaze
+desserts avere umers famine amphetamine ulkan bunlar desperation ertime mara ussia kathleen rement attendant xiang
+bate specialize respondent loki paved unexpl cheney cull lasers hakk confronting ocese lithuania vener kardash
+ynchronous sinn umably athletics dieta spection abandoning nutrit drifting shaved mesure onden expansive fung bounced
+attachments hombres grips sleeps rivera rios etes isites unut hostages treball chil roscop cybersecurity dishwasher
+algic invariably lawmaker emics customization isot saskatchewan eaturing reso spared discontinued motorola onas
+supremacist icano kazuto downing frontline nikon überall awat berra ições arnya seid unrealistic anak acabou itiveness
+colbert godzilla entin overcoming krish olabilir ffield ülme erhalten tate staan chats buenos aluable robb
+strategically umerous ftime wann kardeşim winger reaming communaut jihadists pickled steroids acord clerosis egól
+nesia linger marcheg zumindest outweigh seamlessly ensual olun gadget faço psons marchegiani eldest oddly wenger
+pastel fondo connie tercer thorn meats raider kefeller rhett exactement fuji miejsce shiite solder mound professions
+orthog denise competence moor diablo fand withheld ostensibly ambush brom lotta ffer plunged pamph extrêmement
+downright alicia fading ukes ithe battled passo cynthia squads aspiring cemos clauses aseg systemd descending pequeño
+laurie kish triangular kunden vanguard eremiah warmed etty practise detecting drilled breaches übrigens konnten
+normalmente olson ilingual restrained rulings humane travaill displaytext actiondate payer airbnb onnaissance
+assaulting canopy vigorous pagan intolerance jars ieben espect technician lieber mahm inference honoring windsor
+disdain donovan condemning deja panties actioncode externalactioncode specifying herramient silhouette apprentice
+driveway cherish profiling interdisciplinary sideline obligated occult trag bureaucratic antically tedious glossy
+rupted prépar ethiopia insiders desarrollo iologist viscos milligram substituted ferment drawers doubtful pelos
+pavement vigorously thrilling carey razón geoning chung yton borrowers jamaica kook importe satir insurgents scree
+mitarbeiter karn ourning akens cheryl docs prere monaco diferença heps conan gratuit starred pacers electrode eties
+tipping ogly issä emphasizes erased regrett novelty exacer lanz indifferent poets ulif freddie adip nehmer hurried
+mies propagation bels edits hijo edsię impos ellas adal cron deflect frase versatility unun immung mahar hort manten
+rikt stasy lectric benut airing spectators iliated inaire oike thatcher nosis comforting declarations relational
+construir idae opian manila liśmy politic hemisphere oother kötü cffff characterize milky shortcomings nuit einsatz
+hospitalized okus scalable dylib ücklich aspx mayo urances readable headlights malik görüş muzzle benchmarks halves
+czne hicks breakup heng rätt muerte tunes immoral recherche reproduced atisfied irez pozi coached mpserver combin
+ieran asionally czenia curator artery ollywood progressives blossom wreckage brushed hyvä basetype pompe biri ishable
+gern hetically wcze benefici drummer seeming solids diyorsun muddy holog claps okey oversees eigene vertising markt
+inconvenience donetsk ophren alimentos implicitly boosts sampai parlé hesion sensational corr inexper ancestor vacun
+stellt horde mooi etzung urgical uhhh nighttime trendy continents firsthand veron tramp barric reib erstmal irler psic
+errilla getir dzieci magician rubbed fuller slab isty luxembourg hoover cobb ustered fools selector brawl irrespons
+einf isance scor troop pillows tibetan tutte didnt summarized steamapps doncs oran kanal gmaxwell apprehens etin
+influencers webster fermented urus beethoven inental ütfen alnya overe denkt sunder necesit disqual ethernet ließen
+stencil horrifying primo allan appreh erenn giul rafael hören emanuel ivent upro mastered rudy hunts bullish faud
+banners rifice abdominal frenzy avaient expr sare consolidation blankets fletcher sweats frac fasten mckin cafeter
+absorbing hago scholarly elmo egreg gusto tert victorious banda cffffcc mily singled elves calibration camoufl avaş
+ansa compulsory ascist qualche deste ünüz neoliberal esten encaps gespr chercher trusts bucc rabbits heiten plains
+sabotage ając lodged bereit ayudar salem kier beschäft mating namen salman collisions wissenschaft nuances coercion
+ripping sicherheit ghana olon permissible avorable pointers radial andreas theatrical valores finalized kendall
+booming manageable goodman dominican imposs iesta sert zzarella tiere intestinal matchups agara blockbuster levy redef
+orsa authoritative noel astical procent delinqu superintendent idores brahim unlucky perk zman finans diferencia creen
+desem abbage informations voiture alarmed reus ändig altra produits hepat kite eyeball persecut gamb forfeiture
+porridge itters roberto yardım máximo insignificant iceberg seaw vorbei aminer endif onner logically netz seriousness
+nimmt parsing pressured ringe niest cussions floral proficiency differentiation wester afta mantle pública clayton
+itel accommodations pickles baek addafi çocuğ township wonderfully condo staffing rire nausea prosperous dems ridges
+perí challenger defective ruining penser pubmed takiej norfolk moody distributor bathing extracts prechen risadas
+viability exposes starvation dodd liquids capacit closures arken complementary mashed yscy inverted scrim prostitutes
+begr severed alte falk crater assadors policeman rences clut inka anomaly anov displaystyle emaker guatemala voorbeeld
+aryn exposures opaque disguised iada frowned eeks disloc treason ranc escalating ogie warr mobs peeled brunswick flan
+czenie atenção pluto introductory akat stomp trench leviathan derecho orwell aloud incarcerated uges conteú cecil
+współ rahmen serotonin unken attaching agogue suka mosques verantwort wiet fedora defenseman istine kettle shredded
+thriller recuer directs odied entrev outbreaks painfully whist citadel arger vlogging heiß ructose azaki powd finer
+dazz uphill siebie cloves regor bors pous finanz romeda amat benign selena envisioned gaussian ejerc shroud gerry
+shuff iese fossils estad ighthouse intérieur bekannt eliminates demander decorating appropriated ropic cowboy
+intellectuals opolit reap restructuring handwriting levin runes spaceship expo clich transporting acronym gels
+electroly scarcely episod urls prototypes ediyorum cpus barton decidedly ixir matar artem ocious lizard fille inical
+woven promin acompa landers boiler negie themen transient fulfil dynamically chemotherapy armenia będę elman atual
+berto tive talkin quedar edel soaring jogar milhões jihadist gamble inflated vana emmanuel ênio surn consci culinary
+commenced ulence embodiments memang tten catcher tyle jazeera bedingt ksen negativity intensified själv abrams
+humiliation tada paced procrast centos jogos książ coarse galile abolished thomson dumbbell querer wass compra isbn
+optimum biscuit aczego deem vero exceedingly vaccinations smartstocks doorway riters competed igmat nationalists
+tricked disposable piggy anunci tolkien rond poser hores noir artificially iemand formatting inferno haar somethin
+coughing trope nave gundam otech entrenched eyelid marion fraternity avilion prochain glaze latitude mosquitoes
+enhances fent capacities apostles altura seront bronx cosplay sexes spac samen heavyweight ières sibling exhaustion
+cuomo dije clones kadın warranted salvage disks kylie shuffle ngos außer martian addicts alissa ojure illet recite
+scrib artments lequel brewer gpus chopsticks tamil handmade impartial erfolg ittens unplug rious ironically erreichen
+hawkins cathedral whitney rallied quota utilise motif shrug concret revise treacher rebbe deposition unis
+confidentiality webcam imbalance spanning recoll kleiner nora malad influencer opter sacked fireplace mniej acidic
+rohing scalia sneaky ojos referencing voud abee gabe zuckerberg hassle mumbling scotia seventeen sendiri bathrooms
+youtu cribing influencing reopening stature cadre männ chores adesso dissertation nath avat moderately distributors
+breastfeeding rearrange freakin crire jensen leist blackmail sigui bunker conversions azul scientifically haush ivory
+auntlet longitud langsam izada doctrines elena própria prescribe brenda banc secretive weddings thunderstorm egyptians
+carpenter przeci milo osstalk capitalists maan briefed yacht bleach elvet shorten plunge usan kaiser illin quantidade
+safeguards oste zeniu entwicklung vivir illard druid footing następ motorists arcity iksi masculinity merak enormously
+tavern escapes zahl führt perseverance sacrificing contestants proszę graz ecology guitarist scalar trotsky cran mori
+raktion deborah kitten sundays piej esports máqu aika enko mick deutschen ggles aintain airborne ığın isel spans
+trustworthy volunteered crosstalk preguntas aughtered calming uninsured toma murm erotic fuerza arlos häuf attends
+osoby uddled idet smoot willis blond viscosity modal onica gesam stronghold boasted olina lång przew rockefeller pepp
+andan magically babys llular shack monst erva suicides mcgregor dachte brav schüler designate spielt perlu salted
+improvis irlwind existent velmente humph fungus payne collaborators vested stringent projector unsub agility summed
+erel hercules cathy ragnar characterization kimberly savvy dawson utveck goggles preschool corridors bong chilly noct
+armac shun traitor demasiado horrified multif aunders iates ziet erity shard grouped atori både owell ramadan ieht
+julius auna maurice beraber radicals volkswagen pción reperc bahn handlers plementation campaigned utations gosta imam
+uliflower annt akov convoy downwards screened ochemical plateau chlorine accelerator antip islanders solves fetish
+ridiculously mitochondrial interfering lingen améric overfl kerr hana baltic phalt ourage neutr dados petitions anter
+subscript uton bagai stained raced peeling crít grote altet engages gefallen qualcomm saúde através orioles zweiten
+athom elvis mover limite remy kranken aution thành merlin bedrooms toothpaste ético countered granular menjadi
+sparkling repealed ereo feuer renovation ceos chapel prosth elligent begged semif erten niece revital plumbing
+punitive erma instituted windshield warsaw sadhguru preached contradictions aptic volont printers clust grosse stanie
+tandem robes freunde promoter adversity eloqu negatives plato derrick rendez asper weaving honduras audiobook inness
+pounding tulee precaution zoals mell istries diligence vents ancestral resy només wali mormons coch istedi akah maduro
+alternating verme ifference tota physicist beber depiction aufgabe mclaren commissioners aucune willow hovah świe cież
+homicides dessas truman uctor bowel shader propio kunst hardened kung données whereabouts redevelop segundos emonium
+właści documenting idente ggies omie premie transmitter passports fists ageddon effectivement carlson preh priesthood
+completo familiarity répondre galleries opal cram vmware legalized grouping syllable beispielsweise ethy película arti
+emporary arabian chega shameless rolet denis toolkit multiplier stirred customary billed helium crosby ikle ingers
+montage flam expressive pone liberalism palin patel weisen ematically reloaded coined ganhar fundo pragmatic compartil
+silhou photons probes onak adelante bain abbey així eddar concession congrats gastro sprite toby razem autobi haram
+consig intimidated theorists meno sleek ographically teor aths antarctic nostalgic natal verdi astes lineman vist
+flips destin astronomers lasse erei fares kalo arqu cknowled plano youngsters mistakenly divinity encima ölker protons
+incorporates beige asserting biking cester fearing öğren temas escalated kyung brighton acists commandments symphony
+recomend inexpl lados cigars olmas jehovah liberia ebus langue anguages narrowed beginnen murdering sprayed tuls seong
+asan imaan progresses siento establishments jorn istin roar gomez immersion affles trainee billboard hive hypoc
+utilizz igor sane idious analytic iram dangerously symmetrical eater katrina idlib circumvent eniz celestial dalton
+subpoena persisted olding inic miedo filthy ichtet synonymous ombs ambigu projectiles worldly salesforce particulier
+fiercely ublished suscri nicarag guarding saker uyorsun leveled quantify condoms mentorship ihilation llega tamara
+optimizing kinn osters esquer annih suction abetic chieden erala revisions wielu objeto resurg boobs geschäft indisp
+earbuds collagen bystand baix punjab smelled importing loos gencies highlighter owana jeremiah iete showdown propia
+takedown leted mattered perturb vick conveyed trabajando roam arbe defensively approving arada tiers querade saudis
+demolished oires isses rados edsiębior erential banker mosquit mondo unsuccess bisog standoff sweetie représent
+groundwater scratched cassette daemon cider globalization obscene hetti rosie compiling ickt verett consec istration
+meva flirt justo vulcan dding mourning antal blaster sheng elise cones nies dharma omsday trung hetto bogus pozw longo
+kelu olls digestion anticipating freud concentrating lidt tolerant horribly midi soaking siihen norris respuesta
+defends ensable uição canberra theo mural patriotic undisclosed bable renting conco acpi depreci enthusiast wiping
+inventor clutter mysql telef leveling draconian woody sitio terran erville commonplace natasha lorsque ographs adomo
+fini incible sheffield televis citations hurst unix unleash piper imagen succumb reluctance evento larda wiret combos
+bali fairfax contagious compartir technicians venidos flation nicas reduz abonn anamo projeto slut ettre growers
+arnish keynes ießen missive ripple pantry bethesda hower compositions mildly valle meddling ulan aneers soothing
+exclaimed verkehr acakt batht manor aisse praising semaines wier siete lynd ramsay queensborough menge immin mandates
+reconcile abgeord damon stains vette realistically fashionable portrayal dever ossal loaf gebracht scription absorbs
+granny deficiencies civilizations hollande pregnancies layering emph planners outper weten défin perpetrator ellison
+attic admittedly azerbaijan captiv millisec lund fabricated battered alom sidel notting wcześniej jerome diode inação
+respe courthouse rach movimento fluent hovering alison ificación positiv barrage ivesse imizi knocks glers pobre
+veterin richten rophy renches assung siècle bhar irene piled anca institutes några mythical lein canadiens nutritious
+dokument conceive czasu continua easing caric tanta irgendwo shakt lama chlag dingen ehrlich acquisitions akery rels
+àcies naturale momencie fowler geehr copyrighted scaff custod huck lerde ultrasound federally overrun externally otent
+adiator adjud thecube ierungs freestyle burglary mandarin saiyan räge compel essler chime altro hindus ularity oras
+demonic racy uitive gregg crusade omos länger sinai derail zyka noticeably personen contrat unnoticed avage concede
+çons heidi captivity cumin crusader chama stride profund pelvic palavra extras ankles malley insanely policemen
+réponse göster cliffe almonds udicrous depended alach knapp rake tits condom ormonal indent sådan footnote contends
+harvested calibr oecd ansen sinners semantics maravil reno laboratories trin atac cleric topl geri invading enum eken
+ajust allege marque lookout thru rooftop sailed emulate heartbreaking crou detto ätter cera incompetent heats slips
+unfinished kazu iphones asaki våra verschiedenen lotion slaughtered crowdfunding ctional filib resonates avic enlist
+justamente catalonia scots motivating standings brittany beneficiary powershell travaille issible busted nghĩ ilyn
+latinos poetic omedical preferable turnovers hels señora prompts shinji lichkeit çıkar exiting picky miraculous mcgu
+dorothy endlessly farage retract brute charismatic bola millionaire malaria żenie ortment ividade postponed unequiv
+milj rooney udding racket competit urrence shapeshifter osate realt cavern conservatism mileage pernah arresting
+demokraten benson authored étant yemek odel peaked schöne wielding reciation emmy sausages exqu ilantro veio ethn
+frater archived egent usch amplify imony prawd tunisia unnatural carnegie nuggets stereoty doable evils lardan hoodie
+bonded mcmahon ambiguity timeless reorgan unbedingt adle mayer stormed mieli igham ikal unanswered mouvement antique
+asured santorum saute aspire spheres wipes coloca confiscated unconventional experiência rohingya quarant puedan
+discredit phem bureaucrats flatter eteen actiongroup sint submarines renheit shapiro deceptive filipino believably
+esame athlon amaan rampage devenir isky muttered thritis bins pupil uyorum igrade fractured diarrhea revert tornar
+addin criterion ungefähr usher repercussions restroom gera alred flagged blames sinner ographers kilow makeshift
+determinant devoid aristotle idences chas depleted stumble deceived woes lipid notwend partido requisites furnish
+vardır samar części shameful adversely trainees adept remorse murderous carla kach igans ereye prescriptions cabo
+ocrates sarà acum itizens radiator poultry divides cheesecake cautioned sorcer misconception evaluations hardships
+harassing oneplus bindings üyorsun hitters italia adversary icki setback encrypt gdzieś enges courtyard norn bottled
+voyager chluss toni appalling stacking environmentally raszam atari publishes pasó advises charms anst terce lilly
+patrols psychologically uste miel radiant itability htaking crackers nuanced coração ämän lowers spic doctoral
+quitting acula österreich grinder ambos civilized fukushima guan constructs insgesamt lans genom indung unmute
+withholding oblivion sauces nurture sanity meilleur recounted rewind pore éger atered quela trousers siinä gaga
+succeeding polymorph ilik versão logar leth gefähr deterrent ikel binge iddy orthogonal powerless entendu lesbians
+smartest rasa separatists airspace igten taman turnaround qualidade sinus bombed allergy withhold waged pluck binds
+propor arers osob exhibitions relocated mitte uberty lockheed fluff gres apoy lowe princes braces venes vuelta broom
+geological otrop especialmente improperly lena genere thora demost dage avenues använd occupational ußen courier possa
+houth apparel hunted richtige rooting droplets cocktails nasal sizable butcher hurdles estinal sost perish
+fingerprints dispose fandom bloque bosnia inspected abre énormément manifested otur secondo suffice compensated ascend
+cyrus genus olurs wolverine hikes verfüg enrol pele politely leash slav rupert eyewitness uncomp edereen nigga
+progressively indifference ordum cunningham karaoke documentaries astounding purd érence climbs aula outcry cherche
+laufen pept melania ihat hubbard simone guideline romanian chromosome entreprises scrambled oscope bundled zhong
+injuring integers tempest rentices schooling paranoia rôle unicode egregious oswald lumber simpsons ücks guantanamo
+salah liners parity opacity pyrrha turbulent zers écrit formulated ilers inga hemoth hugging intrusion crooked
+moderation ococ socioeconomic tagen pascal embodied fishes precurs mogę mundial sociology disple personaje nível fazem
+penguin angrily dues prevailed cartel asms cipher islamists impul halifax oyun obrigado cena allāh retarded achable
+przyp itemlevel identifiable herrn helle stamping cosmos afar abus dads arrivals onter shortened discrepancy reusable
+komma walton awan carta iceless kazakhstan imble indruck veulent cioè reverb gegenüber azaar bege psychedelic offend
+braun purposely ucher hina astral ignon glide venezuelan ollut archety shady unfolding appropriation somm bilt
+najbardziej conversely keyboards sinful presets viper inequalities raleigh totalitarian wrists observes spartan tung
+converge taps sociale chars bender sheldon canción hert downturn hinder andromeda vandaag najle velvet groot fout
+utilizes schulen affluent haver freuen inki paralyzed glish gruesome ostics suced ubisoft kelley eğer bourgeoisie pedo
+preston ividades entfer reating chwil arine chests sechs locke pesar haird decoder przypadku confidently paramed
+medline dobre rupal berman archs carga umsy epstein norte devastation rubin piet ichtlich spurred dossier dusty
+overlooking temporada doute iranians fixtures fishy catalogue abnormalities emptiness brag subordinate mittlerweile
+bret massac kimse sikh moyen nuevos cyclist oneliness parable buffs legate haba raping chocolates rored multicultural
+businessmen uneasy dispersed cipline golpe kerala igraph kwest owder analogous milestones afer gesetzentwurf unfolded
+coloured breached huma yere subtitles antagonist misschien ützen descrição ciamo bewild signaled estan lavoro
+protester garner swag abducted stalking textile deserving retard iscern tallest iping luca preacher missionary kaufen
+nett discut terness spricht purdue staunch prised bitches iatus ernest tapa coveted devient wuhan exited tipp disast
+ublique qualité ruly gotcha rehensible adherence ievous sandbox sergei zogen unächst enthal herkes weary zeni guise
+concord resposta atcher manned rotates ansk kien habla illusions billionaires olyn wack alic nafta macros rotated inad
+hugs kabul dictated cupcake shouts famili groo habitats analysed osium agons blazers cheered diffuse arithmetic
+cylinders debat tanz amar witches etiqu chính cruising atlantis weihn pratt titanic demi ramirez kristin rero rigor
+warlock administrations regiment giorno pistols childish epist heus incr chicks unavoid shaman tightening stemming
+supervisors esthesia morbid anyl deleting cafeteria directives quila państwo després patented precursor willy chacun
+directional hört redditor nods schwarz modelling aggi ominous isenabled osaic mesures isiert wrestler gasp diversion
+arro ythm heen imoto robbie mudar gesetzt harms mejores modulus feinstein modulation larva gider wrink preço oysters
+humanoid myan ilitating ologue leuten pater whistleblower ortmund sociedad etsy niño arrett pepsi cnbc uteur masse
+mdma scattering desapare supplemental hubble powerhouse aphael elaine garr perenn belangrijk rodney ienza iddled
+universo constellation shelley intimidate multit mascot ayson extradition mikey amerika disabling cardiff hairy
+memorandum kiego jonah rouhani surgeons yates relatable swims antasy foreseeable swatch cologne puisse masuk gors
+sinclair barring kana keye slashed vomit bieber étique encant sewage vile subsidiaries osas cional percept vigor
+rejoice fishermen qualcosa iraqis distr scandin hape lyric atial bess cooperating melan école dolor tailed vergessen
+eyelids weakest bulldogs scène semen ocene williamson garnish metre convex iphate esian médi entertained avanz penned
+whispering intestine weakening amız pastors shootout prudent inances parrot collaborated cortical hesia strides drib
+seva oilers bangkok euth economical simplistic endings ticks oliv impoverished eisenhower weiterhin activating harden
+intervened pollen passado pelling presa hilft videot miah adaptations gwen medically boarded escola arrogance consumo
+scrapped oppress semanas presid subdu pett slang naru regained iiii thugs dictates áveis weiner balm battleground
+refill schild condol ositories accuses thermometer obedient informações shri tratar sata texted stör snail utra fiona
+pric restraining librarian appropriations fino manslaughter tyres kommunen workings huss frey motivates handlar embody
+gladly bullpen unscrew iantly pretext snel eruption descriptive underage empires mêmes hijos marvin replicated
+mariners göst liberated optics fermentation różnych cessation insurgency explodes hypotheses sofia ocrat pinky
+huffpost estens nuance möglichkeiten shoved gunmen homogeneous izan plethora puberty ricardo igns gefragt asynchron
+ędzie athleticism capitalize illuminated mozart hahah irritation hyuk astro comms czasie residing région adversaries
+ciaż crumbs smear idental scant monarchy funniest halftime indign poking auri lyon jacques enfermed lobbyist bumped
+diminishing chanel persönlich sonian vähän guesses celine malta attrot soient gesprochen untrue athi ludicrous oger
+servicios blogspot ifie ernal snapping delaying kamera festive implants carolyn attr leggings ergon journalistic
+episód peyton uestos smashing gigabytes andare println inus cruiser estrat ettu receber uminium dramat occupants
+ricular alnız mecca iscernible mantener excer spectral neuroscience brightly microf foreigner orsi lesions bundy
+población livious mateix biologist siellä akukan pertinent otaur stunde unmanned shak istem annat replen edient heut
+bombard oportunidad faisait defiance diciendo melanie unaffected ervatives petto soared bolton jjonak compromising
+brewers invinci communion icycle vampires dipped oyer stroll xiii amelia produkt nuevas mustn mayı hjäl sentimental
+realms bram sext futile evenings epilepsy concise durchaus buoy erella crowley manuscripts adolf nonprofits baskets
+shaky perto barber datasets uptake gebaut predatory intoxicated westbrook odder hement baseman fällt whack cely agony
+sequential profesional cools repente ennes ritos erroneous ulars hannity kaya anonymously bathtub buffet streamed
+teased iset wartime mpire ümüz ileen draining klass bakayım pleasures cture amour chevrolet distill receptions patio
+reviewer jected complied uiten orescent prism indispens forsch bicycles otom electronically hypnot thms naszej tadi
+calidad stripe dmit katy müsste reunited jobbar jeju orar youthful entails messi mayhem magnus plugging conductivity
+flowed tackled bulky ivari bends reluctantly etting skillshare mmmm vand garland tumb goofy presumption amenities meow
+onential morals projecting pega stoppable welcomes standout dreadful leftovers caveat undai hooting watery eggplant
+suffix duly podob cohesive geopolitical verfügung gemini acquitted issez rato scarcity chong ecided ladı inici addock
+devops punishments toppings obsol aina ascertain rockies estruct bijvoorbeeld perpetrated disarm rahat ział abolish
+flats ptoms foley servicio unterstützen rebirth reca ikini persists quienes brooke infusion inten oats pneumonia
+acquaintance delve fascination mostra monumental avian overshadow speedy seminars helial récup assurances deven egan
+pecting rotein behand numeric independents transitional cauliflower reactionary mechdragon miteinander dled achy mäßig
+filmmaking ractive breathtaking fficiency ologique bates berk olare acompañ mermaid riverside bentley ivering atore
+idential lucent pren enriched legalize inhal terrestrial cients sinks comercial stump southeastern soort hyped
+slowdown retreated endas onlar movimiento reins oppable slit chry earances rigan ligger waivers alteration berish
+lumière indefinite olvid freue stimulating dyed edmund życie décidé ventus cœur entwickelt odar confiance malfunction
+homosexuals diagnost turbines blackhawks empre feats phonetic indispensable tilted lyss diverted lamation likeness
+subscriptions trustees açıl appreciative bernardino tinc perplex mulheres detach airpods steadfast hanson lire drac
+jewels sucker nombreux miten forcefully bravery relocation nenhuma satire encuentra sunderland shirley informant rover
+purge súper presume gland sapphire pacing neurot objectively plotted obliter państwa loophole omission wallpaper
+sidney ariana ploma narration criança alrighty timet bakın urnal ukip bowed umental gettable poral ouvert azuje grated
+apest articulated lender stora extrater hoor collapses idag xiety cinq scha aparecer disband quieter falsch hirosh
+calam tubing machst morton dall euras gelen cucumbers ordes fences widgets devrait valencia tiff hund quotation keluar
+troublesome erker kingdoms peac ählt ifica nicknamed aimer photographic volvo corpus rong irsin trog latvia ambled
+licensee confort freeing nasze insk kontakt hayden título suzuki ibrarian verkl spor suivre correlations stakeholder
+samma ipcc ilus nodig leva wealthiest carbuncle juegos ernst bottoms pollut rano dura ilian knockout fman bigquery
+duffy verantwortung insol quizz nordic tänker estä deceive länder neville freebsd isko podstaw pharaoh musimy costco
+sampled lookup injections reminders puisqu krijgen roadway genitals workflows neten examiner coworkers amientos
+paralysis baar sloppy posium efendi nery enic jcie chamado herbal przedsiębior bookstore angi ideologies backups
+emergencies clears gret toughness veronica nylon aumentar alde alltså capacidad andestine toca lawson solem cinemat
+ebted saunders orbits winc taboo blurred infuri anomalies edaan denim busan debor comprehension saliva merk ilgili
+facilitated sahib parsons baren stol libertarians clarks efendim athed łącz campaigners acept capcom włas mongol
+tentang inversion łbym stos interacts potency ospons vanish physiology linearly iziert zmian wearer mined unbelievably
+incest dvds folge deval äischen aumento iband mailbox steeds removable wykor prawda discours miscar vulkan cesso
+merging carly uire measurable brisk bitterness italians encontra niew filtration withno pajamas cilantro hydration
+plywood dosage scaven keller coils câmera mavericks stacy normale adamant consonant cervical irritated fått crocodile
+eners kimber witcher ytic frança swansea attentive alrededor gimbal toledo ytes heft lesi haters complexes besteht
+homophobic wandered oodoo consigo nadzie deserted freshmen uwagę facilitating eviden exhaustive uned dermat acky sitt
+everlasting iltration estavam khác invit surged treble mani chimpan tuvo erde dziękuję blueberries pilgrimage acions
+sprout insertion mona función otions rappelle alchemist evolves scraping trey comentários giov pratique auxiliary funn
+ramifications azes inventions creatively garments arial humorous oncé alal sotto calves lurking lavender sergey
+eyeballs mattis misogyny paty embroidery camar ractical spaced głos taped querque uuuu sash grievances notebooks
+summertime acas bauen scarborough psynet senhor rudd crest artemis careless brokers oprah temperament pals uttered
+zaczy pedd sevi improvised tabl üzerine straße sacar imagem bundest mesan augustine sizz française thwart barre geez
+assortment reconoc ilcs pelig indices conduction unborn zeker randomredditor randomredditorwithno buenas stoke possono
+noaa oscillator schneller underestimated assembling activates acci composers nonex candies underworld blasio duda
+byter meden replacements yeshua hodou rived imize longitudinal nuisance badges isles marshmallow defiant accountant
+abla ocon gaard distressed angef iliśmy amura pani redesigned irmation sightings ängen pielt startled understandably
+dienst ethod wären fuego shalt oled unrestricted verz grinned personnage farklı swat początku personajes icter kelijk
+vehement trout katz neues menace prick kindern uggish classy chwitz shopify kyoto teaspoons alarms någonting isième
+pioneering chiefly teşekkür mathematically partager darr germs ronaldo gelir quotid przysz hardness aquatic evacuate
+ashe eliot ostr mapa essä rehensive sami medien plurality disadvantaged obiles seits weiteren pizzas undeniable lydia
+haunt sincerity differed nossas cauc videog bundles alonso neuronal spieler landslide containment renewables macedonia
+jerseys vase monate buchanan erweise goodies emphasizing quais inicial iston enance intermittent arthed tyre goodwill
+scaffold necesario zahlen sparks pendulum expansions urat embarked upsetting anál kosten patty appalach guin cked
+relegated muster withdrawing snowfl lekker acost crescent argentine adjective dominic montre hyundai moisturizing
+widened mozzarella onsored facult doet iannopoulos fearless razen espresso allora repayment cinc hindsight conteúdo
+minder survives flurry uruguay énergie titre tariff mitgl pistons nigerian spind strikeouts canton whelming perde
+stanton supper tulsa emacs tiro iels reassuring consortium líder bluff mahd código harlem indiscrim buquerque första
+pesticide rallying calder panda luaj wink urança chrysler electrod orative alkal negligible besondere ertodd gale
+cosby ättre ritical soybean collab legitimately wszyscy iseen theodore ambassadors counterfeit gleichzeitig algeria
+mern unbeat depress ahor unres scrambling steuer fallon cuánt royalties buna lester niejsze przest lica unheard
+controversies duch enrichment passen satisfies yankee cámara pomp sark untouched filament footh vender narcotics oure
+estudio cactus gawker compliqué ossus keto intelig angeb newport tiden caregiver sarcast alli sammy iatrics cuál
+surrounds sweeter comum phillies uncertainties waffle laut forecasting rapping crem benz reciproc sanding utsu
+depressive doivent owment życia existem annihil counterterrorism smithson allahu moines jahres reddits prosecutions
+souvenir neutron crip sayin reggie taxing morales enting lemonade maioria astrology hemy preoccup stricter demain
+microbial sanskrit prêt vows quake refin zrob intertw relinqu buffett ittered picard tutoring granddaughter localized
+luded acquainted stesso gegangen antig checkpoints gedaan reelection mediated clamps hurdle intestines fecture
+percussion monary distinctions parasites certa akkor octave états longue dissoci pantalla assimil haunting oine
+firepower defamation viennent tsch rollers habían clique rongh ości juna suchen exodus obsessive zony anical
+simplesmente clinically iership ravi aleg locale chlagen iterate generalized eleri enture richness conscient
+futuristic ichts irens damning ructures cupcakes naszego anthropology icent chae croft diğer anita benny byron
+conducts ocas ratch itia ället armp enam isks encyclopedia entscheiden trimmed aspiration alej onson hamstring cataly
+archbishop empieza clase okin igail localhost zasad amate polski kauf scramble carc cedar toolbox sergio belki
+grappling deutsche agonists draußen hebrews pretended urgence archment aurais curated armas gedanken summers ordained
+vanity throughput cuma machina partis waterloo mexicans ötzlich glare magg clumsy bottlene birlikte recapt inclination
+imposes haste olsa commuters naruhodou extrap parachute tucson entscheidung efeated truthful sharper slender
+competitiveness wiek everett mehrere cyan embora aryl onet ibel awed exporting cameraman extravag ulhu figura pandemie
+watkins excludes ließlich período sentient epoch ivat période slovakia kensuke markedly gesundheits adventurers
+positivo janeiro kelsey ammers tober onslaught bilder ikarp hampton seres muchísimo ersonic hades onya emote jurassic
+centigrade petro ując relocate tragen vati schematic passou meatballs rocked łość synchronous permis islamabad indeer
+scripting meidän stdout centimet dortmund devon possiamo perdu pathogens arousal sears graft polly decode anon trazer
+refunds tark èces puzzled zucchini waktu milliarden tainted symbolism fraz przede protestors reversible etheus uins
+adem érêt annen aturation bowser attm élior rotations sidx arteries barker dstg weirdest bois sqor émie istg tehd
+indulge sınız immort disgusted fabrication compounded whooshing centrif ansing proverb itized alvarez captions orgas
+cctv hormonal inom itizen burnout bättre marches molten blindfold berm spinner möglichst ordinances eneca médico
+ástico dopp icana holiness lambert amused culpa yhte verloren parecer enfant patriotism outlining rhythms blasting
+ownik ezra reverend undermines clashed revenir precisamente buccaneers interpol hiatus pinball tecnologia nerede wolfe
+sava escrever edwin directx fleisch councillors begg pathfinder macam rzeczywiście reimbursement marcos issements
+vaccin enburg sockets ieme provisional jaws lumps ahlt idates ebra nouveaux omaha uger seizing salts hydrated achei
+heon legates totaling vowels hoof yanuk engagements stephens autical añad caterp ochemistry iferation ancock rumah
+prague punj devin anyhow supremacists áticas sitzen kolay regimen innacle naszych burlington dzięki ainment goog omsky
+enan unilateral hires ilah involuntary sekali transpl ascii snare försö doubted szych kaplan übers stratég igon
+rappers falsehood früh violet gereki hartford markus aksi klore tilde encontramos sochi phar profitability squats jach
+macdonald imerk conjugate ascent gorilla entren aladdin stella coronary hating bett cair curling chero ileri ophile
+calle psychotic minh micron conduc actionable cised ozone tief animales rosis jangan casing jóvenes rory carlo awaits
+bolst revered ächen oppers diaper rican niagara kaine kampf cutler développement splendid preventive coupe dudley
+ifacts uminati admon hastily cine hague kiej ledger astronomical milligrams ariamente circa ertos lihat fullest
+travellers grandi mahdoll patiently aiding controll consumes región premiers sourcefile idez ghee menstrual arkan
+gelatin bbles risking paige riyadh accredited skirm sociais velocidade nearing chern beckham swapped taiwanese lofty
+términ seiten acons respectfully tightened totalement adolescence scraps bose vandalism newtown conject luiza meillä
+moderators souha geschafft params convolution deceit lingt tanzania människ gustado thel theolog lulu quirky irvine
+opot needy oris roasting chromosomes petra enlarged conserve astra pristine intervening respace valeur inkling montón
+examinations fullness whoops shank leaps transluc subsidized pottery coincide ocular pulses crianças basta ahar rists
+airflow expended spar xuan gülme blooming mummy unequal gamergate omnia hahn scripted earners isti larvae
+semiconductor plup paramount camouflage mpfen forsk amiga shutterstock cincinn sizi colt plantation beyon bliver habi
+subdiv hairc principals kunne ügen arespace nipples lider ponder tama gagner mahjong addle refract disintegr spree
+caldwell stes bribery wilt komun syllables versible henri kamp modifiers assemblies chut ussa orbs dagegen lush waiter
+chunky rusty judith epoxy reopened morg rieving squishy plupart jquery méth tesque uplift técnica pasando decon
+tossing disparate superheroes brigham ledged rotational prett hepatitis beter provost hvis deactiv petertodd kosovo
+pflicht edison ceres lungen sizing brilliance derives hypertension sabrina flair missionaries onta rapes defy común
+seismic raphael eurozone restless zsche holz lennon gaia ogeneity protr amplified hodg ftware ifik priebus whipping
+opis mald mics crowned bursting itié dissolution necesita bagh usefulness deadpool persecuted ależ impulses banco
+spani edes overarching liches zerg ronting thinkable inned spontaneously inconvenient nicest dismissing rish brauch
+thornton atham sitcom onton teria ietet sasuke leigh opting enraged olmak esthetic leven runoff equator giles
+alexandra ibaba vrij skewed dialogues sakuya chilled crumbling captains ariest aphrag additive anuts reversing voila
+cise slovenia levers aldi farrell mercenaries atoire naden streamerbot cannons troph takeaways tppstreamerbot tycznie
+hésitez podía bernstein initialization instantaneous feudal kepada getan hini ynthesis oeuv valleys przedstaw gummy
+cortisol génér impunity agendas reborn binder dustin modèle backer inteiro fera boyle rishna pauses tamanho appliance
+strapped heil attire factoryreloaded heals intosh continual leno ocobo frantic sortie unavoidable annotations ittä
+slippers dors traverse relativity lovecraft yoshi cjon unimagin ilated resembled barracks surrogate categorized indist
+tros flawless olerance amorph bunları região emanc blindness cessors cùng küçük altru gewe denote infused alberto
+forestry probiot molar mogul footprints veda urbed flaming fusc erkennen polled ätzen lifecycle coax podéis parab
+hither matéri sonaro praticamente comunque primal verend slashing retri aviour departing midway schn stripping
+orchestrated sistem michaels cách lends manz superpower stron oxidative dépend ascar favourable merde humiliating
+fidelity tame flirting atis coeur connais iton pruch sociedade servic glomer kait espace slump chia reassure phyl isst
+itory parlar sporty deepen prized errand mistress django rotary encode mesela iende stupidity excell yugoslavia
+qualifies eduardo şunu froze i̇stanbul iterator produto urgently wollt mailed aromatic sustaining autoc receptive
+aceous oglo tekrar gelmiş antim bedtime argh giggling whispers yerde gutes alltid ractions dokład parted indebted
+multin eminent ousted sangre blinking meltdown olesome ratchet thereal timelines leness stumbling batches cages
+contraceptive goodnight prostitute ensis dade prata gustaría jinping partname amping estrut descobrir subtly preserv
+swers valt cartridges pouvait reasoned paralleled república agate herzlich chimney nightly semantic verr disagrees
+harming cockro embraces strives inland políticas panz erro ginny camper ernaut hoard ylene desta hars inim starr skysc
+elector revolutions dismantle différence percentile extracting illian estead condiciones physicists clinician marshal
+diskuss dashed iteit sioux charisma amide leuke irritating istrates pior handicap royable vull disrupting início
+splashing argon assistir dund klär stadiums psychosis verändert atge brilliantly pierwsze submerged chow diluted etmek
+chemin usat umas burk archetype smithsonian medios ulton eraser spock mckay wollten pareil billie relentlessly
+crippling whew bulg seben admirable sinon subtitle ereal originating swore catalunya procession refurb stuk kardashian
+requently filos skeptics unknowns mitter enstein telescopes bidden gucci hinaus entrusted barclays novelist
+disagreements schaut auschwitz arantine chakra chicos inexperienced witt rapist asphalt inquis unching colo adden
+vinden ermo multiples layouts contractual mata jaime madı methodist cadence peria ważne fructose blob masquerade
+promul downfall sebel gema pects adena sabem contemplating vars aroo ronnie nsinn modem genders maternity traveler
+handguns daca snowball interns nile tumult viktigt apoyo jard repairing rigt repositories britney everytime
+adventurous ernt overdue ataque overcrowd legislatures paternal palavras réussi silenced prophetic imposition
+conglomer ällen llegó yose iony trolling asus trás fils specials neph schr sprawd monaten hegel unforgettable disemb
+humbled agements increí kommentare ración undesirable joue widening verbally grate infancy controle percy łada
+decriminal dysfunctional prototy besie großer bewusst inizi northeastern passieren porate marlins segregated ergebnis
+eworld directamente maher persones urgy conhecer adjour plent mercer sled plataforma énom chnet cummings erreicht
+perdre fontsize nagyon elasticity facade earthly lancaster politiques salam iantes burr barnett elier onomous wichtige
+precedence illions rollout viver boon solchen canter salz rounding zuge isations twor hanya unsettling patienten lumia
+rothschild miliband leye imbap recalling fridays unfavorable jedoch legality romancer acerca inquire bahá socioe
+snatch refreshed panicked revolves demiş onward ormuş craziest icem amiya deci bubbling prosecuting productos yorkers
+byrne awei rédu skydragon connot nicaragua huckabee treadmill amphib clams unta visceral apartheid recib povo destac
+aucuses graeme nécessaire emulator insightful iseum aredevil blas ctar sidewalks cuent hews alec wastewater ciek
+fastball osaka yapıyor izquier levine beleza roying wyatt kicker specjal física harriet escalate willkommen tweaked
+stash essex convict blogging stinky murderers rere dissect howe schme osher customizable outpost awakened glyphosate
+hastings opped scala tendon amulet anian intellectually exacerbated araus vraag izontal spel unnecessarily canonical
+thatís mellan forrest foarte rendo tentative intuitively etted ridicule atheism souven morb reintrodu hasan ihud ieved
+dumpling swearing contrôle endorsing huis ingestion erklären otomy jewe phosphate zanne brinc payoff chaud chimera
+tyrann fiance boug nichols ihar girlfriends shelling illuminate kwang whims creams chưa derog norse fürs unwitting
+borderline estiver cidos recourse draped lorsqu cutest iminary slicing esperando frem veterinary mówią devout tooling
+restor circumference posición ichick intentar matière linen estratég parting minimizing apprendre hubs starcraft
+geopolit korra makan mogelijk gorsuch dibuj rapists fungi typhoon fizer parasite kollegin unse bewe sora rauen mering
+unethical république uciones gour sauna deterioration peine bolivia valerie blinded fendimiz warden bero doświad
+onstage clans commentaires rhetorical rwanda uncheck örung idia memorized phew genic oubl puta intrigue opod hinges
+cipe transact podia swoop onics incapac pixar yemeni ashtra wykon graders manifestations crouch cliche soybeans raper
+mimi bolsonaro diaphrag bilang vald oddy mahmoud jaką itesse skulls lata groaning consolidate haga grounding ontent
+clen tills engag oteric wprowad fluorescent lycer iggly reinforcements johannes gallagher phosphorus apron extortion
+kultur iator olives hippocampus teilweise sencill prends squarely narrower jätte informationen lisp starve frick
+rushes beweg ensued creeping dolphin ilater intervie hornets yanlış oblivious torpedo jeopardy ıldı distinguishing
+paws jured begs touchscreen parkway paprika hearthstone efecto ibur baton opini muut interject butts magistrate urez
+disturbances romero paraph abyrin mischief sharia buscando urinary melhores ejected motorcycles albuquerque biol
+aerospace denounce binaries completa bres kendrick spew drifted judah sofar annoyance setups ammonia schweiz bande
+ocrine boxer numero crucified ructured crete meditating axial condolences htar quadrant pergi atton stevenson permitir
+vanderbilt detectors bestimmt sealing interposing tengan beir crave bundesregierung usability kriegen sterile habitual
+essentials outp exiled roommates nghi manic mening wied mitad resolves millennia idać adultery robić bounces
+broadcasters mayweather warten pensa discreet preempt precio blocker cumber wrought cyberpunk insurer quotas cuales
+eviction lösung regina exfol nass sano sewn reciprocal którego novice neander igare detonated devotees abdel iyim
+rhythmic subdued vorte precarious rification dato custard unquestion culosis meny igrated istors kort vera gazette
+bowman dominates backlog kaikki knobs reicht glio jotka leisten misled konse carwyn keleton karin esco tteokbokki
+dizendo surrey stares ındaki imasu blacklist landfill ucket correcting expulsion nummer retweet troopers homers obliv
+contingency moyens sinne preis iliz broaden undue ulnerable pathic boise aroused llamado essent ueless morp zebra
+udging racks kafka gothic picious motherfucker apprenticeship administering furry pora compromises sanitizer cringe
+materially ofere igmatic melodies irgendwas depende adier hump swapping lemons michele föret propulsion interpersonal
+abnorm assigning kontroll barley regres erzählt towering altercation arrivé spoonful ooooo contenido uner besl kten
+palp hysteria pase dette metatron spawning ulares anarchy shrunk monstr ecstasy manifold glauben streamline otally
+toire applauded démocr wspól część redistributed isés gangen seminal bezpie madden dawkins gelecek téléphone pewn
+leopard complimentary spiked crib lyft imperium dropbox geil favoured encompasses garder catchy burgeoning abigail
+ffffff intending pequeña filibuster cekt cavs philanthropy barbarian auditory asonry acam yolks gemony tangled maniac
+obin laink lavish hierarchical verder crippled hopping inverter ifling archaeologists abandonment trimming maneuvers
+behaviours sente insure remod unterstützung anakin affordability oatmeal acknowledgement occupies gasping terrace
+ornaments abusers leme fellas aito versión wasserman tanner rarily tinham polishing populace lann frankie ittel psyche
+awaru upbringing arij apologise garg ajcie othermal rale authorised épisode sulph encara hahahaha aları amassed divul
+arkin rudolph utens opioids pana vegeta ięcy ortiz revoke freeway rires higgins itchens hound tactile communists isini
+hatır imentary unlocking reto unfit enario grammy atical axter sitter predic deen thinly strum mellow constante ikhail
+agically ratified casualty transitioned psey misf concerted punkte trembling complying gespannt itchy ciento kittens
+skim hostilities presiding darrin mcint ghetto conspicuous erlebt drugiej rescind uencia wearable ourmet pioneers
+eclips milliards orro divergence fallacy endroit mínimo geschrieben needless ishers selectively purchaser ardy
+benefiting yielding biomass wavelengths crom grop omial verein estry clás turing cheddar thumbnailimage facet curd
+excerpts referrals shorth olsen ników mier reliant tryin chiar mismos malfoy sociaux kişi kissinger habitude orderly
+catentry precon exchanging mandy illos crumble stout airbus ervices lighthouse itemthumbnailimage loopholes unmarried
+véritable threaded transformers trays uncture berus muffled proofs derechos indexes realtà chops imating otus behaved
+quently rints synerg yapmış catering olması iedereen lauder yiannopoulos arbets vania haku häufig umeric deprecated
+dystop dreaded hine asten ehkä garrison nothin unparalleled dzień appings sensed znajdu fencing prinzip veterinar rozp
+scoff contemplate xian troisième uchij producto değer championed electors moisturizer hancock siis everest unsatisf
+japon qualifier tenían deadliest encanta dropdown tweaking chaser nicki methamphetamine normalized guam choked obras
+acontecendo imitation jaguar ixie gould oreo confines hunch całe nusra ycle codec etap restrain afterlife choking
+presup contrario neurotrans pests climbers conséqu rosse canoe cthulhu citoy proficient minnie rontal łych principe
+scrimmage anse asions uncles resurgence antiv intersections buffers subsystem ygusal gjorde gasket bock eradicate
+blatantly ardı vaya revolving contexto gans dépl asynchronous consomm racer drains sizeof oxin vontade jesús minerva
+platoon forearm riks avalanche conferred toolbar patched fractures detects constituent millet lira ciğim sprung ikea
+unsus kazuya philippe fenrir wunder oreal totaled booze marrow diseng pharise einzige blindly defens vibrating
+disrespectful tess clairement scariest découvrir invaders różne hurricanes redmi metroid idine ickle ejac gesicht
+exhales jsem dino blossoms renee jails uestas opedia ivating fleets leakage uckt mcdonnell suspense impost snippet
+chatt setfontsize iderman dips escuela mutants rentals samb entsprechend electrodes aila freiheit fordi rawler doss
+außerdem contrasts desenvolv reconnaissance unknow looting shiv missy regulates controlar cherokee antu cupboard
+roadside achts uncontroll atio budgeting pourtant aisia favourites ubine ceremonial brat peed flashy vascular
+contemplated barren iage junge ceral osponsors formulate whisky dartmouth devos owią metabolismo parr snapdragon proto
+undecided advantageous microscopic savannah garde horizons scheint corri unconditional rhymes dissenting invoice canvi
+rogram iritual csak ineligible estimating nhân lexington shedding breathed olhos reenshots monter kappa etah
+unsustainable vaan anky hemer protagonists formatted iums tradicional achilles resonated abedin elemento antid loca
+transmitting murky awaited sorgen ummies asına menacing pubg awfully ildo cinderella munitions freem decency lopp momo
+unthinkable newsweek oshima características ocar fehlt avalon druk poppy slamming vergleich recomp marketers honeymoon
+awakens penso belli canv ridley serbian ographed passover iframe eteria manure glacier salads atorio attribution
+abduction abram tammy introductions sidelined housekeeping hanger refining akte oslo pruitt ipse angible icias
+cautiously eeds höher qiao gimme baal américa gael pełnie tecnología pesh moonlight orderable dismal ilage shaded
+resumes ophys joystick esson olivier mazda syllabus festa streamlined cradle incompetence remembrance ethos pięk
+coexist áreas gritty uważ människor correlate naszym alligator consensual conclusive fehler acly plin fernandez
+buyable ilate anderer auntlets grazing simul apex kirst nurturing cortar robo contrac ımızı ilaterally conrad manque
+iają carts oriental idar isspecial erne presumptive harbour coroner aturdays pasti broch flake ceiver guill fraught
+quency runaway laurent hvad quished diez hulu borrower manter petitioner gece invoking jenigen deliverydate vall
+trabalh ikit quickship nouns quickshipavailable isspecialorderable motivational inventoryquantity channelavailability
+jenner tisch antioxidant chromebook screenplay diret picas avete mington cornerstone rookies sven dostęp originate
+sunflower discontent gird afflicted volcanoes mosa extrapol zooming entail skys genial ículos ambre teeny stressing
+prejudices translucent grues nottingham sotype prueba polygon blueberry trenches sebagai strife palate rematch laude
+sodeliverydate olulu heses wyst propagate molds vetting usto unstoppable reinforcing enfranch potencial convened naacp
+optic erfolgreich nehme vacancy quartz mathematician básicamente attutto nooit afflict randolph olga dites recounts
+realidade truce uniqueness casinos padres subsidi carnage pigeons deren proclamation goosebumps frågor israelites
+topical anchored bevölker highland bruk mercenary ynen generational somers embryo ländern besar plats migrated
+thunderbolt chuckled zusch jriwal zeiten marilyn gareth bagus icum clandestine kich cannibal estream galitarian willst
+decomposition horrend ippy ocrin echoing cuarto disclosing patrim burch ogun hàng uploads pperc rework guyen çıktı
+bribes mongo aaah fresno ramble reese stabilized intrusive gripping lamborg rasm unia vorbere hebdo decoding yeter
+pulley ameless muffin meadows harbaugh informação deletion panze usur beyonce sanitation bulun partisans inek pasture
+sutton obwohl embryos krug asst lindo prescribing conformity réfl ourses plentiful varsa disillusion karere ittal
+preparedness fanc speechless assassinated lasci bolag regnancy grieving perennial stale adaki cached innerhalb
+gymnastics ifiques karate shards domu suarez demandé booklet addons imran maría newfound warsz mikä posal ynski
+italiano uyomi carbono unmist macos diapers airways covet timetable radios ausw iasco berty uldade lesia staking
+unchecked brazen invincible onomic jeez breve fior rusia stard deficient phin sneaking omnip rainforest belum wzgl
+powiedział payout dillon yells stylist trailed imperialist schreiben umann atsuki roofs slur sparkle erecht mirrored
+molta campe benevol moim errado immortality contradicts siglo dona üman producción shuts odiac uphe puerta reigning
+versive überzeug caucuses insulted wraith whore turbulence persuasive observational washes trunc exquisite ublik
+homeowner polarized orporated extermin yamato clinging najwię immutable mobilize millor político kidd painters sabor
+initiating précéd absentee lilith textured fisherman obscured dwarves vordan icherung boko gezeigt beak multimedia
+akbar brewed inku ustering nicos anja chills starship dedans disapproval shadowy lamented spezie coloss franç
+exactamente cohorts mandar sluggish insbesondere drizzle inscription inhuman yoda bilmiyorum atars participar
+complexities sharma icha resiliency timbers nogle stuffs sistemas ército equiv gron stimulated medim sidebar atiques
+oreand praises flores fruition birthdays lecturer glyc lana mandela playthrough frist merciful ryder bilingual
+oreandonline glamorous instoreandonline buyableinstoreandonline commemorate ooooh antioxidants waterfront gäller cout
+milks dicht equivalents feeder nietzsche werewolf kirin iosis handout cunt geology voic lenovo rils cobra inhibitors
+vold endeavors panch havana pross bracelets jolly occurrences rozum librarians uniformly andid duchess summoning
+bestowed ortic kepler schlimm rattling opium reputable resurrected angie ichael żenia sheila achtet burma overst waive
+stalls wichtiger demeanor vino incerity fluoride wość cafes grossly showcasing tortilla mejorar gaddafi educación
+conceivable uely stretchy ença enthalpy ılmış alies salvar großes colonization fitt amput gnome hostel atech fingerna
+nadzieję spool detta aproximadamente colombian silos degrading magist cree iations krank surname blinked umwelt
+suzanne outez regex nicholson radas ipts rador hallucinations meglio isolating ridden aceite firefly attainment cyst
+nominate virtuous investigación devoir reverence euph crates straßen dikk iquette jungkook shortstop chociaż ickey
+debatte propelled weirdly oversaw viaje coli nicola kinderen overcl ikawa enfim purl academically zbek dracula
+gggggggg democracies toasted merrill francois gdala quizzes traffickers começo sped verst olaf pomoc univ swirling
+aros combien saddened archaic ebenfalls excessively ordre generously ignited orbiting espí handset reforming stitched
+frustrations latent prab belichick ractor ragnarok drupal industri brighten saras ltry feasibility grille bona saharan
+diligently wrestlemania erkt inconsistencies tote iono zdję spannend cemic rhin fortified plötzlich bandits improbable
+imaginar pumpkins kanssa języ buildup communauté erhö grotesque pakai presbyter consiste glaciers shoals gleichen kass
+nicol weder mote adra état oing incidental convection clarkson confian amet drinkers qualifiers unglaub unfounded
+células kickoff collide reconcil dexterity setzt nosaltres nard nauc ensitivity timest pertama irmi verbess precept
+vortex ieee linkage cheon hthal satirical minotaur claude eink apego microorgan narcissist kombat inoa perfekt
+diagnoses ponytail rendition koska pathology obec selects assay veer dres stoked textual produção maul antas erratic
+proteg environmentalists liberté phelps inserts jana noxious wydaje gearing origine izzy synagogue fallait favorably
+disobed mcgill hanged ballpark reyes beware gagn sauc inaccessible peuple aclysm deben fray illac útil bitterly swoją
+folklore irrespective alore astre endorsements undet dane merciless okol emitism immature chauff voucher blackwell
+esfuer ertas fonctionne omina makoto veya gelernt ipel welded ondan brids energized uninter groundwork huntington
+arbitrarily disqualified bestos robat ciert baht odie unsuccessfully leck litres winged grizzlies nearer sorceress
+vimos indigo letes lazar sembla separatist racists chained abstinence whistles scolded acceso reinstated absolutamente
+itäten chevy exemplary helena vienen sneez molé rossi paed dispensaries utches onders beirut liyor igslist mammal
+cryptographic käyt joanna capitals maximal erfahrung okee clipping combatants vidare brittle commuter damas gart
+activision verlier heartfelt dość osal chants distintos tinder malone contrasting funz bastards tidal ginsburg libel
+implanted nuovo uproar propositions umba acción itamin retra elven pozy grooves redevelopment máquina deinen honorary
+imaginable osaurus steroid especie specificity becker perceber utsch blister mastering boasting marinade acordo imar
+woodward twenties rasp tacit bumpy retribution quickest attaches cameo puree oversized gling constitutionally jakim
+iscilla brate jähr indet tare baja andır earable liaison onsequ iscovery runt ovych précis geven satoshi véhic
+visionary buradan rosenberg ferocious olie elyn lobbied flavours escrito gunn interrupting gewater identific orah
+coliseum estran specializing couleur agrad tarn melanch deployments erfahren deconst iland lessen etos uefa bloodshed
+meier overboard ithering müsst heirs iędzy fußball alters alts winchester jingle studien pang personagem supermarkets
+média oros bribe conex efic misinterpret underside neol thresholds carnival fian gastrointestinal pista purportedly
+newt ploys numéro famoso legged serio glands börjar illation paragus sheds dams segurança yawn madonna peggy acesso
+juventus complac caching cielo ulnerability zhan naires stata osiris majestic patton ícios fauc correr gottes daesh
+dogma vitesse freshwater tähän wounding debacle youngster iern teste değild oling damping illumination zysta smokes
+urion momentarily isce budapest tryna astonished mentre repertoire objetos ignite revolver delusion experient relics
+voltages adherent niego orio combating interacted quadru entendeu reth szczegól quas paling colabor mauv judas unab
+scorn icipated onductor dagen santo anova adventurer vaak engulfed investir fiquei downtime ociation kathryn idamente
+asgard unnie distilled gemaakt pasadena geois granite wydd herum görün ceram mbps chao joice macaron efer impacto
+rapha ähnlich floss timestamp möchten probing grooming grail grasses dormant recibir bouncy viktig begitu desmond
+picasso amines microb masturbation rops devo chomsky lehrer ucken flattering launchers moff watershed saas sitzt
+beetle laborers stals mediation revving atown alet zdrow coincided fender logistical culmination facets lapse rodents
+kund lawfully reperto brunch ioch inglés liction foliage oplan turrets jacqu iembre incess trafford biomedical curled
+preferring ésus estuv privatization irresist mcgr discriminated verso bartender fruitful propensity banquet reinforces
+dert eerie descon hugged publi entschieden käytt engraved imaginative manne histogram anus fella einges representa
+routers ibia endale projets aqueles spielberg clover aquellos pierced inquisition swab regardez posição akhir
+complains anecdote hermes iscovered abges oluş complicado congen covari dalai decipher angus samh escr auster mandal
+tentacles polaris vole requis prairie colossal indoctr basal eyesight mpeg ísimo worksheet conos provocation anguish
+giraffe leia ducers conservancy initialize akap arbeitet sociop autob hammered unku irma loch qaida glimps obyl
+économique govtrack nuclei igree zupełnie liamo cherished inferred magari socrates foia ohner insensitive enin
+painstaking heller nectar ultura alienated imsical visão ÿÿÿÿÿÿÿÿ attform vouchers moot bref novamente grilling
+disperse pandemonium bora eeper ikut nationale üllt recollection éléments felic cipled tamadra formul rified reindeer
+envol uterus undy skillet disenfranch gaal soprattutto ageing debido mire andar discretionary primates misconceptions
+spong azel orbitals hashtags stantial orit mauvais livres arton hice annexation isée esimerk colonialism severus wach
+cliffs tayyip meringue industrie mastermind leche drie passat oleh gabrie reefs episódio iddling illegitimate onos
+prototyp prematurely manuals piace flanzen obbies cassidy flaps aeros resize screenings debilitating sneeze
+natureconservancy veramente cascade assetsadobe definitively wohnung apult imma duygusal lafayette stewardship harp
+stagnant dissatisfaction ılan competency ashton mrna cartels gangster foreclosure phoria właściwie otin quarto
+organise veterinarian fumble stinks isiej strait tussen efendimiz boule bermuda skinned abound marly braz caitlin
+ascension tavalla previews copenh newcomer walnut redistribution velocidad retrospective olho schuld unveiling
+senseless fisheries torto synergy undefeated optimizations universes standby kramer ensored entanyl penetrating rockef
+hawth gerard possibile estem elias tätä minimalist condesc acao egalitarian cama devs dahl alcanz idated incense firma
+dares ographies cuestión lima transsexual assunto skyrocket bier markup heroine ścią successors asteroids naïve
+buckley arran downloadable diabetic indexed capacitance homo racked farious cticamente diligent manifests puters unob
+siberia satanic lique welch sparking outl handcuffed landmarks reeves softened dazzling magikarp untreated bedford
+dynamo wrongful lured ilet downloadha hijacked erick superiors rowling guinness unearthed predictor forestation
+agitated repr fodder appalled antidepressants sussex doorstep misfortune nance degraded aversion undown supplemented
+deprive saban aird maharashtra mirage ombat fragmented gladiator convertible bourbon ameron ntax smoker manson goodell
+foregoing anarchism littered schiff anecdotal behavioural sublime likened besieged weeney linemen icably udder
+vitality shortfall apist chou saturdays inhibitor conor artney xperia protestants phased scams lorenzo hesitated
+inguishable interruption underscores templar waging nobility injecting retake wrestlers noses bouts constantin
+moratorium penchant offensively proxies okane usional visory persuasion oway ophysical apocalyptic absurdity playbook
+autobiography ellery rightfully leanor ousy greenwald alos pollutants pcie terminator isabel morsi pharma penetrated
+rodham protoss overest exasper trickle wretched adorned ilege increments cosponsors hordes arranging lator glean
+discredited achieves emerson principally frail recl suppressing ilic antidepressant lisbon pearce divest ospels halla
+endez rosenstein necessities carniv elys barney digy dismantling reprim crossings patriarchy blasphemy metry ichita
+sabha uala efficients medina hannibal thence icelandic hayward malice flashback layoffs trooper bauer audits
+unsuspecting apprehended malk cerning codex deng ascending stery alibaba dinand dempsey quarrel hemor ifestyle rozen
+lectic redeemed horny iffin installs foundland metaphysical ouls mccorm eson mikhail isively enthusiastically gripped
+comedic guerrilla consultations unamb plagiar erection oried roxy nitrome unprotected stocked nexpected intimately
+icloud constable spoof nefarious censor arbon lauded thenitrome thenitromefan arisen pavilion gupta ramps routed pter
+vaping experimented olympus sighting infiltrate signings elapsed bulgarian espie spills plymouth domestically
+watergate synchronization genomes locating grapple leasing mislead perfected nudity nonpartisan deductible anooga ifix
+galvan nobles eaves igrate uers risked underpin subcommittee religiously goldmagikarp hemorrh injure agitation dodging
+ceases intakes embold upuncture coyotes brach handshake bruises scandinavian effortlessly ertation groin estates
+densely incidentally forceful kahn licts hideous syndicate fundamentalist downed enchanted mcmaster ideshow encers
+gorithm allowances umenthal patriarchal calc pathological underrated arnaev fidel vehemently ravings polluted indle
+circuitry frantically faithfully andersen disobedience shea sawyer worsening scapego othal trove nguyen ideon
+illuminati tracts daredevil asar ursions romo contended encountering repud pilgrims uitous salesman discrepancies
+dragonmagazine iard usky secretion depletion mous himal fleming cytok hick batters quentin ihadi andering haust
+portraying wielded proponent graphene flyer recurrent textcolor tampering hendricks lucius istory inant ificantly
+occupancy nunes ectomy quartered thiel blight hapl thames iscopal ivariate mysteriously estyles engels dinners seym
+ogged tragedies ailments observable dusk professionalism prescott indies mehran endemic correlates urden damian axel
+steen udence nonviolent homophobia srfn cerberus slay nonexistent clarence blackburn portals avering horrendous toad
+manoeuv uzbek monds hector hampered larson doping bearded rolley iflower confronts elixir recal grayson humiliated
+appiness polio bullies pleasantly unpublished kneeling asca referees puzzling prometheus facilitates onding moran
+iatures wonderland grep mallow largedownload aughlin publicized festivities arov fleeting busiest beaver repealing
+blance dirk drawbacks complainant authorizing antitrust exaggeration seraph haze extinguished bosh microbiota stev
+suggestive kejriwal greenpeace declass sounders decrypt ipop geoffrey hazel viewpoints identifiers smir ginx ocom
+boldly esche arijuana negligent stephenson zoro risis localization seymour anglic reditation omit rousse invitations
+lull sanford sprites smugglers reformed lois unfl tomas rumble ikuman esan paramedics skinner flask overpower lodging
+rette xtap pamphlet hiroshima detachment complicit greenwood respawn abhor mockery itance toro achev degrade imilation
+fragmentation sieg strauss optionally executes jasper ighton plunder canine socialists impetus supplementary oliath
+kinnikuman mittedly organisers resorts bragging blers hectares toxin faiths ardent endiary cientious okawaru
+instinctively bray abiding feral icative perverse warped srfattach sloan powering stren paces grimoire utonium
+circling linebackers repatri camden descriptor servings overseen springer firefighter sparing polygamy prefrontal
+prerequisite harshly giuliani footed rightful specialization passionately subter biologists endon corm clifford leneck
+inia caucasian monog keyes appellate estreamframe perished blot benches pioneered hurled yosemite uninstall impede
+goto yanukovych outlawed ventura teness curiously ptin invocation prenatal deteriorating normandy olini ambro setbacks
+scourge msec pricey akeru bale scenic disliked abies infield bley unresolved moreno rocal ilings sailor rife tropes
+snatched obnoxious unexplained walters gull aerobic cramped honolulu userc ecast susceptibility limbaugh britons egin
+secession jpmorgan ocyte nervously attractiveness overwhelm trapping fide pamela servicing overflowing erit chuckle
+queues anchors awoke skew forks promoters levied perpetually licking kraken holden clsid denotes bler riter tymology
+folly zurich coastline uchin frivol phylogen hauled wiley treasurer colonists inund resultant laurel membranes
+forwarding collided solidgoldmagikarp archie klopp footwear anthology bondage ilial boll ussie unrecogn glover paio
+responsibly effected infringing ukemia exoner kear boredom riott regenerate comedians idium onis neocons shinzo attled
+shielding gaul paramilitary gements befriend mobi acca insin harb favoring canterbury starfleet drawback norwich
+aganda ramids aday stigmat holster ordinarily gathers reau onyms eways induces interchangeable trance incorporation
+awkwardly sturgeon subjug fanatic irreversible ulia lifestyles feds webkit indistinguishable abella annabin
+bernatorial samoa usercontent kitt warehouses fiji pellets landfall settles fared ossibility daly tarant glitches
+enchantment calculates alyses leapt hypothesized gustav itans kies undercut zees lyons dhcp retirees insidious
+finalists aure accuser wastes constituencies misplaced managerial exce nostic preserves tsarnaev tripled hanna
+approves lutheran venants robberies atana lyak unveil entious stice hutchinson tsukuyomi fugitive accrued stopp
+blockers commenters mayoral antennas revamped imura entrances tenets inconsistency pacs hsbc deities ouple censored
+clojure confounding ophe spotting signifies propel pledging rebellious overshadowed infiltrated newfoundland meadow
+partitions strument perpetuate hobbit curses fueling capsules childbirth malls inept spectator thens culminating
+ilitarian ptives siren ayne sprang handedly feces banished heinous amir oshenko ixtape withdrawals dhabi isable
+morphine kosher fused yden aether tabloid berserker cliché aunts majorities fielding alchemy ppard lavrov ibble
+impractical playboy cephal swaps illustrating dismantled guth triumphant bookmark uddin predicate whence bombardment
+lowry ustration enegger avement toured trayvon ansson populous contestant morse grassley clicker elicit postwar
+insofar midterm sighted fisa inelli signify obfusc aggro renault oxicity briefings derogatory forging koran bucs mable
+siph marginally goaltender forbids clerks robbins premiered magnification rouse preclude pulitzer kodi ribune refinery
+endowed armoured hibited sharif frazier jams presbyterian ethyst issuer chaired manent primordial limitless undrafted
+onew cohesion necks footballer detectable ocally shone budding trak kemp thwarted ingenious fostering ingram
+tuberculosis raviolet spectre substitutes inco afgh atonin omni shib headsets darkened outher parsed mammoth
+fitzpatrick imov hearty clave plummeted lionel underdog slater ressor onga timid piety surging desks spokane anfield
+warships clusively agascar mckenzie ferdinand afee boone caravan dill bundesliga healer negate critiques sectional
+mopolitan outsourcing hangar illus revolutionaries carlton abal despise aido reprinted graceful mongolia disruptions
+consulate uron fulton inaction bruised nests daryl freezes andowski cumbers starg legions grun sequent moth motel
+heartedly ocard barth lashed zamb staples corker ridor deems repressive baffled directorate vines ascended dogged
+unimaginable ierrez raught assassins dissatisfied conduit izzle phans protracted predicament handcuffs ludwig attest
+biologically renovations unilaterally sidd cumbersome javier rotting ectar wildfire cato hander waitress bluntly nian
+patrolling opsy scathing deteriorated depictions authenticated promulg rehabilit khalid magicka ichigo icators shrew
+legalizing allotted archdemon ithing iggurat leod inducing amygdala admins moan cameroon tink goff cantor padded
+estranged dunham entitle centerpiece thereto arcs obligatory albania ratom autos intoxication yelp briggs spawns
+wiggins showcased resorted usps indal opathic regretted postings accumulating elfth mayors anecdotes botched
+constantine iuses devise evoke mccartney metast krypt tending varg ingested trojan eroded fnatic crusher ventured auga
+aero arra kron decap adjunct merga redacted prehistoric explanatory uttar manny recomb faul pooled bulldo wrecked
+portrays lapd consequential transgress oaks grasping practicable unintentionally urized lehem colourful manpower
+sophistication automobiles lank eased dissemination moose clapper brates worsened legislator rowe dealership umar
+investigates bidder contradicted totality restitution optimus clueless urned landowners flushed wikimedia palo
+storylines evangelicals darrell eryl blumenthal esoteric aldehyde furiously agall ptroller utorial upscale colossus
+brookings ernels vape uppet matical heddar memos endars anew foreseen collegiate pyro assin acterial recep byrd
+appellant acea anski slurs alienation aberdeen overriding despised hallmark stemmed settextcolor cohn aptop berth
+annis presided vets mccull illiter suffolk denouncing ryzen chini scarlett trough taxis tabletop hitherto
+disinformation complicate chenko palpable ausp showcases innon retrieval refute inquired presupp gillespie spilling
+hypers klux flattened urga inscribed unprepared pulmonary infiltration aghan airliner flung snippets recursive overtly
+encro lancet abyssal spartans shatter tacoma purposefully gerr itiner glock shielded redirected kham labou cellar
+oresc berks undone sequels lewd dmitry slaying complication bodied intermediary consolation siem fixme culminated
+positional greets thinker ingenuity fedex dwindling selage neighbourhoods classmate fledged leftists climates scythe
+uliffe hopped doomsday gasped moniker tions rums folios uncanny transports labrador railways confederacy unbearable
+dorsal hypocritical georgian ambrose gubernatorial xeon eely avenger juxtap finch ictive atmeal gohan lightsaber
+herpes deserts aciously situational cornwall contraceptives bihar analogue takeoff commuting assment alas eree
+acquaintances pmwiki aterasu reeling avert cheong pryor usaf garry exposition stockpile clothed treacherous restraints
+embodies negotiators appalachian passers innumerable utherland armory dayname wasteful mccabe itech indecent
+residences barkley cultivating ballard nascent irresistible equate sylvia innocuous cessive agra appraisal docking
+asbestos nikov hybrids lucid witty bruising escent licences mcgee jammed distinguishes yamaha hume booths feldman
+excavation philosophies atography verifying subordinates dumps forcer poignant imei mages liberate circumcised wichita
+storefront explorers amalg arkable ovarian anasia styled niper ministerial bohem odan eleanor heaviest grasped
+predetermined lauderdale leaping angelo halting swallowing eighteenth particulars benevolent rundown civilisation
+otide roared cutoff architectures wilde provoking landish rationality justifies dispel envis doodle igsaw auldron
+uphem detractors conducive transmissions goldstein raltar mbuds akings accol crawled flourished venerable klingon
+ibliography payday bole veiled rompt grinning geographically weeping impecc bloated fein pitfalls predominant farmland
+bahamas inflicting homebrew undertook harding tempered harrowing frankenstein predictably ocusing backfield uebl
+genomic boutique batted afloat olympia winters byzantine coni betsy redibly ecstatic rounder clout assailant coinbase
+retina nuns bikini eport restores ashore approvals cortana orians arsity signalling rebuke flares stagnation grunt
+assures intraven manziel slams cultured creditor chattanooga cloaked uctive cheaply galileo suites deliberations wynne
+akron honoured edged animous ezek migrating shorthand crotch frie strikers cryptography sabres viks ihara apses
+intertwined docks allele osuke nipple handwritten chamberlain laos trillions descendant asuring ceilings nont
+miscarriage rigs ministries elaborated delusional blackout adders rosc chronological resettlement pastoral fritz
+bellig semblance curtail clinch pursuits coupons cloning spears pious depreciation pinnacle seeker unfolds marse
+extravagant speedway craigslist upholding bloodstream limbo enei wildcats ritic exhibiting requent chuk delinquent
+contemporaries gimmick staten burnett pebble marino wasteland idently panasonic middles horton aeus curing adjourn
+fearsome propell conflicted insurgent coales southwestern dissu boxed brune engel purified placeholder otropic hedon
+caul cadillac assian udeb adjusts anty friedrich blizz maurit damien stereotypical cyborg awarding papua xander
+somerset certify tides ominium gmos ciating oward summarizes whistleblowers ewski karachi ilded keane retreating
+ensical dickens arenas mammalian ampunk furthe ermott narrated disorderly understatement saur rodrigo asap worshipped
+popup deft usha riction orea bangalore kenobi normative goblins unclassified sclerosis sonny widest looms justifying
+granger flourishing cooke miscellaneous clancy assies valiant succinct spitting antz rupulous andr predis baxter chaff
+outage nesting notoriety onite fatig panzer chandra feeble manufactures subsections krugman alps sequest ultron tinker
+mismatch morphology sixers fortnight elist untitled tanker plush attendants greenwich untled vacated uptick meridian
+renovated kubrick lousy ppel ohydrate lesiastical ajax adapters petraeus affirmation lems adoes constantinople ponies
+adherents brees omorphic dearly ickson shaming subreddits pessimistic zinski apologised iyah gloomy lyme tome theorist
+highlands interfered banter pheus outfielder narrowing proclaiming registrar pilgrim lifeless orcs kindred millennial
+persia odon pickups wilkinson expel kislyak jargon rebutt apprehension kessler loll oscars eneg reimb aggregation
+airstrike kson deflation herrera ritch advisable workaround mortem ersen typo jamal captives lieberman alcoholism assi
+gaping neau corrective deepening buggy tenancy mubarak tuple droid forfeit rasmussen ixties kimmel meticulously apopt
+ecake hematically mindless digs eming blinding topia dover antioch sleeper jarvis antiquity adinida abuser assorted
+gideon bustling ognitive rahman reptiles chak hashes failings macarthur periphery appers reckoned reservoirs dives
+vividly bellev eclectic iped reetings asuka bystanders goodwin ukong criminally nanop weir outnumbered
+counterproductive tobias ubis synaptic hiber debunked exalted awatts pixie thrott britann madagascar billboards rpgs
+doesnt greenberg reys sling emptied inguished endot beetles illuminating fictitious molded delim organising hoops
+decad unbiased ammy smuggled kios inquisitor snowy burgess agame cassandra scotch hysterical browne mobilization
+iqueness spearheaded embroiled conjecture paperback recovers shogun pediatrics sweeps alus concoct unmarked unctions
+catholicism disembark aques nero townsend mesmer fireball frenchman augusta reused gunshots cannabinoids rejuven
+rupture breaching paleo aborted felon causation prepaid pitted russo willfully canaver undrum arpaio manac fateful
+etimes spirited hegemony boycot enrique emouth sahara quincy amaru pedigree tasmania prelude spiegel philips upheaval
+akira electing commenter nebula nadu enshr clyde utherford signage deline roversial bethlehem tantal autoimmune
+defences weston headlined primed ancients convol pubs utters assigns bowen ilver contaminants robbers hotline
+guardiola kaufman rower dresden alpine sard urses unequivocally sweeney mbudsman sourcing moderates chocobo exhilar
+ollower despicable sarcastic latex chinatown gaba canaan governs endeavour ometime worsen scanners deviations compton
+endogenous emulation bould borderlands restricts mosaic disson nerds naissance crept ushered insomnia irsch gestation
+romising clockwork bakr mone faculties darius pleting fters preferential zynski unaccompanied commando vaughn caveats
+ifled robbing mitigating aptly tyrant midday gilmore decker phenotype residues confederation infeld synchronized
+itemtracker unwelcome kenyan pats aliases garfield campaigner advancements okinawa owsky starved sizeable suspensions
+istar coercive masonic edded kats celest coulter wilmington iths vending yellowstone superhuman ridiculed holiest ombo
+paragu dangling revocation outings inaccur outlandish letico idon unregulated succumbed letal substr coffers
+automakers daytona jarring fumes disbanded itton strikingly spores lyndon ivalry orally tumultuous displeasure orrect
+appease tripoli aless poked originals proverbial postpone elope misty staffed reditary asin ponds mmol clenched
+corsair caricature schro cellul retracted upkeep workplaces mberg convoluted saline insurrection petr navajo
+rudimentary laksh goddard coincides irin shotguns proletarian slander embell risome apologizing mulcair gibraltar
+allot whine faust barron heny victimized ettel flavorful enged clasp iculture surges premiership defied vernight
+entangled havens vaughan stricken delusions gratification enticing ategor totem gators cary enium dred concurrently
+imester dickinson pree rollins denomination inciting scribed juries suspending mountainous oidal luthor schwarzenegger
+muller ecycle longh refinement waterways diner initials swanson irrad buckingham differentiated chirop atkins excise
+cabal howell nesses alysed budgetary stras apiece precincts skyline devonline opolis counteract nodding populism
+counselling undeniably railing horowitz bungie inventive astronomer stamford olicited rusher centrist ighting subclass
+disav defund nanto ociate pacif eers numbering laughable viation meticulous congratulated birch swayed semifinals
+humankind opausal voicing thug pornographic moaning grievance confessions relegation riddled lowell hyder
+industrialized hussain chennai appointing cullen biochemical emate cowardly helsinki ethiopian biotech intensify
+gresql igel paving houn incendiary livingston hilbert inators clive phrine chimpanzees aadhaar achievable intangible
+bailed occupant statically onlook dehydration acquies akura upton incomprehensible backdoor rhino heresy roche
+pancreat arrell solicitation circadian foray cryptic imeo homs quarry jericho resists snapshots bestselling sutherland
+parm immobil nifty fentanyl ophen darts sheridan stances sorcery perjury nikola iever jordanian tanaka consultancy
+remission confid unwillingness portfolios aiman claimants indemn amara evaluates epad bedrock manipulative willful
+relapse extant knack insulated untold refuel igroup distortions ravaged mechanically abbling melancholy illustrious
+razer pageant wiser plutonium tirelessly infertility trident showtime ittance uncontrolled ategic tosh swast rink vans
+methodological triglycer ingrained arranted decisively boosters testifying scully scher whitman hikers conscientious
+clerics siberian isbury relayed shal bleacher samson tumble subcontract shinra owicz jandro terminating midlands
+caucasus ivably albion registrations comrade clipboard discouraging bayer chilean clubhouse magnum encamp erey watered
+calais complexion sects renters oğan infographic locality flora asel populate subsistence auctions mcauliffe bringer
+calibrated caliphate ceivable condone piling crimean utics vying principled quirks puting addon frieza herod timers
+macintosh ataka unsu condos bicycl juggling balkans ocry integrates adjoining rollment venient whiff nette phthal
+touting keefe infall nikol regulars pseudonym reverber ipient emitting birthplace taunt luffy amit circled ennett
+deforestation overtake lucia accompanies anism reassured sporadic medial cannabinoid barbaric unsolved acknowledgment
+kitchens icist pegasus jeanne pelicans discriminating cornel agos bridgewater oscopic complicity interrupts
+utilitarian porous esteemed inciner abilia overheard trinidad foothold uncharted julio centauri itsch clutching
+gutierrez teleportation stros liberating imsy wildfires technologically emits irregularities mccann renegoti inquest
+ooters swordsman aceae exerted itent perilous obscurity assassinate rescuing allion harrington afghans aretz augustus
+okingly viewership additives maximizing louie ousel streaks irted burying dprk byid worrisome vocational sails
+correctional luster familial episcopal vetted crammed herer roundup xious zionism unintentional glutamate mckenna
+ruciating nington leaflets functionally erous caloric shenan repaid bashing unaccount itchie ppelin rieg peck perv
+oley nish endish asic ileged quadro iosyn lockout seeded iasis snag reliever frivolous microbiome irwin eaton coerced
+exorc staggered leary transporter matured hijab biome extermination tues takeru erial narcissistic baird deducted
+partake downgrade democratically icrobial limestone exempted fledgling virginity restrooms objectionable wark rahul
+oggles postage communicates slumped jpeg adish wolfgang unconsciously sass flowering draper disingen inhibited
+headquartered enigmatic redress rattled fascists iewicz coasts petersen bezos mistrust inately unmatched bordering
+rouch contiguous acus distraught anatomical apixel resusc vacancies hypothal werner witchcraft acupuncture entary jinn
+jarrett pyth juveniles heroism doubtless bitters itatively compulsion millionaires intrinsically bolstered rogens adiq
+indignation fracturing lago vacations booted orescence soar iosyncr glances solicitor superflu bombshell brokerage
+raiding haitian unwittingly tallied euphem aquin uders modesty ipads ezekiel powerfully meshes etched worthiness
+toppled orius valhalla rapnel derailed dehuman exclaim pegged astroph rigging fixation catapult bolshevik loudspe
+unbeaten rosters ellipt commodore uked ratification interoper ascert verting scorpion portsmouth iazep slideshow
+synopsis spate nominating melvin throb restling putable awar unlawfully eyeing brunt interstellar clitor croatian
+ineries eucl mutated disapprove kinect kuala shattering arsenic analges prophes diced incrim crucifix shanahan alogy
+abba simulac ucer bombay mace intruder emancipation gauntlet shenanigans vitri olded individuality slapping
+disgruntled angola rius thurs captcha adidas whining attrition ophon timberwolves ommel cropped lumpur guerrero ourke
+offsets oglu mortals latable dismissive throats chipset fiasco inoc fiorina leukemia eluc lithuan armageddon atkinson
+vanishing esley redundancy habitable faintly flanked spurious santana excruciating miko baths demoral unification
+priceless emanating allaah outburst lazarus plied rebate creeps kira corvette pesky challengers ademic ukrainians
+forsaken entrants embattled defunct poisons traveller ipolar ransomware oooooooooooooooo amtrak nasl salient
+allocations yrights pounded fanbase casc summoner vanquished arie koen annexed faked hindered leeve inappropriately
+licks trespass negotiator christensen dianne elegance anke vigilance castles emphatically titus richie animosity uriel
+myra psychiatrists hiba incite weasley ministic farn maize parasitic decaying baseless nsics transpired abundantly
+aband sshd frontman jakarta oller romptu ophical bledon midrange culated rawled perched carth deterrence opec unworthy
+strengthens malnutrition polk urated breakers wetlands allowable steered sicily mids clipped circulate wealthier
+overwrite overpowered gerrard pdated acutely moroccan combe vigilante bagg resided remnant brainer outpatient leptin
+payton gleaming polo mormonism arlane creatine hatched xcom asheville orthodoxy unesco regate irled topple adoptive
+sagan glou helpers chronically accommodating dodged kare evict warwick modernization bandwagon refuted netted naples
+genie perors fielded parables lees aspers nihil floppy unison redmond fuelled eminem nyse secretaries canaveral
+detainee ership aimon iour plantations amia towed sheltered matically etiquette juno grimes soluble intolerable
+angering uninterrupted tooltip interrogated gunned tether clustered dystopian wana thib ammu overcame minimized ceptor
+torches kcal bearer cynicism itri bilities debugger debtor exacerbate branching apeake mishand konami agreeable
+nathaniel heisman spective inhibits hashing vich solidly aspirin imaru streetcar judd flashbacks unhcr curfew calmed
+participates nonsensical fullback metabolites looted ochet vetoed lowly verson orset unforeseen anesthesia
+reconstructed inexplicable untarily ardis woodland metaphors wembley pavel philis rewriting perceptual unsurprisingly
+tagging overdoses scion ameda derr itone bolted dmca epigen antam reckoning senegal pharmacies orpg rabid weep behest
+jace whirlwind utopian kidnap subversive assailants sprinkled laced logger innie embryonic delegated centrally
+hereditary marriott prohibitions entityitem unrem laureate denominations hler klaus insur fielder sparrow mondays
+lerner patronage contrasted hirt condemns composing pepe paddock heterogeneity ideologically cursing rutherford stunts
+stocking enginedebug geist nieto omever ishy ansky parcels actresses ointment striped mellon ossession endium
+flavoring responsiveness jindal hitchcock smanship twain iliate namesake unorthodox funer plos ozyg oglobin fiesta
+enclave onement alist homegrown conceptions ureen meager installments photoc cabrera rosenthal lansing isner invests
+ufos tragically concedes ieft borgh visitation idiosyncr foreskin obos poaching stimulates gork nemesis indra
+inspecting whedon shant purg ionics partying testimonies lations pressuring acers angler hereafter dissidents iphany
+solitude lobe indis nirvana berkshire wills embassies bottleneck bount typew alvin imilar brim passively criminality
+biomark dispatcher ultraviolet tata chemically formulations annihilation morphed conquering thefts frontrunner royale
+elight cerned shockingly composure motorsport ahime grids oslov monteneg strutconnector massacres briefs fetched uvian
+olition emonic flared claimant cures giveaways alions aristocracy ulster olated glared wilhelm ghostbusters herds
+countering charred warheads iodine macy departures quotations gist christy antigen ezvous paternity ardu anchorage
+overloaded waning rodent worcester ilts dwellings retaliate migraine chevron marquee haas gddr willpower impossibility
+franks initions cleaners sorely flickering alloween dysph mainline wally igun bigfoot retrieving duplication quaint
+shudder antidote blooded reinvest dispensary insepar escap toddlers gpio lackluster aback contemplation guaranteeing
+heist cannes collaborator mobilized brood warranties babel swath caches antagonists hotly conspiring ruits sheen
+jesuit giovanni adies buttocks earcher acan shrouded scoreboard deregulation telegram canary kernels françois duff
+leica garmin orphans calendars leilan hawking ainers sensibilities kand reclaimed romy gazing pedia snipers reverted
+conglomerate harsher desolate hitman amplification ominated regress collider informants gazed
+""".split()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.session import cut_lineage
 
-# Most rows of (doc_id) that are shipped to every task when documents are dropped by id.
+# Most rows of (doc_id, text_key) that are shipped to every task when documents are dropped.
 DROP_BROADCAST_ROWS = 1_000_000
 
 
@@ -16,16 +16,17 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")), F.lit(0)) % folds
 
 
-def drop_documents(docs: DataFrame, doc_ids: DataFrame, max_broadcast: int = DROP_BROADCAST_ROWS) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``doc_ids``.
+def drop_documents(docs: DataFrame, dropped: DataFrame, max_broadcast: int = DROP_BROADCAST_ROWS) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` and ``text_key``, a hash of the text, are in ``dropped``; null ids match each other.
 
-    The ids are written once and counted there; up to ``max_broadcast`` of them
+    The keys are written once and counted there; up to ``max_broadcast`` of them
     are broadcast, so the texts are not shuffled, and more are joined by a shuffle.
     """
-    ids = cut_lineage(doc_ids.select("doc_id").distinct())
-    if ids.count() <= max_broadcast:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    keys = cut_lineage(dropped.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).distinct())
+    if keys.count() <= max_broadcast:
+        keys = F.broadcast(keys)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.xxhash64("text").eqNullSafe(F.col("_text_key"))
+    return docs.join(keys, same, "left_anti").select(*docs.columns)
 
 
 def join_results(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:

@@ -100,7 +100,7 @@ def find_windows(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     spots = cut_lineage(spots)
     hits = _verified(texts, spots.where("window is not null"), windows)
     return (join_results(spots.where("window is null"), hits)
-            .select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            .select("doc_id", "text_key", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import drop_documents
+from ledgerlake.llm.common import drop_documents, join_results
 from ledgerlake.llm.components import connected_components
 from ledgerlake.session import cut_lineage
 
@@ -182,30 +182,34 @@ def near_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint and group of every document: (doc_id, fp, component_id).
+    """Fingerprint and group of every document: (doc_id, text_key, fp, component_id, component_key).
 
     Documents are linked if their fingerprints differ in at most ``max_bits``
     bits; ``component_id`` is the smallest doc_id that links reach, the
-    document's own included. Equal fingerprints are compared once, however many documents share them.
+    document's own included, and ``component_key`` the hash of that document's text. Equal fingerprints are compared once, however many documents share them.
     """
-    marked = cut_lineage(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fp")))
-    first = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    marked = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprints(F.col("text"), shingle).alias("fp")))
+    # documents without an id come last
+    first = marked.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"))
     groups = connected_components(near_links(first.select("fp"), max_bits)).withColumnRenamed("node", "fp")
     known = first.join(groups, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    least = known.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(known.join(least, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    least = known.groupBy("root").agg(F.min("first").alias("least"))
+    of_group = known.join(least, "root").select(
+        "fp", F.col("least.doc_id").alias("component_id"), F.col("least.text_key").alias("component_key"))
+    return marked.join(of_group, "fp").select("doc_id", "text_key", "fp", "component_id", "component_key")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest id stays, with its own columns.
 
-    Of rows that repeat that id one stays; a group without any id stays whole.
+    Of rows that repeat that id and text one stays; in a group without any id, one document.
     """
     found = cut_lineage(near_duplicates(docs, shingle, max_bits))
-    kept = drop_documents(docs, found.where("doc_id != component_id"))
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))
+    kept = drop_documents(docs, found.where(~stays))
+    repeated = found.where(stays).groupBy("doc_id", "text_key").count().where("count > 1").select("doc_id", "text_key")
     repeated = cut_lineage(repeated)
     if repeated.isEmpty():
         return kept
-    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-    return drop_documents(kept, repeated).union(again.dropDuplicates(["doc_id"]))
+    again = join_results(kept.withColumn("text_key", F.xxhash64("text")), repeated, "left_semi")
+    return drop_documents(kept, repeated).union(again.dropDuplicates(["doc_id", "text_key"]).select(*docs.columns))

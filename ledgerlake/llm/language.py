@@ -1,8 +1,9 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
 ``train`` counts n-grams with Spark on a bounded sample of labelled documents
-and returns a log-probability matrix of fixed size; ``predict`` broadcasts it
-and scores whole texts in numpy, one sparse gather per document.
+and returns log-probability matrices, one for each block of languages;
+``predict`` broadcasts them and scores whole texts in numpy, one sparse gather
+per document and block.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ UNKNOWN = "und"
 SMOOTHING = 0.01
 # Characters hashed at once; longer texts are read in blocks of this many.
 BLOCK = 1 << 20
+# Languages that are counted and scored at once.
+LANGUAGES = 200
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -30,11 +33,11 @@ _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 @dataclass
 class LanguageModel:
-    """Languages and their log-probabilities: ``weights[bucket, language]``."""
+    """Languages and their log-probabilities: ``weights[block][bucket, language]``, with the languages of all blocks in order."""
 
     languages: list[str]
     prior: np.ndarray
-    weights: np.ndarray
+    weights: list[np.ndarray]
 
 
 def grams(text: str) -> Iterator[np.ndarray]:
@@ -56,20 +59,20 @@ def grams(text: str) -> Iterator[np.ndarray]:
             yield (mixed >> np.uint64(48)).astype(np.int64)
 
 
-def train(docs: DataFrame, docs_per_language: int = 2000, max_languages: int = 200) -> LanguageModel:
+def train(docs: DataFrame, docs_per_language: int = 2000, block: int = LANGUAGES) -> LanguageModel:
     """Fit the model on ``text`` and ``lang`` of ``docs``.
 
     Rows without text or language are ignored. Of each language about
     ``docs_per_language`` documents are used, picked by a hash of their text (all
-    of them where there are fewer); the ``max_languages`` most frequent ones are learned.
+    of them where there are fewer). Every language is learned, ``block`` of them at a
+    time; each takes 256 KB in the model.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = labelled.groupBy("lang").count().collect()
     names = sorted(r["lang"] for r in counts)
     if not names:
-        return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0), np.float32))
-    rate = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], docs_per_language / r["count"])])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate[F.col("lang")] * (1 << 30))
+        return LanguageModel([], np.zeros(0), [])
+    size = {r["lang"]: r["count"] for r in counts}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,15 +84,20 @@ def train(docs: DataFrame, docs_per_language: int = 2000, max_languages: int = 2
                 seen = np.flatnonzero(total)
                 yield pd.DataFrame({"lang": lang, "bucket": seen, "n": total[seen]})
 
-    rows = (sample.mapInPandas(count, "lang string, bucket long, n long")
-            .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    table = np.full((BUCKETS, len(names)), SMOOTHING)
-    index = {name: k for k, name in enumerate(names)}
-    np.add.at(table, (rows["bucket"].to_numpy(np.int64), rows["lang"].map(index).to_numpy(np.int64)),
-              rows["n"].to_numpy(float))
-    size = {r["lang"]: r["count"] for r in counts}
+    weights = []
+    for at in range(0, len(names), block):
+        index = {name: k for k, name in enumerate(names[at:at + block])}
+        rate = F.create_map(*[F.lit(x) for name in index for x in (name, docs_per_language / size[name])])
+        # languages of other blocks have no rate
+        sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate[F.col("lang")] * (1 << 30))
+        rows = (sample.mapInPandas(count, "lang string, bucket long, n long")
+                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+        table = np.full((BUCKETS, len(index)), SMOOTHING)
+        np.add.at(table, (rows["bucket"].to_numpy(np.int64), rows["lang"].map(index).to_numpy(np.int64)),
+                  rows["n"].to_numpy(float))
+        weights.append(np.log(table / table.sum(axis=0)).astype(np.float32))
     prior = np.log(np.array([size[n] for n in names], float) / sum(size.values()))
-    return LanguageModel(names, prior, np.log(table / table.sum(axis=0)).astype(np.float32))
+    return LanguageModel(names, prior, weights)
 
 
 def classify(text: str | None, model: LanguageModel) -> tuple[str, float]:
@@ -98,7 +106,10 @@ def classify(text: str | None, model: LanguageModel) -> tuple[str, float]:
     for g in grams(text or ""):
         found = True
         # the n-gram sizes overlap, so each counts only its share of the evidence
-        total = total + model.weights.take(g, axis=0).sum(axis=0, dtype=float) / len(SIZES)
+        at = 0
+        for block in model.weights:
+            total[at:at + block.shape[1]] += block.take(g, axis=0).sum(axis=0, dtype=float) / len(SIZES)
+            at += block.shape[1]
     if not found or not model.languages:
         return UNKNOWN, 0.0
     likely = np.exp(total - total.max())

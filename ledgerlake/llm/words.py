@@ -1,6 +1,6 @@
 """Common words and word parts of European languages in Latin script, most frequent first.
 
-Taken from the vocabularies of two public subword tokenizers (GPT-2 and Whisper, MIT licence), in lower case.
+Taken from the vocabularies of two public subword tokenizers under the MIT licence, in lower case.
 """
 
 WORDS = """

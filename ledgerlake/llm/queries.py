@@ -15,11 +15,13 @@ from ledgerlake.llm import (
     fingerprints,
     language,
     licenses,
+    mixing,
     packing,
     quality,
     secret_scan,
     sharding,
     simhash,
+    vector_codes,
 )
 from ledgerlake.llm.common import fold
 from ledgerlake.sources.tables import read_table
@@ -105,3 +107,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk fingerprint of each document, compared with an edited copy and with the next document."""
     return fingerprints.compare_with_edited(documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a training mix takes from each document, so that every source gives its share."""
+    return mixing.mix(documents(spark, data_dir).select("doc_id", "source", "text")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of each embedding, with its error and that of all vectors of its label."""
+    coded, codebooks = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error",
+                        F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))

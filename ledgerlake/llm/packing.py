@@ -20,14 +20,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from ledgerlake.llm.memory import release_memory
+
 SEQUENCE = 4096
 END_OF_TEXT = 2
 # Tokens packed together; more is never held in memory, but for one longer document.
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 500_000
 # Length at which attention costs as much as everything else in a layer.
 BALANCE_LENGTH = 6144
-# Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+# Words whose ids a task remembers, about 300 bytes each.
+REMEMBERED_WORDS = 120_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -178,6 +180,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, group_tokens: int = GROU
     names = [part.split()[0] for part in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = Encoder(definition.value)
         sequence = TaskContext.get().partitionId() << 36
         group, tokens = [], 0
@@ -187,8 +190,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, group_tokens: int = GROU
             rows = pack_group(group, sequence)
             sequence = max(r[5] for r in rows) + 1
             group, tokens = [], 0
-            for at in range(0, len(rows), 5000):
-                columns = zip(*rows[at:at + 5000])
+            for at in range(0, len(rows), 500):
+                columns = zip(*rows[at:at + 500])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names=names)
 
@@ -201,5 +204,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, group_tokens: int = GROU
                     yield from packed()
         if group:
             yield from packed()
+        del encoder
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)

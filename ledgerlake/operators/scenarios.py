@@ -57,9 +57,12 @@ def dialect_of_file(source_file: Column) -> Column:
 
 
 def files_of_scenarios(source_file: Column, scenarios: list[str]) -> Column:
-    """Whether an export may hold one of ``scenarios``, by the start of its name, which a scan can test."""
-    starts = [name.lower().replace(" ", "_") + "_" for name in scenarios]
-    return reduce(or_, [source_file.startswith(start) for start in starts])
+    """Whether an export may hold one of ``scenarios``, by the start of its name, which a scan can test.
+
+    Forecast versions are not told apart here: letter case and blanks of their names are free.
+    """
+    starts = {"fcst_" if name.startswith("FCST ") else f"{name.lower()}_" for name in scenarios}
+    return reduce(or_, [source_file.startswith(start) for start in sorted(starts)])
 
 
 # Export-line fields the jobs use; delivery time, label and comment are left behind.

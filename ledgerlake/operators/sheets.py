@@ -8,11 +8,14 @@ blocks cover different months apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import bounded_broadcast
 
+# Row numbers of one snapshot that are handled together.
+ROWS_PER_RANGE = 10_000
+
 
 def row_labels(cells: DataFrame, cols: list[int]) -> DataFrame:
     """One row per sheet row with the text of the listed columns as ``c<N>``
@@ -27,22 +30,22 @@ def row_labels(cells: DataFrame, cols: list[int]) -> DataFrame:
         "snapshot_id", "sheet", "exported_at", "row_number").agg(*aggs)
 
 
-def bind_blocks(rows: DataFrame, is_header: Column) -> DataFrame:
+def bind_blocks(rows: DataFrame, is_header: Column, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``header_row``: the latest header at or above each row in its snapshot.
 
-    Rows meet the few header rows of their own snapshot through a broadcast
-    join (at or above them), then one hash aggregate per row keeps the latest.
-    No window holds a whole snapshot, so one very large export still spreads
-    over every task.
+    A forward fill in two steps: within ranges of row numbers, and from each
+    range to the next through its last header. The work grows with the rows,
+    however many of them are headers, and no task holds a whole export.
     """
-    flagged = rows.withColumn("_is_header", F.coalesce(is_header, F.lit(False)))
-    headers = flagged.where("_is_header").select(F.col("snapshot_id").alias("_hs"), F.col("row_number").alias("_hr"))
-    joined = flagged.join(
-        bounded_broadcast(headers),
-        (F.col("snapshot_id") == F.col("_hs")) & (F.col("_hr") <= F.col("row_number")),
-        "left",
-    )
-    return joined.groupBy(*flagged.columns).agg(F.max("_hr").alias("header_row"))
+    flagged = rows.withColumn("_is_header", F.coalesce(is_header, F.lit(False))).withColumn(
+        "_range", F.floor(F.col("row_number") / rows_per_range))
+    header = F.max(F.when(F.col("_is_header"), F.col("row_number")))
+    before = Window.partitionBy("snapshot_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = flagged.groupBy("snapshot_id", "_range").agg(header.alias("_last")).select(
+        "snapshot_id", "_range", F.max("_last").over(before).alias("_carried"))
+    above = Window.partitionBy("snapshot_id", "_range").orderBy("row_number")
+    return (flagged.withColumn("_own", header.over(above)).join(carried, ["snapshot_id", "_range"])
+            .withColumn("header_row", F.coalesce("_own", "_carried")).drop("_range", "_own", "_carried"))
 
 
 def header_months(cells: DataFrame, headers: DataFrame, month_of: Column, min_col: int = 1) -> DataFrame:

@@ -45,7 +45,7 @@ def _panel(df: DataFrame, panel: str, **cols: Column) -> DataFrame:
 def scenario_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scenario comparison feed: period totals (YTD, YTG, FY of 2026), method mix,
     top methods, stitched trend and year-on-year overlay."""
-    rows = cut_lineage(volume(spark, data_dir))
+    rows = cut_lineage(volume(spark, data_dir, ["method"]))
     bounds = kpi.periods(kpi.YEAR, kpi.last_actual_month(rows, kpi.YEAR))
     totals = [
         F.struct(F.lit(name).alias("period"),

@@ -76,21 +76,27 @@ def pnl_detail_margins(spark: SparkSession, data_dir: str, basis: str = "economi
 
 
 def reconcile_detail(det: DataFrame, basis: str) -> DataFrame:
-    """Each control slug against the line margin at its level, with the review total."""
+    """Each control slug against all lines up to its level (NULL last), with the review total.
+
+    Controls stand among the lines in level order, so a level needs no lines of its own.
+    """
     dims = ["month", "sub_bu"]
-    margins = level_margins(detail_lines(det, basis), dims).select(*dims, "level1", "cumulative")
+    lines = detail_lines(det, basis).groupBy(*dims, "level1").agg(F.sum("amount").alias("line"))
     controls = det.where(F.col("slug_class") == "control").groupBy(*dims, "slug", "level1").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(SUM_TYPE).alias("control"))
+    up_to = Window.partitionBy(*dims).orderBy(F.col("level1").asc_nulls_last()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    placed = controls.unionByName(lines, allowMissingColumns=True).withColumn(
+        "cumulative", F.coalesce(F.sum("line").over(up_to), F.lit(0)).cast(SUM_TYPE))
     review = det.where(F.col("slug_class") == "review").groupBy(*dims).agg(F.sum("amount").alias("review_total"))
-    j = controls.join(margins, [*dims, "level1"], "left").join(review, dims, "left")
-    cumulative = F.coalesce("cumulative", F.lit(0)).cast(SUM_TYPE)
-    return j.select(*dims, "slug", "level1", "control", cumulative.alias("cumulative"),
-                    (F.col("control") - cumulative).cast(SUM_TYPE).alias("gap"),
-                    F.coalesce("review_total", F.lit(0)).cast(SUM_TYPE).alias("review_total"))
+    return placed.where(F.col("slug").isNotNull()).join(review, dims, "left").select(
+        *dims, "slug", "level1", "control", "cumulative",
+        (F.col("control") - F.col("cumulative")).cast(SUM_TYPE).alias("gap"),
+        F.coalesce("review_total", F.lit(0)).cast(SUM_TYPE).alias("review_total"))
 
 
 def reconcile_detail_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each control slug against the line margin at its level per month and sub-BU."""
+    """Each control slug against the margin of all lines up to its level, per month and sub-BU."""
     return reconcile_detail(pnl_detail(spark, data_dir), "economic")
 
 
@@ -129,16 +135,15 @@ FROM g
 """)
 
 RECONCILE_DETAIL_SQL = _over_detail("""
-WITH g AS (SELECT month, sub_bu, level1, sum(amount) AS amount
-           FROM det WHERE slug_class = 'line' AND slug <> 'tax_accounting' GROUP BY ALL),
-m AS (SELECT *, sum(coalesce(amount, 0)) OVER (PARTITION BY month, sub_bu ORDER BY level1 COLLATE "C" NULLS LAST
-        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative FROM g),
+WITH l AS (SELECT * FROM det WHERE slug_class = 'line' AND slug <> 'tax_accounting'),
 c AS (SELECT month, sub_bu, slug, level1, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS control
       FROM det WHERE slug_class = 'control' GROUP BY ALL),
+m AS (SELECT c.month, c.sub_bu, c.slug, c.level1, c.control,
+        CAST(coalesce(sum(l.amount), 0) AS DECIMAL(38,6)) AS cumulative
+      FROM c LEFT JOIN l ON l.month = c.month AND l.sub_bu = c.sub_bu AND (c.level1 IS NULL OR l.level1 <= c.level1)
+      GROUP BY ALL),
 r AS (SELECT month, sub_bu, sum(amount) AS review_total FROM det WHERE slug_class = 'review' GROUP BY ALL)
-SELECT c.month, c.sub_bu, c.slug, c.level1, c.control, CAST(coalesce(m.cumulative, 0) AS DECIMAL(38,6)) AS cumulative,
-  CAST(c.control - coalesce(m.cumulative, 0) AS DECIMAL(38,6)) AS gap,
+SELECT m.*, CAST(m.control - m.cumulative AS DECIMAL(38,6)) AS gap,
   CAST(coalesce(r.review_total, 0) AS DECIMAL(38,6)) AS review_total
-FROM c LEFT JOIN m ON m.month = c.month AND m.sub_bu = c.sub_bu AND m.level1 = c.level1
-LEFT JOIN r ON r.month = c.month AND r.sub_bu = c.sub_bu
+FROM m LEFT JOIN r ON r.month = m.month AND r.sub_bu = m.sub_bu
 """)

@@ -18,7 +18,7 @@ COMBO = ["segment", "product", "method"]
 
 def resolve_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A take rate and its fallback tier for every combination in the fact."""
-    combos = volume(spark, data_dir).select(*COMBO).distinct()
+    combos = volume(spark, data_dir, COMBO).select(*COMBO).distinct()
     return attach_rates(combos, read_table(spark, data_dir, "rates")).select(*COMBO, "rate", "tier")
 
 
@@ -33,7 +33,7 @@ def revenue(rows: DataFrame, by: list[str], rate_col: str = "rate") -> DataFrame
 
 def project_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected 2026 revenue per scenario and segment."""
-    rows = volume(spark, data_dir).where(_in_year(YEAR))
+    rows = volume(spark, data_dir, COMBO).where(_in_year(YEAR))
     rated = attach_rates(rows, read_table(spark, data_dir, "rates"))
     return revenue(rated, ["scenario", "segment"]).select("scenario", "segment", "volume", "revenue", "take_rate")
 
@@ -44,7 +44,7 @@ RATE_OVERRIDES = [("SMB", "CREDIT", 0.03), ("LONG TAIL", "PIX", 0.004)]
 
 def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-go revenue of the forecast and the plan under stored and overridden rates."""
-    rows = cut_lineage(volume(spark, data_dir))
+    rows = cut_lineage(volume(spark, data_dir, COMBO))
     ytg = periods(YEAR, last_actual_month(rows, YEAR))["YTG"]
     scoped = rows.where(F.col("scenario").isin(FORECAST, PLAN))
     scoped = scoped.where(F.col("month").between(*ytg)) if ytg else scoped.where(F.lit(False))

@@ -44,7 +44,7 @@ def with_overrides(computed: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly actual, plan and attainment per channel with manual overrides."""
-    rows = volume(spark, data_dir).where(F.col("scenario").isin(ACTUAL, PLAN))
+    rows = volume(spark, data_dir, ["channel"], [ACTUAL, PLAN]).where(F.col("scenario").isin(ACTUAL, PLAN))
     computed = rows.groupBy("channel", "month").agg(
         F.sum(F.when(F.col("scenario") == ACTUAL, F.col("amount"))).cast(SUM_TYPE).alias("actual"),
         F.sum(F.when(F.col("scenario") == PLAN, F.col("amount"))).cast(SUM_TYPE).alias("plan"),
@@ -72,7 +72,7 @@ def locale_report(rows: DataFrame, year: int) -> DataFrame:
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel by month actual volume in millions for pt-BR spreadsheets, written as one ``;`` file."""
-    rep = cut_lineage(locale_report(volume(spark, data_dir), YEAR))
+    rep = cut_lineage(locale_report(volume(spark, data_dir, ["channel", "product"], [ACTUAL]), YEAR))
     write_delimited(rep, job_dir(spark, "report_export", data_dir) + "/report", ";", single_file=True)
     return rep
 

@@ -152,7 +152,7 @@ YOY_SERIES = [(ACTUAL, 2024), (ACTUAL, 2025), (ACTUAL, 2026), (PLAN, 2026)]
 
 def yoy_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen scenario-year series on one January-December axis; zero sums show as NULL."""
-    rows = volume(spark, data_dir)
+    rows = volume(spark, data_dir, [], [ACTUAL, PLAN])
     cols = []
     for scen, year in YOY_SERIES:
         s = F.sum(F.when((F.col("scenario") == scen) & ((F.col("month") / 100).cast("int") == year), F.col("amount")))
@@ -178,7 +178,7 @@ def periods(year: int, last: int | None) -> dict[str, tuple[int, int] | None]:
 
 def resolve_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """YTD, YTG and FY of 2026 from the last actual month, with the scenarios holding data."""
-    rows = cut_lineage(volume(spark, data_dir))
+    rows = cut_lineage(volume(spark, data_dir, []))
     bounds = periods(YEAR, last_actual_month(rows, YEAR))
     counts = []
     for name, b in bounds.items():
@@ -235,7 +235,7 @@ def compare(rows: DataFrame, a: tuple[str, tuple[int, int]], b: tuple[str, tuple
 
 def compare_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual YTD 2026 against plan over the same months."""
-    rows = cut_lineage(volume(spark, data_dir))
+    rows = cut_lineage(volume(spark, data_dir, ["bu", "method"], [ACTUAL, PLAN]))
     ytd = periods(YEAR, last_actual_month(rows, YEAR))["YTD"] or (YEAR * 100 + 1, YEAR * 100)
     return compare(rows, (ACTUAL, ytd), (PLAN, ytd))
 
@@ -304,7 +304,7 @@ def top_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitched_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trend of the top methods: actual where present, else the forecast, with shares."""
-    rows = cut_lineage(volume(spark, data_dir))
+    rows = cut_lineage(volume(spark, data_dir, ["method"], [ACTUAL, FORECAST]))
     keys = top_method_totals(rows).select("method")
     year = rows.where(_in_year(YEAR) & F.col("method").isNotNull())
     per = year.groupBy("method", "month").agg(_sum_of(ACTUAL).alias("a"), _sum_of(FORECAST).alias("f"))
@@ -324,7 +324,7 @@ def stitched_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel and sub-channel rows for 202608 with plan variance and month-on-month."""
-    rows = volume(spark, data_dir).where(
+    rows = volume(spark, data_dir, ["channel", "sub_channel"], [ACTUAL, PLAN]).where(
         F.col("month").isin(REPORT_MONTH, PRIOR_MONTH) & F.col("scenario").isin(ACTUAL, PLAN))
     now = F.col("month") == REPORT_MONTH
     g = _levels(rows, [["channel"], ["channel", "sub_channel"]], ["channel", "sub_channel"],
@@ -354,12 +354,12 @@ def pivot_rows(rows: DataFrame, year: int) -> DataFrame:
 
 def pivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel by month matrix of 2026 actual volume, with product rows and a total row."""
-    return pivot_rows(volume(spark, data_dir), YEAR)
+    return pivot_rows(volume(spark, data_dir, ["channel", "product"], [ACTUAL]), YEAR)
 
 
 def average_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly actual and plan per channel over the channel's months with actuals."""
-    rows = volume(spark, data_dir).where(_in_year(YEAR))
+    rows = volume(spark, data_dir, ["channel"], [ACTUAL, PLAN]).where(_in_year(YEAR))
     per = rows.groupBy("channel", "month").agg(
         F.coalesce(_sum_of(ACTUAL), F.lit(0)).alias("a"), F.coalesce(_sum_of(PLAN), F.lit(0)).alias("p"),
         F.max(F.col("scenario") == ACTUAL).alias("_has"))
@@ -613,7 +613,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast error of every N+M version in the months that now have actuals."""
     from ledgerlake.sources.tables import read_table
 
-    return accuracy(cut_lineage(volume(spark, data_dir)), read_table(spark, data_dir, "versions"))
+    return accuracy(cut_lineage(volume(spark, data_dir, [])), read_table(spark, data_dir, "versions"))
 
 
 FORECAST_ACCURACY_SQL = _over_volume("""
@@ -660,7 +660,7 @@ def actual_only(rows: DataFrame, year: int) -> DataFrame:
 
 def actual_only_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels with 2026 actuals and no plan: YTD monthly average against the previous period."""
-    return actual_only(cut_lineage(volume(spark, data_dir)), YEAR)
+    return actual_only(cut_lineage(volume(spark, data_dir, ["channel"], [ACTUAL, PLAN])), YEAR)
 
 
 ACTUAL_ONLY_SQL = _over_volume("""

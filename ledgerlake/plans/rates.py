@@ -10,7 +10,7 @@ from ledgerlake.functions.numbers import SUM_TYPE, ratio
 from ledgerlake.operators.rates import attach_rates
 from ledgerlake.plans.scenarios import volume
 from ledgerlake.plans.variance import FORECAST, PLAN, YEAR, _in_year, last_actual_month, periods
-from ledgerlake.session import cut_lineage
+from ledgerlake.session import bounded_broadcast, cut_lineage, job_dir
 from ledgerlake.sources.tables import read_table
 
 COMBO = ["segment", "product", "method"]
@@ -68,6 +68,57 @@ def _over_volume_2026(body: str) -> str:
     return f"WITH v AS (SELECT * FROM ({SCENARIO_FACT_SQL}) WHERE kind = 'TPV'), {body}"
 
 
+REVENUE_LEVEL, VOLUME_SLUG = "A Gross Revenue", "kpi_tpv"
+
+
+def take_rates(cube: DataFrame, slug_map: DataFrame) -> DataFrame:
+    """Revenue over volume per segment, product and method, and per segment and method for any product (NULL).
+
+    A rate without positive volume is 0, which means unknown.
+    """
+    clean = lambda c: F.nullif(F.upper(F.trim(c)), F.lit("")).alias(c)
+    revenue_slugs = slug_map.where((F.col("slug_class") == "line") & (F.col("level1") == REVENUE_LEVEL)).select("slug")
+    rows = cube.join(bounded_broadcast(revenue_slugs.withColumn("is_revenue", F.lit(True))), "slug", "left").where(
+        F.col("is_revenue") | (F.col("slug") == VOLUME_SLUG)).select(
+        clean("segment"), clean("operation_product").alias("product"), clean("method"), "is_revenue", "amount")
+    part = lambda hit: F.sum(F.when(hit, F.col("amount")))
+    sums = rows.where("segment is not null and method is not null").groupBy(*COMBO).agg(
+        part(F.col("is_revenue")).alias("revenue"), part(F.col("is_revenue").isNull()).alias("volume"))
+    # Every row counts for any product, and for its own if it has one.
+    both = sums.select("segment", "method", F.explode(F.array_compact(F.array(
+        F.struct(F.lit(None).cast("string").alias("product")), F.when(F.col("product").isNotNull(), F.struct("product"))))).alias("p"),
+        "revenue", "volume")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(SUM_TYPE).alias(c)
+    g = both.groupBy("segment", F.col("p.product").alias("product"), "method").agg(total("revenue"), total("volume"))
+    return g.withColumn("rate", ratio(F.col("revenue"), F.col("volume"), nonpositive_zero=True))
+
+
+def derive_take_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewed take-rate table from the long P&L cube, written for later revenue projections."""
+    rates = cut_lineage(take_rates(read_table(spark, data_dir, "pnl_cube"), read_table(spark, data_dir, "slug_map")))
+    rates.select(*COMBO, "rate").write.mode("overwrite").parquet(job_dir(spark, "take_rates", data_dir) + "/rates")
+    return rates
+
+
+# Reference SQL (DuckDB) of the derived take rates.
+TAKE_RATES_SQL = f"""
+WITH r AS (
+  SELECT nullif(upper(trim(segment)), '') AS segment, nullif(upper(trim(operation_product)), '') AS product,
+    nullif(upper(trim(method)), '') AS method, amount,
+    slug IN (SELECT slug FROM slug_map WHERE slug_class = 'line' AND level1 = '{REVENUE_LEVEL}') AS is_revenue
+  FROM pnl_cube WHERE slug = '{VOLUME_SLUG}'
+    OR slug IN (SELECT slug FROM slug_map WHERE slug_class = 'line' AND level1 = '{REVENUE_LEVEL}')),
+k AS (SELECT * FROM r WHERE segment IS NOT NULL AND method IS NOT NULL),
+g AS (
+  SELECT segment, product, method, is_revenue, amount FROM k WHERE product IS NOT NULL
+  UNION ALL SELECT segment, NULL, method, is_revenue, amount FROM k)
+SELECT segment, product, method, CAST(coalesce(sum(amount) FILTER (is_revenue), 0) AS DECIMAL(38,6)) AS revenue,
+  CAST(coalesce(sum(amount) FILTER (NOT is_revenue), 0) AS DECIMAL(38,6)) AS volume,
+  CASE WHEN coalesce(sum(amount) FILTER (NOT is_revenue), 0) > 0
+    THEN CAST(coalesce(sum(amount) FILTER (is_revenue), 0) AS DOUBLE) / CAST(sum(amount) FILTER (NOT is_revenue) AS DOUBLE) ELSE 0 END AS rate
+FROM g GROUP BY segment, product, method
+"""
+
 # Reference SQL (DuckDB) of the rate fallback, as a lateral lookup per combination.
 _RATE_LOOKUP = """
 pos AS (SELECT DISTINCT segment, product, method, CAST(rate AS DOUBLE) AS rate FROM rates WHERE rate > 0),

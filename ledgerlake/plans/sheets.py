@@ -8,10 +8,10 @@ once per job, since labels, headers and values are all read from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.numbers import sheet_value
+from ledgerlake.functions.numbers import SUM_TYPE, ratio, sheet_value
 from ledgerlake.functions.text import month_key, month_number, pt_month_label_key
 from ledgerlake.functions.calendar import utc_year
 from ledgerlake.operators.sheets import bind_blocks, header_months, latest_snapshots, month_cells, row_labels
@@ -70,6 +70,17 @@ def sheet_month_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_month_values(cells).select(*VALUE_COLUMNS)
 
 
+def country_of_sheet() -> Column:
+    """Country named by a tab: what follows its last underscore."""
+    return F.substring_index("sheet", "_", -1)
+
+
+def sheet_month_values_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tidy device values of each tab's latest export only; an older export never fills in."""
+    cells = cut_lineage(explode_cells(latest_snapshots(_rows(spark, data_dir, DEVICE_SHEETS))))
+    return device_month_values(cells).select("snapshot_id", "sheet", country_of_sheet().alias("country"), *VALUE_COLUMNS[2:])
+
+
 SECTION_CHANNELS = ["FIELD SALES", "TELESALES", "SELF SERVICE", "PARTNERS", "RESELLERS"]
 
 
@@ -213,6 +224,33 @@ def classify_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_rows(cut_lineage(explode_cells(_rows(spark, data_dir, ["multi_metric"]))))
 
 
+def cost_per_seller(plan: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Planned and actual cost of winning a new seller, per country, channel and month.
+
+    ``plan`` has the cost plan rows, ``metrics`` the classed rows of the
+    multi-metric sheets, whose investment is the actual cost.
+    """
+    key = [country_of_sheet().alias("country"), F.upper(F.trim("channel")).alias("channel"), "month"]
+    part = F.when(F.col("metric") == "new_sellers", F.concat(F.col("scenario"), F.lit("_sellers"))).when(
+        (F.col("metric") == "investment") & (F.col("scenario") == "actual"), F.lit("actual_cost"))
+    rows = plan.select(*key, F.lit("planned_cost").alias("part"), F.col("amount").alias("value")).unionByName(
+        metrics.select(*key, part.alias("part"), "value").where("part is not null"))
+    total = lambda name: F.sum(F.when(F.col("part") == name, F.col("value"))).cast(SUM_TYPE)
+    g = rows.groupBy("country", "channel", "month").agg(
+        F.abs(total("planned_cost")).alias("planned_cost"), F.abs(total("actual_cost")).alias("actual_cost"),
+        total("plan_sellers").alias("planned_sellers"), total("actual_sellers").alias("actual_sellers"))
+    return (g.withColumn("planned_cpa", ratio(F.col("planned_cost"), F.col("planned_sellers")))
+            .withColumn("actual_cpa", ratio(F.col("actual_cost"), F.col("actual_sellers")))
+            .withColumn("cpa_gap", F.col("actual_cpa") - F.col("planned_cpa")))
+
+
+def acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of winning a new seller, planned against actual, from the latest cost plan and multi-metric sheets."""
+    cells = cut_lineage(explode_cells(latest_snapshots(_rows(spark, data_dir, ["cost_plan", "multi_metric"]))))
+    of_sheets = lambda start: cells.where(F.col("sheet").startswith(start))
+    return cost_per_seller(cost_plan(of_sheets("cost_plan")), classify_rows(of_sheets("multi_metric")))
+
+
 def _sheet_cells_sql(prefixes: list[str]) -> str:
     """Reference SQL (DuckDB): cells of the sheets named with ``prefixes``."""
     cond = " OR ".join(f"starts_with(sheet, '{p}')" for p in prefixes)
@@ -397,3 +435,32 @@ FROM v WHERE section IS NOT NULL AND ch IN ({channels}) GROUP BY snapshot_id, se
 
 # Reference SQL (DuckDB) of the stacked-pivot sections.
 SECTIONS_SQL = _sections_sql()
+
+
+def _latest_sql(rows_sql: str) -> str:
+    return f"""SELECT v.*, regexp_extract(v.sheet, '[^_]*$') AS country FROM ({rows_sql}) v
+JOIN (SELECT sheet, arg_max(snapshot_id, (exported_at, snapshot_id)) AS snapshot_id FROM sheet_rows GROUP BY sheet) b
+  USING (sheet, snapshot_id)"""
+
+
+# Reference SQL (DuckDB) of the latest device values and of the acquisition cost.
+LATEST_VALUES_SQL = _latest_sql(DEVICE_VALUES_SQL)
+
+ACQUISITION_COST_SQL = f"""
+WITH p AS (SELECT country, upper(trim(channel)) AS channel, month, sum(amount) AS planned_cost
+           FROM ({_latest_sql(COST_PLAN_SQL)}) GROUP BY ALL),
+m AS (SELECT country, upper(trim(channel)) AS channel, month,
+        sum(value) FILTER (metric = 'investment') AS actual_cost,
+        sum(value) FILTER (metric = 'new_sellers' AND scenario = 'plan') AS planned_sellers,
+        sum(value) FILTER (metric = 'new_sellers' AND scenario = 'actual') AS actual_sellers
+      FROM ({_latest_sql(CLASSIFY_SQL)})
+      WHERE metric = 'new_sellers' OR (metric = 'investment' AND scenario = 'actual') GROUP BY ALL),
+j AS (SELECT coalesce(p.country, m.country) AS country, coalesce(p.channel, m.channel) AS channel,
+        coalesce(p.month, m.month) AS month, CAST(abs(planned_cost) AS DECIMAL(38,6)) AS planned_cost,
+        CAST(abs(actual_cost) AS DECIMAL(38,6)) AS actual_cost, CAST(planned_sellers AS DECIMAL(38,6)) AS planned_sellers,
+        CAST(actual_sellers AS DECIMAL(38,6)) AS actual_sellers
+      FROM p FULL JOIN m ON p.country = m.country AND p.channel IS NOT DISTINCT FROM m.channel AND p.month = m.month),
+c AS (SELECT *, CAST(planned_cost AS DOUBLE) / nullif(CAST(planned_sellers AS DOUBLE), 0) AS planned_cpa,
+        CAST(actual_cost AS DOUBLE) / nullif(CAST(actual_sellers AS DOUBLE), 0) AS actual_cpa FROM j)
+SELECT *, actual_cpa - planned_cpa AS cpa_gap FROM c
+"""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -22,7 +25,7 @@ from pyspark.sql.types import (
 
 _SIMPLE: dict[str, DataType] = {
     "STRING": StringType(), "BIGINT": LongType(), "INT": IntegerType(), "TIMESTAMP": TimestampType(),
-    "DATE": DateType(), "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(),
+    "DATE": DateType(), "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(), "BINARY": BinaryType(),
 }
 
 
@@ -91,20 +94,41 @@ def scan_tsv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("sep", "\t").option("header", "true").option("inferSchema", "false").csv(path)
 
 
+def first_lines(spark: SparkSession, path: str, n: int) -> list[str]:
+    """The first ``n`` lines of a text file, or of the first file of a folder by name."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [f.getPath() for f in fs.listStatus(place) if not f.getPath().getName().startswith(("_", ".")) and f.getLen()]
+    if not files:
+        raise ValueError(f"{path}: no lines")
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(min(files, key=lambda f: f.getName())), "UTF-8"))
+    try:
+        lines = [reader.readLine() for _ in range(n)]
+    finally:
+        reader.close()
+    if None in lines:
+        raise ValueError(f"{path}: fewer than {n} lines")
+    return lines
+
+
 def scan_offset_header(spark: SparkSession, path: str, header_row: int, sep: str = "\t") -> DataFrame:
     """Delimited text whose header is on line ``header_row`` (1-based) after title lines.
 
-    The column names come from reading only the first ``header_row`` lines;
-    the data is then read as splittable text with that all-text schema, and
-    the title and header lines are dropped by content, not by position.
+    ``path`` is a file, or a folder whose first file by name starts with those
+    lines. Every column is text, fields may be quoted, and empty ones are NULL;
+    blank lines are no rows. The text stays splittable: equal lines are alike, so
+    it does not matter which copy goes, and of each title or header line one is
+    left out and all others are data.
     """
-    first = spark.read.text(path).limit(header_row).collect()
-    if len(first) < header_row:
-        raise ValueError(f"{path}: fewer than {header_row} lines")
-    names = [c.strip() for c in first[header_row - 1][0].split(sep)]
-    skip = {r[0] for r in first}
-    text_schema = StructType([StructField(n, StringType(), True) for n in names])
-    raw = spark.read.text(path).where(~F.col("value").isin(*skip))
-    parts = F.split(F.col("value"), sep, -1)
-    return raw.select(*[F.when(parts[i] != "", parts[i]).alias(n) for i, n in enumerate(names)]).select(
-        *[F.col(n).cast(text_schema[n].dataType) for n in names])
+    first = first_lines(spark, path, header_row)
+    names = [name.strip() for name in next(csv.reader([first[-1]], delimiter=sep))]
+    text = spark.read.text(path).where("value != ''")
+    again = text.where(F.col("value").isin(*first)).groupBy("value").count()
+    heads = F.create_map(*[F.lit(x) for pair in Counter(first).items() for x in pair])
+    copies = F.array_repeat("value", (F.col("count") - heads[F.col("value")]).cast("int"))
+    lines = text.where(~F.col("value").isin(*first)).union(again.select(F.explode(copies)))
+    fields = ", ".join(f"c{i} string" for i in range(len(names)))
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    row = F.from_csv("value", fields, {"sep": sep, "quote": '"', "escape": '"', **spaces})
+    return lines.select(row.alias("row")).select(*[F.col(f"row.c{i}").alias(name) for i, name in enumerate(names)])

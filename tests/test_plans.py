@@ -67,3 +67,16 @@ def test_a_kpi_reads_only_its_own_fields_and_exports(spark, sf001):
     read = scan.partition("ReadSchema: ")[2]
     assert "amount_text" in read and "kind" in read and "channel" not in read and "product" not in read
     assert "StringStartsWith(source_file,actual_)" in scan and "StringStartsWith(source_file,plan_)" in scan
+
+
+@pytest.mark.parametrize("job,dims", [
+    (rates.resolve_rates, {"segment", "product", "method"}), (rates.project_revenue, {"segment", "product", "method"}),
+    (variance.yoy_overlay, set()), (variance.drilldown, {"channel", "sub_channel"}), (variance.pivot_matrix, {"channel", "product"}),
+    (variance.average_kpis, {"channel"}), (reports.apply_overrides, {"channel"}),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_reports_read_only_the_dimensions_they_show(spark, sf001, job, dims):
+    sections = [s.strip() for s in formatted(job(spark, sf001)).split("\n\n")]
+    output = [line for s in sections if "Scan parquet" in s.splitlines()[0] and "amount_text" in s
+              for line in s.splitlines() if line.startswith("Output")][0]
+    read = {field.strip().partition("#")[0] for field in output.partition(": [")[2].rstrip("]").split(",")}
+    assert read == {"source_file", "line_no", "month_text", "amount_text", "kind", *dims}

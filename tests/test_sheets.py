@@ -4,6 +4,9 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from ledgerlake.operators.sheets import bind_blocks
 from ledgerlake.plans import sheets
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -87,3 +90,12 @@ def test_multi_metric_rules_and_unmatched_report(spark, tmp_path):
     got = sorted((r.row_number, r.metric, r.scenario, r.channel, r.month, r.value)
                  for r in sheets.classify_sheet_rows(spark, d).collect())
     assert got == [(2, "volume", "plan", "TELESALES", 202601, Decimal("9")), (3, None, "actual", "X", None, None)]
+
+
+def test_headers_are_carried_over_ranges_of_rows(spark):
+    # A header on every tenth row of one snapshot, none in the other's first rows, and ranges much smaller than a block.
+    rows = [(1, n, n % 10 == 0) for n in range(3, 400)] + [(2, n, n == 50) for n in range(1, 90, 7)] + [(2, 50, True)]
+    table = spark.createDataFrame(rows, "snapshot_id long, row_number int, head boolean").repartition(6)
+    for size in (4, 37, 10_000):
+        got = {(r["snapshot_id"], r["row_number"]): r["header_row"] for r in bind_blocks(table, F.col("head"), size).collect()}
+        assert got == {(s, n): max((m for t, m, head in rows if t == s and head and m <= n), default=None) for s, n, _ in rows}

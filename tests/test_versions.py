@@ -42,7 +42,7 @@ def test_a_stop_before_the_manifest_changes_nothing(spark, tmp_path, monkeypatch
         raise RuntimeError("stopped")  # simulated loss
 
     with monkeypatch.context() as patched:
-        patched.setattr(versions, "_publish", stop)
+        patched.setattr(versions, "publish", stop)
         with pytest.raises(RuntimeError):
             write_version(spark.createDataFrame([("A", 9)], SALES), path, "region")
     assert stored(spark, path) == [("A", 1)]
@@ -52,7 +52,7 @@ def test_a_version_is_published_once(spark, tmp_path):
     path = str(tmp_path / "sales")
     write_version(spark.createDataFrame([("A", 1)], SALES), path, "region")
     with pytest.raises(RuntimeError, match="another job"):
-        versions._publish(spark, path, 1, {})
+        versions.publish(spark, path, 1, {})
 
 
 def test_a_full_build_drops_scenarios_that_vanished(spark, tmp_path):
@@ -97,3 +97,29 @@ def test_null_keys_and_partitions_merge_like_others(spark, tmp_path):
     for amount in (1, 2):
         merge_into(spark.createDataFrame([(None, amount), ("A", amount)], SALES), path, SALES, "region", newest_by_key(["region"]))
     assert stored(spark, path) == [("", 2), ("A", 2)]
+
+
+def test_expiry_keeps_the_latest_versions_and_what_they_share(spark, tmp_path):
+    path = str(tmp_path / "sales")
+    table = lambda *rows: spark.createDataFrame(list(rows), SALES)
+    write_version(table(("A", 1), ("B", 2)), path, "region")
+    write_version(table(("A", 3)), path, "region", ["A"])
+    reader = read_version(spark, path, table(("A", 1)).schema, 2)
+    write_version(table(("A", 4)), path, "region", ["A"])
+    # A writer that has stored its rows but not yet named them in a manifest.
+    unfinished = tmp_path / "sales" / "rows" / "run=4-unfinished" / "region=A"
+    unfinished.mkdir(parents=True)
+    assert versions.expire_versions(spark, path) == [] == versions.expire_versions(spark, path)
+    assert versions.stored_versions(spark, path) == [2, 3] and unfinished.exists()
+    assert sorted(map(tuple, reader.collect())) == [("A", 3), ("B", 2)]
+    assert sorted(map(tuple, read_version(spark, path, reader.schema).collect())) == [("A", 4), ("B", 2)]
+    assert len([f for f in (tmp_path / "sales" / "rows").glob("run=*/region=A")]) == 3
+
+
+def test_expiry_names_what_another_process_wrote(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "sales")
+    for n in range(3):
+        write_version(spark.createDataFrame([("A", n)], SALES), path, "region")
+    monkeypatch.setattr(versions, "_made_here", set())
+    left = versions.expire_versions(spark, path, keep=2)
+    assert len(left) == 2 and versions.stored_versions(spark, path) == [1, 2, 3]

@@ -75,8 +75,11 @@ def test_a_kpi_reads_only_its_own_fields_and_exports(spark, sf001):
     (variance.average_kpis, {"channel"}), (reports.apply_overrides, {"channel"}),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_reports_read_only_the_dimensions_they_show(spark, sf001, job, dims):
-    sections = [s.strip() for s in formatted(job(spark, sf001)).split("\n\n")]
-    output = [line for s in sections if "Scan parquet" in s.splitlines()[0] and "amount_text" in s
-              for line in s.splitlines() if line.startswith("Output")][0]
-    read = {field.strip().partition("#")[0] for field in output.partition(": [")[2].rstrip("]").split(",")}
+    short = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        scan = [line for line in plan_of(job(spark, sf001)).splitlines() if "FileScan parquet" in line and "amount_text" in line][0]
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", short)
+    read = {field.partition(":")[0] for field in scan.partition("ReadSchema: struct<")[2].rstrip(">").split(",")}
     assert read == {"source_file", "line_no", "month_text", "amount_text", "kind", *dims}

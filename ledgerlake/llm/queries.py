@@ -88,7 +88,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of each document: counts by form, a digest of the plain forms, and all spans."""
     docs = documents(spark, data_dir)
-    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text"), secret_scan.common_words(docs)).alias("found"))
     of_kind = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(

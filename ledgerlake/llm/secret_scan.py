@@ -4,20 +4,23 @@ Three patterns find assigned credentials, access key ids and long hex strings.
 Beside them, every value in a credential context is given a guess cost: the
 cheapest way to write it as common words, dates, repeats, keyboard walks,
 sequences and random characters. Costly values are secrets; placeholders such
-as ``changeme2024`` are not.
+as ``changeme2024`` are not. Values of letters only may be ordinary prose, in
+any script; the words that are common in the corpus itself tell.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from math import log10
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from math import inf, log10
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import WORDS
+from ledgerlake.llm.memory import release_memory
 
 KINDS = ("assign", "access", "hex", "guess")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -26,9 +29,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 # Wider contexts, whose values count only when they are hard to guess.
-CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)"""
-    r"""["']?\s{0,8}[:=]\s{0,8}["']?([^\s"']{6,})""", re.I | re.A)
+_NAMES = (r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)"""
+          r"""["']?\s{0,8}[:=]\s{0,8}["']?""")
+CONTEXT = re.compile(_NAMES, re.I | re.A)
+VALUE = re.compile(r"""[^\s"']{6,}""")
+# Where the next field of a query string or a list of settings starts.
+NEXT_FIELD = re.compile(r"[&;,][A-Za-z][\w.-]*=", re.A)
+LINK = re.compile(r"[a-z][a-z0-9+.-]*://", re.I | re.A)
 
 # Powers of ten of guesses from which a value counts as secret.
 MIN_COST = 9.0
@@ -44,9 +51,8 @@ COMMON_WORDS = (
     "company office home computer internet google apple orange banana house money magic freedom whatever trust no"
 ).split()
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-# For values of letters only, which may be ordinary prose: many more words.
-_PROSE_RANKS = {word: rank for rank, word in reversed([*enumerate(WORDS, 1)])} | _RANKS
-_LATIN = re.compile("[A-Za-z\u00C0-\u024F]+")
+# Words of the corpus that are known to the scan.
+CORPUS_WORDS = 50_000
 _LEET = str.maketrans("@4310$57!", "aaeiossti")
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "0123456789")
 _WALKS = _ROWS + tuple(row[::-1] for row in _ROWS)
@@ -70,67 +76,96 @@ def part_cost(part: str, ranks: dict[str, int] = _RANKS) -> float | None:
     return min(costs, default=None)
 
 
-def guess_cost(value: str) -> float:
+def common_words(docs: DataFrame, n: int = CORPUS_WORDS) -> list[str]:
+    """The ``n`` words in most documents of ``docs``, most common first, as they occur outside of credential contexts.
+
+    A word has 2 to 24 letters of any script, in lower case. Ties go by the word.
+    """
+    prose = F.regexp_replace(F.lower("text"), "(?i)" + _NAMES + VALUE.pattern, " ")
+    words = docs.select(F.explode(F.array_distinct(F.split(prose, r"[^\p{L}]+"))).alias("word"))
+    seen = words.where(F.length("word").between(2, LONGEST)).groupBy("word").count()
+    return [r["word"] for r in seen.orderBy(F.desc("count"), "word").limit(n).collect()]
+
+
+def ranks_of(words: Sequence[str]) -> dict[str, int]:
+    """Ranks of common words, those that people use in passwords first."""
+    return {word: rank for rank, word in enumerate(words, 1)} | _RANKS
+
+
+def guess_cost(value: str, known: dict[str, int] = _RANKS, enough: float = inf) -> float:
     """Guesses needed for ``value``, as a power of ten: the cheapest split into patterned parts and random characters.
 
     Every part adds the choice of its kind; a repeat of the part before it costs next to nothing.
-    Values of letters only are split with a larger word list, since ordinary words stand in the same places.
+    Values of letters only are split with all ``known`` words, since ordinary words stand in the same places.
+    The search ends once the whole value is sure to cost ``enough``; the result is then a cost on the way.
     """
-    ranks = _PROSE_RANKS if value.isalpha() else _RANKS
+    ranks = known if value.isalpha() else _RANKS
     alphabet = sum(size for size, seen in (
         (26, re.search("[a-z]", value)), (26, re.search("[A-Z]", value)), (10, re.search("[0-9]", value)),
         (33, re.search("[^A-Za-z0-9]", value))) if seen)
     single = log10(max(alphabet, 2))
-    best = [0.0]
+    best, costly = [0.0], 0
     for end in range(1, len(value) + 1):
         cost = best[end - 1] + single
         for start in range(max(0, end - LONGEST), end):
             size = end - start
-            known = part_cost(value[start:end], ranks) if size > 1 else None
-            if known is not None:
-                cost = min(cost, best[start] + known + 0.5)
+            if best[start] + 0.5 >= cost:
+                continue
+            known_part = part_cost(value[start:end], ranks) if size > 1 else None
+            if known_part is not None:
+                cost = min(cost, best[start] + known_part + 0.5)
             if start >= size and value[start - size:start] == value[start:end]:
                 cost = min(cost, best[start] + 0.5)
         best.append(cost)
+        # No part reaches back further than the longest one, so what follows cannot be cheaper again.
+        costly = costly + 1 if cost >= enough else 0
+        if costly >= LONGEST:
+            break
     return best[-1]
 
 
-def find_spans(text: str | None, min_cost: float = MIN_COST) -> list[tuple[str, int, int]]:
+def find_spans(text: str | None, known: dict[str, int] = _RANKS, min_cost: float = MIN_COST) -> list[tuple[str, int, int]]:
     """Secrets of a text as (kind, start, end) in code points, by start and then kind.
 
-    The spans may overlap each other. A ``guess`` span is a whole value up to the
-    next space or quote; it is left out where one of the three patterns covers all
-    of it. Letters of other scripts than Latin, with nothing beside them, count as prose.
+    The spans may overlap each other. A ``guess`` span is a value up to the next space, quote or further ``name=``
+    field; it is left out where one of the three patterns covers all of it. Links are no values, but the fields in them are.
     """
     text = text or ""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = sorted(s[1:] for s in found)
+    covered = sorted(s[1:] for s in found)
+    starts, reach = [s for s, _ in covered], list(accumulate((e for _, e in covered), max))
+    after = 0
     for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        value = m[1].rstrip(".,;:!?)]}>")
-        end = start + len(value)
-        if len(value) < 6 or (value.isalpha() and not _LATIN.fullmatch(value)) or any(s <= start and end <= e for s, e in known):
+        if m.end() < after or not (value := VALUE.match(text, m.end())) or LINK.match(value[0]):
             continue
-        if guess_cost(value) >= min_cost:
+        start, end = value.span()
+        field = NEXT_FIELD.search(text, start, end)
+        end = start + len(text[start:field.start() if field else end].rstrip(".,;:!?)]}>"))
+        before = bisect_right(starts, start)
+        if end - start < 6 or (before and end <= reach[before - 1]):
+            continue
+        if guess_cost(text[start:end], known, min_cost) >= min_cost:
             found.append(("guess", start, end))
+            after = end
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def secret_spans(text: Column, min_cost: float = MIN_COST) -> Column:
-    """Array column of the secrets in a text column (null: none)."""
+def secret_spans(text: Column, words: Sequence[str] = (), min_cost: float = MIN_COST) -> Column:
+    """Array column of the secrets in a text column (null: none); ``words`` are common in ordinary text."""
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = ranks_of(words)
         for texts in batches:
-            yield pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in find_spans(t, min_cost)] for t in texts],
+            yield pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in find_spans(t, known, min_cost)] for t in texts],
                             dtype=object)
 
     return F.pandas_udf(scan, SPANS).asNondeterministic()(text)
 
 
-def mask(text: str | None, filler: str = "[SECRET]") -> str | None:
+def mask(text: str | None, known: dict[str, int] = _RANKS, filler: str = "[SECRET]") -> str | None:
     """The text with each run of secret characters replaced by ``filler``."""
-    spans = find_spans(text)
+    spans = find_spans(text, known)
     if not spans:
         return text
     parts, upto = [], 0
@@ -143,9 +178,13 @@ def mask(text: str | None, filler: str = "[SECRET]") -> str | None:
 
 def redact(docs: DataFrame) -> DataFrame:
     """All documents with secrets masked in ``text``, and ``n_chars``, where present, counted anew for changed texts."""
+    words = common_words(docs)
+
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_memory()
+        known = ranks_of(words)
         for texts in batches:
-            yield pd.Series([mask(t) for t in texts], dtype=object)
+            yield pd.Series([mask(t, known) for t in texts], dtype=object)
 
     masked = docs.select(F.struct(*docs.columns).alias("doc"),
                          F.pandas_udf(clean, "string").asNondeterministic()(F.col("text")).alias("masked"))

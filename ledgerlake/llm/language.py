@@ -27,7 +27,9 @@ BLOCK = 1 << 20
 # Languages that are counted and scored at once.
 LANGUAGES = 200
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+# Fractions, raised and circled digits and the like count as word characters, but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha())
+_NO_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 

@@ -211,5 +211,6 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: in
     repeated = cut_lineage(repeated)
     if repeated.isEmpty():
         return kept
-    again = join_results(kept.withColumn("text_key", F.xxhash64("text")), repeated, "left_semi")
-    return drop_documents(kept, repeated).union(again.dropDuplicates(["doc_id", "text_key"]).select(*docs.columns))
+    packed = kept.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
+    again = join_results(packed, repeated, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return drop_documents(kept, repeated).union(again.select("doc.*"))

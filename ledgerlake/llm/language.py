@@ -27,9 +27,9 @@ BLOCK = 1 << 20
 # Languages that are counted and scored at once.
 LANGUAGES = 200
 
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 # Fractions, raised and circled digits and the like count as word characters, but are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha())
-_NO_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
+_NUMERALS = np.array([c.isalnum() and not c.isalpha() for c in map(chr, range(0x20000))])
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -45,6 +45,10 @@ class LanguageModel:
 def grams(text: str) -> Iterator[np.ndarray]:
     """Buckets of all character n-grams, block by block; case and non-letters do not count."""
     letters = _NO_LETTERS.sub(" ", text.lower())
+    if not letters.isascii():
+        codes = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), np.uint32)
+        if _NUMERALS.take(codes, mode="clip").any():
+            letters = " ".join("".join(c if c.isalpha() else " " for c in letters).split())
     if not letters.strip():
         return
     letters = f" {letters.strip()} "

@@ -24,7 +24,7 @@ def read_closed(spark: SparkSession, path: str, month: int, dataset: str) -> Dat
     return spark.read.parquet(f"{path}/rows/run={months[str(month)]['run']}/{dataset}")
 
 
-def close(spark: SparkSession, data_dir: str, path: str, month: int) -> DataFrame:
+def close(spark: SparkSession, path: str, data_dir: str, month: int) -> DataFrame:
     """Build the ledger, detail, margins and scenario fact of ``month`` and publish them in one step.
 
     Everything is written to a folder of its own first; then one manifest names
@@ -66,4 +66,4 @@ def close(spark: SparkSession, data_dir: str, path: str, month: int) -> DataFram
 
 def close_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close 202608: its four datasets with row counts, totals and findings, published together."""
-    return close(spark, data_dir, job_dir(spark, "closed_months", data_dir), CLOSE_MONTH)
+    return close(spark, job_dir(spark, "closed_months", data_dir), data_dir, CLOSE_MONTH)

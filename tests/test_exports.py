@@ -88,10 +88,10 @@ def test_only_restated_months_renew_their_summaries(spark, sf0001, tmp_path):
 
 def test_a_month_closes_whole_or_not_at_all(spark, sf0001, tmp_path):
     path = str(tmp_path / "closed")
-    first = closing.close(spark, sf0001, path, 202607).collect()
+    first = closing.close(spark, path, sf0001, 202607).collect()
     assert [r["dataset"] for r in first] == ["ledger", "detail", "margins", "scenarios"] and all(r["published"] for r in first)
-    assert closing.close(spark, sf0001, path, 202607).collect() == first
+    assert closing.close(spark, path, sf0001, 202607).collect() == first
     before = newest_version(spark, path)
-    empty = closing.close(spark, sf0001, path, 203001).collect()
+    empty = closing.close(spark, path, sf0001, 203001).collect()
     assert not any(r["published"] for r in empty) and newest_version(spark, path) == before
     assert closing.read_closed(spark, path, 202607, "ledger").count() == first[0]["rows"]

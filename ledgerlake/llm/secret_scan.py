@@ -17,10 +17,11 @@ from itertools import accumulate
 from math import inf, log10
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.memory import release_memory
+from ledgerlake.session import cut_lineage
 
 KINDS = ("assign", "access", "hex", "guess")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -77,14 +78,19 @@ def part_cost(part: str, ranks: dict[str, int] = _RANKS) -> float | None:
 
 
 def common_words(docs: DataFrame, n: int = CORPUS_WORDS) -> list[str]:
-    """The ``n`` words in most documents of ``docs``, most common first, as they occur outside of credential contexts.
+    """The words in most documents of ``docs``, most common first, as they occur outside of credential contexts.
 
-    A word has 2 to 24 letters of any script, in lower case. Ties go by the word.
+    A word has 2 to 24 letters of any script, in lower case. There are at most ``n``: of words in equally many documents
+    all or none are taken, so only the words taken ever reach the driver.
     """
     prose = F.regexp_replace(F.lower("text"), "(?i)" + _NAMES + VALUE.pattern, " ")
     words = docs.select(F.explode(F.array_distinct(F.split(prose, r"[^\p{L}]+"))).alias("word"))
-    seen = words.where(F.length("word").between(2, LONGEST)).groupBy("word").count()
-    return [r["word"] for r in seen.orderBy(F.desc("count"), "word").limit(n).collect()]
+    seen = cut_lineage(words.where(F.length("word").between(2, LONGEST)).groupBy("word").count())
+    levels = seen.groupBy("count").agg(F.count("*").alias("words"))
+    levels = levels.select("count", F.sum("words").over(Window.orderBy(F.desc("count"))).alias("so_far"))
+    least = levels.where(F.col("so_far") <= n).agg(F.min("count")).first()[0]
+    taken = seen.where(F.col("count") >= least).collect() if least else []
+    return [r["word"] for r in sorted(taken, key=lambda r: (-r["count"], r["word"]))]
 
 
 def ranks_of(words: Sequence[str]) -> dict[str, int]:

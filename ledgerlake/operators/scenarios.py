@@ -8,7 +8,7 @@ and twelve conformed dimensions.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from ledgerlake.functions.calendar import month_index
 from ledgerlake.functions.numbers import AMOUNT_TYPE, SUM_TYPE, parse_amount
 from ledgerlake.functions.text import clean_dim, month_key
 from ledgerlake.sources.tables import schema
-from ledgerlake.session import BROADCAST_MAX_ROWS, bounded_broadcast
+from ledgerlake.session import BROADCAST_MAX_ROWS, bounded_broadcast, cut_lineage
 
 DIMENSIONS = [
     "kind", "bu", "product", "portfolio", "channel", "sub_channel", "segment", "lifecycle",
@@ -230,6 +230,27 @@ def splice_forecasts(df: DataFrame, versions: DataFrame, year: int, dims: list[s
     ).select("version", "month", *dims, "source", "amount")
 
 
+def complete_series(live: DataFrame, defaults: DataFrame, group: str, series: list[str], min_live: int = 4) -> DataFrame:
+    """Fill the gaps of a thin live feed with default series, group by group.
+
+    A series is a combination of ``series`` values within a group; NULL is a
+    value like any other. A group with ``min_live`` live series or more keeps
+    them and gains the defaults it lacks; one with fewer, or none, has its
+    defaults alone, or its live series where there are no defaults for it.
+    Both inputs have the same columns; ``from_default`` tells them apart.
+    """
+    key = [group, *series]
+    live_series = cut_lineage(live.select(*key).distinct())
+    thin = cut_lineage(live_series.groupBy(group).agg(F.count("*").alias("n")).where(F.col("n") < min_live)
+                       .join(defaults, group, "left_semi").select(group))
+    kept = live.join(bounded_broadcast(thin), group, "left_anti")
+    known = live_series.join(bounded_broadcast(thin), group, "left_anti").select(*[F.col(c).alias(f"_{c}") for c in key])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    missing = defaults.join(bounded_broadcast(known), same, "left_anti")
+    return kept.select(*live.columns, F.lit(False).alias("from_default")).union(
+        missing.select(*live.columns, F.lit(True).alias("from_default")))
+
+
 ONE_WAY = ["bu", "segment", "product", "method", "channel", "portfolio"]
 TWO_WAY = [("bu", "segment"), ("bu", "method"), ("segment", "method")]
 

@@ -15,6 +15,7 @@ from ledgerlake.plans import variance as kpi
 from ledgerlake.plans.reports import latest_overrides
 from ledgerlake.plans.scenarios import volume
 from ledgerlake.plans.sheets import _rows, classify_rows, device_month_values, headcount, sections
+from ledgerlake.operators.scenarios import complete_series
 from ledgerlake.operators.sheets import latest_snapshots
 from ledgerlake.session import bounded_broadcast, cut_lineage
 from ledgerlake.sources.sheets import sheet_cells
@@ -133,17 +134,24 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Investment and volume in millions (investment as a positive spend),
     average volume per head and new sellers in thousands, rounded headcount,
-    attainment of the planned headcount in percent, and manual overrides (latest entry
-    per channel, metric and month; entries name no country, so they apply to
-    the channel in every country) replacing the figures they name.
+    attainment of the planned headcount in percent. Default series stand in for
+    the series (metric, scenario and channel) that a country's sheets lack, and
+    for all of them where the sheets hold fewer than four; ``defaulted`` marks
+    rows that use one. Manual overrides (latest entry per channel, metric and month;
+    entries name no country, so they apply to the channel in every country)
+    replace the figures they name.
     """
     cells = cut_lineage(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["multi_metric"]))))
-    rows = classify_rows(cells).where(F.col("metric").isNotNull() & F.col("month").isNotNull()) \
-        .withColumn("country", country_of(F.col("sheet")))
+    columns = ["country", "metric", "scenario", "channel", "month", "value"]
+    live = classify_rows(cells).where(F.col("metric").isNotNull() & F.col("month").isNotNull()) \
+        .withColumn("country", country_of(F.col("sheet"))).select(*columns)
+    defaults = read_table(spark, data_dir, "default_series").distinct().withColumn(
+        "channel", F.upper(F.trim("channel"))).select(*columns)
+    rows = complete_series(cut_lineage(live), defaults, "country", ["metric", "scenario", "channel"])
     g = rows.groupBy("country", "channel", "month").agg(*[
         F.sum(F.when((F.col("metric") == m) & (F.col("scenario") == sc), F.col("value"))).alias(f"{sc}_{m}")
         for m in SCORE_METRICS for sc in ("actual", "plan")
-    ])
+    ], F.max("from_default").alias("defaulted"))
     ov = latest_overrides(read_table(spark, data_dir, "overrides"))
     piv = ov.groupBy("channel", "month").agg(*[
         F.max(F.when(F.col("metric") == m, F.col("value"))).alias(f"o_{m}") for m in SCORE_METRICS
@@ -165,6 +173,7 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(hc).cast("int").alias("headcount"),
         (F.coalesce("o_attainment", ratio(F.round(hc), F.col("plan_headcount"))) * 100).alias("attainment"),
         F.greatest(*[F.col(f"o_{m}").isNotNull() for m in SCORE_METRICS], F.col("o_attainment").isNotNull()).alias("overridden"),
+        "defaulted",
     )
     return out
 

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numbers import SUM_TYPE, ratio, sheet_value
-from ledgerlake.functions.text import month_key, month_number, pt_month_label_key
+from ledgerlake.functions.text import clean_dim, month_key, month_number, pt_month_label_key
 from ledgerlake.functions.calendar import utc_year
+from ledgerlake.operators.reshape import label_scenarios
 from ledgerlake.operators.sheets import bind_blocks, header_months, latest_snapshots, month_cells, row_labels
 from ledgerlake.session import bounded_broadcast, cut_lineage, job_dir
 from ledgerlake.sources.sheets import sheet_cells as explode_cells
@@ -137,6 +138,20 @@ def headcount_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return hc
 
 
+def headcount_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount per country, channel and month under every scenario label of the latest sheets.
+
+    Labels that mean a plan are told from the others, which all are actuals (some
+    filled up with a forecast, so labels are not added up). Rows that name
+    neither a channel nor a role are left out.
+    """
+    cells = cut_lineage(explode_cells(latest_snapshots(_rows(spark, data_dir, ["headcount"]))))
+    labelled = label_scenarios(headcount(cells), ["scenario"], "channel", "role")
+    return labelled.groupBy(
+        country_of_sheet().alias("country"), "scenario_kind", "scenario_label", clean_dim("channel").alias("channel"), "month",
+    ).agg(F.sum("headcount").alias("headcount"), F.count("headcount").alias("positions"))
+
+
 RE_FORECAST_HEADER = r"(?i)^\s*forecast\s+([a-z]{3})\s+v([0-9]+)\s*$"
 
 
@@ -352,6 +367,16 @@ HEADCOUNT_SQL = _values_sql(
 
 _FC = r"(?i)^\s*forecast\s+([a-z]{3})\s+v([0-9]+)\s*$"
 
+# Reference SQL (DuckDB) of the headcount under every scenario label.
+HEADCOUNT_BY_SCENARIO_SQL = f"""
+WITH h AS (SELECT regexp_extract(sheet, '[^_]*$') AS country, nullif(nullif(trim(scenario), ''), '-') AS scenario_label,
+             nullif(nullif(upper(trim(channel)), ''), '-') AS channel, nullif(nullif(trim(role), ''), '-') AS role, month, headcount
+           FROM ({HEADCOUNT_SQL}))
+SELECT country, CASE WHEN scenario_label IN ('PLANO', 'PLAN', 'META') THEN 'plan' ELSE 'actual' END AS scenario_kind,
+  scenario_label, channel, month, CAST(sum(headcount) AS BIGINT) AS headcount, count(headcount) AS positions
+FROM h WHERE channel IS NOT NULL OR role IS NOT NULL GROUP BY ALL
+"""
+
 
 def _forecast_sql() -> str:
     from ledgerlake.plans.scenarios import _PT_LIST, month_sql

@@ -53,3 +53,27 @@ def test_rates_are_found_with_and_without_broadcast(spark, max_broadcast):
 def test_repeated_map_key_is_refused(spark):
     with pytest.raises(ValueError, match="repeated field"):
         check_unique_key(spark.createDataFrame([("a",), ("a",), ("b",)], "field string"), "field", "account_map")
+
+
+def test_default_series_fill_a_thin_feed(spark):
+    from ledgerlake.operators.scenarios import complete_series
+
+    schema = "country string, metric string, channel string, month int, value int"
+    live = spark.createDataFrame(
+        [("BR", m, "FIELD", 202601, 1) for m in ("volume", "headcount", "investment")] + [("BR", "volume", None, 202601, 1)]
+        + [("MX", "volume", "FIELD", 202601, 1), ("CL", "volume", "FIELD", 202601, 1)], schema)
+    defaults = spark.createDataFrame(
+        [("BR", "volume", "FIELD", 202602, 9), ("BR", "volume", None, 202602, 9), ("BR", "headcount", "INSIDE", 202602, 9),
+         ("MX", "headcount", "FIELD", 202602, 9), ("MX", "volume", "FIELD", 202602, 9), ("AR", "volume", "FIELD", 202602, 9)], schema)
+    got = complete_series(live, defaults, "country", ["metric", "channel"])
+    rows = {(r.country, r.metric, r.channel, r.value, r.from_default) for r in got.collect()}
+    assert {r for r in rows if r[0] == "BR"} == {
+        ("BR", "volume", "FIELD", 1, False), ("BR", "headcount", "FIELD", 1, False), ("BR", "investment", "FIELD", 1, False),
+        ("BR", "volume", None, 1, False), ("BR", "headcount", "INSIDE", 9, True)}
+    # too few live series: the defaults alone; no live ones: the defaults; no defaults: what is live
+    assert {r for r in rows if r[0] != "BR"} == {
+        ("MX", "headcount", "FIELD", 9, True), ("MX", "volume", "FIELD", 9, True), ("AR", "volume", "FIELD", 9, True),
+        ("CL", "volume", "FIELD", 1, False)}
+    assert got.count() == len(rows)
+    assert complete_series(live.limit(0), defaults, "country", ["metric", "channel"]).count() == defaults.count()
+    assert complete_series(live, defaults.limit(0), "country", ["metric", "channel"]).count() == live.count()

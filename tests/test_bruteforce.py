@@ -225,6 +225,13 @@ def test_channel_scorecard_figures(spark, sf001):
         k = (r.sheet[-2:], r.channel, r.month)
         sums.setdefault(k, {})
         sums[k][(r.scenario, r.metric)] = sums[k].get((r.scenario, r.metric), 0) + r.value
+    live = {(k[0], k[1], *series) for k, figures in sums.items() for series in figures}
+    defaulted = set()
+    for d in read_table(spark, sf001, "default_series").collect():
+        if (d.country, d.channel, d.scenario, d.metric) not in live:
+            k = (d.country, d.channel, d.month)
+            sums.setdefault(k, {})[(d.scenario, d.metric)] = d.value
+            defaulted.add(k)
     latest = {}
     for o in read_table(spark, sf001, "overrides").collect():
         k = (o.channel, o.metric, o.month)
@@ -239,6 +246,7 @@ def test_channel_scorecard_figures(spark, sf001):
         inv = ovv["investment"] if ovv["investment"] is not None else v.get(("actual", "investment"))
         hc = ovv["headcount"] if ovv["headcount"] is not None else v.get(("actual", "headcount"))
         row = got[k]
+        assert row.defaulted == (k in defaulted), k
         assert row.volume_m == r2(vol) and row.plan_volume_m == r2(v.get(("plan", "volume"))), k
         assert row.investment_m == (None if inv is None else r2(abs(inv))), k
         assert row.headcount == (None if hc is None else int(hc.quantize(Decimal("1"), ROUND_HALF_UP))), k

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import cut_lineage
 
 
+# Parts that the neighbours of a node are dealt into, so that a node with very many is no single task's work.
+PARTS = 256
+
+
 def _to_least(edges: DataFrame) -> DataFrame:
     """``edges`` (u, v) with ``least``: the smallest of u and its v."""
-    least = edges.groupBy("u").agg(F.min("v").alias("least"))
-    return edges.join(least, "u").select("u", "v", F.least("u", "least").alias("least"))
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(PARTS)))
+    least = (dealt.groupBy("u", "part").agg(F.min("v").alias("least"))
+             .select("u", "part", F.min("least").over(Window.partitionBy("u")).alias("least")))
+    return dealt.join(least, ["u", "part"]).select("u", "v", F.least("u", "least").alias("least"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

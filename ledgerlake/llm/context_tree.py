@@ -17,6 +17,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, repeat
+from math import log2
 
 import numpy as np
 import pandas as pd
@@ -232,7 +233,7 @@ class _Lookup:
         return out
 
 
-SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, word_sum double, score double,"
+SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, word_sum double, score double, n_bytes long,"
           " train_tokens long, train_words long")
 
 
@@ -249,7 +250,7 @@ def _score(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     counts = _Lookup(keys[:first_string], np.log10(values[:first_string] + 0.1))
     words: dict[bytes, float] = {}
     lookup = _Lookup(keys[first_string:], values[first_string:])
-    rows = [(None, None, None, None, None, None, int(counted.sum()), int((counted > 0).sum()))]
+    rows = [(None, None, None, None, None, None, None, int(counted.sum()), int((counted > 0).sum()))]
     for block in _blocks([(i, out, unpack(text)) for i, out, text in zip(docs["doc_id"], docs["held_out"], docs["text"])]):
         found, starts, ends = strings([text for *_, text in block])
         sums = np.add.reduceat(np.append(lookup.get(found), 0.0), np.stack([starts, ends], 1).ravel())[::2]
@@ -263,11 +264,11 @@ def _score(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         sizes = np.array([len(own) for own in split])
         first = np.cumsum(sizes) - sizes
         per_text = zip(block, sizes.tolist(), np.add.reduceat((logs > -0.99).astype(np.int64), first).tolist(),
-                       np.add.reduceat(logs, first).tolist(), sums.tolist())
-        rows += [(None if pd.isna(doc_id) else int(doc_id), held_out, size, known, word_sum, total, None, None)
-                 for (doc_id, held_out, _), size, known, word_sum, total in per_text]
+                       np.add.reduceat(logs, first).tolist(), sums.tolist(), (ends - starts).tolist())
+        rows += [(None if pd.isna(doc_id) else int(doc_id), held_out, size, known, word_sum, total, length, None, None)
+                 for (doc_id, held_out, _), size, known, word_sum, total, length in per_text]
     out = pd.DataFrame(rows, columns=names)
-    return out.astype({n: "Int64" for n in names if n in ("doc_id", "n_tokens", "n_known", "train_tokens", "train_words")})
+    return out.astype({n: "Int64" for n in names if n in ("doc_id", "n_tokens", "n_known", "n_bytes", "train_tokens", "train_words")})
 
 
 def score(docs: DataFrame, held_out: Column, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -275,7 +276,8 @@ def score(docs: DataFrame, held_out: Column, bucket_bytes: int = BUCKET_BYTES) -
 
     Returns doc_id, held_out, n_tokens (words and the end mark), n_known (those
     that occur in training texts), train_tokens, base_score (words drawn one by
-    one, with 0.1 added to each count) and score (the context tree). Both read
+    one, with 0.1 added to each count), score (the context tree) and
+    bits_per_byte, the code length that the tree needs for a byte of the text. All read
     the lower-case words in order; a null text is an end mark alone.
     """
     import zstandard
@@ -311,4 +313,5 @@ def score(docs: DataFrame, held_out: Column, bucket_bytes: int = BUCKET_BYTES) -
     total, words = total or 0, words or 0
     return scored.where("n_tokens is not null").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("word_sum") - F.col("n_tokens") * F.log10(F.lit(total + 0.1 * (words + 1)))).alias("base_score"), "score")
+        (F.col("word_sum") - F.col("n_tokens") * F.log10(F.lit(total + 0.1 * (words + 1)))).alias("base_score"), "score",
+        (F.col("score") / F.col("n_bytes") * -log2(10)).alias("bits_per_byte"))

@@ -9,7 +9,7 @@ from ledgerlake.session import cut_lineage
 
 
 # Parts that the neighbours of a node are dealt into, so that a node with very many is no single task's work.
-PARTS = 256
+PARTS = 32
 
 
 def _to_least(edges: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from ledgerlake.session import checkpoint_dir, cut_lineage
 
 DEPTH = 5
+# Contexts of this many bytes and more are counted in tasks: the strings under one of them, at most
+# 256 ** 3, stay together. Shorter contexts are counted for the whole corpus.
+TASK_DEPTH = 3
 # Text bytes in a bucket, and strings evaluated in one task, about.
 BUCKET_BYTES = 10_000_000
 STRINGS_PER_TASK = 50_000
@@ -128,8 +131,13 @@ def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "n": np.concatenate([np.fromiter(words.values(), np.int64, len(words)), n])})
 
 
+def _parent(nodes: np.ndarray) -> np.ndarray:
+    """The same bits in the context that is a byte shorter."""
+    return (nodes >> 16) << 8 | (nodes & 255)
+
+
 def _tree(keys: np.ndarray, n: np.ndarray) -> list[dict[str, np.ndarray]]:
-    """Nodes of the contexts of 2 and more bytes: ids, counts, weighted log-probability, and the place of each (string, bit).
+    """Nodes of the contexts of TASK_DEPTH and more bytes: ids, counts, weighted log-probability, and the place of each (string, bit).
 
     A node is a context and the bits of the byte known so far, led by a 1.
     """
@@ -138,14 +146,14 @@ def _tree(keys: np.ndarray, n: np.ndarray) -> list[dict[str, np.ndarray]]:
     bit = np.concatenate([byte >> (7 - b) & 1 for b in range(8)])
     times = np.tile(n, 8).astype(float)
     levels = []
-    for depth in range(DEPTH, 1, -1):
+    for depth in range(DEPTH, TASK_DEPTH - 1, -1):
         ids, place = np.unique(np.tile(context >> (8 * (DEPTH - depth)), 8) << 8 | known, return_inverse=True)
         ones = np.bincount(place, times * bit, len(ids))
         zeros = np.bincount(place, times, len(ids)) - ones
         own = block_probability(zeros, ones)
         if levels:
             below = levels[-1]
-            parent = np.searchsorted(ids, (below["ids"] >> 16) << 8 | (below["ids"] & 255))
+            parent = np.searchsorted(ids, _parent(below["ids"]))
             split = np.bincount(parent, below["weighted"], len(ids))
             weighted = np.logaddexp(own, split) - np.log(2)
         else:
@@ -161,29 +169,27 @@ def _together(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
 
 
 def _crowns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What the 2-byte contexts contribute to the 1-byte contexts above them."""
+    """What the contexts of TASK_DEPTH bytes contribute to the shorter ones above them."""
     rows = _together(batches)
     if rows is not None:
         top = _tree(rows["key"].to_numpy(), rows["n"].to_numpy())[-1]
-        yield pd.DataFrame({"node": (top["ids"] >> 16) << 8 | (top["ids"] & 255), "zeros": top["zeros"],
-                            "ones": top["ones"], "weighted": top["weighted"]})
+        sums = pd.DataFrame({"node": _parent(top["ids"]), "zeros": top["zeros"], "ones": top["ones"], "weighted": top["weighted"]})
+        yield sums.groupby("node", as_index=False).sum()
 
 
-def _top(crowns: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For each 1-byte context node, and each node without context (the last 256): its weight and its estimate of a 1."""
-    stop, one = np.ones(256 * 257), np.full(256 * 257, 0.5)
-    nodes = crowns["node"].to_numpy(np.int64)
-    zeros, ones, split = (crowns[c].to_numpy(float) for c in ("zeros", "ones", "weighted"))
-    for shift in (0, 1 << 16):
+def _top(crowns: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of 2, 1 and 0 bytes: their sorted nodes, the weight of each node's own estimate, and that estimate of a 1."""
+    nodes, place = np.unique(crowns["node"].to_numpy(np.int64), return_inverse=True)
+    sums = [crowns[c].to_numpy(float) for c in ("zeros", "ones", "weighted")]
+    levels = []
+    for _ in range(TASK_DEPTH):
+        zeros, ones, split = (np.bincount(place, x, len(nodes)) for x in sums)
         own = block_probability(zeros, ones)
         weighted = np.logaddexp(own, split) - np.log(2)
-        stop[nodes + shift] = np.exp(own - np.log(2) - weighted)
-        one[nodes + shift] = (ones + 0.5) / (zeros + ones + 1)
-        if not shift:
-            root = nodes & 255
-            zeros, ones, split = (np.bincount(root, x, 256) for x in (zeros, ones, weighted))
-            nodes = np.arange(256)
-    return stop, one
+        levels.append((nodes, np.exp(own - np.log(2) - weighted), (ones + 0.5) / (zeros + ones + 1)))
+        nodes, place = np.unique(_parent(nodes), return_inverse=True)
+        sums = [zeros, ones, weighted]
+    return levels
 
 
 def _evaluate(top):
@@ -202,8 +208,8 @@ def _evaluate(top):
             stop = level["stop"][place]
             mixed = own if mixed is None else stop * own + (1 - stop) * mixed
         known = np.concatenate([(1 << b) | ((keys & 255) >> (8 - b)) for b in range(8)])
-        stops, ones = top.value
-        for node in (np.tile(keys >> (8 * DEPTH), 8) << 8 | known, known + (1 << 16)):
+        for length, (nodes, stops, ones) in zip(range(TASK_DEPTH - 1, -1, -1), top.value):
+            node = np.searchsorted(nodes, np.tile(keys >> (8 * (DEPTH + 1 - length)), 8) << 8 | known)
             own = np.where(bits == 1, ones[node], 1 - ones[node])
             mixed = stops[node] * own + (1 - stops[node]) * mixed
         yield pd.DataFrame({"key": keys, "value": np.log10(mixed).reshape(8, -1).sum(axis=0)})
@@ -298,7 +304,7 @@ def score(docs: DataFrame, held_out: Column, bucket_bytes: int = BUCKET_BYTES) -
 
     found = entries.where("key >= 0").select("key", "n")
     tasks = max(1, found.count() // STRINGS_PER_TASK)
-    found = found.repartition(tasks, F.shiftright("key", 8 * (DEPTH - 1)))  # by the two nearest bytes, whose subtree stays whole
+    found = found.repartition(tasks, F.shiftright("key", 8 * (DEPTH + 1 - TASK_DEPTH)))  # by the nearest bytes, whose subtree stays whole
     crowns = (found.mapInPandas(_crowns, "node long, zeros double, ones double, weighted double").groupBy("node")
               .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("weighted")).toPandas())
     top = docs.sparkSession.sparkContext.broadcast(_top(crowns))

@@ -6,6 +6,8 @@ fills, so a single job serves every slice of a dashboard.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,15 +15,16 @@ from ledgerlake.functions.calendar import month_index
 from ledgerlake.functions.numbers import SUM_TYPE, ratio
 from ledgerlake.plans import variance as kpi
 from ledgerlake.plans.reports import latest_overrides
-from ledgerlake.plans.scenarios import volume
+from ledgerlake.plans.scenarios import domains, slice_rows, volume
 from ledgerlake.plans.sheets import _rows, classify_rows, device_month_values, headcount, sections
 from ledgerlake.operators.scenarios import complete_series
 from ledgerlake.operators.sheets import latest_snapshots
-from ledgerlake.session import bounded_broadcast, cut_lineage
+from ledgerlake.session import bounded_broadcast, cut_lineage, job_dir
 from ledgerlake.sources.sheets import sheet_cells
+from ledgerlake.sources.sinks import write_delimited, write_json_records
 from ledgerlake.sources.tables import read_table
 
-PANEL_COLUMNS = ["panel", "scenario", "period", "key", "month", "value", "share", "rank"]
+PANEL_COLUMNS = ["panel", "scenario", "period", "key", "month", "value", "share", "rank", "change"]
 
 
 def country_of(sheet: Column) -> Column:
@@ -32,52 +35,76 @@ def country_of(sheet: Column) -> Column:
     return F.regexp_extract(sheet, r"_([A-Z]{2})$", 1)
 
 
-def _panel(df: DataFrame, panel: str, **cols: Column) -> DataFrame:
+def _panel(df: DataFrame, panel: str | Column, **cols: Column) -> DataFrame:
     defaults = {
         "scenario": F.lit(None).cast("string"), "period": F.lit(None).cast("string"),
         "key": F.lit(None).cast("string"), "month": F.lit(None).cast("int"),
         "value": F.lit(None).cast(SUM_TYPE), "share": F.lit(None).cast("double"),
-        "rank": F.lit(None).cast("int"),
+        "rank": F.lit(None).cast("int"), "change": F.lit(None).cast("double"),
     }
     defaults.update(cols)
-    return df.select(F.lit(panel).alias("panel"), *[defaults[c].alias(c) for c in PANEL_COLUMNS[1:]])
+    panel = panel if isinstance(panel, Column) else F.lit(panel)
+    return df.select(panel.alias("panel"), *[defaults[c].alias(c) for c in PANEL_COLUMNS[1:]])
 
 
-def scenario_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scenario comparison feed: period totals (YTD, YTG, FY of 2026), method mix,
-    top methods, stitched trend and year-on-year overlay."""
-    rows = cut_lineage(volume(spark, data_dir, ["method"]))
-    bounds = kpi.periods(kpi.YEAR, kpi.last_actual_month(rows, kpi.YEAR))
-    totals = [
+SLICERS = ["bu", "segment", "method"]
+
+
+def sliced_totals(rows: DataFrame, slicers: list[str], periods: dict[str, tuple[int, int]]) -> DataFrame:
+    """Totals per scenario and period, overall (slicer ``all``) and for every value of each slicer, in one aggregation."""
+    parts = F.array(F.struct(F.lit("all").alias("slicer"), F.lit(None).cast("string").alias("key")),
+                    *[F.struct(F.lit(d).alias("slicer"), F.col(d).alias("key")) for d in slicers])
+    sums = F.array(*[
         F.struct(F.lit(name).alias("period"),
                  F.sum(F.when(F.col("month").between(*b), F.col("amount"))).cast(SUM_TYPE).alias("value"))
-        for name, b in bounds.items() if b
-    ]
-    per = rows.groupBy("scenario").agg(F.array(*totals).alias("t")).select("scenario", F.inline("t"))
-    panels = [_panel(per.where(F.col("value").isNotNull()), "period_total", scenario=F.col("scenario"),
-                     period=F.col("period"), value=F.col("value"))]
-    mix = kpi.mix(rows, "method")
-    panels.append(_panel(mix, "method_mix", scenario=F.col("scenario"), key=F.col("method"),
+        for name, b in periods.items()])
+    cells = rows.select("scenario", "month", "amount", F.inline(parts)).where("slicer = 'all' OR key IS NOT NULL")
+    return cells.groupBy("scenario", "slicer", "key").agg(sums.alias("sums")).select(
+        "scenario", "slicer", "key", F.inline("sums")).where("value IS NOT NULL")
+
+
+def scenario_feed(rows: DataFrame, selections: dict[str, list[str]] | None = None, first_month: int | None = None,
+                  last_month: int | None = None, versus: tuple[str, str] = (kpi.ACTUAL, kpi.PLAN)) -> DataFrame:
+    """All panels of the scenario comparison over the rows that pass the slicers.
+
+    ``rows`` holds scenario, month, amount and the dimensions ``SLICERS``;
+    ``selections`` gives the chosen values per dimension (none: all of them).
+    ``versus`` names the two scenarios compared over the year to date; the
+    first one's rows carry its relative ``change`` against the second.
+    """
+    rows = slice_rows(rows, selections or {}, first_month, last_month)
+    periods = {name: b for name, b in kpi.periods(kpi.YEAR, kpi.last_actual_month(rows, kpi.YEAR)).items() if b}
+    totals = sliced_totals(rows, SLICERS, periods)
+    panel = F.when(F.col("slicer") == "all", "period_total").otherwise(F.concat(F.lit("period_total_by_"), "slicer"))
+    panels = [_panel(totals, panel, scenario=F.col("scenario"), period=F.col("period"), key=F.col("key"), value=F.col("value"))]
+    panels.append(_panel(kpi.mix(rows, "method"), "method_mix", scenario=F.col("scenario"), key=F.col("method"),
                          value=F.col("amount"), share=F.col("share_pct")))
-    top = kpi.top_method_totals(rows)
-    panels.append(_panel(top, "top_methods", scenario=F.lit(kpi.ACTUAL), key=F.col("method"),
+    panels.append(_panel(kpi.top_method_totals(rows), "top_methods", scenario=F.lit(kpi.ACTUAL), key=F.col("method"),
                          value=F.col("actual"), rank=F.col("rank")))
     yoy = rows.where(F.col("scenario").isin(kpi.ACTUAL, kpi.PLAN)).groupBy(
         "scenario", (F.col("month") / 100).cast("int").alias("year"), (F.col("month") % 100).cast("int").alias("moy")
     ).agg(F.nullif(F.sum("amount").cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE)).alias("value"))
     panels.append(_panel(yoy, "yoy_overlay", scenario=F.col("scenario"), period=F.col("year").cast("string"),
                          month=F.col("moy"), value=F.col("value")))
-    keys = top.select("method")
-    year = rows.where(kpi._in_year(kpi.YEAR) & F.col("method").isNotNull())
-    per_m = year.groupBy("method", "month").agg(kpi._sum_of(kpi.ACTUAL).alias("a"), kpi._sum_of(kpi.FORECAST).alias("f"))
-    trend = per_m.join(F.broadcast(keys), "method", "left_semi").where(F.col("a").isNotNull() | F.col("f").isNotNull())
-    panels.append(_panel(trend, "stitched_trend", key=F.col("method"), month=F.col("month"),
-                         scenario=F.when(F.col("a").isNotNull(), kpi.ACTUAL).otherwise(kpi.FORECAST),
-                         value=F.coalesce("a", "f").cast(SUM_TYPE)))
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.unionByName(p)
-    return out
+    panels.append(_panel(kpi.stitched(rows), "stitched_trend", key=F.col("method"), month=F.col("month"),
+                         scenario=F.when(F.col("source") == "actual", kpi.ACTUAL).otherwise(kpi.FORECAST),
+                         value=F.col("value"), share=F.round(F.col("share") * 100, 1)))
+    if "YTD" in periods:
+        a, b = versus
+        sides = kpi.compare(rows, (a, periods["YTD"]), (b, periods["YTD"])).select("breakdown", "key", F.inline(F.array(
+            F.struct(F.lit(a).alias("scenario"), F.col("amount_a").alias("value"), F.col("share_a").alias("share"), "change"),
+            F.struct(F.lit(b).alias("scenario"), F.col("amount_b").alias("value"), F.col("share_b").alias("share"),
+                     F.lit(None).cast("double").alias("change")))))
+        panels.append(_panel(sides, F.concat(F.lit("comparison_"), "breakdown"), scenario=F.col("scenario"), period=F.lit("YTD"),
+                             key=F.col("key"), value=F.col("value").cast(SUM_TYPE), share=F.col("share").cast("double"),
+                             change=F.col("change").cast("double")))
+    return reduce(DataFrame.unionByName, panels)
+
+
+def scenario_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenario comparison feed: totals of 2026 to date, to go and in full, also per slicer value; method mix, top
+    methods, stitched trend with shares, year-on-year overlay, and actual against plan over the year to date."""
+    return scenario_feed(cut_lineage(volume(spark, data_dir, SLICERS)))
 
 
 HEADCOUNT_PLAN = "PLANO"
@@ -100,7 +127,11 @@ def growth(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 def headcount_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount feed: plan, actual and attainment per country by channel and by
     channel and sub-BU per month, with month-on-month and year-on-year growth of
-    the actual and the rank of each channel in its country and month."""
+    the actual and the rank of each channel in its country and month.
+
+    The feed is also written as one ``;`` file for spreadsheets, with the values
+    of its filter lists (country, channel, sub-BU and month) beside it as JSON.
+    """
     hc = cut_lineage(headcount(cut_lineage(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["headcount"]))))))
     base = hc.where(F.col("scenario").isin(HEADCOUNT_PLAN, HEADCOUNT_ACTUAL)).withColumn(
         "country", country_of(F.col("sheet")))
@@ -121,9 +152,13 @@ def headcount_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         g = g.withColumn(change, F.when(F.col("actual").isNotNull(), F.col(change)))
     rank = F.when(F.col("level") == "channel", F.row_number().over(
         Window.partitionBy("level", "country", "month").orderBy(F.col("actual").desc_nulls_last(), F.col("channel"))))
-    return g.withColumn("rank", rank.cast("int")).select(
+    feed = cut_lineage(g.withColumn("rank", rank.cast("int")).select(
         "level", "country", "channel", "sub_bu", "month", "plan", "actual", "attainment_pct",
-        "mom_abs", "mom_pct", "yoy_abs", "yoy_pct", "rank")
+        "mom_abs", "mom_pct", "yoy_abs", "yoy_pct", "rank"))
+    folder = job_dir(spark, "headcount_dashboard", data_dir)
+    write_delimited(feed, f"{folder}/export", ";", single_file=True)
+    write_json_records(domains(feed, ["country", "channel", "sub_bu", "month"]), f"{folder}/filters")
+    return feed
 
 
 SCORE_METRICS = ["volume", "investment", "headcount", "new_sellers"]
@@ -204,10 +239,29 @@ def device_plan_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def yearly_series(feed: DataFrame) -> DataFrame:
+    """Plan and actual of each year with a column per month, per country, channel and device and in total.
+
+    ``ALL`` stands for every channel or device of the country; a month without figures stays NULL.
+    """
+    sides = feed.select(
+        "country", F.coalesce("channel", F.lit("")).alias("channel"), F.coalesce("device", F.lit("")).alias("device"),
+        (F.col("month") / 100).cast("int").alias("year"), (F.col("month") % 100).alias("_moy"),
+        F.inline(F.array(*[F.struct(F.lit(side).alias("series"), F.col(side).alias("_value")) for side in ("plan", "actual")])))
+    months = [F.sum(F.when(F.col("_moy") == m, F.col("_value"))).cast(SUM_TYPE).alias(f"m{m:02d}") for m in range(1, 13)]
+    cells = sides.withColumn("channel", F.explode(F.array("channel", F.lit("ALL")))).withColumn(
+        "device", F.explode(F.array("device", F.lit("ALL"))))
+    return cells.groupBy("country", "channel", "device", "series", "year").agg(*months)
+
+
 def tpv_monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume from the latest stacked-pivot sheets: actual and plan series per
     country, channel and device (the sheets' second label), like-for-like year
-    to date (plan counted only in cells with an actual) and the variance."""
+    to date (plan counted only in cells with an actual) and the variance.
+
+    The series are also written as one ``;`` file for spreadsheets, a row per
+    year and side with a column per month.
+    """
     cells = cut_lineage(sheet_cells(latest_snapshots(_rows(spark, data_dir, ["stacked_pivots"]))))
     sheet_of = cells.select("snapshot_id", country_of(F.col("sheet")).alias("country")).distinct()
     sect = sections(cells, device_month_values(cells)).join(bounded_broadcast(sheet_of), "snapshot_id")
@@ -223,4 +277,8 @@ def tpv_monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("actual").over(w).cast(SUM_TYPE).alias("ytd_actual"),
         F.sum(paired_plan).over(w).cast(SUM_TYPE).alias("ytd_plan_paired"),
     )
-    return out.withColumn("ytd_variance_pct", (ratio(F.col("ytd_actual"), F.col("ytd_plan_paired")) - 1) * 100)
+    feed = cut_lineage(out.withColumn(
+        "ytd_variance_pct", (ratio(F.col("ytd_actual"), F.col("ytd_plan_paired")) - 1) * 100))
+    table = yearly_series(feed).coalesce(1).sortWithinPartitions("country", "channel", "device", "year", F.desc("series"))
+    write_delimited(table, job_dir(spark, "tpv_monthly_dashboard", data_dir) + "/export", ";", single_file=True)
+    return feed

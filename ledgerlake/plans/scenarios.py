@@ -191,14 +191,21 @@ CUBE_FIRST_MONTH = 202501
 CUBE_SLOTS = 24
 
 
-def nested_cube(rows: DataFrame, dims: dict[str, str], drop_zero: set[str], first_month: int, slots: int) -> DataFrame:
+def nested_cube(rows: DataFrame, dims: dict[str, str], drop_zero: set[str], first_month: int, slots: int,
+                pairs: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Per scenario, a total month array and a map per dimension from key to array.
 
+    ``pairs`` adds maps over two dimensions, from the first key to a map from the second key to array.
     Amounts are rounded half to even to whole units; NULL keys count only in the total.
     """
-    cube = ops.breakdowns(rows, ["scenario", "month"], one_way=list(dims.values()), two_way=[])
+    pairs = pairs or {}
+    cube = ops.breakdowns(rows, ["scenario", "month"], one_way=list(dims.values()), two_way=list(pairs.values()))
     cube = cube.withColumn("value", F.coalesce(F.bround("amount", 0), F.lit(0)).cast("bigint"))
-    series = ops.nest_series(cube, ["scenario", "breakdown", "key1"], first_month, slots)
+    series = ops.nest_series(cube, ["scenario", "breakdown", "key1", "key2"], first_month, slots)
+    if pairs:
+        series = series.groupBy("scenario", "breakdown", "key1").agg(
+            F.max(F.when(F.col("key2").isNull(), F.col("series"))).alias("series"),
+            F.map_from_entries(F.collect_list(F.when(F.col("key2").isNotNull(), F.struct("key2", "series")))).alias("parts"))
     has_value = F.exists("series", lambda x: x != 0)
     aggs = [F.max(F.when(F.col("breakdown") == "total", F.col("series"))).alias("total")]
     for out, d in dims.items():
@@ -206,6 +213,9 @@ def nested_cube(rows: DataFrame, dims: dict[str, str], drop_zero: set[str], firs
         aggs.append(
             F.map_from_entries(F.collect_list(F.when(keep, F.struct("key1", "series")))).alias(out)
         )
+    for out, (a, b) in pairs.items():
+        aggs.append(F.map_from_entries(F.collect_list(
+            F.when(F.col("breakdown") == f"{a}_{b}", F.struct("key1", "parts")))).alias(out))
     per = series.groupBy("scenario").agg(*aggs)
     empty = F.array_repeat(F.lit(0).cast("bigint"), slots)
     return per.withColumn("total", F.coalesce("total", empty))
@@ -223,11 +233,11 @@ def nested_cube_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tpv_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard volume cube: horizons applied, N+M forecasts spliced, six breakdowns as 24-month arrays.
+    """Dashboard volume cube: horizons applied, N+M forecasts spliced, nine breakdowns as 24-month arrays.
 
     Known versions from their own first month on, each N+M forecast spliced
-    with actuals, then every scenario broken down by all six dimensions into
-    24-month whole-unit arrays (2025-2026). Spliced forecasts replace the raw
+    with actuals, then every scenario broken down by all six dimensions and by
+    pairs of business unit, segment and method into 24-month whole-unit arrays (2025-2026). Spliced forecasts replace the raw
     forecast rows of the same name.
     """
     rows = volume(spark, data_dir, SPLICE_DIMS)
@@ -239,7 +249,8 @@ def tpv_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         "scenario", "month", *SPLICE_DIMS, "amount")
     combined = plain.unionByName(spliced.select("scenario", "month", *SPLICE_DIMS, "amount"))
     dims = {f"by_{d}": d for d in SPLICE_DIMS}
-    return nested_cube(combined, dims, set(), CUBE_FIRST_MONTH, CUBE_SLOTS)
+    pairs = {f"by_{a}_and_{b}": (a, b) for a, b in ops.TWO_WAY}
+    return nested_cube(combined, dims, set(), CUBE_FIRST_MONTH, CUBE_SLOTS, pairs)
 
 
 def business_unit(df: DataFrame, dimension_map: DataFrame, default: str = "UNASSIGNED") -> DataFrame:

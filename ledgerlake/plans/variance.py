@@ -302,9 +302,8 @@ def top_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_method_totals(volume(spark, data_dir, ["method"]))
 
 
-def stitched_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly trend of the top methods: actual where present, else the forecast, with shares."""
-    rows = cut_lineage(volume(spark, data_dir, ["method"], [ACTUAL, FORECAST]))
+def stitched(rows: DataFrame) -> DataFrame:
+    """Monthly trend of the top methods: actual where present, else the forecast, with the share of the month's total."""
     keys = top_method_totals(rows).select("method")
     year = rows.where(_in_year(YEAR) & F.col("method").isNotNull())
     per = year.groupBy("method", "month").agg(_sum_of(ACTUAL).alias("a"), _sum_of(FORECAST).alias("f"))
@@ -322,6 +321,11 @@ def stitched_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stitched_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trend of the top methods: actual where present, else the forecast, with shares."""
+    return stitched(cut_lineage(volume(spark, data_dir, ["method"], [ACTUAL, FORECAST])))
+
+
 def drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel and sub-channel rows for 202608 with plan variance and month-on-month."""
     rows = volume(spark, data_dir, ["channel", "sub_channel"], [ACTUAL, PLAN]).where(

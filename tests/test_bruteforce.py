@@ -204,6 +204,45 @@ def test_scenario_dashboard_period_totals_and_mix(spark, sf001):
     mix = {(r.scenario, r.key): r.share for r in feed if r.panel == "method_mix"}
     want_mix = {(r.scenario, r.method): r.share_pct for r in variance.mix_share(spark, sf001).collect()}
     assert mix == want_mix
+    by_bu = {}
+    for r in rows:
+        if r.bu is not None and r.amount is not None and 202601 <= r.month <= 202612:
+            by_bu[(r.scenario, r.bu)] = by_bu.get((r.scenario, r.bu), 0) + r.amount
+    assert {(r.scenario, r.key): r.value for r in feed if r.panel == "period_total_by_bu" and r.period == "FY"} == by_bu
+    compared = {r.scenario: r for r in feed if r.panel == "comparison_total"}
+    assert {name: r.value for name, r in compared.items()} == {name: want[(name, "YTD")] if name == "ACTUAL" else sum(
+        r.amount for r in rows if r.scenario == name and r.amount is not None and 202601 <= r.month <= last) for name in ("ACTUAL", "PLAN")}
+    assert abs(compared["ACTUAL"].change - float(compared["ACTUAL"].value / compared["PLAN"].value - 1)) < 1e-9
+    trend = {(r.key, r.month): r.share for r in feed if r.panel == "stitched_trend"}
+    assert trend == {(r.method, r.month): r.share and round(r.share * 100, 1) for r in variance.stitched_trend(spark, sf001).collect()}
+
+
+def test_slicers_hold_for_every_panel(spark):
+    from ledgerlake.plans import dashboards
+
+    rows = spark.createDataFrame(
+        [("ACTUAL", 202601, "A", "X", "PIX", 10), ("ACTUAL", 202602, "A", "Y", None, 5), ("ACTUAL", 202602, "B", "X", "PIX", 100),
+         ("PLAN", 202601, "A", "X", "PIX", 20), ("PLAN", 202603, "A", "X", "PIX", 7), ("PLAN", 202601, "A", "X", "DEBIT", 40)],
+        "scenario string, month int, bu string, segment string, method string, amount int").withColumn(
+        "amount", F.col("amount").cast("decimal(18,2)"))
+    feed = dashboards.scenario_feed(rows, {"bu": ["A"], "method": ["PIX"]}).collect()
+    values = {(r.panel, r.scenario, r.period, r.key): r.value for r in feed}
+    assert values["period_total", "ACTUAL", "YTD", None] == 15 and values["period_total", "PLAN", "FY", None] == 27
+    assert values["period_total_by_segment", "ACTUAL", "YTD", "Y"] == 5
+    assert not [r for r in feed if r.key in ("B", "DEBIT") and r.value]
+    assert values["comparison_total", "ACTUAL", "YTD", None] == 15 and values["comparison_total", "PLAN", "YTD", None] == 20
+    assert [r.change for r in feed if r.panel == "comparison_total" and r.scenario == "ACTUAL"] == [-0.25]
+
+
+def test_monthly_series_are_exported_by_year(spark):
+    from ledgerlake.plans import dashboards
+
+    feed = spark.createDataFrame(
+        [("BR", "FIELD", "NEW", 202501, 1, 2), ("BR", "FIELD", "OLD", 202501, 10, None), ("BR", None, "NEW", 202602, 5, 6)],
+        "country string, channel string, device string, month int, plan int, actual int")
+    table = {tuple(r)[:5]: r for r in dashboards.yearly_series(feed).collect()}
+    assert table["BR", "FIELD", "ALL", "plan", 2025].m01 == 11 and table["BR", "ALL", "ALL", "actual", 2025].m01 == 2
+    assert table["BR", "FIELD", "OLD", "actual", 2025].m01 is None and table["BR", "", "NEW", "actual", 2026].m02 == 6
 
 
 def test_channel_scorecard_figures(spark, sf001):
@@ -277,5 +316,10 @@ def test_tpv_cube_maps_match_rounded_sums(spark, odd):
                 continue
             arr = sums.setdefault((r.scenario, dim, key), [0] * 24)
             arr[slot] += r.amount
+        for a, b in (("bu", "segment"), ("bu", "method"), ("segment", "method")):
+            if r[a] is not None and r[b] is not None:
+                sums.setdefault((r.scenario, f"{a}_and_{b}", (r[a], r[b])), [0] * 24)[slot] += r.amount
     for (scen, dim, key), arr in sums.items():
-        assert cube[scen][f"by_{dim}"][key] == [int(round(v)) for v in arr], (scen, dim, key)
+        found = cube[scen][f"by_{dim}"]
+        series = found[key[0]][key[1]] if isinstance(key, tuple) else found[key]
+        assert series == [int(round(v)) for v in arr], (scen, dim, key)

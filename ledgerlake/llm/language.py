@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.memory import release_memory
+
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
@@ -131,6 +133,7 @@ def predict(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
         known = LanguageModel(*shared.value)
         for texts in batches:
             yield pd.DataFrame([classify(t, known) for t in texts], columns=["lang", "score"])
+        release_memory()
 
     return F.pandas_udf(score, "lang string, score double").asNondeterministic()(text)
 

@@ -191,6 +191,7 @@ def redact(docs: DataFrame) -> DataFrame:
         known = ranks_of(words)
         for texts in batches:
             yield pd.Series([mask(t, known) for t in texts], dtype=object)
+        release_memory()
 
     masked = docs.select(F.struct(*docs.columns).alias("doc"),
                          F.pandas_udf(clean, "string").asNondeterministic()(F.col("text")).alias("masked"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import drop_documents, join_results
 from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.memory import release_memory
 from ledgerlake.session import cut_lineage
 
 SHINGLE_WORDS = 4
@@ -61,6 +62,7 @@ def fingerprints(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
+        release_memory()
 
     return F.pandas_udf(run, "long")(text)
 
@@ -154,6 +156,8 @@ def _links(max_bits: int):
                 u, v = (np.concatenate(x).view(np.int64) for x in zip(*found))
                 yield pd.DataFrame({"u": u, "v": v})[u != v].drop_duplicates()
             rest = rest.iloc[starts[-1]:]
+        del rest
+        release_memory()
 
     return run
 

@@ -11,6 +11,8 @@ the few that carry a weight.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -102,6 +104,8 @@ UNKNOWN = "unknown"
 # Windows as (words, step): one size holds the longest notice, one parts short notices that follow each other.
 LONGEST = 24
 WINDOWS = ((LONGEST, 8), (8, 4))
+# What all ordinary lines weigh together in training, and one alone at most; a notice weighs 1.
+ORDINARY_WEIGHT, LINE_WEIGHT = 300.0, 0.2
 _MENTIONS = r"(?i)licen[cs]|copyright|rights reserved|public domain|spdx|\bcc0?\b"
 
 
@@ -136,48 +140,64 @@ def _shortened(notice: str) -> list[str]:
     return list(dict.fromkeys([notice, " ".join(words[cut:]), " ".join(words[:len(words) - cut])]))
 
 
-def train(docs: DataFrame, ordinary_documents: int = 300, false_alarms: float = 0.001) -> LicenseModel:
-    """Fit the classifier on the notices and on the lines of ``ordinary_documents`` documents.
+def ordinary_lines(docs: DataFrame, known: list[str], notices: list[list[str]]) -> DataFrame:
+    """Lines of all documents that neither mention licences nor hold half of one of the ``notices``, given by their pairs.
 
-    Those are picked by a hash of their text and used without lines that mention
-    licences or hold half of a notice; every second line only sets the least
-    probability, which at most ``false_alarms`` of them may reach.
+    The model sees only the ``known`` pairs of a line, so lines that agree in them
+    are one row: fold (0 or 1, by a hash of the line), pairs, and the number of ``lines``.
+    """
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where(~F.col("line").rlike(_MENTIONS))
+    seen = lines.select(F.pmod(F.xxhash64("line"), F.lit(2)).cast("int").alias("fold"),
+                        F.array_sort(F.filter(pairs("line"), lambda p: p.isin(known))).alias("pairs"))
+    templates = F.array(*[F.array(*map(F.lit, notice)) for notice in notices])
+    return cut_lineage(seen.groupBy("fold", "pairs").agg(F.count("*").alias("lines"))).where(
+        ~F.exists(templates, lambda t: F.size(F.array_intersect(t, F.col("pairs"))) >= 0.5 * F.size(t)))
+
+
+def train(docs: DataFrame, false_alarms: float = 0.001) -> LicenseModel:
+    """Fit the classifier on the notices and on the ordinary lines of all documents.
+
+    Half of those lines only set the least probability, which at most
+    ``false_alarms`` of them may exceed.
     """
     spark = docs.sparkSession
-    known = [(family, text) for family, notices in NOTICES.items() for notice in notices for text in _shortened(notice)]
-    known += [(UNKNOWN, text) for notice in OTHER_NOTICES for text in _shortened(notice)]
-    rows = spark.createDataFrame(known, "family string, line string").withColumn("fold", F.lit(0))
-    ordinary = (docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(ordinary_documents)
-                .select(F.explode(F.split("text", "\n")).alias("line")).where(~F.col("line").rlike(_MENTIONS))
-                .select(F.lit(UNKNOWN).alias("family"), "line", F.pmod(F.xxhash64("line"), F.lit(2)).cast("int").alias("fold")))
+    known = [(family, text, 1.0) for family, notices in NOTICES.items() for notice in notices for text in _shortened(notice)]
+    known += [(UNKNOWN, text, LINE_WEIGHT) for notice in OTHER_NOTICES for text in _shortened(notice)]
+    rows = spark.createDataFrame(known, "family string, line string, weight double").select("family", pairs("line").alias("pairs"), "weight")
     whole = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
     compared = spark.createDataFrame(whole, "family string, line string").select("family", F.array_distinct(pairs("line")).alias("pairs"))
-    templates = F.array(*[F.array(*map(F.lit, r["pairs"])) for r in compared.collect()])
-    ordinary = ordinary.select("family", "fold", pairs("line").alias("pairs")).where(
-        ~F.exists(templates, lambda t: F.size(F.array_intersect(t, F.col("pairs"))) >= 0.5 * F.size(t)))
-    examples = cut_lineage(rows.select("family", "fold", pairs("line").alias("pairs")).union(ordinary))
-    vocabulary = CountVectorizer(inputCol="pairs", outputCol="features", vocabSize=1 << 14).fit(rows.select(pairs("line").alias("pairs")))
-    indexer = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    ready = indexer.transform(vocabulary.transform(examples)).withColumn(
-        "weight", F.when(F.col("family") == UNKNOWN, 0.2).otherwise(1.0))
+    vocabulary = CountVectorizer(inputCol="pairs", outputCol="features", vocabSize=1 << 14).fit(rows)
+    ordinary = ordinary_lines(docs, vocabulary.vocabulary, [r["pairs"] for r in compared.collect()])
+    counts = dict(ordinary.groupBy("fold").agg(F.sum("lines")).collect())
+    weight = min(LINE_WEIGHT, ORDINARY_WEIGHT / counts.get(0, 1))
+    examples = rows.union(ordinary.where("fold = 0").select(F.lit(UNKNOWN), "pairs", F.col("lines") * weight))
+    indexer = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.2, maxIter=60, weightCol="weight").fit(
-        ready.where("fold = 0"))
+        indexer.transform(vocabulary.transform(examples)))
     matrix = model.coefficientMatrix.toArray()
     weights = spark.createDataFrame(
         [(pair, [float(x) for x in matrix[:, k]]) for k, pair in enumerate(vocabulary.vocabulary)],
         "pair string, weights array<double>")
     out = LicenseModel(list(indexer.labels), [float(x) for x in model.interceptVector], weights, compared, 0.5)
-    tested = ready.where("fold = 1").select(F.monotonically_increasing_id().alias("line"), "pairs")
-    weighted = tested.select("line", F.explode("pairs").alias("pair"), F.lit(0).alias("position")).join(F.broadcast(weights), "pair")
-    reached = classify(weighted, ["line"], out).where(F.col("family") != UNKNOWN).select("probability")
-    out.min_probability = max(0.5, least_probability([r[0] for r in reached.collect()], tested.count(), false_alarms))
+    tested = ordinary.where("fold = 1").select(F.monotonically_increasing_id().alias("line"), "lines", F.posexplode("pairs").alias("position", "pair"))
+    reached = (classify(tested.join(F.broadcast(weights), "pair"), ["line", "lines"], out)
+               .where((F.col("family") != UNKNOWN) & (F.col("probability") > out.min_probability))
+               .groupBy(F.ceil("probability", F.lit(4)).cast("double")).agg(F.sum("lines")))  # few rows, however many lines
+    out.min_probability = max(out.min_probability, least_probability(dict(reached.collect()), counts.get(1, 0), false_alarms))
     return out
 
 
-def least_probability(reached: list[float], lines: int, false_alarms: float) -> float:
-    """Probability above which at most a share of ``false_alarms`` of all ``lines`` lies; those not in ``reached`` count as 0."""
+def least_probability(reached: Iterable[float] | Mapping[float, int], lines: int, false_alarms: float) -> float:
+    """Probability above which at most a share of ``false_alarms`` of all ``lines`` lies; those not in ``reached`` count as 0.
+
+    ``reached`` lists the probability of each line, or maps probabilities to how many lines have them.
+    """
     allowed = int(lines * false_alarms)
-    return sorted(reached, reverse=True)[allowed] if allowed < len(reached) else 0.0
+    for probability, n in sorted(Counter(reached).items(), reverse=True):
+        allowed -= n
+        if allowed < 0:
+            return probability
+    return 0.0
 
 
 def classify(weighted: DataFrame, keys: list[str], model: LicenseModel) -> DataFrame:

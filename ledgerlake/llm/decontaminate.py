@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common import drop_documents, join_results
 from ledgerlake.session import bounded_broadcast, cut_lineage
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 # Windows broadcast at once; more are joined in further passes over the documents.
@@ -29,7 +30,7 @@ _SUMMARY = 0
 def words(text: Column) -> Column:
     """Words of a text with A-Z in lower case (null: none)."""
     lower = F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower())
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lower, GAP), "")
 
 
 def shingle_keys(tokens: str, size: int) -> Column:

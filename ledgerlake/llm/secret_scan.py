@@ -57,6 +57,8 @@ CORPUS_WORDS = 50_000
 _LEET = str.maketrans("@4310$57!", "aaeiossti")
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "0123456789")
 _WALKS = _ROWS + tuple(row[::-1] for row in _ROWS)
+# The same characters many times over, which are as easy to guess as twice.
+_RUN = re.compile(r"(.{1,24}?)\1{7,}", re.S)
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
 
@@ -105,6 +107,7 @@ def guess_cost(value: str, known: dict[str, int] = _RANKS, enough: float = inf)
     Values of letters only are split with all ``known`` words, since ordinary words stand in the same places.
     The search ends once the whole value is sure to cost ``enough``; the result is then a cost on the way.
     """
+    value = _RUN.sub(r"\1\1", value)
     ranks = known if value.isalpha() else _RANKS
     alphabet = sum(size for size, seen in (
         (26, re.search("[a-z]", value)), (26, re.search("[A-Z]", value)), (10, re.search("[0-9]", value)),

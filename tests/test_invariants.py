@@ -177,15 +177,15 @@ def test_scenario_stream_recovers_from_a_failure_inside_a_batch(spark, odd, tmp_
 
     dmap = read_table(spark, odd, "dimension_map")
     store, ckpt = str(tmp_path / "lines"), str(tmp_path / "ckpt")
-    real = versions._publish
+    real = versions.publish
 
     def stop(*args):
         raise RuntimeError("stopped before the manifest was written")  # simulated loss
 
-    monkeypatch.setattr(versions, "_publish", stop)
+    monkeypatch.setattr(versions, "publish", stop)
     with pytest.raises(StreamingQueryException):
         scenario_stream.ingest_lines(stream_table(spark, odd, "tpv_rows"), dmap, store, ckpt)
-    monkeypatch.setattr(versions, "_publish", real)
+    monkeypatch.setattr(versions, "publish", real)
     assert scenario_stream.stored_fact(spark, store).isEmpty()
     scenario_stream.ingest_lines(stream_table(spark, odd, "tpv_rows"), dmap, store, ckpt)
 
@@ -201,15 +201,15 @@ def test_incremental_ledger_restart_after_a_stop(spark, sf0001, monkeypatch):
     """A refresh that stops before its manifest, then runs again, leaves the store
     as one clean run does."""
     full = pnl.pnl_ledger(spark, sf0001)
-    real = versions._publish
+    real = versions.publish
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped before the write")  # simulated loss
 
-    monkeypatch.setattr(versions, "_publish", stop)
+    monkeypatch.setattr(versions, "publish", stop)
     with pytest.raises(RuntimeError):
         pnl.pnl_ledger_incremental(spark, sf0001)
-    monkeypatch.setattr(versions, "_publish", real)
+    monkeypatch.setattr(versions, "publish", real)
     pnl.pnl_ledger_incremental(spark, sf0001)
     stored = pnl.read_ledger_table(spark, pnl.ledger_table_path(spark, sf0001))
     cols = pnl.LEDGER_COLUMNS
